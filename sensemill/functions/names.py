@@ -1,0 +1,16 @@
+"""Columns whose names come from a file's header."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def column(name: str) -> Column:
+    """The column of exactly this name, even if the name holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def lower_case_columns(rows: DataFrame) -> DataFrame:
+    """The same rows with every column name in lower case."""
+    return rows.toDF(*(name.lower() for name in rows.columns))
