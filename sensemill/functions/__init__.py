@@ -1 +1,6 @@
-"""Column expressions made of Spark's built-in functions. None of them raises on bad input."""
+"""Scalar logic, written as Spark SQL expressions of built-in functions. None of them raises on bad input.
+
+The functions take and return SQL text, such as ``local_day("ts", zone)``; pass the result to ``F.expr``, ``where``
+or :func:`sensemill.functions.expressions.named`. Text reaches the JVM in one call, whereas putting the decoders
+together from ``Column`` objects takes some 30,000 calls, which is longer than a small batch takes to run.
+"""

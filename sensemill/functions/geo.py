@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+EARTH_RADIUS_KM = 6371
 
-EARTH_RADIUS_KM = 6371.0
 
-
-def is_real_position(latitude: Column, longitude: Column) -> Column:
+def is_real_position(latitude: str, longitude: str) -> str:
     """Whether coordinates lie on the globe and are not the 0, 0 that phones report without a fix."""
-    return latitude.between(-90, 90) & longitude.between(-180, 180) & ((latitude != 0) | (longitude != 0))
+    return f"(abs({latitude}) <= 90 AND abs({longitude}) <= 180 AND ({latitude} <> 0 OR {longitude} <> 0))"
 
 
-def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
+def great_circle_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
     """The haversine distance between two positions given in degrees."""
-
-    def haversine(degrees: Column) -> Column:
-        return F.pow(F.sin(F.radians(degrees) / 2), 2)
-
-    share = haversine(lat_b - lat_a) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * haversine(lon_b - lon_a)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(share > 1, 1.0).otherwise(share)))
+    north, east = (f"pow(sin(radians({b} - {a}) / 2), 2)" for a, b in ((lat_a, lat_b), (lon_a, lon_b)))
+    half_angle = f"asin(sqrt({north} + cos(radians({lat_a})) * cos(radians({lat_b})) * {east}))"
+    # Between antipodes, rounding can push the sine just above 1.
+    return f"(2 * {EARTH_RADIUS_KM} * nanvl({half_angle}, pi() / 2))"

@@ -2,41 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from sensemill.functions.expressions import case, literal
 from sensemill.functions.times import from_epoch_text
-from sensemill.functions.values import empty_to_null
 
 IOS = "ios"
 ANDROID = "android"
 
 
-def unwrap_account(object_id: Column) -> Column:
+def unwrap_account(object_id: str) -> str:
     """An account without the ``ObjectId(...)`` that the coaching app writes around it."""
-    return F.regexp_replace(object_id, r"ObjectId\(|\)", "")
+    return f"regexp_replace({object_id}, 'ObjectId[(]|[)]', '')"
 
 
-def participant_of(code: Column, pattern: str) -> Column:
+def participant_of(code: str, pattern: str) -> str:
     """The part of a code that names its participant, or null for testers and malformed codes."""
-    return empty_to_null(F.regexp_extract(code, pattern, 0))
+    return f"regexp_substr({code}, {literal(pattern)})"
 
 
-def upload_platform(upload: Column) -> Column:
+def upload_platform(upload: str) -> str:
     """The platform that a file's ending stands for, or null for a file that is no upload."""
-    return F.when(upload.endswith(".db"), IOS).when(upload.endswith(".dbr"), ANDROID)
+    return case({f"endswith({upload}, '.db')": literal(IOS), f"endswith({upload}, '.dbr')": literal(ANDROID)})
 
 
-def android_account(upload: Column) -> Column:
+def android_account(upload: str) -> str:
     """The account in an Android file name, ``<epoch ms>_<account>.dbr``."""
-    return F.substring_index(_name_token(upload, 2), ".", 1)
+    return f"substring_index({_name_token(upload, 2)}, '.', 1)"
 
 
-def upload_sent_at(platform: Column, upload: Column) -> Column:
+def upload_sent_at(platform: str, upload: str) -> str:
     """When the phone sent a file, by the epoch in its name. iOS names are ``<account>_<epoch s>_mca.db``."""
-    on_ios = from_epoch_text(_name_token(upload, 2), "s")
-    return F.when(platform == IOS, on_ios).otherwise(from_epoch_text(_name_token(upload, 1), "ms"))
+    on_ios, on_android = from_epoch_text(_name_token(upload, 2), "s"), from_epoch_text(_name_token(upload, 1), "ms")
+    return f"if({platform} = '{IOS}', {on_ios}, {on_android})"
 
 
-def _name_token(upload: Column, position: int) -> Column:
-    return F.split_part(F.substring_index(upload, "/", -1), F.lit("_"), F.lit(position))
+def _name_token(upload: str, position: int) -> str:
+    # The padding makes a missing token empty. Unlike split_part, this needs no regular expression per row.
+    padded_name = f"concat(substring_index({upload}, '/', -1), '{'_' * position}')"
+    return f"substring_index(substring_index({padded_name}, '_', {position}), '_', -1)"

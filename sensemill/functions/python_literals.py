@@ -6,13 +6,9 @@ Spark's JSON reader, so dumps are decoded in the JVM like every other payload an
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from sensemill.functions.expressions import case, literal, look_up, matches
 from sensemill.functions.strict_json import FIELDS_TYPE, objects_only, parse_whole
-from sensemill.functions.values import NUMERAL, is_numeral, look_up
+from sensemill.functions.values import NUMERAL, is_numeral
 
 _STRING = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
 _SAME_IN_JSON = rf"(?:{_STRING}|[\[{{]\s*+,?|[\s:\]}}]|,(?!\s*+[\]}}])|-?[0-9]++(?![.eE]))++"
@@ -23,32 +19,36 @@ _WORDS = {"None": "null", "True": "true", "False": "false", ",": "", "null": "?"
 
 _ESCAPE_OR_TEXT = r"(?s)[^\\]++|\\(?:x\p{XDigit}{2}|U00(?:0\p{XDigit}|10)\p{XDigit}{4}|[0-7]{1,3}|.?)"
 _NAMED_ESCAPES = {r"\a": r"\u0007", r"\v": r"\u000b"}
+_BACKSLASH = literal("\\")
 
 
-def literal_list(text: Column) -> Column:
+def literal_list(text: str) -> str:
     """The objects of a list in Python notation, as maps of text, or null if the text is anything else."""
-    text = F.when(text.contains("\\"), _respell(text, _ESCAPE_OR_TEXT, _json_escape)).otherwise(text)
-    return objects_only(parse_whole(_respell(text, _TOKEN, _json_token), f"array<{FIELDS_TYPE}>", single_quotes=True))
+    text = f"if(contains({text}, {_BACKSLASH}), {_respell(text, _ESCAPE_OR_TEXT, _json_escape())}, {text})"
+    return objects_only(parse_whole(_respell(text, _TOKEN, _json_token()), f"array<{FIELDS_TYPE}>", single_quotes=True))
 
 
-def _respell(text: Column, piece_pattern: str, spelling: Callable[[Column], Column]) -> Column:
-    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(piece_pattern), 0), spelling), "")
+def _respell(text: str, piece_pattern: str, spelling: str) -> str:
+    return f"array_join(transform(regexp_extract_all({text}, {literal(piece_pattern)}, 0), piece -> {spelling}), '')"
 
 
-def _json_token(token: Column) -> Column:
-    quoted_fraction = F.when(is_numeral(token) & token.rlike("[.eE+]"), F.concat(F.lit('"'), token, F.lit('"')))
-    return F.coalesce(look_up(token, _WORDS), quoted_fraction, token)
+def _json_token() -> str:
+    """A numeral that is not a plain integer is quoted, so that it keeps its digits."""
+    return f"""coalesce({look_up("piece", _WORDS)}, if({is_numeral("piece")}, concat('"', piece, '"'), piece))"""
 
 
-def _json_escape(piece: Column) -> Column:
-    def unicode_escape(hex_digits: Column) -> Column:
-        return F.concat(F.lit(r"\u"), F.lpad(hex_digits, 4, "0"))
+def _json_escape() -> str:
+    def unicode_escape(hex_digits: str) -> str:
+        return f"concat({_BACKSLASH}, 'u', lpad({hex_digits}, 4, '0'))"
 
-    return (
-        F.when(piece.rlike(r"""\A(?:[^\\]|\\[\\'"bfnrtuxU]?\z)"""), piece)
-        .when(piece.startswith(r"\x"), unicode_escape(F.substring(piece, 3, 2)))
-        .when(piece.startswith(r"\U0000"), unicode_escape(F.substring(piece, 7, 4)))
-        .when(piece.startswith(r"\U"), F.decode(F.unhex(F.substring(piece, 3, 8)), "UTF-32"))
-        .when(piece.rlike(r"\A\\[0-7]"), unicode_escape(F.conv(F.substring(piece, 2, 3), 8, 16)))
-        .otherwise(F.coalesce(look_up(piece, _NAMED_ESCAPES), F.concat(F.lit("\\"), piece)))
+    spellings = {
+        r"""[^\\]|\\[\\'"bfnrtuxU]?\z""": "piece",
+        r"\\x": unicode_escape("substr(piece, 3)"),
+        r"\\U0000": unicode_escape("substr(piece, 7)"),
+        r"\\U": "decode(unhex(substr(piece, 3)), 'UTF-32')",
+        r"\\[0-7]": unicode_escape("conv(substr(piece, 2), 8, 16)"),
+    }
+    return case(
+        {matches("piece", rf"\A(?:{start})"): spelling for start, spelling in spellings.items()},
+        otherwise=f"coalesce({look_up('piece', _NAMED_ESCAPES)}, concat({_BACKSLASH}, piece))",
     )

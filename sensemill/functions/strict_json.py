@@ -9,11 +9,7 @@ A map holds a string's content, or the JSON text of any other value. A key that
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from sensemill.functions.expressions import case, let, literal, matches
 from sensemill.functions.values import lower_ascii
 
 FIELDS_TYPE = "map<string,string>"
@@ -21,104 +17,100 @@ FIELDS_TYPE = "map<string,string>"
 # What an iOS phone may have cut off the end of an object, shortest first.
 CLOSING_SUFFIXES = ("}", '"}')
 
-_END_KEY = "sensemill_end_of_payload"
-_LIST_KEY = "sensemill_wrapped_list"
+_END_KEY = "sensemill_end"
+_LIST_KEY = "sensemill_list"
 
 # Quantifiers are possessive throughout, so that matching takes linear time and no stack on long payloads.
 _SPACE = r"[ \t\r\n]*+"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_FRACTION = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_WHOLE = r"-?(?:0|[1-9][0-9]*+)"
+_FRACTION = rf"{_WHOLE}(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _FIRST_KEY = rf"\A{_SPACE}\{{{_SPACE}{_STRING}{_SPACE}:"
 
 
-def _nested(depth: int) -> str:
-    deeper = f"|{_nested(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}{deeper})*+[\]}}]'
-
-
-def _quote_fractions(text: Column, head: str = "") -> Column:
-    """Put members' fractions in quotes so that they keep their digits. Values nested in a member are left alone."""
-    passed = rf'[^":]++|{_STRING}|:{_SPACE}(?:{_nested(4)}|(?![\[{{]|{_FRACTION}))'
-    return F.regexp_replace(text, rf"\G((?:{head})?+(?:{passed})*+:{_SPACE})({_FRACTION})", '$1"$2"')
-
-
-def parse_whole(text: Column, data_type: str, single_quotes: bool = False) -> Column:
+def parse_whole(text: str, data_type: str, single_quotes: bool = False) -> str:
     """Parse text that holds exactly one JSON value.
 
     The text is set inside an outer object. The parser only reaches that object's closing key, with one
     value before it, if the text is complete and has nothing after it.
     """
-    framed = F.concat(F.lit('{"value":['), text, F.lit(f'],"{_END_KEY}":[]}}'))
-    options = {"allowSingleQuotes": str(single_quotes).lower(), "allowNonNumericNumbers": "false"}
-    parsed = F.from_json(framed, f"map<string,array<{data_type}>>", options)
-
-    def only_value(frame: Column) -> Column:
-        whole = (F.size(frame) == 2) & frame[_END_KEY].isNotNull() & (F.size(frame["value"]) == 1)
-        return F.when(whole, frame["value"][0])
-
-    return once(parsed, only_value)
+    framed = f"""concat('{{"value":[', {text}, '],"{_END_KEY}":[]}}')"""
+    options = f"map('allowSingleQuotes', '{single_quotes}', 'allowNonNumericNumbers', 'False')"
+    is_whole = f"size(frame) = 2 AND frame['{_END_KEY}'] IS NOT NULL AND size(frame['value']) = 1"
+    parsed = f"from_json({framed}, 'map<string,array<{data_type}>>', {options})"
+    return let("frame", parsed, f"if({is_whole}, frame['value'][0], NULL)")
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Apply ``use`` to a costly value that is computed only once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
-def json_object(text: Column) -> Column:
+def json_object(text: str) -> str:
     """The members of a JSON object."""
     return parse_whole(_quote_fractions(text), FIELDS_TYPE)
 
 
-def closed_json_object(text: Column) -> Column:
+def closed_json_object(text: str) -> str:
     """The members of a JSON object as it stands or, failing that, with a missing end put back."""
-    return F.coalesce(json_object(text), *(json_object(F.concat(text, F.lit(end))) for end in CLOSING_SUFFIXES))
+    attempt = json_object(f"concat({text}, ending)")
+    endings = literal(("", *CLOSING_SUFFIXES))
+    return f"aggregate({endings}, cast(NULL AS {FIELDS_TYPE}), (found, ending) -> coalesce(found, {attempt}))"
 
 
-def is_json_object(text: Column) -> Column:
+def is_json_object(text: str) -> str:
     """Whether text is one JSON object with only white space around it."""
-    return parse_whole(text, f"struct<{_END_KEY}:string>").isNotNull()
+    return f"({parse_whole(text, f'struct<{_END_KEY}:string>')} IS NOT NULL)"
 
 
-def json_scalar(text: Column) -> Column:
+def json_scalar(text: str) -> str:
     """A JSON string's content, or a JSON number or boolean as it is written."""
-    bare = rf"\A{_SPACE}(true|false|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?){_SPACE}\z"
-    quoted = rf"\A{_SPACE}{_STRING}{_SPACE}\z"
-    return F.when(text.rlike(bare), F.regexp_extract(text, bare, 1)).when(
-        text.rlike(quoted), parse_whole(text, "string")
+    bare, quoted = rf"\A{_SPACE}(true|false|{_FRACTION}|{_WHOLE}){_SPACE}\z", rf"\A{_SPACE}{_STRING}{_SPACE}\z"
+    return case(
+        {
+            matches(text, bare): f"regexp_extract({text}, {literal(bare)})",
+            matches(text, quoted): parse_whole(text, "string"),
+        }
     )
 
 
-def wrapped_list(text: Column) -> Column:
+def wrapped_list(text: str) -> str:
     """The objects in the list under an object's first key, whatever that key is called."""
     # The list is handed from the first key to a known one, so that a single parse reaches its entries.
-    renamed = F.regexp_replace(_quote_fractions(text, _FIRST_KEY), rf"{_FIRST_KEY}(?={_SPACE}\[)", f'$0 0,"{_LIST_KEY}":')
-    return objects_only(parse_whole(renamed, f"struct<{_LIST_KEY}:array<{FIELDS_TYPE}>>")[_LIST_KEY])
+    opens_list = literal(rf"{_FIRST_KEY}(?={_SPACE}\[)")
+    renamed = f"""regexp_replace({_quote_fractions(text, _FIRST_KEY)}, {opens_list}, '$0 0,"{_LIST_KEY}":')"""
+    return objects_only(f"{parse_whole(renamed, f'struct<{_LIST_KEY}:array<{FIELDS_TYPE}>>')}.{_LIST_KEY}")
 
 
-def objects_only(entries: Column) -> Column:
+def objects_only(items: str) -> str:
     """A parsed list, or null if it holds a JSON null in place of an object."""
-    return once(entries, lambda parsed: F.when(F.forall(parsed, lambda entry: entry.isNotNull()), parsed))
+    return let("items", items, "if(forall(items, item -> item IS NOT NULL), items, NULL)")
 
 
-def without_repeated_keys(fields: Column) -> Column:
+def without_repeated_keys(fields: str) -> str:
     """A map in which a key that was sent twice keeps its first value."""
-    return _first_value_per_key(F.map_keys(fields), F.map_values(fields))
+    return _first_value_per_key(f"map_keys({fields})", f"map_values({fields})")
 
 
-def with_lower_case_keys(fields: Column) -> Column:
+def with_lower_case_keys(fields: str) -> str:
     """A map with its keys' ASCII letters in lower case. Of keys that become equal the first counts."""
-    lowered = F.transform(F.map_keys(fields), lower_ascii)
-    return once(lowered, lambda keys: _first_value_per_key(keys, F.map_values(fields)))
+    lowered = f"transform(map_keys({fields}), key -> {lower_ascii('key')})"
+    return let("lowered", lowered, _first_value_per_key("lowered", f"map_values({fields})"))
+
 
+def fields_as_text(fields: str) -> str:
+    """A map without repeated keys as ``key=value`` pairs, sorted by key and joined by semicolons."""
+    pairs = f"transform(sort_array(map_entries({fields})), pair -> concat_ws('', pair.key, '=', pair.value))"
+    return f"array_join({pairs}, ';')"
 
-def _first_value_per_key(keys: Column, values: Column) -> Column:
-    def pair(key: Column) -> Column:
-        return F.struct(key, F.element_at(values, F.array_position(keys, key).cast("int")))
 
-    return F.map_from_entries(F.transform(F.array_distinct(keys), pair))
+def _first_value_per_key(keys: str, values: str) -> str:
+    pair = f"struct(key, element_at({values}, int(array_position({keys}, key))))"
+    return f"map_from_entries(transform(array_distinct({keys}), key -> {pair}))"
 
 
-def fields_as_text(fields: Column) -> Column:
-    """A map without repeated keys as ``key=value`` pairs, sorted by key and joined by semicolons."""
-    pairs = F.sort_array(F.map_entries(fields))
-    return F.array_join(F.transform(pairs, lambda pair: F.concat_ws("", pair["key"], F.lit("="), pair["value"])), ";")
+def _quote_fractions(text: str, head: str = "") -> str:
+    """Put members' fractions in quotes so that they keep their digits. Values nested in a member are left alone."""
+    passed = rf'[^":]++|{_STRING}|:{_SPACE}(?:(?![\[{{]|{_FRACTION})|{_nested(4)})'
+    pattern = rf"\G((?:{head})?+(?:{passed})*+:{_SPACE})({_FRACTION})"
+    return f"""regexp_replace({text}, {literal(pattern)}, '$1"$2"')"""
+
+
+def _nested(depth: int) -> str:
+    deeper = f"|{_nested(depth - 1)}" if depth > 1 else ""
+    return rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}{deeper})*+[\]}}]'

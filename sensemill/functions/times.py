@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from sensemill.functions.expressions import case, literal, matches
 from sensemill.functions.values import is_numeral
 
 MICROS_PER_SECOND = 1_000_000
@@ -22,108 +20,112 @@ _MICROSECOND_PLACES = {"s": 6, "ms": 3}
 _DAY_HALVES = {"am Vormittag": "AM", "am Namittag": "PM"}
 
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_WALL_CLOCK_ORIGIN = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def _micros_per(unit: str) -> int:
-    if unit not in _MICROSECOND_PLACES:
-        raise ValueError(f"Unknown epoch unit {unit!r}; choose from {list(_MICROSECOND_PLACES)}")
-    return 10 ** _MICROSECOND_PLACES[unit]
-
-
-def _is_usable(epoch: Column, unit: str, earliest: int = 0) -> Column:
-    per_second = MICROS_PER_SECOND // _micros_per(unit)
-    return epoch.between(max(FIRST_EPOCH * per_second, earliest), LAST_EPOCH * per_second)
-
-
-def from_epoch(epoch: Column, unit: str = "s") -> Column:
+def from_epoch(epoch: str, unit: str = "s") -> str:
     """The instant of a numeric epoch, to the nearest microsecond, or null if it is not usable."""
-    micros = F.floor(epoch.cast("double") * _micros_per(unit) + 0.5)
-    return F.when(_is_usable(epoch, unit), F.timestamp_micros(micros))
+    micros = f"floor(double({epoch}) * {_micros_per(unit)} + 0.5D)"
+    return f"if({_is_usable(epoch, unit)}, timestamp_micros({micros}), NULL)"
 
 
-def from_epoch_text(text: Column, unit: str = "s", earliest: int = 0) -> Column:
+def from_epoch_text(text: str, unit: str = "s", earliest: int = 0) -> str:
     """As :func:`from_epoch`, for a numeral. Epochs below ``earliest``, in the same unit, give null too."""
-    usable = is_numeral(text) & _is_usable(text.try_cast("double"), unit, earliest)
-    micros = text.try_cast(f"decimal(16,{_MICROSECOND_PLACES[unit]})") * _micros_per(unit)
-    return F.when(usable, F.timestamp_micros(micros.try_cast("bigint")))
+    usable = f"{is_numeral(text)} AND {_is_usable(f'try_cast({text} AS DOUBLE)', unit, earliest)}"
+    micros = f"try_cast({text} AS DECIMAL(16, {_MICROSECOND_PLACES[unit]})) * {_micros_per(unit)}"
+    return f"if({usable}, timestamp_micros(try_cast({micros} AS BIGINT)), NULL)"
 
 
-def from_health_date(text: Column) -> Column:
+def from_health_date(text: str) -> str:
     """The instant of an iOS health sample's date: a 24-hour or 12-hour clock with an offset."""
+    clock, offset = rf"\A{_DATE} [0-9]{{1,2}}:[0-9]{{2}}:[0-9]{{2}}", r"[+-][0-9]{4}\z"
+    english = text
     for words, half in _DAY_HALVES.items():
-        text = F.replace(text, F.lit(words), F.lit(half))
-    clock = rf"\A{_DATE} [0-9]{{1,2}}:[0-9]{{2}}:[0-9]{{2}}"
-    offset = r"[+-][0-9]{4}\z"
-    return F.coalesce(
-        F.when(text.rlike(f"{clock} {offset}"), F.try_to_timestamp(text, F.lit("yyyy-MM-dd H:mm:ss Z"))),
-        F.when(text.rlike(f"{clock} [AP]M {offset}"), F.try_to_timestamp(text, F.lit("yyyy-MM-dd h:mm:ss a Z"))),
+        english = f"replace({english}, '{words}', '{half}')"
+    return case(
+        {
+            matches(text, f"{clock} {offset}"): f"try_to_timestamp({text}, 'yyyy-MM-dd H:mm:ss Z')",
+            matches(english, f"{clock} [AP]M {offset}"): f"try_to_timestamp({english}, 'yyyy-MM-dd h:mm:ss a Z')",
+        }
     )
 
 
-def from_time_text(text: Column, zone: str) -> Column:
+def from_time_text(text: str, zone: str) -> str:
     """The instant of epoch seconds or of an ISO time. A time without an offset is a wall clock in the zone."""
-    has_zone = text.rlike(r":[0-9.]++ ?[A-Za-z+-]")
-    with_zone = F.when(has_zone, text).when(text.contains(":"), F.concat(text, F.lit(f" {zone}")))
-    written = with_zone.otherwise(F.concat(text, F.lit(f" 00:00:00 {zone}"))).try_cast("timestamp")
-    return F.when(is_numeral(text), from_epoch_text(text)).otherwise(written)
+    lacking = case(
+        {matches(text, r":[0-9.]++ ?[A-Za-z+-]"): "''", f"contains({text}, ':')": literal(f" {zone}")},
+        otherwise=literal(f" 00:00:00 {zone}"),
+    )
+    return f"if({is_numeral(text)}, {from_epoch_text(text)}, try_cast(concat({text}, {lacking}) AS TIMESTAMP_LTZ))"
 
 
-def from_datestamp(text: Column) -> Column:
+def from_datestamp(text: str) -> str:
     """The wall clock of a survey, or null unless it is a real ``yyyy-MM-dd HH:mm:ss``."""
-    return F.when(text.rlike(rf"\A{_DATE} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\z"), text.try_cast("timestamp_ntz"))
+    well_formed = matches(text, rf"\A{_DATE} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\z")
+    return f"if({well_formed}, try_cast({text} AS TIMESTAMP_NTZ), NULL)"
 
 
-def from_dotted_date(text: Column) -> Column:
+def from_dotted_date(text: str) -> str:
     """A real date written as day.month.year with a four-digit year, else null."""
     dotted = r"\A([0-9]{1,2})\.([0-9]{1,2})\.(?!0000)([0-9]{4})\z"
-    return F.when(text.rlike(dotted), F.regexp_replace(text, dotted, "$3-$2-$1").try_cast("date"))
+    return f"if({matches(text, dotted)}, try_cast(regexp_replace({text}, {literal(dotted)}, '$3-$2-$1') AS DATE), NULL)"
 
 
-def local_micros(instant: Column, zone: str) -> Column:
+def local_micros(instant: str, zone: str) -> str:
     """An instant's wall clock in a zone, as microseconds since the wall clock 1970-01-01 00:00."""
-    return F.unix_micros(F.from_utc_timestamp(instant, zone))
+    return f"unix_micros({_shifted(instant, zone)})"
 
 
-def wall_clock_micros(wall_clock: Column) -> Column:
+def wall_clock_micros(wall_clock: str) -> str:
     """A zone-less time on the scale of :func:`local_micros`."""
-    seconds = (wall_clock - _wall_clock_origin()).cast("decimal(18,6)")
-    return (seconds * MICROS_PER_SECOND).cast("bigint")
+    return f"bigint(cast({wall_clock} - {_WALL_CLOCK_ORIGIN} AS DECIMAL(18, 6)) * {MICROS_PER_SECOND})"
 
 
-def local_time(instant: Column, zone: str) -> Column:
+def local_time(instant: str, zone: str) -> str:
     """An instant's wall clock in a zone. Two instants share one when summer time ends."""
-    return F.timestamp_add("MICROSECOND", local_micros(instant, zone), _wall_clock_origin())
+    return f"timestampadd(MICROSECOND, {local_micros(instant, zone)}, {_WALL_CLOCK_ORIGIN})"
 
 
-def local_day(instant: Column, zone: str) -> Column:
+def local_day(instant: str, zone: str) -> str:
     """An instant's calendar day in a zone."""
-    return F.date_from_unix_date(time_slot(F.from_utc_timestamp(instant, zone), SECONDS_PER_DAY).cast("int"))
+    return f"date_from_unix_date(int({time_slot(_shifted(instant, zone), SECONDS_PER_DAY)}))"
 
 
-def local_hour(instant: Column, zone: str) -> Column:
+def local_hour(instant: str, zone: str) -> str:
     """An instant's hour of the day in a zone, from 0 to 23."""
-    return F.pmod(time_slot(F.from_utc_timestamp(instant, zone), SECONDS_PER_HOUR), F.lit(24)).cast("int")
+    return f"int(pmod({time_slot(_shifted(instant, zone), SECONDS_PER_HOUR)}, 24))"
 
 
-def month_name(day: Column) -> Column:
+def month_name(day: str) -> str:
     """A date's month as ``yyyy-MM``."""
-    return F.substring_index(day.cast("string"), "-", 2)
+    return f"substring_index(string({day}), '-', 2)"
 
 
-def time_slot(instant: Column, seconds: int) -> Column:
+def time_slot(instant: str, seconds: int) -> str:
     """The number of the fixed-length slot, counted from the epoch, that an instant falls in."""
-    return F.floor(F.unix_seconds(instant) / seconds)
+    return f"floor(unix_seconds({instant}) / {seconds})"
 
 
-def micros_between(earlier: Column, later: Column) -> Column:
+def micros_between(earlier: str, later: str) -> str:
     """The exact time from one instant to another."""
-    return F.unix_micros(later) - F.unix_micros(earlier)
+    return f"(unix_micros({later}) - unix_micros({earlier}))"
 
 
-def seconds_between(earlier: Column, later: Column) -> Column:
+def seconds_between(earlier: str, later: str) -> str:
     """The time from one instant to another in seconds, fractions kept."""
-    return micros_between(earlier, later) / MICROS_PER_SECOND
+    return f"({micros_between(earlier, later)} / {MICROS_PER_SECOND})"
+
+
+def _shifted(instant: str, zone: str) -> str:
+    return f"from_utc_timestamp({instant}, {literal(zone)})"
+
+
+def _micros_per(unit: str) -> int:
+    if unit not in _MICROSECOND_PLACES:
+        raise ValueError(f"Unknown epoch unit {unit!r}; choose from {list(_MICROSECOND_PLACES)}")
+    return 10 ** _MICROSECOND_PLACES[unit]
 
 
-def _wall_clock_origin() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+def _is_usable(epoch: str, unit: str, earliest: int = 0) -> str:
+    per_second = MICROS_PER_SECOND // _micros_per(unit)
+    return f"({epoch} >= {max(FIRST_EPOCH * per_second, earliest)} AND {epoch} <= {LAST_EPOCH * per_second})"

@@ -2,78 +2,63 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sensemill.functions.expressions import case, matches
+
 # Spark's casts would also take "NaN", "1d" and "0x1p3", which no sensor means as a number.
 NUMERAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
-# Anything smaller is zero at every decimal scale.
-_NEGLIGIBLE = 1e-40
-
 
-def is_numeral(text: Column) -> Column:
+def is_numeral(text: str) -> str:
     """Whether text is a decimal numeral, outer spaces aside."""
-    return text.rlike(rf"\A *{NUMERAL} *\z")
+    return matches(text, rf"\A *{NUMERAL} *\z")
 
 
-def to_double(text: Column) -> Column:
+def to_double(text: str) -> str:
     """A numeral as a finite double."""
-    number = text.try_cast("double")
-    return F.when(is_numeral(text) & (F.abs(number) < float("inf")), number)
+    number = f"try_cast({text} AS DOUBLE)"
+    return f"if({is_numeral(text)} AND abs({number}) < double('Infinity'), {number}, NULL)"
 
 
-def to_decimal(text: Column, precision: int, scale: int) -> Column:
+def to_decimal(text: str, precision: int, scale: int) -> str:
     """A numeral at its written value, rounded half away from zero."""
-    # Rescaling a numeral such as 1e-99999999 digit by digit would stall the task.
-    harmless = F.when(F.abs(text.try_cast("double")) < _NEGLIGIBLE, "0").otherwise(text)
-    return F.when(is_numeral(text), harmless.try_cast(f"decimal({precision},{scale})"))
+    # A numeral such as 1e-99999999 is zero at any scale, and rescaling it digit by digit would stall the task.
+    harmless = f"if(abs(try_cast({text} AS DOUBLE)) < 1e-40D, '0', {text})"
+    return f"if({is_numeral(text)}, try_cast({harmless} AS DECIMAL({precision}, {scale})), NULL)"
 
 
-def to_flag(text: Column) -> Column:
+def to_flag(text: str) -> str:
     """``true`` or ``false``, or a numeral, which is true unless it is zero."""
-    return F.when(text == "true", True).when(text == "false", False).when(is_numeral(text), text.rlike("^[^eE]*[1-9]"))
+    return case({f"{text} = 'true'": "true", f"{text} = 'false'": "false", is_numeral(text): matches(text, "^[^eE]*[1-9]")})
 
 
-def to_code(text: Column) -> Column:
+def to_code(text: str) -> str:
     """A numeric code in a form that compares by value, so that ``2.0`` equals ``2`` and ``2.4`` does not."""
     return to_decimal(text, 38, 19)
 
 
-def to_label(text: Column, labels: Mapping[int, str]) -> Column:
-    """The label of a numeric code."""
-    return look_up(to_code(text), labels)
-
-
-def look_up(key: Column, table: Mapping) -> Column:
-    """The value that a small fixed table holds for a key."""
-    return F.try_element_at(F.create_map(*(F.lit(item) for pair in table.items() for item in pair)), key)
-
-
-def from_text(text: Column, data_type: T.DataType) -> Column:
+def from_text(text: str, data_type: T.DataType) -> str:
     """Read text as a number, flag or other type by the rules above."""
     if isinstance(data_type, T.StringType):
         return text
     if isinstance(data_type, T.BooleanType):
         return to_flag(text)
-    if isinstance(data_type, T.IntegralType):
-        return to_decimal(text, 19, 0).try_cast(data_type.simpleString())
     if isinstance(data_type, T.DecimalType):
         return to_decimal(text, data_type.precision, data_type.scale)
     if isinstance(data_type, T.DoubleType):
         return to_double(text)
-    return text.try_cast(data_type)
+    value = to_decimal(text, 19, 0) if isinstance(data_type, T.IntegralType) else text
+    return f"try_cast({value} AS {data_type.simpleString()})"
 
 
-def lower_ascii(text: Column) -> Column:
-    """Text with its ASCII letters in lower case. Unlike ``lower`` it never turns another letter into one of them."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+def null_of(data_type: T.DataType) -> str:
+    """A null of a given type."""
+    return f"cast(NULL AS {data_type.simpleString()})"
 
 
-def empty_to_null(text: Column) -> Column:
-    """Text, with null in place of the empty string."""
-    return F.when(text != "", text)
+def lower_ascii(text: str) -> str:
+    """Text with its ASCII letters in lower case. Unlike ``lower`` it never turns another letter into one of them."""
+    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"

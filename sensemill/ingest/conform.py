@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from sensemill.functions.names import column, lower_case_columns
+from sensemill.functions.expressions import identifier, literal, lower_case_columns, named
 from sensemill.functions.times import from_epoch, from_time_text
-from sensemill.functions.values import from_text
+from sensemill.functions.values import from_text, null_of
 from sensemill.schemas import SENSORS, stored_schema
 from sensemill.sources.store import StudyStore
 
@@ -32,9 +31,10 @@ def append_conformed(store: StudyStore, table: str, rows: DataFrame, batch: str
     schema = store.schema(table)
     typed = conform(rows, schema, store.config.zone)
     if required := [field for field in schema if not field.nullable]:
-        missing = F.concat_ws(",", *(F.when(_is_blank(field), field.name) for field in required))
-        store.append(quarantine_of(table), typed.where(missing != "").withColumn("missing", missing), batch)
-        typed = typed.where(missing == "")
+        names = ", ".join(f"if({_is_blank(field)}, {literal(field.name)}, NULL)" for field in required)
+        checked = typed.selectExpr("*", f"concat_ws(',', {names}) AS missing")
+        store.append(quarantine_of(table), checked.where("missing <> ''"), batch)
+        typed = checked.where("missing = ''").drop("missing")
     store.append(table, typed, batch)
 
 
@@ -48,25 +48,25 @@ def conform(rows: DataFrame, schema: T.StructType, zone: str) -> DataFrame:
     if unknown := sorted(given.keys() - {name.lower() for name in schema.names}):
         raise ValueError(f"The table has no columns {unknown}")
 
-    def value(target: T.StructField) -> Column:
+    def value(target: T.StructField) -> str:
         source = given.get(target.name.lower())
-        if source is None or isinstance(source.dataType, T.NullType):
-            return F.lit(None).cast(target.dataType)
-        return _coerce(column(source.name), source.dataType, target.dataType, zone)
+        if source is None:
+            return null_of(target.dataType)
+        return _coerce(identifier(source.name), source.dataType, target.dataType, zone)
 
-    return rows.select(*(value(field).alias(field.name) for field in schema))
+    return rows.select(*named(**{field.name: value(field) for field in schema}))
 
 
-def _coerce(value: Column, source: T.DataType, target: T.DataType, zone: str) -> Column:
+def _coerce(value: str, source: T.DataType, target: T.DataType, zone: str) -> str:
     if source == target:
         return value
     if not isinstance(target, T.AtomicType):
-        return value.try_cast(target)
+        return f"try_cast({value} AS {target.simpleString()})"
     if isinstance(target, T.TimestampType):
-        return from_epoch(value) if isinstance(source, T.NumericType) else from_time_text(value.cast("string"), zone)
-    return from_text(value.cast("string"), target)
+        return from_epoch(value) if isinstance(source, T.NumericType) else from_time_text(f"string({value})", zone)
+    return from_text(f"string({value})", target)
 
 
-def _is_blank(field: T.StructField) -> Column:
-    value = column(field.name)
-    return value.isNull() | (value == "") if isinstance(field.dataType, T.StringType) else value.isNull()
+def _is_blank(field: T.StructField) -> str:
+    value = identifier(field.name)
+    return f"nullif({value}, '') IS NULL" if isinstance(field.dataType, T.StringType) else f"{value} IS NULL"

@@ -7,10 +7,10 @@ The table is partitioned by month and a merge rewrites only the months that its
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from sensemill.functions.expressions import case, named, one_of
 from sensemill.functions.times import month_name
-from sensemill.operators.coverage import daily_counts
+from sensemill.operators.coverage import ADD_UP_COUNTS, daily_counts
 from sensemill.schemas import DAILY_SUMMARY
 from sensemill.session import materialize
 from sensemill.sources.store import StudyStore
@@ -20,7 +20,7 @@ _KEY = ("user_id", "sensor", "day")
 
 def build_daily_summary(store: StudyStore, records: DataFrame) -> None:
     """Replace the summary with that of the given sensor records."""
-    summary = _by_month(daily_counts(records, store.config)).withColumn("n_merged", F.lit(0).cast("bigint"))
+    summary = _summary_rows(store, records, n_merged="0L")
     store.replace(DAILY_SUMMARY, summary.hint("rebalance", "month"), partition_by="month")
 
 
@@ -30,25 +30,20 @@ def merge_into_daily_summary(store: StudyStore, records: DataFrame, batch: str)
         raise ValueError("A batch needs a name, or a second delivery would count twice")
     if batch in store.batches(DAILY_SUMMARY):
         return
-    rows = materialize(_by_month(daily_counts(records, store.config)).withColumn("n_merged", F.col("n")))
+    rows = materialize(_summary_rows(store, records, n_merged="n"))
     if store.exists(DAILY_SUMMARY):
         months = [row.month for row in rows.select("month").distinct().collect()]
-        rows = rows.unionByName(store.read(DAILY_SUMMARY).where(F.col("month").isin(months)))
-    merged = rows.groupBy(*_KEY, "month").agg(
-        F.sum("n").alias("n"),
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-        F.sum("n_merged").alias("n_merged"),
-    )
+        rows = rows.unionByName(store.read(DAILY_SUMMARY).where(one_of("month", months)))
+    merged = rows.groupBy(*_KEY, "month").agg(*named(**ADD_UP_COUNTS, n_merged="sum(n_merged)"))
     store.replace_partitions(DAILY_SUMMARY, merged.hint("rebalance", "month"), "month", batch)
 
 
 def read_daily_summary(store: StudyStore) -> DataFrame:
     """The summary, with each row's ``outcome`` since it was built: ``inserted``, ``updated`` or ``unchanged``."""
-    merged = F.col("n_merged")
-    outcome = F.when(merged == 0, "unchanged").when(merged == F.col("n"), "inserted").otherwise("updated")
-    return store.read(DAILY_SUMMARY).select(*_KEY, "n", "first_ts", "last_ts", outcome.alias("outcome"))
+    outcome = case({"n_merged = 0": "'unchanged'", "n_merged = n": "'inserted'"}, otherwise="'updated'")
+    return store.read(DAILY_SUMMARY).selectExpr(*_KEY, *ADD_UP_COUNTS, f"{outcome} AS outcome")
 
 
-def _by_month(daily: DataFrame) -> DataFrame:
-    return daily.withColumn("month", month_name(F.col("day")))
+def _summary_rows(store: StudyStore, records: DataFrame, n_merged: str) -> DataFrame:
+    counts = daily_counts(records, store.config)
+    return counts.selectExpr("*", f"{n_merged} AS n_merged", f"{month_name('day')} AS month")

@@ -10,10 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from sensemill.functions.values import look_up
+from sensemill.functions.expressions import case, columns, look_up, named, one_of
 from sensemill.operators.combine import stack
 from sensemill.operators.decoding import SENSORS_WITHOUT_REPEATS, sensors_of_feed
 from sensemill.schemas import LEDGER, LEDGER_SCHEMA, RAW_EVENTS, SENSORS
@@ -35,13 +34,12 @@ def read_ledger(store: StudyStore) -> DataFrame:
 
 def finished_uploads(store: StudyStore) -> DataFrame:
     """The uploads that were read and whose rows are stored for every sensor."""
-    status = F.col("status")
     return (
         read_ledger(store)
-        .where(~status.isin(*UNREAD_STATUSES))
+        .where(f"NOT {one_of('status', UNREAD_STATUSES)}")
         .groupBy("upload")
-        .agg(F.bool_or(status.isin(SKIPPED, FAILED)).alias("is_open"))
-        .where(~F.col("is_open"))
+        .agg(*named(is_open=f"bool_or({one_of('status', [SKIPPED, FAILED])})"))
+        .where("NOT is_open")
         .select("upload")
     )
 
@@ -78,41 +76,37 @@ def _recorded_states(store: StudyStore) -> dict[str, str]:
 
 def _outcomes(store: StudyStore, batch: str, states: dict[str, str]) -> DataFrame:
     """One batch's ledger rows, from the verdicts in the raw log. No payload is read."""
-    sensor, has_account = F.col("sensor"), F.col("user_id").isNotNull()
     kinds = (
         store.read(RAW_EVENTS, batch)
-        .groupBy("upload", "status", "feed", has_account.alias("has_account"), (F.col("n_rows") > 0).alias("yields"))
-        .agg(F.count("*").alias("n_events"), F.sum("n_rows").alias("n_rows"))
-        .withColumn("sensors", sensors_of_feed(F.col("feed")))
+        .groupBy("upload", "status", "feed", *named(has_account="user_id IS NOT NULL", yields="n_rows > 0"))
+        .agg(*named(n_events="count(*)", n_rows="sum(n_rows)"))
+        .withColumns(columns(sensors=sensors_of_feed("feed")))
+        .withColumns(columns(is_blank="count(sensors) OVER (PARTITION BY upload) = 0"))
     )
-    is_blank = F.count("sensors").over(Window.partitionBy("upload")) == 0
-    others = F.array_compact(F.array(F.when(F.col("has_account"), "DEVICE_INFO"), F.when(is_blank, WHOLE_FILE)))
-    state = look_up(sensor, states)
-    status = (
-        F.when(sensor == WHOLE_FILE, F.when(F.col("status") == READ, EMPTY).otherwise(F.col("status")))
-        .when((state == LOADED) & ~F.col("yields") & (sensor != "DEVICE_INFO"), REJECTED)
-        .otherwise(state)
+    others = f"array(if(has_account, 'DEVICE_INFO', NULL), if(is_blank, '{WHOLE_FILE}', NULL))"
+    status = case(
+        {
+            f"sensor = '{WHOLE_FILE}'": f"if(status = '{READ}', '{EMPTY}', status)",
+            f"state = '{LOADED}' AND NOT yields AND sensor <> 'DEVICE_INFO'": f"'{REJECTED}'",
+        },
+        otherwise="state",
     )
     events = (
-        kinds.withColumn("sensors", F.concat(F.coalesce("sensors", F.array()), others))
-        .withColumn("sensor", F.explode("sensors"))
-        .select(
+        kinds.selectExpr("*", f"explode(array_compact(concat(coalesce(sensors, array()), {others}))) AS sensor")
+        .withColumns(columns(state=look_up("sensor", states)))
+        .selectExpr(
             "upload",
-            sensor,
-            status.alias("status"),
-            F.when(sensor != WHOLE_FILE, F.col("n_events")).alias("n_events"),
-            F.when((state == LOADED) & ~sensor.isin(*SENSORS_WITHOUT_REPEATS), F.col("n_rows")).alias("n_rows"),
+            "sensor",
+            f"{status} AS status",
+            f"if(sensor = '{WHOLE_FILE}', 0, n_events) AS n_events",
+            f"if(state = '{LOADED}' AND NOT {one_of('sensor', SENSORS_WITHOUT_REPEATS)}, n_rows, 0) AS n_rows",
         )
     )
     # Where repeats are dropped the verdicts overcount, so those rows are counted in their tables.
     stored = [
-        store.read(name, batch).select("upload", F.lit(name).alias("sensor"), F.lit(LOADED).alias("status"), F.lit(1).alias("n_rows"))
-        for name in SENSORS_WITHOUT_REPEATS
-        if states[name] == LOADED
+        store.read(sensor, batch).selectExpr("upload", f"'{sensor}' AS sensor", f"'{LOADED}' AS status", "1 AS n_rows")
+        for sensor in SENSORS_WITHOUT_REPEATS
+        if states[sensor] == LOADED
     ]
-    return (
-        stack([events, *stored])
-        .groupBy("upload", "sensor", "status")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("n_events", "n_rows")))
-        .withColumn("batch", F.lit(batch))
-    )
+    totals = named(n_events="sum(n_events)", n_rows="sum(n_rows)", batch=f"'{batch}'")
+    return stack([events, *stored]).groupBy("upload", "sensor", "status").agg(*totals)

@@ -6,8 +6,8 @@ import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from sensemill.functions.expressions import named, one_of
 from sensemill.ingest.ledger import UNREAD_STATUSES, update_ledger, upload_statuses
 from sensemill.ingest.routing import land_events, raise_if_failed, route_batches
 from sensemill.operators.envelope import normalize
@@ -41,16 +41,9 @@ def ingest_uploads(
 
 def _unseen_events(store: StudyStore, files: DataFrame) -> DataFrame:
     """Read the files that were never read. One that fails in the same way as before is not reported again."""
-    status = F.col("status")
-    known = (
-        upload_statuses(store)
-        .groupBy("upload")
-        .agg(
-            F.bool_or(~status.isin(*UNREAD_STATUSES)).alias("was_read"),
-            *(F.bool_or(status == failure).alias(failure) for failure in UNREAD_STATUSES),
-        )
-    )
-    events = read_uploads(files.join(known, "upload", "left").where(~F.col("was_read").eqNullSafe(True)))
-    for failure in UNREAD_STATUSES:
-        events = events.where((status != failure) | ~F.col(failure).eqNullSafe(True))
-    return events
+    failures = {status: f"bool_or(status = '{status}')" for status in UNREAD_STATUSES}
+    was_read = f"bool_or(NOT {one_of('status', UNREAD_STATUSES)})"
+    known = upload_statuses(store).groupBy("upload").agg(*named(was_read=was_read, **failures))
+    failed_again = " OR ".join(f"status = '{status}' AND {status}" for status in failures)
+    unread = files.join(known, "upload", "left").where("was_read IS NOT TRUE")
+    return read_uploads(unread).where(f"({failed_again}) IS NOT TRUE")

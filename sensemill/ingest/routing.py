@@ -13,8 +13,8 @@ import logging
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from sensemill.functions.expressions import one_of
 from sensemill.operators import decoding
 from sensemill.operators.routes import routes_of
 from sensemill.schemas import RAW_EVENTS, REJECTED_EVENTS, select_sensors
@@ -43,14 +43,14 @@ def route_events(store: StudyStore, events: DataFrame, sensors: Iterable[str] |
         batch: A name under which the same events may be delivered again without being stored twice.
     """
     selected = select_sensors(sensors)
-    land_events(store, events.withColumn("status", F.lit(READ)), batch)
+    land_events(store, events.selectExpr("*", f"'{READ}' AS status"), batch)
     raise_if_failed(route_batches(store, selected))
 
 
 def land_events(store: StudyStore, events: DataFrame, batch: str = "") -> None:
     """Append events, with their file's ``status`` and the decoder's verdict, to the raw log. Nothing is left out."""
     # Rebalancing gives each feed few and even files, and spreads the parsing of an outsized upload over many tasks.
-    by_feed = events.withColumn("feed", decoding.feed_of_event()).hint("rebalance", "feed")
+    by_feed = events.selectExpr("*", f"{decoding.feed_of_event()} AS feed").hint("rebalance", "feed")
     store.append(RAW_EVENTS, decoding.with_verdict(by_feed, store.config), batch or new_batch_name(), "feed")
 
 
@@ -85,5 +85,5 @@ def _rows_for(table: str, raw: DataFrame, store: StudyStore) -> DataFrame:
     if table == REJECTED_EVENTS:
         return decoding.rejects(raw)
     if feeds := decoding.feeds(routes_of([table])):
-        raw = raw.where(F.col("feed").isin(feeds))
+        raw = raw.where(one_of("feed", feeds))
     return decoding.decode(raw, table, store.config)

@@ -7,11 +7,11 @@ import math
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from sensemill.config import DEFAULT_CONFIG, StudyConfig
-from sensemill.models.fitting import PREDICTION_DIGITS, FittedModel, LinearScore, fit_linear, is_held_out
+from sensemill.functions.expressions import named
+from sensemill.models.fitting import IS_HELD_OUT, PREDICTION_DIGITS, FittedModel, LinearScore, fit_linear
 from sensemill.operators.coverage import sensed_days
 from sensemill.operators.identity import study_calendar
 from sensemill.operators.surveys import survey_days
@@ -31,45 +31,39 @@ def dropout_features(
     """One row per participant's enrolment: its sensing and surveys in the observed weeks, and whether it ``dropped``."""
     if config.study_days < (OBSERVED_WEEKS + 1) * WEEK:
         raise ValueError("The study's last week must come after the observed ones")
-    index, is_sensed = F.col("day_index"), F.col("n_rows").isNotNull()
-
-    def weekly(name: str, value: Column) -> list[Column]:
-        in_week = [index.between(week * WEEK + 1, (week + 1) * WEEK) for week in range(OBSERVED_WEEKS)]
-        return [F.zeroifnull(F.sum(F.when(days, value))).alias(f"{name}_week_{n}") for n, days in enumerate(in_week, 1)]
-
-    last_sensed = F.zeroifnull(F.max(F.when(is_sensed & (index <= OBSERVED_WEEKS * WEEK), index)))
-    answered = survey_days(surveys).select(F.col("participantcode").alias("part_code"), "day", "n")
+    per_day = {"sensed_days": "count(n_rows)", "sensor_days": "sum(n_sensors)", "survey_days": "count(n_surveys)"}
+    features = {
+        f"{name}_week_{week + 1}": f"coalesce({total} FILTER (WHERE (day_index - 1) DIV {WEEK} = {week}), 0)"
+        for name, total in per_day.items()
+        for week in range(OBSERVED_WEEKS)
+    }
+    observed = OBSERVED_WEEKS * WEEK
+    features["days_silent"] = f"{observed} - max(if(n_rows > 0 AND day_index <= {observed}, day_index, 0))"
+    dropped = f"count(n_rows) FILTER (WHERE day_index > {config.study_days - WEEK}) = 0"
+    answered = survey_days(surveys).selectExpr("participantcode AS part_code", "day", "n AS n_surveys")
     return (
         study_calendar(overview.where("is_participant"))
         .join(answered, ["part_code", "day"], "left")
         .join(sensed_days(daily, config), ["user_id", "day"], "left")
-        .groupBy("user_id", "part_code", is_held_out(F.col("part_code_harm")).alias("held_out"))
-        .agg(
-            (~F.bool_or(is_sensed & (index > config.study_days - WEEK))).alias("dropped"),
-            *weekly("sensed_days", is_sensed.cast("int")),
-            *weekly("sensor_days", F.col("n_sensors")),
-            *weekly("survey_days", F.col("n").isNotNull().cast("int")),
-            (OBSERVED_WEEKS * WEEK - last_sensed).alias("days_silent"),
-        )
+        .groupBy("user_id", "part_code", *named(held_out=IS_HELD_OUT))
+        .agg(*named(dropped=dropped, **features))
     )
 
 
 def fit_dropout_model(features: DataFrame) -> FittedModel:
     """Fit a logistic regression, give every enrolment a ``risk``, and measure the held-out area under the ROC curve."""
     rows = materialize(features)
-    held_out, dropped = F.col("held_out"), F.col("dropped")
-    left, stayed, held_left, held_stayed = rows.agg(
-        *(F.count_if(side & outcome) for side in (~held_out, held_out) for outcome in (dropped, ~dropped))
-    ).first()
+    kinds = (f"count_if({side} held_out AND {outcome} dropped)" for side in ("NOT", "") for outcome in ("", "NOT"))
+    left, stayed, held_left, held_stayed = rows.selectExpr(*kinds).first()
     if left and stayed:
         names = [name for name in rows.columns if name not in _OUTPUT]
         score = fit_linear(LogisticRegression(regParam=0.05), rows, names, "dropped")
     else:
         score = LinearScore(math.log((left + 1) / (stayed + 1)), {})
-    predictions = rows.select(*_OUTPUT, F.round(1 / (1 + F.exp(-score.column())), PREDICTION_DIGITS).alias("risk"))
+    predictions = rows.selectExpr(*_OUTPUT, f"round(1 / (1 + exp(-{score.expression()})), {PREDICTION_DIGITS}) AS risk")
     auc = None
     if held_left and held_stayed:
-        tested = predictions.where(held_out).select("risk", dropped.cast("double").alias("label"))
+        tested = predictions.where("held_out").selectExpr("risk", "double(dropped) AS label")
         auc = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0).evaluate(tested)
     quality = {"n_held_out": held_left + held_stayed, "auc": auc}
     logger.info("Drop-out model on held-out participants: %s", quality)

@@ -7,12 +7,16 @@ from dataclasses import dataclass
 
 from pyspark.ml import Predictor
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from sensemill.functions.expressions import literal
 
 # Partial sums reach the optimizer in varying order. Predictions are rounded above that noise, so reruns agree.
 PREDICTION_DIGITS = 6
 
+# Whether a participant is kept for testing. Splitting by person keeps anyone's rows from being on both sides.
+IS_HELD_OUT = "right(part_code_harm, 1) IN ('0', '1', '2')"
+
 
 @dataclass(frozen=True)
 class LinearScore:
@@ -21,9 +25,10 @@ class LinearScore:
     intercept: float
     weights: Mapping[str, float]
 
-    def column(self) -> Column:
-        """The score as a plain expression, which can be applied to any rows that have the features."""
-        return sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
+    def expression(self) -> str:
+        """The score in SQL, which can be applied to any rows that have the features."""
+        terms = [f"{literal(weight)} * {name}" for name, weight in self.weights.items()]
+        return f"({' + '.join([literal(self.intercept), *terms])})"
 
 
 @dataclass(frozen=True)
@@ -35,14 +40,9 @@ class FittedModel:
     quality: Mapping[str, float | None]
 
 
-def is_held_out(participant: Column) -> Column:
-    """Whether a participant is kept for testing. Splitting by person keeps anyone's rows from being on both sides."""
-    return participant.rlike(r"[012]\z")
-
-
 def fit_linear(estimator: Predictor, rows: DataFrame, features: Sequence[str], label: str) -> LinearScore:
-    """Fit one of MLlib's linear estimators on the rows that are not held out."""
-    vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
-    training = rows.where(~F.col("held_out")).select(vector.alias("features"), F.col(label).cast("double").alias("label"))
-    model = estimator.fit(training)
+    """Fit one of MLlib's linear estimators on the rows that are not ``held_out``."""
+    values = ", ".join(f"double({name})" for name in features)
+    training = rows.where("NOT held_out").selectExpr(f"array({values}) AS features", f"double({label}) AS label")
+    model = estimator.fit(training.withColumn("features", array_to_vector("features")))
     return LinearScore(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))

@@ -5,18 +5,39 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from sensemill.config import DEFAULT_CONFIG, StudyConfig
+from sensemill.functions.expressions import named, one_of
 from sensemill.functions.times import local_day
-from sensemill.models.fitting import PREDICTION_DIGITS, FittedModel, LinearScore, fit_linear, is_held_out
+from sensemill.models.fitting import IS_HELD_OUT, PREDICTION_DIGITS, FittedModel, LinearScore, fit_linear
 from sensemill.operators.identity import attach_participant
 from sensemill.session import materialize
 
 logger = logging.getLogger(__name__)
 
-MOVING_ACTIVITIES = ("walking", "running", "cycling")
+_SENSORS = ("STEPS", "STEPS_IOS", "ACTIVITY", "SCREEN", "CALL_LOG", "BLUETOOTH")
+_HAS_STEPS = "sensor IN ('STEPS', 'STEPS_IOS') AND steps >= 0"
+
+# Sums per account and day, which can be added up over the accounts that share a code.
+_DAILY_TOTALS = {
+    "steps": f"sum(steps) FILTER (WHERE {_HAS_STEPS})",
+    "step_intervals": f"count_if({_HAS_STEPS})",
+    "activities": "count_if(sensor = 'ACTIVITY' AND activity IS NOT NULL)",
+    "moving": "count_if(sensor = 'ACTIVITY' AND activity IN ('walking', 'running', 'cycling'))",
+    "unlocks": "count_if(sensor = 'SCREEN' AND NOT lockstate)",
+    "calls": "count_if(sensor = 'CALL_LOG')",
+    "sightings": "count_if(sensor = 'BLUETOOTH' AND bt_address IS NOT NULL)",
+}
+
+# Phones differ widely in how much they report, so rates say more about a person than totals do.
+_FEATURES = {
+    "has_steps": "int(step_intervals > 0)",
+    "log_pace": "log1p(try_divide(steps, step_intervals))",
+    "log_pace_squared": "pow(log1p(try_divide(steps, step_intervals)), 2)",
+    "moving_share": "try_divide(moving, activities)",
+    **{f"log_{name}": f"log1p({name})" for name in ("steps", "unlocks", "calls", "sightings")},
+}
 
 # The middle of the answer scale, predicted while there is nothing to learn from.
 NEUTRAL_MOOD = 4.0
@@ -29,71 +50,39 @@ def mood_features(
 ) -> DataFrame:
     """One row per participant's code and day with a mood answer: the mean answer and that day's sensing."""
     answers = (
-        surveys.where(F.col("datestamp").isNotNull() & F.col("mood").isNotNull())
-        .groupBy("participantcode", F.to_date("datestamp").alias("day"))
-        .agg(F.avg("mood").alias("mood"))
+        surveys.where("datestamp IS NOT NULL AND mood IS NOT NULL")
+        .groupBy("participantcode", *named(day="date(datestamp)"))
+        .agg(*named(mood="avg(mood)"))
     )
-    totals = _daily_totals(records, config)
-    per_code = (
-        totals.join(enrolled.select("user_id", F.col("part_code").alias("participantcode")), "user_id")
+    sensed = (
+        records.where(one_of("sensor", _SENSORS))
+        .groupBy("user_id", *named(day=local_day("ts", config.zone)))
+        .agg(*named(**_DAILY_TOTALS))
+        .join(enrolled.selectExpr("user_id", "part_code AS participantcode"), "user_id")
         .groupBy("participantcode", "day")
-        .agg(*(F.sum(name).alias(name) for name in totals.columns[2:]))
+        .agg(*named(**{name: f"sum({name})" for name in _DAILY_TOTALS}))
     )
-
-    def damped(value: Column | str) -> Column:
-        return F.log1p(F.zeroifnull(value))
-
-    # Phones differ widely in how much they report, so rates say more about a person than totals do.
-    pace = F.try_divide("steps", "step_intervals")
     return (
         attach_participant(answers, enrolled, "participantcode", "inner")
-        .join(per_code, ["participantcode", "day"], "left")
-        .withColumn("held_out", is_held_out(F.col("part_code_harm")))
-        .select(
-            *_OUTPUT,
-            pace.isNotNull().cast("double").alias("has_steps"),
-            damped(pace).alias("log_pace"),
-            F.pow(damped(pace), 2).alias("log_pace_squared"),
-            F.zeroifnull(F.try_divide("moving", "activities")).alias("moving_share"),
-            *(damped(name).alias(f"log_{name}") for name in ("steps", "unlocks", "calls", "sightings")),
-        )
+        .join(sensed, ["participantcode", "day"], "left")
+        .selectExpr("*", f"{IS_HELD_OUT} AS held_out")
+        .selectExpr(*_OUTPUT, *(f"coalesce({value}, 0) AS {name}" for name, value in _FEATURES.items()))
     )
 
 
 def fit_mood_model(features: DataFrame) -> FittedModel:
     """Fit a ridge regression, predict every row, and compare the held-out error with always guessing the mean."""
     rows = materialize(features)
-    held_out, mood = F.col("held_out"), F.col("mood")
-    mean, varies = rows.where(~held_out).agg(F.avg(mood), F.min(mood) < F.max(mood)).first()
+    mean, varies = rows.where("NOT held_out").selectExpr("avg(mood)", "min(mood) < max(mood)").first()
     baseline = LinearScore(NEUTRAL_MOOD if mean is None else mean, {})
     names = [name for name in rows.columns if name not in _OUTPUT]
     score = fit_linear(LinearRegression(regParam=0.001, solver="normal"), rows, names, "mood") if varies else baseline
-    predictions = rows.select(*_OUTPUT, F.round(score.column(), PREDICTION_DIGITS).alias("predicted"))
-
-    def error(prediction: Column) -> Column:
-        return F.sqrt(F.avg(F.pow(mood - prediction, 2)))
-
-    measures = {"n_held_out": F.count("*"), "rmse": error(F.col("predicted")), "baseline_rmse": error(baseline.column())}
-    quality = dict(zip(measures, predictions.where(held_out).agg(*measures.values()).first()))
+    predictions = rows.selectExpr(*_OUTPUT, f"round({score.expression()}, {PREDICTION_DIGITS}) AS predicted")
+    measures = named(
+        n_held_out="count(*)",
+        rmse="sqrt(avg(pow(mood - predicted, 2)))",
+        baseline_rmse=f"sqrt(avg(pow(mood - {baseline.expression()}, 2)))",
+    )
+    quality = predictions.where("held_out").agg(*measures).first().asDict()
     logger.info("Mood model on held-out participants: %s", quality)
     return FittedModel(score, predictions, quality)
-
-
-def _daily_totals(records: DataFrame, config: StudyConfig) -> DataFrame:
-    """Sums per account and day, which can be added up over the accounts that share a code."""
-    sensor = F.col("sensor")
-    steps = F.when(sensor.isin("STEPS", "STEPS_IOS") & (F.col("steps") >= 0), F.col("steps"))
-    activity = F.when(sensor == "ACTIVITY", F.col("activity"))
-    return (
-        records.where(sensor.isin("STEPS", "STEPS_IOS", "ACTIVITY", "SCREEN", "CALL_LOG", "BLUETOOTH"))
-        .groupBy("user_id", local_day(F.col("ts"), config.zone).alias("day"))
-        .agg(
-            F.sum(steps).alias("steps"),
-            F.count(steps).alias("step_intervals"),
-            F.count(activity).alias("activities"),
-            F.count_if(activity.isin(*MOVING_ACTIVITIES)).alias("moving"),
-            F.count_if((sensor == "SCREEN") & ~F.col("lockstate")).alias("unlocks"),
-            F.count_if(sensor == "CALL_LOG").alias("calls"),
-            F.count_if((sensor == "BLUETOOTH") & F.col("bt_address").isNotNull()).alias("sightings"),
-        )
-    )

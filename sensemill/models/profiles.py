@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sensemill.config import DEFAULT_CONFIG, StudyConfig
-from sensemill.functions.values import look_up
-from sensemill.operators.combine import join_lookup
+from sensemill.functions.expressions import look_up, named
 from sensemill.operators.coverage import sensed_days
 from sensemill.operators.identity import study_calendar
 from sensemill.session import materialize, side_by_side
@@ -19,12 +17,12 @@ _PATTERNS_PER_TASK = 200_000
 
 def coverage_patterns(daily: DataFrame, overview: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each participant's enrolment with its ``pattern``: per study day a 1 if the account has core data, else a 0."""
-    mark = F.struct("day_index", F.when(F.col("n_rows").isNull(), "0").otherwise("1").alias("mark"))
+    marks = "collect_list(struct(day_index, if(n_rows > 0, '1', '0') AS mark))"
     return (
         study_calendar(overview.where("is_participant"))
         .join(sensed_days(daily, config), ["user_id", "day"], "left")
         .groupBy("user_id", "part_code")
-        .agg(F.array_join(F.sort_array(F.collect_list(mark))["mark"], "").alias("pattern"))
+        .agg(*named(pattern=f"array_join(sort_array({marks}).mark, '')"))
     )
 
 
@@ -35,16 +33,16 @@ def cluster_patterns(enrolments: DataFrame, clusters: int = 4, starts: int = 4)
     one point. Of several seeded starts the tightest result is kept.
     """
     enrolments = materialize(enrolments)
-    counted = enrolments.groupBy("pattern").agg(F.count("*").alias("weight"))
-    n_patterns, days = counted.agg(F.count("*"), F.max(F.length("pattern"))).first()
+    counted = enrolments.groupBy("pattern").agg(*named(weight="count(*)"))
+    n_patterns, days = counted.selectExpr("count(*)", "max(length(pattern))").first()
     if n_patterns < 2:
-        return enrolments.withColumns({"profile": F.lit(1), "distance": F.lit(0.0)})
+        return enrolments.selectExpr("*", "1 AS profile", "0D AS distance")
     # The starts are drawn per partition, so a fixed layout is what makes reruns agree.
     patterns = materialize(
         counted.repartition(1 + n_patterns // _PATTERNS_PER_TASK, "pattern")
         .sortWithinPartitions("pattern")
-        .withColumn("marks", F.split("pattern", "").cast("array<double>"))
-        .withColumn("features", array_to_vector(F.col("marks")))
+        .selectExpr("*", "cast(split(pattern, '') AS array<double>) AS marks")
+        .withColumn("features", array_to_vector("marks"))
     )
 
     def fit(seed: int) -> KMeansModel:
@@ -52,14 +50,13 @@ def cluster_patterns(enrolments: DataFrame, clusters: int = 4, starts: int = 4)
 
     models = side_by_side(patterns.sparkSession, fit, range(starts))
     assigned = min(models, key=lambda model: round(model.summary.trainingCost, 6)).transform(patterns)
-    weight, marks, cluster = F.col("weight"), F.col("marks"), F.col("prediction")
-    mean = F.array(*(F.sum(marks[day] * weight) / F.sum(weight) for day in range(days)))
-    means = dict(assigned.groupBy(cluster).agg(mean).collect())
-    by_coverage = sorted(means, key=lambda number: (sum(means[number]), means[number]), reverse=True)
-    squares = F.zip_with(marks, look_up(cluster, means), lambda mark, centre: (mark - centre) * (mark - centre))
-    profiles = assigned.select(
-        "pattern",
-        look_up(cluster, {number: rank for rank, number in enumerate(by_coverage, start=1)}).alias("profile"),
-        F.aggregate(squares, F.lit(0.0), lambda total, square: total + square).alias("distance"),
+    mean = ", ".join(f"sum(marks[{day}] * weight) / sum(weight)" for day in range(days))
+    means = dict(assigned.groupBy("prediction").agg(*named(mean=f"array({mean})")).collect())
+    by_coverage = sorted(means, key=lambda cluster: (sum(means[cluster]), means[cluster]), reverse=True)
+    squares = f"zip_with(marks, {look_up('prediction', means)}, (mark, mean) -> pow(mark - mean, 2))"
+    profile = named(
+        profile=look_up("prediction", {cluster: rank for rank, cluster in enumerate(by_coverage, start=1)}),
+        distance=f"aggregate({squares}, 0D, (total, square) -> total + square)",
     )
-    return join_lookup(enrolments, profiles, ["pattern"]).select(*enrolments.columns, "profile", "distance")
+    profiles = assigned.select("pattern", *profile)
+    return enrolments.join(profiles, "pattern").select(*enrolments.columns, "profile", "distance")

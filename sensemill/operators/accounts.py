@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from sensemill.functions.expressions import case, columns, named
 from sensemill.functions.identifiers import IOS
 from sensemill.functions.times import SECONDS_PER_DAY, time_slot
-from sensemill.functions.values import empty_to_null, lower_ascii
+from sensemill.functions.values import lower_ascii
 from sensemill.operators.combine import join_lookup, stack
 from sensemill.operators.components import connected_components
 from sensemill.session import materialize
 
-# Longer search keys are replaced by their hash, which has this length.
-_LONGEST_KEY = 64
+_HAS_IOS_ACCOUNT = f"platform = '{IOS}' AND user_id IS NOT NULL"
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def multi_device_accounts(events: DataFrame) -> DataFrame:
@@ -22,34 +22,32 @@ def multi_device_accounts(events: DataFrame) -> DataFrame:
     In order of first use, a phone is ``concurrent`` if an earlier one was still in use or the next one had already
     started. Phones are compared within their first day and with totals of the other days, never pair by pair.
     """
-    first, last = F.col("first_time"), F.col("last_time")
-    phones = (
-        _ios_events(events)
-        .where(F.col("device_id") != "")
+    phones = materialize(
+        events.where(f"{_HAS_IOS_ACCOUNT} AND device_id <> ''")
         .groupBy("user_id", "device_id")
-        .agg(F.count("*").alias("n_events"), F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"))
-        .withColumn("first_day", F.coalesce(time_slot(first, SECONDS_PER_DAY), F.lit(-1)))
+        .agg(*named(n_events="count(*)", first_time="min(timestamp)", last_time="max(timestamp)"))
+        .withColumns(columns(first_day=f"coalesce({time_slot('first_time', SECONDS_PER_DAY)}, -1)"))
     )
-    phones = materialize(phones)
-    days = Window.partitionBy("user_id").orderBy("first_day")
+    by_day = "PARTITION BY user_id ORDER BY first_day"
     other_days = (
         phones.groupBy("user_id", "first_day")
-        .agg(F.count("*").alias("n"), F.min(first).alias("first_time"), F.max(last).alias("last_time"))
-        .select(
+        .agg(*named(n="count(*)", first_time="min(first_time)", last_time="max(last_time)"))
+        .selectExpr(
             "user_id",
             "first_day",
-            F.sum("n").over(Window.partitionBy("user_id")).alias("n_devices"),
-            F.max(last).over(days.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier_end"),
-            F.lead(first).over(days).alias("later_start"),
+            "sum(n) OVER (PARTITION BY user_id) AS n_devices",
+            f"max(last_time) OVER ({by_day} {_EARLIER_ROWS}) AS earlier_end",
+            f"lead(first_time) OVER ({by_day}) AS later_start",
         )
-        .where(F.col("n_devices") > 1)
+        .where("n_devices > 1")
     )
-    same_day = Window.partitionBy("user_id", "first_day").orderBy(first, "device_id")
-    earlier_end = F.greatest("earlier_end", F.max(last).over(same_day.rowsBetween(Window.unboundedPreceding, -1)))
-    later_start = F.least("later_start", F.lead(first).over(same_day))
-    concurrent = F.coalesce((earlier_end >= first) | (later_start <= last), F.lit(False))
-    return phones.join(other_days, ["user_id", "first_day"]).select(
-        "user_id", "device_id", "n_devices", "n_events", first, last, concurrent.alias("concurrent")
+    same_day = "PARTITION BY user_id, first_day ORDER BY first_time, device_id"
+    overlaps_earlier = f"greatest(earlier_end, max(last_time) OVER ({same_day} {_EARLIER_ROWS})) >= first_time"
+    overlaps_later = f"least(later_start, lead(first_time) OVER ({same_day})) <= last_time"
+    return (
+        phones.join(other_days, ["user_id", "first_day"])
+        .withColumns(columns(concurrent=f"({overlaps_earlier} OR {overlaps_later}) IS TRUE"))
+        .select("user_id", "device_id", "n_devices", "n_events", "first_time", "last_time", "concurrent")
     )
 
 
@@ -58,22 +56,20 @@ def linked_accounts(enrolled: DataFrame, events: DataFrame) -> DataFrame:
 
     Accounts with a tie in common are each linked to the least of them, so a tie costs as many edges as accounts.
     """
-    participant, tie = F.col("part_code_harm"), F.col("tie")
-    by_participant = enrolled.where(F.col("user_id") != "").select(
-        "user_id", participant, F.concat(F.lit("participant "), participant).alias("tie")
+    by_participant = enrolled.where("user_id <> ''").selectExpr(
+        "user_id", "part_code_harm", "concat('participant ', part_code_harm) AS tie"
     )
-    by_phone = _ios_events(events).select("user_id", F.concat(F.lit("phone "), empty_to_null(F.col("device_id"))).alias("tie"))
+    by_phone = events.where(_HAS_IOS_ACCOUNT).selectExpr("user_id", "concat('phone ', nullif(device_id, '')) AS tie")
     ties = materialize(stack([by_participant, by_phone]).distinct())
-    hubs = ties.where(tie.isNotNull()).groupBy(tie).agg(F.min("user_id").alias("hub"))
-    edges = join_lookup(ties, hubs, ["tie"]).where(F.col("user_id") != F.col("hub")).select("user_id", "hub")
+    hubs = ties.groupBy("tie").agg(*named(hub="min(user_id)"))
+    edges = join_lookup(ties, hubs, ["tie"]).where("user_id <> hub").select("user_id", "hub")
     groups = connected_components(edges.hint("rebalance")).withColumnRenamed("node", "user_id")
-    members = ties.join(groups, "user_id", "left").withColumn("group_id", F.coalesce("component", "user_id"))
+    members = ties.join(groups, "user_id", "left").withColumns(columns(group_id="coalesce(component, user_id)"))
     sizes = members.groupBy("group_id").agg(
-        F.count_distinct("user_id").alias("n_accounts"), F.count_distinct(participant).alias("n_participants")
-    )
-    return join_lookup(members.select("user_id", "group_id").distinct(), sizes, ["group_id"]).select(
-        "user_id", "group_id", "n_accounts", "n_participants"
+        *named(n_accounts="count(DISTINCT user_id)", n_participants="count(DISTINCT part_code_harm)")
     )
+    sized = join_lookup(members.select("user_id", "group_id").distinct(), sizes, ["group_id"])
+    return sized.select("user_id", "group_id", "n_accounts", "n_participants")
 
 
 def mistyped_code_matches(surveys: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -82,60 +78,49 @@ def mistyped_code_matches(surveys: DataFrame, accounts: DataFrame) -> DataFrame:
     Outer spaces and the case of ASCII letters are ignored. A ``suggestion`` is made only if one code is nearest.
     Codes meet on search keys and enrolled codes are counted per key beforehand, so no pair is ever formed.
     """
-    known = accounts.select(F.col("nickname").alias("code")).where(F.col("code").isNotNull()).distinct()
+    known = accounts.where("nickname IS NOT NULL").selectExpr("nickname AS code").distinct()
     unknown = (
-        surveys.where(F.col("participantcode").isNotNull())
-        .groupBy(F.col("participantcode").alias("code"))
-        .agg(F.count("*").alias("n_surveys"))
+        surveys.where("participantcode IS NOT NULL")
+        .groupBy(*named(code="participantcode"))
+        .agg(*named(n_surveys="count(*)"))
         .join(known, "code", "left_anti")
     )
     candidates = (
-        _search_keys(known, as_shorter="typed is longer", as_longer="typed is shorter")
+        _search_keys(known, as_shorter="inserted", as_longer="deleted")
         .groupBy("edit", "key")
-        .agg(F.count("*").alias("n"), F.min("code").alias("candidate"))
+        .agg(*named(n="count(*)", candidate="min(code)"))
     )
-    is_equal = F.col("edit") == "none"
+    typed = _search_keys(unknown, as_shorter="deleted", as_longer="inserted")
     # An equal code also matches on every replacement key, so other matches count only where there is no equal one.
-    n_equal, n_near = F.sum(F.when(is_equal, F.col("n"))), F.sum("n")
-    n_candidates = F.coalesce(n_equal, n_near, F.lit(0))
-    candidate = F.coalesce(F.min(F.when(is_equal, F.col("candidate"))), F.min("candidate"))
-    typed = _search_keys(unknown, as_shorter="typed is shorter", as_longer="typed is longer")
+    equal = "FILTER (WHERE edit = 'none')"
+    nearest = named(
+        distance=case({f"sum(n) {equal} > 0": "0", "sum(n) > 0": "1"}),
+        n_candidates=f"coalesce(sum(n) {equal}, sum(n), 0)",
+        suggestion=f"coalesce(min(candidate) {equal}, min(candidate))",
+    )
     return (
         join_lookup(typed, candidates, ["edit", "key"], "left")
-        .groupBy(F.col("code").alias("participantcode"), "n_surveys")
-        .agg(
-            F.when(n_equal > 0, 0).when(n_near > 0, 1).alias("distance"),
-            n_candidates.alias("n_candidates"),
-            F.when(n_candidates == 1, candidate).alias("suggestion"),
-        )
+        .groupBy(*named(participantcode="code"), "n_surveys")
+        .agg(*nearest)
+        .withColumns(columns(suggestion="if(n_candidates = 1, suggestion, NULL)"))
     )
 
 
 def _search_keys(codes: DataFrame, as_shorter: str, as_longer: str) -> DataFrame:
-    """Keys of which two codes that differ by one edit share exactly one.
+    """Keys of which two codes that differ by one edit share exactly one. Long keys are hashed.
 
     After a replacement they agree without that position. After an insertion the longer one, less one character, is
     the shorter; within a run of equal characters only the first is taken out, since the result is the same.
     """
-    text, position = F.col("text"), F.col("position")
-    shortened = F.overlay(text, F.lit(""), position, 1)
-    starts_run = (position == 1) | (text.substr(position, F.lit(1)) != text.substr(position - 1, F.lit(1)))
-    edits = F.when(position == 0, F.array(F.lit("none"), F.lit(as_shorter))).otherwise(
-        F.array(F.concat(F.lit("replaced at "), position.cast("string")), F.when(starts_run, as_longer))
+    starts_run = "position = 1 OR substr(text, position, 1) <> substr(text, position - 1, 1)"
+    replaced = "concat('replaced at ', position)"
+    edits = case(
+        {"position = 0": f"array('none', '{as_shorter}')", starts_run: f"array({replaced}, '{as_longer}')"},
+        otherwise=f"array({replaced})",
     )
-    key = F.col("key")
     return (
-        codes.withColumn("text", lower_ascii(F.trim("code")))
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .withColumn("key", F.when(position == 0, text).otherwise(shortened))
-        .select(
-            *codes.columns,
-            F.explode(edits).alias("edit"),
-            F.when(F.length(key) < _LONGEST_KEY, key).otherwise(F.sha2(key, 256)).alias("key"),
-        )
-        .where(F.col("edit").isNotNull())
+        codes.selectExpr("*", f"{lower_ascii('trim(code)')} AS text")
+        .selectExpr("*", "explode(sequence(0, length(text))) AS position")
+        .selectExpr("*", "if(position = 0, text, overlay(text, '', position, 1)) AS key")
+        .selectExpr(*codes.columns, f"explode({edits}) AS edit", "if(length(key) < 64, key, sha2(key, 256)) AS key")
     )
-
-
-def _ios_events(events: DataFrame) -> DataFrame:
-    return events.where((F.col("platform") == IOS) & F.col("user_id").isNotNull())

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from sensemill.config import DEFAULT_CONFIG, StudyConfig
+from sensemill.functions.expressions import columns, look_up, named, one_of
 from sensemill.functions.geo import great_circle_km, is_real_position
 from sensemill.functions.identifiers import ANDROID
 from sensemill.functions.times import MICROS_PER_SECOND, local_day, micros_between
-from sensemill.functions.values import look_up, lower_ascii, to_code
+from sensemill.functions.values import lower_ascii, to_code
 from sensemill.operators.combine import stack
-from sensemill.operators.decoding import route_rows
-from sensemill.operators.routes import ANDROID_CALL_TYPES, routes_of
+from sensemill.operators.decoding import entries_of
+from sensemill.operators.routes import ANDROID_CALL_TYPES, entry_text, routes_of
 from sensemill.operators.sequences import with_previous
 
 # Fixes that are less accurate than this many metres would add distance that was never travelled.
@@ -36,24 +36,15 @@ def daily_behavior_features(records: DataFrame, config: StudyConfig = DEFAULT_CO
 
     Only a day's own rows count, repeated rows change nothing, and a measure without data is 0.
     """
-    timed = records.where(F.col("ts").isNotNull()).withColumn("day", local_day(F.col("ts"), config.zone))
-
-    def of(sensor: str) -> DataFrame:
-        return timed.where(F.col("sensor") == sensor)
-
-    def total(name: str) -> Column:
-        return F.zeroifnull(F.sum(name))
-
-    return (
-        stack([timed.select(*_ACCOUNT_DAY), _steps(of("STEPS")), _screen_use(of("SCREEN")), _legs(of("LOCATION"))])
-        .groupBy(*_ACCOUNT_DAY)
-        .agg(
-            total("steps").alias("steps"),
-            F.count_if("unlocks").alias("n_unlocks"),
-            (total("unlocked_micros") / MICROS_PER_SECOND).alias("unlocked_s"),
-            total("distance_km").alias("distance_km"),
-        )
+    timed = records.where("ts IS NOT NULL").withColumns(columns(day=local_day("ts", config.zone)))
+    totals = named(
+        steps="coalesce(sum(steps), 0)",
+        n_unlocks="count_if(unlocks)",
+        unlocked_s=f"coalesce(sum(unlocked_micros), 0) / {MICROS_PER_SECOND}",
+        distance_km="coalesce(sum(distance_km), 0)",
     )
+    parts = [timed.select(*_ACCOUNT_DAY), _steps(timed), _screen_use(timed), _legs(timed)]
+    return stack(parts).groupBy(*_ACCOUNT_DAY).agg(*totals)
 
 
 def daily_communication(events: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -61,61 +52,62 @@ def daily_communication(events: DataFrame, config: StudyConfig = DEFAULT_CONFIG)
 
     Phones send their history again and again, so an entry counts once per time, contact and type.
     """
-    entry, contact_keys = F.col("entry"), {"CALL_LOG": "number", "SMS": "address"}
-    entries = stack(
-        route_rows(
-            events,
-            route,
-            config,
-            F.lit(route.sensor == "CALL_LOG").alias("is_call"),
-            entry[contact_keys[route.sensor]].alias("contact"),
-            to_code(entry["type"]).alias("code"),
-        )
-        for route in routes_of(contact_keys, ANDROID)
+    (calls,), (messages,) = routes_of(["CALL_LOG"], ANDROID), routes_of(["SMS"], ANDROID)
+    is_call = one_of("event_id", calls.codes)
+    identity = named(
+        is_call=is_call,
+        ts=f"if({is_call}, {calls.value('timestamp', config)}, {messages.value('timestamp', config)})",
+        contact=f"if({is_call}, {calls.value('callid', config)}, {messages.value('address', config)})",
+        code=to_code(entry_text("type")),
+    )
+    totals = named(
+        n_calls="count_if(is_call)",
+        n_missed_calls=f"count_if(is_call AND {look_up('code', ANDROID_CALL_TYPES)} = 'missed')",
+        call_seconds="coalesce(sum(if(is_call, duration, NULL)), 0)",
+        n_messages="count_if(NOT is_call)",
+        n_contacts="count(DISTINCT contact)",
     )
-    is_call = F.col("is_call")
     return (
-        entries.where(F.col("timestamp").isNotNull())
-        .groupBy("user_id", "timestamp", is_call, "contact", "code", "calltype")
-        .agg(F.max("duration").alias("duration"))
-        .groupBy("user_id", local_day(F.col("timestamp"), config.zone).alias("day"))
-        .agg(
-            F.count_if(is_call).alias("n_calls"),
-            F.count_if(F.col("calltype") == "missed").alias("n_missed_calls"),
-            F.zeroifnull(F.sum("duration")).alias("call_seconds"),
-            F.count_if(~is_call).alias("n_messages"),
-            F.count_distinct("contact").alias("n_contacts"),
-        )
+        entries_of(events, [calls, messages])
+        .groupBy("user_id", *identity)
+        .agg(*named(duration=f"max({calls.value('duration', config)})"))
+        .where("ts IS NOT NULL")
+        .groupBy("user_id", *named(day=local_day("ts", config.zone)))
+        .agg(*totals)
     )
 
 
 def harmonize_call_types(calls: DataFrame) -> DataFrame:
     """Add ``call_kind``, one vocabulary for both platforms' ``calltype``, and the ``direction`` that it implies."""
-    kind = F.coalesce(look_up(lower_ascii(F.trim("calltype")), CALL_VOCABULARY), F.lit("unknown"))
-    return calls.withColumn("call_kind", kind).withColumn("direction", look_up(F.col("call_kind"), CALL_DIRECTIONS))
+    kind = f"coalesce({look_up(lower_ascii('trim(calltype)'), CALL_VOCABULARY)}, 'unknown')"
+    return calls.withColumns(columns(call_kind=kind, direction=look_up(kind, CALL_DIRECTIONS)))
 
 
-def _steps(intervals: DataFrame) -> DataFrame:
+def _steps(records: DataFrame) -> DataFrame:
     """An interval is reported again as its count grows, so its greatest count is the final one."""
-    return intervals.groupBy(*_ACCOUNT_DAY, "ts", "end_ts").agg(F.max("steps").alias("steps")).drop("ts", "end_ts")
+    intervals = records.where("sensor = 'STEPS'").groupBy(*_ACCOUNT_DAY, "ts", "end_ts")
+    return intervals.agg(*named(steps="max(steps)")).drop("ts", "end_ts")
 
 
-def _screen_use(screen: DataFrame) -> DataFrame:
-    instants = screen.where(F.col("lockstate").isNotNull()).groupBy(*_ACCOUNT_DAY, "ts").agg(F.max("lockstate").alias("locked"))
-    was_unlocked = F.col("previous.locked").eqNullSafe(False)
-    return with_previous(instants, _ACCOUNT_DAY).select(
+def _screen_use(records: DataFrame) -> DataFrame:
+    instants = (
+        records.where("sensor = 'SCREEN' AND lockstate IS NOT NULL")
+        .groupBy(*_ACCOUNT_DAY, "ts")
+        .agg(*named(locked="bool_or(lockstate)"))
+    )
+    return with_previous(instants, _ACCOUNT_DAY).selectExpr(
         *_ACCOUNT_DAY,
-        (~F.col("locked") & ~was_unlocked).alias("unlocks"),
-        F.when(was_unlocked, micros_between(F.col("previous.ts"), F.col("ts"))).alias("unlocked_micros"),
+        "NOT locked AND previous.locked IS NOT FALSE AS unlocks",
+        f"if(NOT previous.locked, {micros_between('previous.ts', 'ts')}, NULL) AS unlocked_micros",
     )
 
 
-def _legs(locations: DataFrame) -> DataFrame:
-    latitude, longitude = F.col("latitude"), F.col("longitude")
+def _legs(records: DataFrame) -> DataFrame:
+    is_sound = f"accuracy BETWEEN 0 AND {WORST_ACCURACY_M} AND {is_real_position('latitude', 'longitude')}"
     fixes = (
-        locations.where(F.col("accuracy").between(0, WORST_ACCURACY_M) & is_real_position(latitude, longitude))
-        .select(*_ACCOUNT_DAY, "ts", latitude.cast("double"), longitude.cast("double"))
+        records.where(f"sensor = 'LOCATION' AND {is_sound}")
+        .selectExpr(*_ACCOUNT_DAY, "ts", "double(latitude) AS latitude", "double(longitude) AS longitude")
         .distinct()
     )
-    distance = great_circle_km(F.col("previous.latitude"), F.col("previous.longitude"), latitude, longitude)
-    return with_previous(fixes, _ACCOUNT_DAY).select(*_ACCOUNT_DAY, distance.alias("distance_km"))
+    distance = great_circle_km("previous.latitude", "previous.longitude", "latitude", "longitude")
+    return with_previous(fixes, _ACCOUNT_DAY).selectExpr(*_ACCOUNT_DAY, f"{distance} AS distance_km")

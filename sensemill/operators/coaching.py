@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sensemill.config import DEFAULT_CONFIG, StudyConfig
+from sensemill.functions.expressions import columns, literal, named
 from sensemill.functions.identifiers import unwrap_account
 from sensemill.functions.times import from_dotted_date
 
 
 def discharge_dates(variables: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """``user_id`` and ``ema_start`` for every stated discharge from hospital. An unreadable date is null."""
-    return variables.where(F.col("var_name") == config.discharge_variable).select(
-        unwrap_account(F.col("participant")).alias("user_id"), from_dotted_date(F.col("var_value")).alias("ema_start")
-    )
+    discharges = variables.where(f"var_name = {literal(config.discharge_variable)}")
+    return discharges.select(*named(user_id=unwrap_account("participant"), ema_start=from_dotted_date("var_value")))
 
 
 def trim_variable_history(variables: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Keep the most recent characters of each variable's history, which the app lets grow without bound."""
-    return variables.withColumn("former_values", F.right("former_values", F.lit(config.history_length)))
+    return variables.withColumns(columns(former_values=f"right(former_values, {config.history_length})"))

@@ -8,116 +8,108 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from sensemill.config import DEFAULT_CONFIG, StudyConfig
-from sensemill.operators.combine import join_lookup, stack
+from sensemill.functions.expressions import columns, literal, named
+from sensemill.operators.combine import stack
 from sensemill.session import materialize
 
 SENSED_DAY_BINS = 5
 MISSED_PCT_BINS = (10, 4)
 
-# 100 percent, in the hundredths to which the report rounds.
-_FULL_PCT = 10_000
-
 
 def study_day_coverage(report: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """The drop-out curve: per study day, the participants with data and the enrolments without."""
-
-    def tally(day: Column) -> Column:
-        n_missing = F.size(F.filter("dates_no_ps_idx", lambda missed: missed == day))
-        is_present = (n_missing == 0).cast("int")
-        return F.struct(day.alias("day_index"), is_present.alias("n_present"), n_missing.alias("n_missing"))
-
-    every_day = F.sequence(F.lit(1), F.lit(config.study_days))
-    tallies = report.where(F.col("start_date").isNotNull()).select(F.inline(F.transform(every_day, tally)))
-    return _sum_per_bar(tallies, "day_index", config.study_days)
+    every_day = f"explode(sequence(1, {config.study_days})) AS day_index"
+    tallies = (
+        report.where("dates_no_ps_idx IS NOT NULL")
+        .selectExpr("dates_no_ps_idx", every_day)
+        .selectExpr("day_index", "size(dates_no_ps_idx) - size(array_remove(dates_no_ps_idx, day_index)) AS n_missing")
+        .selectExpr("day_index", "int(n_missing = 0) AS n_present", "n_missing")
+    )
+    return _sum_per_bar(tallies, every_day)
 
 
 def coverage_in_long_form(coverage: DataFrame) -> DataFrame:
     """The drop-out curve with one row per study day and ``category``, as stacked bar charts take it."""
-    counts = F.col("n_present").alias("present"), F.col("n_missing").alias("missing")
-    return coverage.unpivot("day_index", list(counts), "category", "n")
+    return coverage.unpivot("day_index", named(present="n_present", missing="n_missing"), "category", "n")
 
 
 def sensed_days_histogram(report: DataFrame, bins: int = SENSED_DAY_BINS) -> DataFrame:
     """Participants in equal bins from the least to the greatest number of sensed days. No cohort gives no bins."""
-    days = F.col("days")
-    counts = materialize(report.groupBy(F.zeroifnull("tot_days_ps").alias("days")).agg(F.count("*").alias("n")))
-    least, greatest = counts.agg(F.min(days), F.max(days)).first()
-    if least is None:
-        return _histogram(counts, days, bins, 0, 1, 1).limit(0)
-    # Counting in half days lets a range of one value be widened by half a day each way.
-    margin = int(least == greatest)
-    return _histogram(counts, 2 * days, bins, 2 * least - margin, 2 * greatest + margin, 2)
+    values = materialize(report.selectExpr(f"{_hundredths('tot_days_ps')} AS value"))
+    least, greatest = values.selectExpr("min(value)", "max(value)").first()
+    margin = 50 if least == greatest else 0
+    histogram = _histograms(values, [bins], (least or 0) - margin, (greatest or 0) + margin).drop("n_bins")
+    return histogram.limit(0) if least is None else histogram
 
 
 def missed_pct_histogram(report: DataFrame, bin_counts: Sequence[int] = MISSED_PCT_BINS) -> DataFrame:
     """Participants by their share of missed surveys, from 0 to 100, once for each number of bins."""
-    counts = materialize(report.groupBy(_hundredths("ema_missed_pct").alias("pct")).agg(F.count("*").alias("n")))
-    return stack(
-        _histogram(counts, F.col("pct"), bins, 0, _FULL_PCT, 100).select(F.lit(bins).alias("n_bins"), "*")
-        for bins in bin_counts
-    )
+    return _histograms(report.selectExpr(f"{_hundredths('ema_missed_pct')} AS value"), bin_counts, 0, 100 * 100)
 
 
 def box_summary(report: DataFrame) -> DataFrame:
     """Exact quartiles, whiskers at the furthest values within 1.5 interquartile ranges, and outliers."""
-    metrics = [_hundredths(name).alias(name) for name in ("tot_days_ps", "ema_missed_pct")]
-    value, n = F.col("value"), F.col("n")
-    counts = materialize(report.unpivot([], metrics, "metric", "value").groupBy("metric", value).agg(F.count("*").alias("n")))
-    quartiles = counts.groupBy("metric").agg(F.percentile(value, [0.25, 0.5, 0.75], n).alias("quartiles"))
-    q1, median, q3 = (F.col("quartiles")[position] for position in range(3))
-    inside = value.between(q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))
+    metrics = named(**{name: _hundredths(name) for name in ("tot_days_ps", "ema_missed_pct")})
+    values = materialize(report.unpivot([], metrics, "metric", "value"))
+    # The percentile keeps one counter per distinct value, and days and surveys take few values.
+    quartiles = values.groupBy("metric").agg(*named(q="percentile(value, array(0.25, 0.5, 0.75))"))
+    statistics = named(
+        n="count(*)",
+        q1="min(q[0]) / 100",
+        median="min(q[1]) / 100",
+        q3="min(q[2]) / 100",
+        whisker_low="min(value) FILTER (WHERE inside) / 100",
+        whisker_high="max(value) FILTER (WHERE inside) / 100",
+        n_outliers="count_if(NOT inside)",
+    )
     return (
-        join_lookup(counts, quartiles, ["metric"])
+        values.join(quartiles, "metric")
+        .withColumns(columns(inside="value BETWEEN q[0] - 1.5 * (q[2] - q[0]) AND q[2] + 1.5 * (q[2] - q[0])"))
         .groupBy("metric")
-        .agg(
-            F.sum(n).alias("n"),
-            (F.min(q1) / 100).alias("q1"),
-            (F.min(median) / 100).alias("median"),
-            (F.min(q3) / 100).alias("q3"),
-            (F.min(F.when(inside, value)) / 100).alias("whisker_low"),
-            (F.max(F.when(inside, value)) / 100).alias("whisker_high"),
-            F.sum(F.when(inside, 0).otherwise(n)).alias("n_outliers"),
-        )
+        .agg(*statistics)
     )
 
 
 def yield_charts(report: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """``chart, bar, n`` for every cohort chart, all from one computation of the report."""
-    cohort = materialize(report.select("tot_days_ps", "ema_missed_pct", "dates_no_ps_idx", "start_date"))
-    bar = F.col("bin").alias("bar")
-    sensed_days = _sum_per_bar(sensed_days_histogram(cohort).select(bar, "n"), "bar", SENSED_DAY_BINS)
+    cohort = materialize(report.select("tot_days_ps", "ema_missed_pct", "dates_no_ps_idx"))
+    curve = coverage_in_long_form(study_day_coverage(cohort, config))
+    every_bin = f"explode(sequence(1, {SENSED_DAY_BINS})) AS bin"
+    sensed_days = _sum_per_bar(sensed_days_histogram(cohort).select("bin", "n"), every_bin)
     return stack(
         [
-            coverage_in_long_form(study_day_coverage(cohort, config)).select(
-                F.concat(F.lit("days_"), "category").alias("chart"), F.col("day_index").alias("bar"), "n"
-            ),
-            sensed_days.withColumn("chart", F.lit("sensed_days")),
-            missed_pct_histogram(cohort).select(F.format_string("missed_pct_%d", "n_bins").alias("chart"), bar, "n"),
+            curve.selectExpr("concat('days_', category) AS chart", "day_index AS bar", "n"),
+            sensed_days.selectExpr("'sensed_days' AS chart", "bin AS bar", "n"),
+            missed_pct_histogram(cohort).selectExpr("concat('missed_pct_', n_bins) AS chart", "bin AS bar", "n"),
         ]
     )
 
 
-def _hundredths(name: str) -> Column:
-    return F.round(F.zeroifnull(name) * 100).cast("bigint")
+def _hundredths(name: str) -> str:
+    return f"bigint(round(coalesce({name}, 0) * 100))"
 
 
-def _histogram(counts: DataFrame, value: Column, bins: int, low: int, high: int, per_unit: int) -> DataFrame:
-    """Sum ``n`` in equal bins of a whole-numbered value. A bin includes its lower edge, the last one both."""
-    position = F.call_function("div", (value - low) * bins, F.lit(high - low)) + 1
-    binned = counts.where(value.between(low, high)).select(F.least(position, F.lit(bins)).cast("int").alias("bin"), "n")
+def _histograms(values: DataFrame, bin_counts: Sequence[int], low: int, high: int) -> DataFrame:
+    """Count values, given in hundredths, in equal bins. A bin includes its lower edge, the last one both."""
 
-    def edge(number: Column) -> Column:
-        return (low * bins + number.cast("bigint") * (high - low)) / (bins * per_unit)
+    def edge(number: str) -> str:
+        return f"({low}L * n_bins + {high - low}L * ({number})) / (100 * n_bins)"
 
-    number = F.col("bin")
-    return _sum_per_bar(binned, "bin", bins).select(number, edge(number - 1).alias("lo"), edge(number).alias("hi"), "n")
+    binned = (
+        values.where(f"value BETWEEN {low} AND {high}")
+        .selectExpr("value", f"explode({literal(list(bin_counts))}) AS n_bins")
+        .selectExpr("n_bins", f"int(least((value - {low}) * n_bins DIV {high - low} + 1, n_bins)) AS bin", "1 AS n")
+    )
+    every_bin = f"transform({literal(list(bin_counts))}, k -> transform(sequence(1, k), number -> struct(k, number)))"
+    return _sum_per_bar(binned, f"inline(flatten({every_bin})) AS (n_bins, bin)").selectExpr(
+        "n_bins", "bin", f"{edge('bin - 1')} AS lo", f"{edge('bin')} AS hi", "n"
+    )
 
 
-def _sum_per_bar(counts: DataFrame, bar: str, bars: int) -> DataFrame:
-    every_bar = counts.sparkSession.range(1, bars + 1, numPartitions=1).select(F.col("id").cast("int").alias(bar))
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns if name != bar]
-    return stack([counts, every_bar]).groupBy(bar).agg(*sums)
+def _sum_per_bar(counts: DataFrame, every_bar: str) -> DataFrame:
+    bars = counts.sparkSession.range(1, numPartitions=1).selectExpr(every_bar)
+    sums = {name: f"coalesce(sum({name}), 0)" for name in counts.columns if name not in bars.columns}
+    return stack([counts, bars]).groupBy(*bars.columns).agg(*named(**sums))

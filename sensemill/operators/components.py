@@ -11,8 +11,8 @@ from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from sensemill.functions.expressions import identifier, named
 from sensemill.operators import component_tasks
 from sensemill.operators.combine import join_lookup
 from sensemill.session import materialize
@@ -27,7 +27,8 @@ def connected_components(edges: DataFrame, chunk_edges: int = 500_000) -> DataFr
         edges: Two columns of text or numbers. The more neighbouring edges share a partition, the fewer steps follow.
         chunk_edges: The most edges that a task contracts at a time.
     """
-    links = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
+    ends = ", ".join(map(identifier, edges.columns))
+    links = edges.selectExpr(f"greatest({ends}) AS high", f"least({ends}) AS low")
     links = materialize(links.mapInArrow(partial(component_tasks.contract, chunk_edges=chunk_edges), links.schema))
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))
@@ -35,23 +36,27 @@ def connected_components(edges: DataFrame, chunk_edges: int = 500_000) -> DataFr
 
 
 def _with_least_neighbour(links: DataFrame, end: str, how: str) -> DataFrame:
-    least = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
-    return join_lookup(links.withColumn("node", F.col(end)), least, ["node"], how)
+    neighbours = links.groupBy(*named(node="high")).agg(*named(lowest="min(low)"))
+    return join_lookup(links.selectExpr("*", f"{end} AS node"), neighbours, ["node"], how)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand every node's greater neighbours to its least neighbour."""
-    return _with_least_neighbour(links, "low", "left").select("high", F.coalesce("least", "low").alias("low")).distinct()
+    return _with_least_neighbour(links, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand every node's lesser neighbours to the least of them."""
-    moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return _with_least_neighbour(links, "high", "inner").select(moved.alias("high"), F.col("least").alias("low")).distinct()
+    moved = _with_least_neighbour(links, "high", "inner")
+    return moved.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that points to a lesser one has no other edge."""
-    ends = links.select(F.posexplode(F.array("high", "low")).alias("end", "node"))
-    nodes = ends.groupBy("node").agg(F.min("end").alias("end"), F.count("*").alias("degree"))
-    return nodes.where((F.col("end") == 0) & (F.col("degree") > 1)).isEmpty()
+    return (
+        links.selectExpr("high", "explode(array(high, low)) AS node")
+        .groupBy("node")
+        .agg(*named(is_inner="bool_or(node = high) AND count(*) > 1"))
+        .where("is_inner")
+        .isEmpty()
+    )

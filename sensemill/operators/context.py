@@ -7,40 +7,40 @@ next slot is copied there. So the work is linear, and a busy account is spread o
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from sensemill.config import DEFAULT_CONFIG, StudyConfig
 from sensemill.functions import times
+from sensemill.functions.expressions import columns, named, one_of
 from sensemill.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR
-from sensemill.operators.combine import join_lookup, stack
-from sensemill.operators.coverage import is_core
+from sensemill.operators.combine import stack
+from sensemill.operators.coverage import is_core, is_daytime
 
 
-def missed_location_pings(records: DataFrame, config: StudyConfig = DEFAULT_CONFIG, wait_seconds: int = 60) -> DataFrame:
-    """Per account and day: daytime attempts to get a position, those that no fix followed in time, and the mean wait."""
-    ts, sensor = F.col("ts"), F.col("sensor")
-    first_hour, end_hour = config.daytime_hours
-    is_ping = (sensor == "LOCATION_PING") & times.local_hour(ts, config.zone).between(first_hour, end_hour - 1)
-    is_fix = (sensor == "LOCATION") & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    slot_seconds = max(SECONDS_PER_HOUR, wait_seconds)
-    reaches_back = F.when(F.col("is_fix"), wait_seconds).otherwise(0)
-    slots = F.sequence(F.floor((F.unix_seconds(ts) - reaches_back) / slot_seconds), times.time_slot(ts, slot_seconds))
-    next_fix = F.min(F.when(F.col("is_fix"), ts)).over(Window.partitionBy("user_id", "slot").orderBy(ts.desc()))
-    answered_after = F.when(F.col("wait") <= wait_seconds * MICROS_PER_SECOND, F.col("wait"))
+def missed_location_pings(
+    records: DataFrame, config: StudyConfig = DEFAULT_CONFIG, wait_seconds: int = 60
+) -> DataFrame:
+    """Per account and day: daytime attempts to get a position, those that no fix followed, and the mean wait."""
+    is_ping = f"sensor = 'LOCATION_PING' AND {is_daytime(config)}"
+    is_fix = "sensor = 'LOCATION' AND latitude IS NOT NULL AND longitude IS NOT NULL"
+    reaches_back_to = f"if(is_fix, ts - INTERVAL {wait_seconds} SECONDS, ts)"
+    slots = (times.time_slot(instant, max(SECONDS_PER_HOUR, wait_seconds)) for instant in (reaches_back_to, "ts"))
+    next_fix = "min(if(is_fix, ts, NULL)) OVER (PARTITION BY user_id, slot ORDER BY ts DESC)"
+    answered = f"FILTER (WHERE wait <= {wait_seconds * MICROS_PER_SECOND})"
+    totals = named(
+        n_pings="count(*)",
+        n_missed=f"count(*) - count(*) {answered}",
+        mean_wait_s=f"avg(wait) {answered} / {MICROS_PER_SECOND}",
+    )
     return (
-        records.where(ts.isNotNull() & (is_ping | is_fix))
-        .select("user_id", ts, (sensor == "LOCATION").alias("is_fix"))
+        records.where(f"ts IS NOT NULL AND ({is_ping} OR {is_fix})")
+        .selectExpr("user_id", "ts", "sensor = 'LOCATION' AS is_fix")
         .distinct()
-        .withColumn("slot", F.explode(slots))
-        .withColumn("wait", times.micros_between(ts, next_fix))
-        .where(~F.col("is_fix"))
-        .groupBy("user_id", times.local_day(ts, config.zone).alias("day"))
-        .agg(
-            F.count("*").alias("n_pings"),
-            F.count_if(answered_after.isNull()).alias("n_missed"),
-            (F.avg(answered_after) / MICROS_PER_SECOND).alias("mean_wait_s"),
-        )
+        .selectExpr("*", f"explode(sequence({', '.join(slots)})) AS slot")
+        .selectExpr("*", f"{times.micros_between('ts', next_fix)} AS wait")
+        .where("NOT is_fix")
+        .groupBy("user_id", *named(day=times.local_day("ts", config.zone)))
+        .agg(*totals)
     )
 
 
@@ -53,69 +53,57 @@ def survey_context_features(
     the distinct Bluetooth devices and the latest activity.
     """
     span = hours * SECONDS_PER_HOUR * MICROS_PER_SECOND
-    at, code = F.col("at"), "participantcode"
-    accounts = enrolled.select(F.col("part_code").alias(code), "user_id")
+    slot = f"clock - pmod(clock, {span})"
+    accounts = enrolled.selectExpr("part_code AS participantcode", "user_id")
+    kept = ("version", "response_id", "participantcode", "survey_time", "mood")
     moments = (
-        surveys.where(F.col("datestamp").isNotNull())
-        .select("version", "response_id", code, F.col("datestamp").alias("survey_time"), "mood")
-        .withColumn("at", times.wall_clock_micros(F.col("survey_time")))
-        .withColumn("slot", _slot(at, span))
+        surveys.where("datestamp IS NOT NULL")
+        .withColumns(columns(survey_time="datestamp", clock=times.wall_clock_micros("datestamp")))
+        .selectExpr(*kept, "clock", f"{slot} AS slot")
     )
-    wanted_slots = join_lookup(moments.select(code, "slot").distinct(), accounts, [code])
-    readings = _readings(records, config).withColumn("slot", F.explode(F.array(_slot(at, span), _slot(at, span) + span)))
+    slots_with_survey = moments.select("participantcode", "slot").distinct().join(accounts, "participantcode")
     sensed = (
-        join_lookup(readings, wanted_slots, ["user_id", "slot"])
-        .groupBy(code, "slot", "at", "address")
-        .agg(F.count_if("is_core").alias("n_core_rows"), F.sum("steps").alias("steps"), F.min("activity").alias("activity"))
+        _readings(records, config)
+        .selectExpr("*", f"explode(array({slot}, {slot} + {span})) AS slot")
+        .join(slots_with_survey, ["user_id", "slot"])
+        .groupBy("participantcode", "slot", "clock", "address")
+        .agg(*named(n_core_rows="count_if(is_core)", steps="sum(steps)", activity="min(activity)"))
     )
-    timeline = stack([join_lookup(moments, accounts, [code], "left_semi"), _changes(sensed, span)])
-    so_far = Window.partitionBy(code, "slot").orderBy(at)
-    totals = [F.zeroifnull(F.sum(name).over(so_far)).alias(name) for name in ("n_core_rows", "steps", "n_nearby")]
+    so_far = "OVER (PARTITION BY participantcode, slot ORDER BY clock)"
+    totals = {name: f"coalesce(sum({name}) {so_far}, 0)" for name in ("n_core_rows", "steps", "n_nearby")}
     # The least of these structs is the latest activity and, among simultaneous ones, the first by code point.
-    latest = F.min(F.when(F.col("activity").isNotNull(), F.struct((-at).alias("age"), "activity"))).over(so_far)
-    last_activity = F.when(at + latest["age"] < span, latest["activity"]).alias("last_activity")
-    return timeline.select("version", "response_id", code, "survey_time", "mood", *totals, last_activity).where(
-        F.col("survey_time").isNotNull()
+    latest = f"min(if(activity IS NULL, NULL, struct(-clock AS age, activity))) {so_far}"
+    return (
+        stack([moments.join(accounts, "participantcode", "left_semi"), _changes(sensed, span)])
+        .withColumns(columns(**totals, latest=latest))
+        .where("survey_time IS NOT NULL")
+        .selectExpr(*kept, *totals, f"if(clock + latest.age < {span}, latest.activity, NULL) AS last_activity")
     )
 
 
-def _slot(at: Column, span: int) -> Column:
-    return at - F.pmod(at, F.lit(span))
-
-
 def _readings(records: DataFrame, config: StudyConfig) -> DataFrame:
-    readings = {"steps": ("STEPS", "steps"), "address": ("BLUETOOTH", "bt_address"), "activity": ("ACTIVITY", "activity")}
-    sensor = F.col("sensor")
-    has_reading = sensor.isin(*(name for name, _ in readings.values()))
-    return records.where(F.col("ts").isNotNull() & (is_core(config) | has_reading)).select(
+    sensors = sorted({*config.core_sensors, "STEPS", "BLUETOOTH", "ACTIVITY"})
+    return records.where(f"ts IS NOT NULL AND {one_of('sensor', sensors)}").selectExpr(
         "user_id",
-        times.local_micros(F.col("ts"), config.zone).alias("at"),
-        is_core(config).alias("is_core"),
-        *(F.when(sensor == name, F.col(source)).alias(reading) for reading, (name, source) in readings.items()),
+        f"{times.local_micros('ts', config.zone)} AS clock",
+        f"{is_core(config)} AS is_core",
+        "if(sensor = 'STEPS', steps, NULL) AS steps",
+        "if(sensor = 'BLUETOOTH', bt_address, NULL) AS address",
+        "if(sensor = 'ACTIVITY', activity, NULL) AS activity",
     )
 
 
 def _changes(sensed: DataFrame, span: int) -> DataFrame:
     """Turn each reading into a rise of the totals when it happens, and a fall when it has grown too old.
 
-    A sighting of a device also ends when that device is seen again, so a device never counts twice.
+    A device only rises if it was not in sight already, and only falls if it is not seen again in time.
     """
-    at = F.col("at")
-    seen_again = F.lead(at).over(Window.partitionBy("participantcode", "slot", "address").orderBy(at))
-    is_sighting = F.col("address").isNotNull().cast("int")
-
-    def change(when: Column, rows: int, devices: int) -> Column:
-        return F.struct(
-            when.alias("at"),
-            (F.col("n_core_rows") * rows).alias("n_core_rows"),
-            (F.col("steps") * rows).alias("steps"),
-            (is_sighting * devices).alias("n_nearby"),
-            F.when(F.lit(rows > 0), F.col("activity")).alias("activity"),
-        )
-
-    changes = F.array(change(at, 1, 1), change(at + span, -1, 0), change(F.col("out_of_sight"), 0, -1))
-    return (
-        sensed.withColumn("out_of_sight", F.least(at + span, seen_again))
-        .select("participantcode", "slot", F.inline(F.slice(changes, 1, 2 + is_sighting)))
-        .where(at < F.col("slot") + span)
+    sightings = "OVER (PARTITION BY participantcode, slot, address ORDER BY clock)"
+    in_sight = columns(
+        appears=f"int(address IS NOT NULL AND (clock - lag(clock) {sightings} <= {span}) IS NOT TRUE)",
+        vanishes=f"int(address IS NOT NULL AND (lead(clock) {sightings} - clock <= {span}) IS NOT TRUE)",
     )
+    rise = "clock, n_core_rows, steps, appears, activity"
+    fall = f"clock + {span}, -n_core_rows, -steps, -vanishes, NULL"
+    changes = f"stack(2, {rise}, {fall}) AS (clock, n_core_rows, steps, n_nearby, activity)"
+    return sensed.withColumns(in_sight).selectExpr("participantcode", "slot", changes).where(f"clock < slot + {span}")

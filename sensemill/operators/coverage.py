@@ -7,58 +7,65 @@ functions that take ``daily`` work alike on fresh counts and on the stored daily
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from sensemill.config import DEFAULT_CONFIG, StudyConfig
+from sensemill.functions.expressions import columns, named, one_of
 from sensemill.functions.times import local_day, local_hour
 from sensemill.operators.identity import attach_participant, study_calendar
 from sensemill.operators.sequences import day_runs
 from sensemill.operators.surveys import survey_days, survey_windows
 from sensemill.schemas import SURVEY_STREAM
 
+# Combines rows of daily_counts, or of anything that has their measures.
+ADD_UP_COUNTS = {"n": "sum(n)", "first_ts": "min(first_ts)", "last_ts": "max(last_ts)"}
 
-def is_core(config: StudyConfig) -> Column:
+_SPAN = {"first_ts": "min(ts)", "last_ts": "max(ts)"}
+
+
+def is_core(config: StudyConfig) -> str:
     """Whether a row's sensor is one of those that make a day count as sensed."""
-    return F.col("sensor").isin(*config.core_sensors)
+    return one_of("sensor", config.core_sensors)
+
+
+def is_daytime(config: StudyConfig) -> str:
+    """Whether a record's time lies in the hours in which phones should deliver."""
+    return one_of(local_hour("ts", config.zone), range(*config.daytime_hours))
 
 
 def core_records(records: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """``user_id, sensor, ts`` of the timed rows of the core sensors."""
-    return records.where(is_core(config) & F.col("ts").isNotNull()).select("user_id", "sensor", "ts")
+    return records.where(f"{is_core(config)} AND ts IS NOT NULL").select("user_id", "sensor", "ts")
 
 
 def daily_counts(records: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rows per account, sensor and local day: ``n``, ``first_ts`` and ``last_ts``."""
     return (
-        records.where(F.col("ts").isNotNull())
-        .groupBy("user_id", "sensor", local_day(F.col("ts"), config.zone).alias("day"))
-        .agg(F.count("*").alias("n"), *_span())
+        records.where("ts IS NOT NULL")
+        .groupBy("user_id", "sensor", *named(day=local_day("ts", config.zone)))
+        .agg(*named(n="count(*)", **_SPAN))
     )
 
 
 def stream_span(records: DataFrame) -> DataFrame:
     """Each account's first and last instant per sensor, gaps ignored."""
-    return records.groupBy("user_id", "sensor").agg(*_span())
+    return records.groupBy("user_id", "sensor").agg(*named(**_SPAN))
 
 
 def overall_span(records: DataFrame) -> DataFrame:
     """Each account's first and last instant over all sensors."""
-    return records.groupBy("user_id").agg(*_span())
+    return records.groupBy("user_id").agg(*named(**_SPAN))
 
 
 def sensed_days(daily: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per account and day with core data, with the day's ``n_rows`` and ``n_sensors``."""
-    return (
-        daily.where(is_core(config))
-        .groupBy("user_id", "day")
-        .agg(F.sum("n").alias("n_rows"), F.count("*").cast("int").alias("n_sensors"))
-    )
+    measures = named(n_rows="sum(n)", n_sensors="int(count(*))")
+    return daily.where(is_core(config)).groupBy("user_id", "day").agg(*measures)
 
 
 def sensed_day_count(daily: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each account's ``recorded_days``, within its study window or not."""
-    return sensed_days(daily, config).groupBy("user_id").agg(F.count("*").alias("recorded_days"))
+    return sensed_days(daily, config).groupBy("user_id").agg(*named(recorded_days="count(*)"))
 
 
 def sensing_windows(daily: DataFrame) -> DataFrame:
@@ -71,9 +78,9 @@ def all_stream_windows(daily: DataFrame, surveys: DataFrame, enrolled: DataFrame
 
     def labelled(runs: DataFrame, owner: str) -> DataFrame:
         runs = attach_participant(runs, enrolled, owner, "inner")
-        return runs.select("part_code_harm", "sensor", F.col(owner).alias("owner"), "first_day", "last_day")
+        return runs.selectExpr("part_code_harm", "sensor", f"{owner} AS owner", "first_day", "last_day")
 
-    survey_runs = survey_windows(survey_days(surveys)).withColumn("sensor", F.lit(SURVEY_STREAM))
+    survey_runs = survey_windows(survey_days(surveys)).selectExpr("*", f"'{SURVEY_STREAM}' AS sensor")
     return labelled(sensing_windows(daily), "user_id").union(labelled(survey_runs, "participantcode"))
 
 
@@ -95,28 +102,23 @@ def recovered_days(
 
 def hourly_gaps(records: DataFrame, overview: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per enrolment: the daytime hours of its study without core data, their share, and the days without one."""
-    first_hour, end_hour = config.daytime_hours
-    hours_per_day = end_hour - first_hour
+    hours_per_day = len(range(*config.daytime_hours))
     # A day's covered hours are the bits of one number, which tasks can combine before the shuffle.
     covered = (
         core_records(records, config)
-        .withColumn("hour", local_hour(F.col("ts"), config.zone))
-        .where(F.col("hour").between(first_hour, end_hour - 1))
-        .groupBy("user_id", local_day(F.col("ts"), config.zone).alias("day"))
-        .agg(F.bit_count(F.bit_or(F.expr("shiftleft(1, hour)"))).alias("n_hours"))
+        .where(is_daytime(config))
+        .groupBy("user_id", *named(day=local_day("ts", config.zone)))
+        .agg(*named(n_hours=f"bit_count(bit_or(shiftleft(1, {local_hour('ts', config.zone)})))"))
+    )
+    measures = named(
+        hr_no_ps="int(sum(n_empty))",
+        hr_no_ps_pct=f"round(sum(n_empty) * 100 / {hours_per_day * config.study_days}, 2)",
+        n_full_days="int(count_if(n_empty = 0))",
     )
-    empty_hours = hours_per_day - F.coalesce("n_hours", F.lit(0))
     return (
         study_calendar(overview)
         .join(covered, ["user_id", "day"], "left")
+        .withColumns(columns(n_empty=f"{hours_per_day} - coalesce(n_hours, 0)"))
         .groupBy("user_id", "part_code", "part_code_harm")
-        .agg(
-            F.sum(empty_hours).cast("int").alias("hr_no_ps"),
-            F.round(F.sum(empty_hours) * 100 / (hours_per_day * config.study_days), 2).alias("hr_no_ps_pct"),
-            F.count_if(empty_hours == 0).cast("int").alias("n_full_days"),
-        )
+        .agg(*measures)
     )
-
-
-def _span() -> tuple[Column, Column]:
-    return F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")

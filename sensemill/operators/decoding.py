@@ -1,25 +1,22 @@
 """Events into typed sensor rows, by the routes of :mod:`sensemill.operators.routes`.
 
 Decoding is a filter on platform and code, which reaches the scan, then one parse per event and a projection.
-Only the two sensors that drop repeats need a shuffle.
+Only the two sensors that drop repeats need a shuffle. Parsing always happens inside a generator, because Spark
+would otherwise copy it into every filter on its result.
 """
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable, Hashable, Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from sensemill.config import DEFAULT_CONFIG, StudyConfig
+from sensemill.functions.expressions import case, columns, let, literal, look_up, matches, named, one_of
 from sensemill.functions.identifiers import IOS
-from sensemill.functions.strict_json import once
-from sensemill.functions.values import from_text, look_up
 from sensemill.operators.combine import stack
-from sensemill.operators.envelope import payload_bytes
-from sensemill.operators.routes import ROUTES, Route, routes_of
+from sensemill.operators.envelope import PAYLOAD_BYTES
+from sensemill.operators.routes import ROUTES, Route, entry_text, routes_of
 from sensemill.schemas import SENSOR_SCHEMAS, required_times, select_sensors, stored_schema, time_column
 
 # Phones log the state of the Wi-Fi radio many times over, so equal rows count once per upload.
@@ -29,7 +26,9 @@ _ONCE_PER_UPLOAD = ("WIFI_STATE",)
 SENSORS_WITHOUT_REPEATS = (*_ONCE_PER_UPLOAD, "DEVICE_INFO")
 
 # How an iOS health sample describes its source. Each group is atomic, so a near miss does not backtrack.
-_DESCRIPTOR = r"(?d)name:(?>(.*?), bundle:)(?>(.*?), version:)(?>(.*?), productType:)(?>(.*?), operatingSystemVersion:)(.*?)>"
+_DESCRIPTOR = (
+    r"(?d)name:(?>(.*?), bundle:)(?>(.*?), version:)(?>(.*?), productType:)(?>(.*?), operatingSystemVersion:)(.*?)>"
+)
 _DESCRIPTOR_COLUMNS = ("name", "bundle", "version", "producttype", "operatingsystemversion")
 
 
@@ -46,21 +45,17 @@ def decode(events: DataFrame, sensor: str, config: StudyConfig = DEFAULT_CONFIG)
     return rows.distinct() if sensor in _ONCE_PER_UPLOAD else rows
 
 
-def route_rows(events: DataFrame, route: Route, config: StudyConfig, *carried: Column | str) -> DataFrame:
-    """One route's typed rows. Carried columns may refer to the event and to the row's ``entry``."""
-    entry = F.col("entry")
-    entries = events.where(_takes([route]) & F.col("user_id").isNotNull()).select(
-        "*", F.explode(route.shape(F.col("payload"))).alias("entry")
-    )
-    values = []
-    for field in SENSOR_SCHEMAS[route.sensor].fields[1:]:
-        source = route.sources.get(field.name)
-        if source is None:
-            value = F.lit(None).cast(field.dataType)
-        else:
-            value = from_text(entry[source], field.dataType) if isinstance(source, str) else source(entry, config)
-        values.append(value.alias(field.name))
-    return entries.select("user_id", *values, *carried).where(_all_present(map(F.col, required_times(route.sensor))))
+def route_rows(events: DataFrame, route: Route, config: StudyConfig, *carried: str) -> DataFrame:
+    """One route's typed rows. Carried expressions may refer to the event and to the row's ``entry``."""
+    values = [f"{route.value(name, config)} AS {name}" for name in SENSOR_SCHEMAS[route.sensor].names[1:]]
+    rows = entries_of(events, [route]).selectExpr("user_id", *values, *carried)
+    return rows.where(_all_present(required_times(route.sensor)))
+
+
+def entries_of(events: DataFrame, routes: Sequence[Route]) -> DataFrame:
+    """One row per ``entry`` of the events that have an account and that any of the routes takes."""
+    taken = events.where(f"{_takes(routes)} AND user_id IS NOT NULL")
+    return taken.selectExpr("*", f"explode({_entries(routes)}) AS entry")
 
 
 def sensor_times(events: DataFrame, sensors: Sequence[str], config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -68,24 +63,23 @@ def sensor_times(events: DataFrame, sensors: Sequence[str], config: StudyConfig
 
     Coverage needs no readings, so all sensors share one pass over the events.
     """
+
+    def row_time(route: Route) -> str:
+        start = route.value(time_column(route.sensor), config)
+        return f"if({route.value('end_time', config)} IS NULL, NULL, {start})" if "end_time" in route.sources else start
+
     parts = [
-        decode(events, sensor, config).select("user_id", F.lit(sensor).alias("sensor"), F.col("timestamp").alias("ts"))
+        decode(events, sensor, config).selectExpr("user_id", f"'{sensor}' AS sensor", "timestamp AS ts")
         for sensor in sensors
         if sensor in _ONCE_PER_UPLOAD
     ]
     if routes := routes_of(set(sensors).difference(_ONCE_PER_UPLOAD)):
-        entry = F.col("entry")
-
-        def row_time(route: Route) -> Column:
-            start, end = route.sources[time_column(route.sensor)], route.sources.get("end_time")
-            return F.when(end(entry, config).isNotNull(), start(entry, config)) if end else start(entry, config)
-
-        entries = events.where(_takes(routes) & F.col("user_id").isNotNull()).select(
-            "*", F.explode(_entries(routes)).alias("entry")
+        parts.append(
+            entries_of(events, routes)
+            .selectExpr("*", f"explode(array({_by_route(routes, row_time)})) AS ts")
+            .where("ts IS NOT NULL")
+            .selectExpr("user_id", f"explode({sensors_of_feed(feed_of_event(), routes)}) AS sensor", "ts")
         )
-        timed = entries.select("*", F.explode(F.array(_by_route(routes, _time_sources, row_time))).alias("ts"))
-        sensor = F.explode(sensors_of_feed(feed_of_event(), routes)).alias("sensor")
-        parts.append(timed.where(F.col("ts").isNotNull()).select("user_id", sensor, "ts"))
     return stack(parts)
 
 
@@ -96,112 +90,102 @@ def with_verdict(events: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> Dat
     ``no_time``. An event with ``no_time`` may still yield its other entries. Unlisted codes have no reason.
     """
 
-    def is_timed(entry: Column) -> Column:
-        def check(route: Route) -> Column:
-            return _all_present(route.sources[name](entry, config) for name in required_times(route.sensor))
-
-        return _by_route(ROUTES, lambda route: (_time_sources(route), bool(required_times(route.sensor))), check)
-
-    def verdict(reason: Column | str | None, n_rows: Column | int = 0) -> Column:
-        return F.struct(F.lit(reason).cast("string").alias("reason"), F.lit(n_rows).alias("n_rows"))
-
-    def of_entries(entries: Column) -> Column:
-        counted = once(F.size(F.filter(entries, is_timed)), lambda n: verdict(F.when(n < F.size(entries), "no_time"), n))
-        return F.when(entries.isNull(), verdict("bad_shape")).otherwise(counted)
-
-    judged = (
-        F.when(~_takes(ROUTES).eqNullSafe(True), verdict(None))
-        .when(F.col("user_id").isNull(), verdict("no_account"))
-        .when(F.col("undecodable").isNotNull(), verdict("bad_encoding"))
-        .when(F.coalesce("payload", F.lit("")) == "", verdict("no_payload"))
-        .otherwise(once(_entries(ROUTES), of_entries))
+    def verdict(reason: str, n_rows: str = "0") -> str:
+        return f"named_struct('reason', string({reason}), 'n_rows', {n_rows})"
+
+    def is_timed(route: Route) -> str:
+        return _all_present(route.value(name, config) for name in required_times(route.sensor))
+
+    n_timed = f"size(filter(entries, entry -> {_by_route(ROUTES, is_timed)}))"
+    counted = let("n_timed", n_timed, verdict("if(n_timed < size(entries), 'no_time', NULL)", "n_timed"))
+    judged = case(
+        {
+            f"{_takes(ROUTES)} IS NOT TRUE": verdict("NULL"),
+            "user_id IS NULL": verdict("'no_account'"),
+            "undecodable IS NOT NULL": verdict("'bad_encoding'"),
+            "payload IS NULL OR payload = ''": verdict("'no_payload'"),
+        },
+        otherwise=let("entries", _entries(ROUTES), case({"entries IS NULL": verdict("'bad_shape'")}, counted)),
     )
-    # Behind a generator the verdict is computed once, whichever filters are put on it later.
-    return events.select("*", F.inline(F.array(judged)))
+    return events.selectExpr("*", f"inline(array({judged}))")
 
 
 def rejects(judged: DataFrame) -> DataFrame:
     """The events that :func:`with_verdict` found fault with, and their original bytes."""
-    return judged.where(F.col("reason").isNotNull()).select(
-        "platform", "upload", "row_no", "event_id", "reason", payload_bytes().alias("event_data")
+    return judged.where("reason IS NOT NULL").selectExpr(
+        "platform", "upload", "row_no", "event_id", "reason", f"{PAYLOAD_BYTES} AS event_data"
     )
 
 
-def sensors_of_feed(feed: Column, routes: Sequence[Route] = ROUTES) -> Column:
-    """The sensors that a feed fills, or null if none of the routes reads it."""
-    sensors: dict[str, list[str]] = {}
-    for route in routes:
-        for name in feeds([route]):
-            sensors.setdefault(name, []).append(route.sensor)
-    return look_up(feed, sensors)
-
-
 def feeds(routes: Iterable[Route]) -> list[str]:
     """The feeds that routes read. A *feed* is a platform and one of its listed codes, such as ``ios_151``."""
     return [f"{route.platform}_{code}" for route in routes for code in route.codes]
 
 
-def feed_of_event() -> Column:
+def feed_of_event() -> str:
     """An event's feed, or ``unlisted``."""
-    return F.when(_takes(ROUTES), F.concat_ws("_", "platform", "event_id")).otherwise("unlisted")
+    return f"if({_takes(ROUTES)}, concat(platform, '_', string(event_id)), 'unlisted')"
 
 
-def _takes(routes: Iterable[Route]) -> Column:
-    codes: dict[str, set[int]] = {}
+def sensors_of_feed(feed: str, routes: Sequence[Route] = ROUTES) -> str:
+    """The sensors that a feed fills, or null if none of the routes reads it."""
+    sensors: dict[str, list[str]] = {}
     for route in routes:
-        codes.setdefault(route.platform, set()).update(route.codes)
-    tests = [f"platform = '{name}' AND event_id IN ({', '.join(map(str, sorted(own)))})" for name, own in codes.items()]
-    return F.expr(" OR ".join(tests))
+        for name in feeds([route]):
+            sensors.setdefault(name, []).append(route.sensor)
+    return look_up(feed, sensors)
 
 
-def _by_route(routes: Iterable[Route], alike: Callable[[Route], Hashable], value: Callable[[Route], Column]) -> Column:
-    """The value for an event's route, with one branch for all routes that are alike."""
-    groups: dict[Hashable, list[Route]] = {}
+def _takes(routes: Iterable[Route]) -> str:
+    codes: dict[str, set[int]] = {}
     for route in routes:
-        groups.setdefault(alike(route), []).append(route)
-    first, *others = [(_takes(group), value(group[0])) for group in groups.values()]
-    return reduce(lambda case, branch: case.when(*branch), others, F.when(*first))
+        codes.setdefault(route.platform, set()).update(route.codes)
+    tests = (f"platform = '{platform}' AND {one_of('event_id', sorted(own))}" for platform, own in codes.items())
+    return f"({' OR '.join(tests)})"
 
 
-def _entries(routes: Iterable[Route]) -> Column:
-    return _by_route(routes, lambda route: route.shape, lambda route: route.shape(F.col("payload")))
+def _by_route(routes: Iterable[Route], expression: Callable[[Route], str]) -> str:
+    """The expression of an event's route. Routes with the same expression share a branch."""
+    sharing: dict[str, list[Route]] = {}
+    for route in routes:
+        sharing.setdefault(expression(route), []).append(route)
+    return case({_takes(group): shared for shared, group in sharing.items()}) if len(sharing) > 1 else min(sharing)
 
 
-def _time_sources(route: Route) -> tuple:
-    return route.sources[time_column(route.sensor)], route.sources.get("end_time")
+def _entries(routes: Iterable[Route]) -> str:
+    return _by_route(routes, lambda route: route.shape("payload"))
 
 
-def _all_present(values: Iterable[Column]) -> Column:
-    return reduce(operator.and_, (value.isNotNull() for value in values), F.lit(True))
+def _all_present(values: Iterable[str]) -> str:
+    return " AND ".join(f"{value} IS NOT NULL" for value in values) or "true"
 
 
 def _device_info(events: DataFrame, config: StudyConfig) -> DataFrame:
     """The devices behind each upload. Where step samples describe their source, the descriptions stand instead."""
-    upload = ["os", "upload"]
     seen = (
-        events.where(F.col("user_id").isNotNull())
-        .groupBy(F.col("platform").alias("os"), "upload", "user_id", "device_id")
-        .agg(F.min("row_no").alias("first_row"))
+        events.where("user_id IS NOT NULL")
+        .groupBy(*named(os="platform"), "upload", "user_id", "device_id")
+        .agg(*named(first_row="min(row_no)"))
     )
     (step_route,) = routes_of(["STEPS"], IOS)
-    samples = route_rows(events, step_route, config, "upload", "row_no", F.col("entry")["source"].alias("source"))
-    descriptor = [
-        F.when(F.col("source").rlike(_DESCRIPTOR), F.regexp_extract("source", _DESCRIPTOR, group)).alias(name)
+    descriptor = {
+        name: f"if({matches('source', _DESCRIPTOR)}, regexp_extract(source, {literal(_DESCRIPTOR)}, {group}), NULL)"
         for group, name in enumerate(_DESCRIPTOR_COLUMNS, start=1)
-    ]
-    described = samples.groupBy(F.lit(IOS).alias("os"), "upload", *descriptor).agg(
-        F.min_by("start_time", "row_no").alias("start_time")
+    }
+    earliest = named(start_time="min_by(start_time, row_no)")
+    described = (
+        route_rows(events, step_route, config, "platform AS os", "upload", "row_no", f"{entry_text('source')} AS source")
+        .groupBy("os", "upload", *named(**descriptor))
+        .agg(*earliest)
     )
     # Both sides are down to an upload's distinct devices by now, so the window is small.
-    per_upload = Window.partitionBy(*upload)
-    is_description = F.col("first_row").isNull()
+    per_upload = "OVER (PARTITION BY os, upload)"
     owner = {
-        name: F.when(is_description, F.min_by(name, "first_row").over(per_upload)).otherwise(F.col(name))
-        for name in ("user_id", "device_id")
+        name: f"if(first_row IS NULL, min_by({name}, first_row) {per_upload}, {name})" for name in ("user_id", "device_id")
     }
     return (
         stack([seen, described])
-        .withColumns({**owner, "wanted": is_description == F.max(is_description).over(per_upload)})
-        .where("wanted")
-        .select(*stored_schema("DEVICE_INFO").names)
+        .withColumns(columns(**owner, is_described=f"bool_or(first_row IS NULL) {per_upload}"))
+        .where("first_row IS NULL OR NOT is_described")
+        .selectExpr(*stored_schema("DEVICE_INFO").names)
     )

@@ -7,44 +7,42 @@ an iOS phone wrote. A payload is kept either as text or, if it is not UTF-8, as
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from sensemill.functions.expressions import columns, identifier
 from sensemill.functions.identifiers import ANDROID, IOS, android_account
 from sensemill.functions.times import from_epoch, from_epoch_text, local_day, local_time
-from sensemill.functions.values import empty_to_null
+
+# An event's payload exactly as the phone sent it.
+PAYLOAD_BYTES = "coalesce(binary(payload), undecodable)"
 
 
 def normalize(rows: DataFrame, *carried: str) -> DataFrame:
     """Make events of rows that have a ``platform`` and the columns of the iOS log. No row is dropped."""
-    account = F.when(F.col("platform") == ANDROID, android_account(F.col("upload"))).otherwise(F.col("user_id"))
-    text = F.col("event_data").cast("string")
-    return rows.select(
+    account = f"if(platform = '{ANDROID}', {android_account('upload')}, user_id)"
+    return rows.selectExpr(
         "platform",
         "upload",
         "row_no",
         "arrived_at",
-        empty_to_null(account).alias("user_id"),
-        F.col("user_id").alias("stated_user_id"),
+        f"nullif({account}, '') AS user_id",
+        "user_id AS stated_user_id",
         "device_id",
         "event_id",
-        from_epoch(F.col("event_time")).alias("timestamp"),
-        F.try_validate_utf8(text).alias("payload"),
-        F.when(~F.is_valid_utf8(text), F.col("event_data")).alias("undecodable"),
+        f"{from_epoch('event_time')} AS timestamp",
+        "try_validate_utf8(string(event_data)) AS payload",
+        "if(is_valid_utf8(string(event_data)), NULL, event_data) AS undecodable",
         *carried,
     )
 
 
 def combine_logs(ios_log: DataFrame, android_log: DataFrame) -> DataFrame:
     """The events of both platforms' logs, which may be tables or streams."""
-    nothing = F.lit(None).cast("string")
-    android_columns = {"platform": F.lit(ANDROID), "event_id": F.col("data_type"), "device_id": nothing, "user_id": nothing}
-    return normalize(ios_log.withColumn("platform", F.lit(IOS))).union(normalize(android_log.withColumns(android_columns)))
-
-
-def payload_bytes() -> Column:
-    """An event's payload exactly as the phone sent it."""
-    return F.coalesce(F.col("payload").cast("binary"), F.col("undecodable"))
+    ios = ios_log.selectExpr("*", f"'{IOS}' AS platform")
+    android = android_log.selectExpr(
+        "*", f"'{ANDROID}' AS platform", "data_type AS event_id", "string(NULL) AS device_id", "string(NULL) AS user_id"
+    )
+    return normalize(ios).union(normalize(android))
 
 
 def localize(rows: DataFrame, time: str, zone: str, unit: str = "s") -> DataFrame:
@@ -56,7 +54,6 @@ def localize(rows: DataFrame, time: str, zone: str, unit: str = "s") -> DataFram
     """
     kind = dict(rows.dtypes)[time]
     read_epoch = from_epoch_text if kind == "string" else from_epoch
-    instant = F.col(time) if kind == "timestamp" else read_epoch(F.col(time), unit)
-    return rows.withColumn("instant", instant).withColumns(
-        {"local_time": local_time(F.col("instant"), zone), "local_day": local_day(F.col("instant"), zone)}
-    )
+    instant = identifier(time) if kind == "timestamp" else read_epoch(identifier(time), unit)
+    local = columns(local_time=local_time("instant", zone), local_day=local_day("instant", zone))
+    return rows.withColumns(columns(instant=instant)).withColumns(local)

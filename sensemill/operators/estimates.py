@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from sensemill.config import DEFAULT_CONFIG, StudyConfig
+from sensemill.functions.expressions import literal, named
 from sensemill.functions.times import SECONDS_PER_DAY, local_day, month_name, seconds_between
 from sensemill.operators.sequences import with_previous
 
@@ -23,43 +23,41 @@ _QUANTILES = {"p50_s": 0.5, "p90_s": 0.9, "p99_s": 0.99}
 def nearby_devices(records: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Bluetooth sightings and an estimate of the different devices, per account and month and in total.
 
-    Sightings are sketched once per account and month. The totals merge those sketches.
+    Sightings are sketched once per account and month, and the totals merge those sketches. A sketch ignores empty
+    text, so it is given the address's hash.
     """
-    monthly = (
-        records.where((F.col("sensor") == "BLUETOOTH") & F.col("ts").isNotNull() & F.col("bt_address").isNotNull())
-        .groupBy("user_id", month_name(local_day(F.col("ts"), config.zone)).alias("month"))
-        # A sketch ignores empty text, so it is given the address's hash.
-        .agg(F.count("*").alias("n"), F.hll_sketch_agg(F.xxhash64("bt_address"), _SKETCH_BITS).alias("devices"))
-    )
     return (
-        monthly.cube("user_id", "month")
-        .agg(F.sum("n").alias("n_sightings"), F.hll_sketch_estimate(F.hll_union_agg("devices")).alias("n_devices"))
+        records.where("sensor = 'BLUETOOTH' AND ts IS NOT NULL AND bt_address IS NOT NULL")
+        .groupBy("user_id", *named(month=month_name(local_day("ts", config.zone))))
+        .agg(*named(n="count(*)", devices=f"hll_sketch_agg(xxhash64(bt_address), {_SKETCH_BITS})"))
+        .cube("user_id", "month")
+        .agg(*named(n_sightings="sum(n)", n_devices="hll_sketch_estimate(hll_union_agg(devices))"))
         .fillna(EVERY, ["user_id", "month"])
     )
 
 
 def sampling_gaps(records: DataFrame) -> DataFrame:
     """Per sensor: the number, maximum and estimated quantiles of the seconds between an account's instants."""
-    instants = records.where(F.col("ts").isNotNull()).select("user_id", "sensor", "ts").distinct()
-    gap = seconds_between(F.col("previous.ts"), F.col("ts"))
+    instants = records.where("ts IS NOT NULL").select("user_id", "sensor", "ts").distinct()
     return (
         with_previous(instants, ["user_id", "sensor"])
-        .where(F.col("previous").isNotNull())
+        .where("previous IS NOT NULL")
+        .selectExpr("sensor", f"{seconds_between('previous.ts', 'ts')} AS gap")
         .groupBy("sensor")
-        .agg(F.count("*").alias("n_gaps"), F.max(gap).alias("max_s"), *_quantiles(gap))
+        .agg(*named(n_gaps="count(*)", max_s="max(gap)", **_quantiles("gap")))
     )
 
 
 def upload_delay(events: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per platform and month of arrival: how many seconds events waited on the phone."""
-    delay = seconds_between(F.col("timestamp"), F.col("arrived_at"))
     return (
-        events.where(F.col("timestamp").isNotNull())
-        .groupBy("platform", month_name(local_day(F.col("arrived_at"), config.zone)).alias("month"))
-        .agg(F.count("*").alias("n_events"), F.count_if(delay > 7 * SECONDS_PER_DAY).alias("n_over_week"), *_quantiles(delay))
+        events.where("timestamp IS NOT NULL")
+        .selectExpr("*", f"{seconds_between('timestamp', 'arrived_at')} AS delay")
+        .groupBy("platform", *named(month=month_name(local_day("arrived_at", config.zone))))
+        .agg(*named(n_events="count(*)", n_over_week=f"count_if(delay > {7 * SECONDS_PER_DAY})", **_quantiles("delay")))
     )
 
 
-def _quantiles(value: Column) -> list[Column]:
-    estimates = F.percentile_approx(value, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return [estimates[position].alias(name) for position, name in enumerate(_QUANTILES)]
+def _quantiles(value: str) -> dict[str, str]:
+    estimates = f"percentile_approx({value}, {literal(list(_QUANTILES.values()))}, {_QUANTILE_ACCURACY})"
+    return {name: f"{estimates}[{position}]" for position, name in enumerate(_QUANTILES)}

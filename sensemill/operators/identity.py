@@ -8,9 +8,9 @@ account with a code (``part_code``). A *participant* (``part_code_harm``) is the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sensemill.config import DEFAULT_CONFIG, StudyConfig
+from sensemill.functions.expressions import matches, named
 from sensemill.functions.identifiers import participant_of, unwrap_account
 from sensemill.operators.combine import join_lookup
 from sensemill.operators.surveys import study_starts, survey_days
@@ -21,50 +21,40 @@ def enrolments(accounts: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> Dat
 
     ``is_participant`` says whether the code names one, and is null for an account without a code.
     """
-    code = F.col("part_code")
-    return (
-        accounts.select(F.col("nickname").alias("part_code"), unwrap_account(F.col("object_id")).alias("user_id"))
-        .distinct()
-        .select(
-            code,
-            participant_of(code, config.participant_pattern).alias("part_code_harm"),
-            "user_id",
-            code.rlike(config.participant_pattern).alias("is_participant"),
-        )
-    )
+    return accounts.selectExpr(
+        "nickname AS part_code",
+        f"{participant_of('nickname', config.participant_pattern)} AS part_code_harm",
+        f"{unwrap_account('object_id')} AS user_id",
+        f"{matches('nickname', config.participant_pattern)} AS is_participant",
+    ).distinct()
 
 
-def participant_overview(accounts: DataFrame, surveys: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+def participant_overview(enrolled: DataFrame, surveys: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """The enrolments with their code's study window, ``start_date`` to ``end_date``, null if it has none."""
-    starts = study_starts(survey_days(surveys), config).withColumnRenamed("participantcode", "part_code")
-    return (
-        enrolments(accounts, config)
-        .join(starts, "part_code", "left")
-        .withColumn("end_date", F.date_add("start_date", config.study_days - 1))
+    windows = study_starts(survey_days(surveys), config).selectExpr(
+        "participantcode AS part_code", "start_date", f"date_add(start_date, {config.study_days - 1}) AS end_date"
     )
+    return join_lookup(enrolled, windows, ["part_code"], "left")
 
 
 def study_calendar(overview: DataFrame) -> DataFrame:
     """One row per enrolment and study day, with ``day`` and its ``day_index`` from 1."""
-    return overview.select(
-        "user_id", "part_code", "part_code_harm", F.posexplode(F.sequence("start_date", "end_date")).alias("offset", "day")
-    ).select("user_id", "part_code", "part_code_harm", "day", (F.col("offset") + 1).alias("day_index"))
+    days = overview.selectExpr("*", "posexplode(sequence(start_date, end_date)) AS (position, day)")
+    return days.selectExpr("user_id", "part_code", "part_code_harm", "day", "position + 1 AS day_index")
 
 
 def participant_study_windows(overview: DataFrame) -> DataFrame:
     """Each participant's earliest start and latest end. With several codes that can span more than one window."""
-    return (
-        overview.where("is_participant")
-        .groupBy("part_code_harm")
-        .agg(F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date"))
-    )
+    bounds = named(start_date="min(start_date)", end_date="max(end_date)")
+    return overview.where("is_participant").groupBy("part_code_harm").agg(*bounds)
 
 
 def attach_participant(rows: DataFrame, enrolled: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Label rows, once per participant, through their ``user_id`` or their ``participantcode``.
 
-    Accounts that share a code, and codes of one participant, multiply nothing.
+    Accounts that share a code, and codes of one participant, multiply nothing. If the labels are too many to
+    broadcast, adaptive execution splits a busy owner's rows over several tasks.
     """
     owner = {"user_id": "user_id", "participantcode": "part_code"}[key]
-    participants = enrolled.where("is_participant").select(F.col(owner).alias(key), "part_code_harm").distinct()
-    return join_lookup(rows, participants, [key], how)
+    labels = enrolled.where("is_participant").selectExpr(f"{owner} AS {key}", "part_code_harm").distinct()
+    return rows.join(labels, key, how)

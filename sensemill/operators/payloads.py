@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from sensemill.functions import strict_json
+from sensemill.functions.expressions import case, columns, identifier, literal, named, one_of
 from sensemill.functions.identifiers import ANDROID, IOS
 from sensemill.functions.times import from_epoch_text, local_day
-from sensemill.operators.combine import join_lookup
+from sensemill.operators.routes import entry_text
 from sensemill.session import materialize
 
 # The codes whose payload is a JSON object, and those among them whose object wraps a list.
@@ -26,16 +26,15 @@ def repair_payloads(events: DataFrame) -> DataFrame:
 
     Adds ``state``: ``valid``, ``repaired`` or ``malformed``. A malformed event's payload becomes null.
     """
-    payload = F.col("payload")
-    suffix = F.when(strict_json.is_json_object(payload), "").when(F.col("platform") != IOS, None)
-    for end in strict_json.CLOSING_SUFFIXES:
-        suffix = suffix.when(strict_json.is_json_object(F.concat(payload, F.lit(end))), end)
-    state = F.when(F.col("suffix").isNull(), "malformed").when(F.col("suffix") == "", "valid").otherwise("repaired")
+    endings = {strict_json.is_json_object("payload"): "''", f"platform <> '{IOS}'": "NULL"}
+    for ending in map(literal, strict_json.CLOSING_SUFFIXES):
+        endings[strict_json.is_json_object(f"concat(payload, {ending})")] = ending
+    state = case({"ending = ''": "'valid'", "ending <> ''": "'repaired'"}, otherwise="'malformed'")
     return (
-        events.where(_has_code(IOS, OBJECT_CODES[IOS]) | _has_code(ANDROID, OBJECT_CODES[ANDROID]))
-        .withColumn("suffix", suffix)
-        .withColumns({"state": state, "payload": F.concat(payload, "suffix")})
-        .drop("suffix")
+        events.where(" OR ".join(_has_code(platform, codes) for platform, codes in OBJECT_CODES.items()))
+        .withColumns(columns(ending=case(endings)))
+        .withColumns(columns(state=state, payload="concat(payload, ending)"))
+        .drop("ending")
     )
 
 
@@ -48,17 +47,13 @@ def expand_json_payloads(
     the other.
     """
     parse = strict_json.closed_json_object if platform == IOS else strict_json.json_object
-    fields = F.col("fields")
-    return (
-        _with_parsed(events.where(_has_code(platform, [code])), parse(F.col("payload")), "fields")
-        .select(
-            "upload",
-            "row_no",
-            F.coalesce("stated_user_id", "user_id").alias("user_id"),
-            F.col("timestamp").alias("envelope_time"),
-            from_epoch_text(fields[time_key], unit).alias("timestamp"),
-            *(fields[key].alias(key) for key in keys),
-        )
+    return _with_parsed(events.where(_has_code(platform, [code])), parse("payload"), "entry").selectExpr(
+        "upload",
+        "row_no",
+        "coalesce(stated_user_id, user_id) AS user_id",
+        "timestamp AS envelope_time",
+        f"{from_epoch_text(entry_text(time_key), unit)} AS timestamp",
+        *(f"{entry_text(key)} AS {identifier(key)}" for key in keys),
     )
 
 
@@ -68,21 +63,14 @@ def explode_list_payloads(events: DataFrame, codes: Sequence[int] = WRAPPED_LIST
     Entries are numbered from 1; an empty list gives one row numbered 0. The event's account and time override
     entry keys of the same names.
     """
-    lists = _with_parsed(events.where(_has_code(ANDROID, codes)), strict_json.wrapped_list(F.col("payload")), "entries")
-    own_fields = F.map_filter("entry", lambda key, _: ~key.isin("user_id", "timestamp"))
+    own_fields = "map_filter(entry, (key, value) -> key NOT IN ('user_id', 'timestamp'))"
     return (
-        lists.withColumn("list_key", F.get(F.json_object_keys("payload"), 0))
-        .select("*", F.posexplode_outer("entries").alias("position", "entry"))
-        .select(
-            "upload",
-            "row_no",
-            F.coalesce(F.col("position") + 1, F.lit(0)).alias("entry_no"),
-            "event_id",
-            "list_key",
-            "user_id",
-            "timestamp",
-            strict_json.without_repeated_keys(own_fields).alias("fields"),
-        )
+        _with_parsed(events.where(_has_code(ANDROID, codes)), strict_json.wrapped_list("payload"), "entries")
+        .selectExpr("*", "get(json_object_keys(payload), 0) AS list_key")
+        .selectExpr("*", "posexplode_outer(entries) AS (position, entry)")
+        .withColumns(columns(entry_no="coalesce(position + 1, 0)", entry=own_fields))
+        .withColumns(columns(fields=strict_json.without_repeated_keys("entry")))
+        .select("upload", "row_no", "entry_no", "event_id", "list_key", "user_id", "timestamp", "fields")
     )
 
 
@@ -92,29 +80,27 @@ def payload_key_profile(events: DataFrame, zone: str) -> DataFrame:
     A key that appears or vanishes points to a change in the app. Payloads are taken as they stand, without repair.
     """
     code = ["platform", "event_id"]
-    keys = F.array_distinct(F.map_keys(strict_json.parse_whole(F.col("payload"), strict_json.FIELDS_TYPE)))
+    keys = f"array_distinct(map_keys({strict_json.parse_whole('payload', strict_json.FIELDS_TYPE)}))"
+    days = {"first_day": local_day("min(timestamp)", zone), "last_day": local_day("max(timestamp)", zone)}
     # Every object also counts under a null key, which gives the total of its code in the same pass.
     counted = materialize(
-        events.where(F.col("event_id").isNotNull())
-        .select(*code, "timestamp", F.explode(F.array_append(keys, F.lit(None).cast("string"))).alias("payload_key"))
+        events.where("event_id IS NOT NULL AND contains(payload, '{')")
+        .selectExpr(*code, "timestamp", f"explode(array_append({keys}, NULL)) AS payload_key")
         .groupBy(*code, "payload_key")
-        .agg(F.count("*").alias("n_events"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+        .agg(*named(n_events="count(*)", **days))
     )
-    totals = counted.where(F.col("payload_key").isNull()).select(*code, F.col("n_events").alias("n_objects"))
-    return join_lookup(counted.where(F.col("payload_key").isNotNull()), totals, code).select(
-        *code,
-        "payload_key",
-        "n_events",
-        (F.col("n_events") / F.col("n_objects")).alias("share"),
-        local_day(F.col("first"), zone).alias("first_day"),
-        local_day(F.col("last"), zone).alias("last_day"),
+    totals = counted.where("payload_key IS NULL").selectExpr(*code, "n_events AS n_objects")
+    return (
+        counted.where("payload_key IS NOT NULL")
+        .join(totals, code)
+        .selectExpr(*code, "payload_key", "n_events", "n_events / n_objects AS share", *days)
     )
 
 
-def _has_code(platform: str, codes: Sequence[int]) -> Column:
-    return (F.col("platform") == platform) & F.col("event_id").isin(*codes)
+def _has_code(platform: str, codes: Sequence[int]) -> str:
+    return f"platform = {literal(platform)} AND {one_of('event_id', codes)}"
 
 
-def _with_parsed(events: DataFrame, parsed: Column, name: str) -> DataFrame:
+def _with_parsed(events: DataFrame, parsed: str, name: str) -> DataFrame:
     """Keep the events that parse. The generator stops Spark from parsing again for the filter."""
-    return events.select("*", F.explode(F.array(parsed)).alias(name)).where(F.col(name).isNotNull())
+    return events.selectExpr("*", f"explode(array({parsed})) AS {name}").where(f"{name} IS NOT NULL")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from sensemill.config import DEFAULT_CONFIG, StudyConfig
+from sensemill.functions.expressions import columns, named
 from sensemill.functions.geo import is_real_position
 from sensemill.functions.times import local_day
 from sensemill.operators.components import connected_components
@@ -26,56 +26,48 @@ def frequent_places(
     A place is named by its least cell and has its numbers of cells, distinct fixes and days, and its mean position.
     """
     cells = materialize(_dense_cells(records, config, cells_per_degree, min_fixes))
-    lat, lon = F.col("cell_lat"), F.col("cell_lon")
-    neighbours = F.array(*(_cell_id(lat + north, lon + east) for north, east in _NEIGHBOUR_STEPS))
+    neighbours = ", ".join(_cell_id(north, east) for north, east in _NEIGHBOUR_STEPS)
     edges = (
-        cells.withColumn("neighbour", F.explode(neighbours))
-        .join(cells.select(F.col("node").alias("neighbour")), "neighbour", "left_semi")
-        .repartition("user_id", F.floor(lat / _TILE_CELLS), F.floor(lon / _TILE_CELLS))
+        cells.selectExpr("*", f"explode(array({neighbours})) AS neighbour")
+        .join(cells.selectExpr("node AS neighbour"), "neighbour", "left_semi")
+        .withColumns(columns(tile=f"array(cell_lat DIV {_TILE_CELLS}, cell_lon DIV {_TILE_CELLS})"))
+        .repartition("user_id", "tile")
         .select("node", "neighbour")
     )
-    n_fixes = F.sum("n_fixes")
-    is_first_day = F.col("day_no") == 0
-    # A cell has one row per day from here on; its totals stay on the first of them.
+    # To count a place's days each cell becomes one row per day, so its own totals are taken from the first of them.
+    per_cell = "FILTER (WHERE day_no = 0)"
+    measures = {
+        "n_cells": f"count(*) {per_cell}",
+        "n_fixes": f"sum(n) {per_cell}",
+        "n_days": "count(DISTINCT day)",
+        "latitude": f"double(sum(latitudes) {per_cell}) / sum(n) {per_cell}",
+        "longitude": f"double(sum(longitudes) {per_cell}) / sum(n) {per_cell}",
+    }
     return (
         cells.join(connected_components(edges), "node", "left")
-        .select("*", F.posexplode("days").alias("day_no", "day"))
-        .withColumns({name: F.when(is_first_day, F.col(name)) for name in ("n_fixes", "latitude", "longitude")})
-        .groupBy("user_id", F.coalesce("component", "node"))
-        .agg(
-            F.min(F.struct(lat, lon)).alias("least_cell"),
-            F.count_if(is_first_day).alias("n_cells"),
-            n_fixes.alias("n_fixes"),
-            F.count_distinct("day").alias("n_days"),
-            (F.sum("latitude").cast("double") / n_fixes).alias("latitude"),
-            (F.sum("longitude").cast("double") / n_fixes).alias("longitude"),
-        )
-        .select("user_id", "least_cell.*", "n_cells", "n_fixes", "n_days", "latitude", "longitude")
+        .selectExpr("*", "posexplode(days) AS (day_no, day)")
+        .groupBy("user_id", *named(place="coalesce(component, node)"))
+        .agg(*named(least_cell="min(struct(cell_lat, cell_lon))", **measures))
+        .selectExpr("user_id", "least_cell.*", *measures)
     )
 
 
 def _dense_cells(records: DataFrame, config: StudyConfig, cells_per_degree: int, min_fixes: int) -> DataFrame:
     """The cells with enough fixes, with the sums of their coordinates and their days, at most the calendar's."""
-    latitude, longitude = F.col("latitude"), F.col("longitude")
+    cell = named(
+        cell_lat=f"int(floor(latitude * {cells_per_degree}))", cell_lon=f"int(floor(longitude * {cells_per_degree}))"
+    )
+    days = f"collect_set({local_day('ts', config.zone)})"
     return (
-        records.where((F.col("sensor") == "LOCATION") & F.col("ts").isNotNull() & is_real_position(latitude, longitude))
-        .select("user_id", "ts", latitude, longitude)
+        records.where(f"sensor = 'LOCATION' AND ts IS NOT NULL AND {is_real_position('latitude', 'longitude')}")
+        .select("user_id", "ts", "latitude", "longitude")
         .distinct()
-        .groupBy(
-            "user_id",
-            F.floor(latitude * cells_per_degree).cast("int").alias("cell_lat"),
-            F.floor(longitude * cells_per_degree).cast("int").alias("cell_lon"),
-        )
-        .agg(
-            F.count("*").alias("n_fixes"),
-            F.sum(latitude).alias("latitude"),
-            F.sum(longitude).alias("longitude"),
-            F.collect_set(local_day(F.col("ts"), config.zone)).alias("days"),
-        )
-        .where(F.col("n_fixes") >= min_fixes)
-        .withColumn("node", _cell_id(F.col("cell_lat"), F.col("cell_lon")))
+        .groupBy("user_id", *cell)
+        .agg(*named(n="count(*)", latitudes="sum(latitude)", longitudes="sum(longitude)", days=days))
+        .where(f"n >= {min_fixes}")
+        .selectExpr("*", f"{_cell_id(0, 0)} AS node")
     )
 
 
-def _cell_id(lat: Column, lon: Column) -> Column:
-    return F.concat_ws(" ", lat, lon, "user_id")
+def _cell_id(north: int, east: int) -> str:
+    return f"concat_ws(' ', cell_lat + {north}, cell_lon + {east}, user_id)"

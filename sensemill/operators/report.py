@@ -1,166 +1,156 @@
 """The participant report: how completely each participant's surveys and sensor data came in.
 
-Daily counts are read once and folded into one row per account; surveys into one row per code. Those two are then
-folded into one row per participant. An account's or code's lists are bounded by the calendar, and a participant's
-lists are the report's own cells.
+Every table is read once. Daily counts are folded into one row per account and surveys into one row per code, and
+those are folded along the enrolments into one row per participant. An account's or code's lists are bounded by the
+calendar, and a participant's lists are the report's own cells.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from sensemill.config import DEFAULT_CONFIG, StudyConfig
+from sensemill.functions.expressions import columns, let, named
 from sensemill.functions.times import local_time
-from sensemill.operators.coverage import is_core
-from sensemill.operators.identity import attach_participant, enrolments, participant_overview
+from sensemill.operators.coverage import ADD_UP_COUNTS, is_core, sensed_day_count
+from sensemill.operators.identity import attach_participant
 from sensemill.operators.sequences import day_runs
-from sensemill.operators.surveys import survey_days
+from sensemill.operators.surveys import ADD_UP_DAYS, survey_days, with_start_date
 from sensemill.schemas import SURVEY_STREAM
 
-COMPLIANCE_COLUMNS = ("ema_count", "ema_missed", "ema_missed_pct")
 SPAN_COLUMNS = ("oldest_ema_rec", "latest_ema_rec", "oldest_ps_rec", "latest_ps_rec")
 MISSING_DAY_COLUMNS = ("dates_no_ps", "days_no_ps", "dates_no_ps_idx")
 
 
 def participant_report(
-    daily: DataFrame, surveys: DataFrame, accounts: DataFrame, config: StudyConfig = DEFAULT_CONFIG
+    daily: DataFrame, surveys: DataFrame, enrolled: DataFrame, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """One row per participant with a survey. :func:`lists_as_text` makes it fit for a spreadsheet.
-
-    ``all_windows`` maps each sensor, and ``EMA``, to the starts (``min``) and ends (``max``) of its runs of days.
-    The other columns are those of :func:`participant_surveys` and :func:`participant_sensing`.
-    """
-    answered = participant_surveys(surveys, enrolments(accounts, config), config)
-    sensed = participant_sensing(daily, participant_overview(accounts, surveys, config), config)
-    return (
-        answered.join(sensed, "part_code_harm")
-        .withColumn("runs", F.sort_array(F.concat("survey_runs", "sensor_runs")))
-        .select(
-            "part_code_harm",
-            *COMPLIANCE_COLUMNS,
-            _runs_by_sensor(F.col("runs")).alias("all_windows"),
-            *SPAN_COLUMNS,
-            *MISSING_DAY_COLUMNS,
-            "tot_days_ps",
-            "start_date",
-            "end_date",
-        )
-    )
-
-
-def participant_surveys(surveys: DataFrame, enrolled: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The survey side of the report, for each participant with a survey, timed or not.
-
-    ``ema_count`` is the timed surveys less the tutorial, which is taken off once however many codes there are.
-    Surveys outside the study window count too, so ``ema_missed`` can be negative.
-    """
-    totals = F.sum("n").alias("n"), F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
-    runs = day_runs(survey_days(surveys), ["participantcode"], *totals).withColumn("sensor", F.lit(SURVEY_STREAM))
-    is_timed = F.col("first_day").isNotNull()
-    answered = F.sum(F.when(is_timed, F.col("n")).otherwise(0)) - config.tutorial_surveys
-    missed = config.expected_surveys - answered
-    return (
-        attach_participant(runs, enrolled, "participantcode", "inner")
-        .groupBy("part_code_harm")
-        .agg(
-            answered.alias("ema_count"),
-            missed.alias("ema_missed"),
-            F.round(missed * 100 / config.expected_surveys, 2).alias("ema_missed_pct"),
-            F.min("first_time").alias("oldest_ema_rec"),
-            F.max("last_time").alias("latest_ema_rec"),
-            F.collect_list(F.when(is_timed, _run())).alias("survey_runs"),
-        )
-    )
+    """The :func:`participant_summary` of those with a survey. :func:`lists_as_text` makes it fit for a spreadsheet."""
+    return participant_summary(daily, surveys, enrolled, config).where("has_survey").drop("has_survey")
 
 
-def participant_sensing(daily: DataFrame, overview: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The sensor side of the report, for every participant.
+def participant_summary(
+    daily: DataFrame, surveys: DataFrame, enrolled: DataFrame, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """One row per participant; the README describes the columns.
 
     Each account is judged alone. So ``tot_days_ps`` counts a day twice if two accounts sensed it, and
-    ``dates_no_ps`` lists a day that one account missed even if another covers it. The lists of missing days are
-    ordered by account, code and date, and are null for a participant without any study window.
+    ``dates_no_ps`` lists a day that one account missed even if another covers it.
     """
-    window = F.when(F.col("start_date").isNotNull(), F.struct("part_code", "start_date", "end_date"))
-    members = (
-        overview.where("is_participant")
+    accounts = (
+        enrolled.where("is_participant")
+        .join(_code_summaries(surveys, config), "part_code", "left")
         .groupBy("part_code_harm", "user_id")
-        .agg(F.sort_array(F.collect_list(window)).alias("windows"))
+        .agg(*named(codes="sort_array(collect_list(code))"))
+        .join(_account_summaries(daily, config), "user_id", "left")
+        .withColumns(columns(missed=_missed_days(config)))
     )
-    per_participant = (
-        members.join(_account_coverage(daily, config), "user_id", "left")
-        .withColumn("missed", F.flatten(F.transform("windows", _missed_days)))
-        .groupBy("part_code_harm")
-        .agg(
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.flatten(F.collect_list("runs")).alias("sensor_runs"),
-            F.flatten(F.sort_array(F.collect_list(F.struct("user_id", "missed")))["missed"]).alias("missed"),
-            F.nullifzero(F.sum(F.array_size("core_days"))).alias("tot_days_ps"),
-            F.min(F.array_min("windows.start_date")).alias("start_date"),
-            F.max(F.array_max("windows.end_date")).alias("end_date"),
+    participants = accounts.groupBy("part_code_harm").agg(
+        *named(
+            codes="array_distinct(flatten(collect_set(codes)))",
+            first_ts="min(first_ts)",
+            last_ts="max(last_ts)",
+            sensor_runs="flatten(collect_list(runs))",
+            missed="flatten(sort_array(collect_list(struct(user_id, missed))).missed)",
+            tot_days_ps="nullif(sum(array_size(core_days)), 0)",
         )
     )
-    missed = F.when(F.col("start_date").isNotNull(), F.col("missed"))
-    return per_participant.select(
+    missed = "if(array_min(codes.start_date) IS NULL, NULL, missed)"
+    return participants.select(
         "part_code_harm",
-        local_time(F.col("first_ts"), config.zone).alias("oldest_ps_rec"),
-        local_time(F.col("last_ts"), config.zone).alias("latest_ps_rec"),
-        "sensor_runs",
-        missed["day"].alias("dates_no_ps"),
-        F.size("missed").cast("bigint").alias("days_no_ps"),
-        missed["day_index"].alias("dates_no_ps_idx"),
-        "tot_days_ps",
-        "start_date",
-        "end_date",
+        *named(
+            has_survey="size(codes) > 0",
+            **_compliance("aggregate(codes.n_timed, 0L, (total, n) -> total + n)", config),
+            all_windows=_runs_by_sensor("sort_array(concat(flatten(codes.runs), sensor_runs))"),
+            oldest_ema_rec="array_min(codes.first_time)",
+            latest_ema_rec="array_max(codes.last_time)",
+            oldest_ps_rec=local_time("first_ts", config.zone),
+            latest_ps_rec=local_time("last_ts", config.zone),
+            dates_no_ps=f"{missed}.day",
+            days_no_ps="bigint(size(missed))",
+            dates_no_ps_idx=f"{missed}.day_index",
+            tot_days_ps="tot_days_ps",
+            start_date="array_min(codes.start_date)",
+            end_date=f"date_add(array_max(codes.start_date), {config.study_days - 1})",
+        ),
     )
 
 
-def present_day_indices(config: StudyConfig = DEFAULT_CONFIG) -> Column:
-    """The numbers of the study days that none of a participant's enrolments missed, ascending."""
-    every_day = F.sequence(F.lit(1), F.lit(config.study_days))
-    return F.array_except(every_day, "dates_no_ps_idx").alias("dates_ps_idx")
-
+def survey_compliance(surveys: DataFrame, enrolled: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The report's three survey counts alone, for each participant with a survey, timed or not."""
+    per_code = surveys.groupBy("participantcode").agg(*named(n_timed="count(datestamp)"))
+    labelled = attach_participant(per_code, enrolled, "participantcode", "inner")
+    return labelled.groupBy("part_code_harm").agg(*named(**_compliance("sum(n_timed)", config)))
 
-def lists_as_text(report: DataFrame) -> DataFrame:
-    """Join a report's lists with commas, and write ``all_windows`` as sorted ``SENSOR:first/last`` items."""
 
-    def run_texts(sensor: Column) -> Column:
-        def text(first: Column, last: Column) -> Column:
-            return F.concat(sensor["key"], F.lit(":"), first.cast("string"), F.lit("/"), last.cast("string"))
+def participant_sensed_days(daily: DataFrame, enrolled: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The report's ``tot_days_ps`` alone, for every participant. It is null without core data."""
+    labelled = attach_participant(sensed_day_count(daily, config), enrolled, "user_id", "right")
+    return labelled.groupBy("part_code_harm").agg(*named(tot_days_ps="sum(recorded_days)"))
 
-        return F.zip_with(sensor["value"]["min"], sensor["value"]["max"], text)
 
-    lists = {name: F.col(name).cast("array<string>") for name, kind in report.dtypes if kind.startswith("array")}
-    if "all_windows" in report.columns:
-        lists["all_windows"] = F.sort_array(F.flatten(F.transform(F.map_entries("all_windows"), run_texts)))
-    return report.withColumns({name: F.array_join(items, ",") for name, items in lists.items()})
+def with_present_days(report: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Add ``dates_ps_idx``: the numbers of the study days that none of a participant's enrolments missed."""
+    return report.withColumns(columns(dates_ps_idx=f"array_except(sequence(1, {config.study_days}), dates_no_ps_idx)"))
 
 
-def _account_coverage(daily: DataFrame, config: StudyConfig) -> DataFrame:
-    """One row per account: its span, its runs, and its days with core data. One shuffle serves all three."""
-    span = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
-    core_days = F.collect_list(F.when(is_core(config), F.sequence("first_day", "last_day")))
+def lists_as_text(report: DataFrame) -> DataFrame:
+    """Join a report's lists with commas, and write ``all_windows`` as sorted ``SENSOR:first/last`` items."""
+    lists = {name: f"cast({name} AS array<string>)" for name, kind in report.dtypes if kind.startswith("array")}
+    if "all_windows" in report.columns:
+        run_texts = "zip_with(own.value.min, own.value.max, (a, b) -> concat(own.key, ':', string(a), '/', string(b)))"
+        lists["all_windows"] = f"sort_array(flatten(transform(map_entries(all_windows), own -> {run_texts})))"
+    return report.withColumns(columns(**{name: f"array_join({items}, ',')" for name, items in lists.items()}))
+
+
+def _compliance(n_timed: str, config: StudyConfig) -> dict[str, str]:
+    """The tutorial is taken off once, however many codes there are. Extra surveys make ``ema_missed`` negative."""
+    answered = f"({n_timed} - {config.tutorial_surveys})"
+    missed = f"({config.expected_surveys} - {answered})"
+    share = f"round({missed} * 100 / {config.expected_surveys}, 2)"
+    return {"ema_count": answered, "ema_missed": missed, "ema_missed_pct": share}
+
+
+def _code_summaries(surveys: DataFrame, config: StudyConfig) -> DataFrame:
+    """One row per ``part_code`` with a survey. The struct ``code`` holds its start, count, span and runs."""
+    days = with_start_date(survey_days(surveys), config)
+    run = f"struct('{SURVEY_STREAM}' AS sensor, first_day, last_day)"
+    summary = f"""struct(
+        participantcode,
+        min(start_date) AS start_date,
+        sum(if(first_day IS NULL, 0, n)) AS n_timed,
+        min(first_time) AS first_time,
+        max(last_time) AS last_time,
+        sort_array(collect_list({run}) FILTER (WHERE first_day IS NOT NULL)) AS runs
+    )"""
     return (
-        day_runs(daily.repartition("user_id"), ["user_id", "sensor"], *span)
-        .groupBy("user_id")
-        .agg(*span, F.collect_list(_run()).alias("runs"), F.array_distinct(F.flatten(core_days)).alias("core_days"))
+        day_runs(days, ["participantcode"], start_date="min(start_date)", **ADD_UP_DAYS)
+        .groupBy("participantcode")
+        .agg(*named(code=summary))
+        .withColumnRenamed("participantcode", "part_code")
     )
 
 
-def _run() -> Column:
-    return F.struct("sensor", "first_day", "last_day")
-
+def _account_summaries(daily: DataFrame, config: StudyConfig) -> DataFrame:
+    """One row per account: its span, its runs, and its days with core data. One shuffle serves all three."""
+    core_days = f"collect_list(sequence(first_day, last_day)) FILTER (WHERE {is_core(config)})"
+    summary = named(
+        runs="collect_list(struct(sensor, first_day, last_day))",
+        core_days=f"array_distinct(flatten({core_days}))",
+        **ADD_UP_COUNTS,
+    )
+    return day_runs(daily.repartition("user_id"), ["user_id", "sensor"], **ADD_UP_COUNTS).groupBy("user_id").agg(*summary)
 
-def _missed_days(window: Column) -> Column:
-    start = window["start_date"]
-    days = F.array_except(F.sequence(start, window["end_date"]), F.coalesce("core_days", F.array()))
-    return F.transform(days, lambda day: F.struct(day.alias("day"), (F.datediff(day, start) + 1).alias("day_index")))
 
+def _missed_days(config: StudyConfig) -> str:
+    """The study days of an account's ``codes`` that are not among its ``core_days``, by code and date."""
+    study_days = f"sequence(start, date_add(start, {config.study_days - 1}))"
+    missed = f"array_except({study_days}, coalesce(core_days, array()))"
+    numbered = f"transform({missed}, day -> named_struct('day', day, 'day_index', datediff(day, start) + 1))"
+    return f"flatten(transform(array_compact(codes.start_date), start -> {numbered}))"
 
-def _runs_by_sensor(runs: Column) -> Column:
-    def bounds(sensor: Column) -> Column:
-        own = F.filter(runs, lambda run: run["sensor"] == sensor)
-        return F.struct(sensor, F.struct(own["first_day"].alias("min"), own["last_day"].alias("max")))
 
-    return F.when(F.size(runs) > 0, F.map_from_entries(F.transform(F.array_distinct(runs["sensor"]), bounds)))
+def _runs_by_sensor(sorted_runs: str) -> str:
+    bounds = let("own", "filter(runs, run -> run.sensor = name)", "struct(own.first_day AS min, own.last_day AS max)")
+    entries = f"transform(array_distinct(runs.sensor), name -> struct(name, {bounds}))"
+    return let("runs", sorted_runs, f"if(size(runs) = 0, NULL, map_from_entries({entries}))")

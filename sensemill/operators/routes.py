@@ -9,17 +9,15 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from sensemill.config import StudyConfig
 from sensemill.functions import strict_json
+from sensemill.functions.expressions import let, literal, look_up
 from sensemill.functions.identifiers import ANDROID, IOS
 from sensemill.functions.python_literals import literal_list
-from sensemill.functions.strict_json import once, wrapped_list
+from sensemill.functions.strict_json import wrapped_list
 from sensemill.functions.times import from_epoch_text, from_health_date
-from sensemill.functions.values import from_text, look_up, to_decimal, to_label
-from sensemill.schemas import INT
+from sensemill.functions.values import from_text, null_of, to_code, to_decimal
+from sensemill.schemas import INT, SENSOR_SCHEMAS
 
 # The codes that the phones' operating systems use, and their names in the sensor tables.
 IOS_LOCATION_SOURCES = {151: "all", 152: "app"}
@@ -37,11 +35,12 @@ ANDROID_CALL_TYPES = {
 STEP_SAMPLE_TYPE = "HKQuantityTypeIdentifierStepCount"
 STEP_SAMPLE_UNIT = " count"
 
-# Reads a payload into its entries.
-Shape = Callable[[Column], Column]
+# Turns the expression of a payload into the expression of its entries.
+Shape = Callable[[str], str]
 
-# Gives a column's value from an entry. A plain string names the key to read as the column's declared type.
-Source = str | Callable[[Column, StudyConfig], Column]
+# Where a column's value comes from: a key of the entry, which is read as the column's declared type, or a
+# function that gives an expression over the event's columns and ``entry``.
+Source = str | Callable[[StudyConfig], str]
 
 
 @dataclass(frozen=True)
@@ -54,87 +53,83 @@ class Route:
     shape: Shape
     sources: Mapping[str, Source]
 
+    def value(self, column: str, config: StudyConfig) -> str:
+        """The expression of one of the sensor's columns."""
+        source, data_type = self.sources.get(column), SENSOR_SCHEMAS[self.sensor][column].dataType
+        if source is None:
+            return null_of(data_type)
+        return source(config) if callable(source) else from_text(entry_text(source), data_type)
+
+
+def entry_text(key: str) -> str:
+    """The text under a key of the entry."""
+    return f"entry[{literal(key)}]"
+
 
-def _single(entry: Column) -> Column:
-    return once(entry, lambda parsed: F.when(parsed.isNotNull(), F.array(parsed)))
+def _single(value: str, entry: str = "parsed") -> str:
+    return let("parsed", value, f"if(parsed IS NULL, NULL, array({entry}))")
 
 
-def _object(payload: Column) -> Column:
+def _object(payload: str) -> str:
     return _single(strict_json.json_object(payload))
 
 
-def _repaired_object(payload: Column) -> Column:
+def _repaired_object(payload: str) -> str:
     return _single(strict_json.closed_json_object(payload))
 
 
-def _step_sample(payload: Column) -> Column:
-    return F.filter(_repaired_object(payload), lambda sample: sample["sample_type"] == STEP_SAMPLE_TYPE)
+def _step_sample(payload: str) -> str:
+    return f"filter({_repaired_object(payload)}, sample -> sample['sample_type'] = '{STEP_SAMPLE_TYPE}')"
 
 
-def _scalar(payload: Column) -> Column:
-    def as_entries(value: Column) -> Column:
-        return F.when(value.isNotNull(), F.array(F.create_map(F.lit("value"), value)))
+def _scalar(payload: str) -> str:
+    return _single(strict_json.json_scalar(payload), "map('value', parsed)")
 
-    return once(strict_json.json_scalar(payload), as_entries)
 
-
-def _scan(payload: Column) -> Column:
+def _scan(payload: str) -> str:
     """A scan that found nothing still shows that the phone was sensing, so it keeps one blank entry."""
-    blank = F.array(F.create_map().cast(strict_json.FIELDS_TYPE))
-    return once(wrapped_list(payload), lambda found: F.when(F.size(found) == 0, blank).otherwise(found))
+    return let("found", wrapped_list(payload), "if(size(found) = 0, array(map()), found)")
 
 
-def _scan_in_any_case(payload: Column) -> Column:
-    return F.transform(_scan(payload), strict_json.with_lower_case_keys)
+def _scan_in_any_case(payload: str) -> str:
+    return f"transform({_scan(payload)}, point -> {strict_json.with_lower_case_keys('point')})"
 
 
 def _comma_separated(*names: str) -> Shape:
-    def shape(payload: Column) -> Column:
-        padded = F.concat(F.split(payload, ","), F.array_repeat(F.lit(None).cast("string"), len(names)))
-        return F.when(payload != "", F.array(F.map_from_arrays(F.lit(list(names)), F.slice(padded, 1, len(names)))))
-
-    return shape
+    entry = ", ".join(f"'{name}', get(parsed, {position})" for position, name in enumerate(names))
+    return lambda payload: _single(f"if({payload} = '', NULL, split({payload}, ','))", f"map({entry})")
 
 
-def _envelope(name: str) -> Source:
-    return lambda entry, config: F.col(name)
+def _computed(expression: str) -> Source:
+    return lambda config: expression
 
 
 def _epoch(key: str, unit: str) -> Source:
-    return lambda entry, config: from_epoch_text(entry[key], unit)
+    return _computed(from_epoch_text(entry_text(key), unit))
 
 
 def _health_date(key: str) -> Source:
-    return lambda entry, config: from_health_date(entry[key])
+    return _computed(from_health_date(entry_text(key)))
 
 
 def _labelled(key: str, labels: Mapping[int, str]) -> Source:
-    return lambda entry, config: to_label(entry[key], labels)
+    return _computed(look_up(to_code(entry_text(key)), labels))
 
 
 def _unless_disconnected(key: str) -> Source:
-    return lambda entry, config: F.when(~entry["state"].eqNullSafe("disconnected"), entry[key])
-
-
-def _location_source(entry: Column, config: StudyConfig) -> Column:
-    return look_up(F.col("event_id"), IOS_LOCATION_SOURCES)
+    return _computed(f"if({entry_text('state')} = 'disconnected', NULL, {entry_text(key)})")
 
 
-def _sampled_steps(entry: Column, config: StudyConfig) -> Column:
-    quantity = entry["sample_quantity"]
-    return from_text(F.left(quantity, F.length(quantity) - len(STEP_SAMPLE_UNIT)), INT)
+def _without_unit(key: str, unit: str) -> Source:
+    return _computed(from_text(f"left({entry_text(key)}, length({entry_text(key)}) - {len(unit)})", INT))
 
 
-def _seconds_since_boot(entry: Column, config: StudyConfig) -> Column:
-    return (to_decimal(entry["time_since_boot"], 34, 12) * F.expr("0.001BD")).try_cast("bigint")
+def _whole_seconds(milliseconds_key: str) -> Source:
+    return _computed(f"try_cast({to_decimal(entry_text(milliseconds_key), 34, 12)} * 0.001 AS BIGINT)")
 
 
-def _last_used(entry: Column, config: StudyConfig) -> Column:
-    return from_epoch_text(entry["last_time_used"], "ms", earliest=config.earliest_app_usage_ms)
-
-
-def _all_fields(entry: Column, config: StudyConfig) -> Column:
-    return strict_json.without_repeated_keys(entry)
+def _last_used(config: StudyConfig) -> str:
+    return from_epoch_text(entry_text("last_time_used"), "ms", earliest=config.earliest_app_usage_ms)
 
 
 def _keys(*columns: str) -> dict[str, Source]:
@@ -153,7 +148,7 @@ def _android(sensor: str, codes: Iterable[int], shape: Shape = _object, **source
     return Route(sensor, ANDROID, tuple(codes), shape, sources)
 
 
-_ENVELOPE_TIME = _envelope("timestamp")
+_ENVELOPE_TIME = _computed("timestamp")
 _PAYLOAD_TIME = _epoch("timestamp", "s")
 _ENTRY_DATE = _epoch("date", "ms")
 _POSITION = ("latitude", "longitude", "accuracy", "altitude")
@@ -169,7 +164,7 @@ ROUTES = (
         [16],
         _comma_separated("activity", "confidence"),
         timestamp=_ENVELOPE_TIME,
-        activity=lambda entry, config: F.trim(entry["activity"]),
+        activity=_computed(f"trim({entry_text('activity')})"),
         confidence="confidence",
     ),
     _ios("WIFI_CONNECTED", [18], timestamp=_PAYLOAD_TIME, **_keys("bssid", "ssid")),
@@ -188,11 +183,17 @@ ROUTES = (
         _step_sample,
         start_time=_health_date("start_date"),
         end_time=_health_date("end_date"),
-        steps=_sampled_steps,
+        steps=_without_unit("sample_quantity", STEP_SAMPLE_UNIT),
     ),
     _ios("CALL_LOG", [23], timestamp=_PAYLOAD_TIME, callid="callId", calltype="callType", duration="duration"),
     _ios("BATTERY_STATE", [111], timestamp=_PAYLOAD_TIME, battery_state=_labelled("battery_state", IOS_BATTERY_STATES)),
-    _ios("LOCATION", IOS_LOCATION_SOURCES, timestamp=_ENVELOPE_TIME, source=_location_source, **_keys(*_POSITION)),
+    _ios(
+        "LOCATION",
+        IOS_LOCATION_SOURCES,
+        timestamp=_ENVELOPE_TIME,
+        source=_computed(look_up("event_id", IOS_LOCATION_SOURCES)),
+        **_keys(*_POSITION),
+    ),
     _ios("WIFI_STATE", [181], timestamp=_PAYLOAD_TIME, **_keys("wifi_connected", "wifi_enabled")),
     _ios("HEART_BEAT", [987], _scalar, timestamp=_ENVELOPE_TIME, heart_beat="value"),
     _android("LOCATION", [2], timestamp=_ENVELOPE_TIME, source="PROVIDER", **_upper_case_keys(*_POSITION)),
@@ -235,7 +236,7 @@ ROUTES = (
         [202],
         start_time=_epoch("start_time", "ms"),
         end_time=_epoch("end_time", "ms"),
-        time_since_boot=_seconds_since_boot,
+        time_since_boot=_whole_seconds("time_since_boot"),
         **_keys("steps", "steps_since_boot"),
     ),
     _android(
@@ -254,7 +255,13 @@ ROUTES = (
         timestamp=_ENTRY_DATE,
         **_keys("address", "type", "read", "body", "status", "thread_id"),
     ),
-    _android("NOTIFICATIONS", [301], timestamp=_ENVELOPE_TIME, event_id=_envelope("event_id"), fields=_all_fields),
+    _android(
+        "NOTIFICATIONS",
+        [301],
+        timestamp=_ENVELOPE_TIME,
+        event_id=_computed("event_id"),
+        fields=_computed(strict_json.without_repeated_keys("entry")),
+    ),
     _android("LOCATION_PING", [902], _scalar, timestamp=_ENVELOPE_TIME, ping="value"),
 )
 

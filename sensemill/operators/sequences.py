@@ -4,39 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from sensemill.functions.expressions import columns, named
 from sensemill.functions.times import SECONDS_PER_HOUR, time_slot
 
 
-def day_runs(days: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+def day_runs(days: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
     """The maximal runs of consecutive days per key, as ``first_day``, ``last_day`` and ``n_days``.
 
     ``days`` has one row per key and ``day``, so a key's window is never longer than the calendar. Within a run,
     a day minus its rank is constant.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("day"))
-    bounds = F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("day").cast("int").alias("n_days")
-    return days.withColumn("run", F.date_sub("day", rank)).groupBy(*keys, "run").agg(*bounds, *aggregates).drop("run")
+    return (
+        days.selectExpr("*", f"date_sub(day, row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY day)) AS run")
+        .groupBy(*keys, "run")
+        .agg(*named(first_day="min(day)", last_day="max(day)", n_days="int(count(day))", **aggregates))
+        .drop("run")
+    )
 
 
 def merge_intervals(
-    intervals: DataFrame,
-    keys: Sequence[str],
-    bounds: tuple[str, str],
-    are_apart: Callable[[Column, Column], Column],
-    *aggregates: Column,
+    intervals: DataFrame, key: str, bounds: tuple[str, str], are_apart: Callable[[str, str], str], **aggregates: str
 ) -> DataFrame:
     """Join each key's intervals, unless ``are_apart(end of the earlier ones, start of the next)`` holds."""
     start, end = bounds
-    in_order = Window.partitionBy(*keys).orderBy(start, end)
-    reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    in_order = f"PARTITION BY {key} ORDER BY {start}, {end}"
+    reach = f"max({end}) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
-        intervals.withColumn("opens", are_apart(reach, F.col(start)))
-        .withColumn("merged", F.count_if("opens").over(in_order))
-        .groupBy(*keys, "merged")
-        .agg(F.min(start).alias(start), F.max(end).alias(end), *aggregates)
+        intervals.selectExpr("*", f"{are_apart(reach, start)} AS opens")
+        .selectExpr("*", f"count_if(opens) OVER ({in_order}) AS merged")
+        .groupBy(key, "merged")
+        .agg(*named(**{start: f"min({start})", end: f"max({end})"}, **aggregates))
         .drop("merged")
     )
 
@@ -49,17 +48,20 @@ def with_previous(rows: DataFrame, keys: Sequence[str], slot_seconds: int = SECO
     last row before it, however far back that lies.
     """
     values = ["ts", *(name for name in rows.columns if name not in (*keys, "ts"))]
-    own = rows.select(*keys, time_slot(F.col("ts"), slot_seconds).alias("slot"), F.struct(*values).alias("row"))
+    per_key = f"PARTITION BY {', '.join(keys)}"
+    own = rows.selectExpr(*keys, f"{time_slot('ts', slot_seconds)} AS slot", f"struct({', '.join(values)}) AS item")
+    # The maximum of a struct needs a sort, so a lone time is taken out of it.
+    last_item = "max(item)" if len(values) > 1 else "struct(max(item.ts) AS ts)"
     handed_on = (
         own.groupBy(*keys, "slot")
-        .agg((F.max("row") if len(values) > 1 else F.struct(F.max("row.ts").alias("ts"))).alias("row"))
-        .withColumn("slot", F.lead("slot").over(Window.partitionBy(*keys).orderBy("slot")))
-        .where(F.col("slot").isNotNull())
+        .agg(*named(item=last_item))
+        .withColumns(columns(slot=f"lead(slot) OVER ({per_key} ORDER BY slot)", is_own="false"))
+        .where("slot IS NOT NULL")
     )
     return (
-        own.withColumn("is_own", F.lit(True))
-        .unionByName(handed_on.withColumn("is_own", F.lit(False)))
-        .withColumn("previous", F.lag("row").over(Window.partitionBy(*keys, "slot").orderBy("row")))
+        own.selectExpr("*", "true AS is_own")
+        .unionByName(handed_on)
+        .selectExpr("*", f"lag(item) OVER ({per_key}, slot ORDER BY item) AS previous")
         .where("is_own")
-        .select(*keys, "row.*", "previous")
+        .selectExpr(*keys, "item.*", "previous")
     )

@@ -1,83 +1,81 @@
 """When participants answered their surveys.
 
 A *survey* has a ``participantcode`` and a ``datestamp``, which is local time and null if the export's text was
-not a real time. Everything here is derived from :func:`survey_days`, so no code's surveys are ever sorted.
+not a real time. Ranks and runs are derived from :func:`survey_days`, so no code's surveys are ever sorted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from sensemill.config import DEFAULT_CONFIG, StudyConfig
+from sensemill.functions.expressions import columns, literal, named
 from sensemill.functions.times import from_datestamp
 from sensemill.operators.combine import stack
 from sensemill.operators.sequences import day_runs
 
 REQUIRED_COLUMNS = ("participantcode", "datestamp")
 
+# Combines rows of survey_days, or of anything that has their measures.
+ADD_UP_DAYS = {"n": "sum(n)", "first_time": "min(first_time)", "last_time": "max(last_time)"}
+
+_SPAN = {"first_time": "min(datestamp)", "last_time": "max(datestamp)"}
+
 
 def stack_versions(versions: Mapping[str, DataFrame]) -> DataFrame:
     """Stack the exports of the questionnaire's versions by column name, and read their datestamps."""
     for version, rows in versions.items():
         if missing := [name for name in REQUIRED_COLUMNS if name not in rows.columns]:
             raise ValueError(f"The survey export {version!r} lacks the columns {missing}")
-    surveys = stack(rows.select(F.lit(version).alias("version"), "*") for version, rows in versions.items())
-    return surveys.withColumn("datestamp", from_datestamp(F.col("datestamp")))
+    surveys = stack(rows.selectExpr(f"{literal(version)} AS version", "*") for version, rows in versions.items())
+    return surveys.withColumns(columns(datestamp=from_datestamp("datestamp")))
 
 
 def survey_days(surveys: DataFrame) -> DataFrame:
     """Surveys per code and day: ``n``, ``first_time`` and ``last_time``. The untimed ones have a null day."""
-    return surveys.groupBy("participantcode", F.to_date("datestamp").alias("day")).agg(F.count("*").alias("n"), *_span())
-
-
-def study_starts(days: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Each code's ``start_date``: the day of its first survey after the tutorial. Codes without one are left out."""
     return (
-        with_start_date(days, config)
-        .where(F.col("participantcode").isNotNull() & (F.col("day") == F.col("start_date")))
-        .select("participantcode", "start_date")
+        surveys.where("participantcode IS NOT NULL")
+        .groupBy("participantcode", *named(day="date(datestamp)"))
+        .agg(*named(n="count(*)", **_SPAN))
     )
 
 
 def with_start_date(days: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Add the code's ``start_date`` to each of its days. Untimed surveys rank first, and can leave it null."""
-    per_code = Window.partitionBy("participantcode")
-    so_far, tutorials = F.col("so_far"), config.tutorial_surveys
-    ends_tutorial = (so_far > tutorials) & (so_far - F.col("n") <= tutorials)
+    """Add to each of a code's days its ``start_date``, the day of its first survey after the tutorial.
+
+    Untimed surveys rank first, so they can leave a code without a start.
+    """
+    ends_tutorial = f"so_far > {config.tutorial_surveys} AND so_far - n <= {config.tutorial_surveys}"
     return (
-        days.withColumn("so_far", F.sum("n").over(per_code.orderBy("day")))
-        .withColumn("start_date", F.min(F.when(ends_tutorial, F.col("day"))).over(per_code))
+        days.selectExpr("*", "sum(n) OVER (PARTITION BY participantcode ORDER BY day NULLS FIRST) AS so_far")
+        .selectExpr("*", f"min(if({ends_tutorial}, day, NULL)) OVER (PARTITION BY participantcode) AS start_date")
         .drop("so_far")
     )
 
 
+def study_starts(days: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The ``start_date`` of each code that has one."""
+    return with_start_date(days, config).where("day = start_date").select("participantcode", "start_date")
+
+
 def survey_span(surveys: DataFrame) -> DataFrame:
     """Each code's ``first_time`` and ``last_time``, the tutorial included."""
-    return surveys.groupBy("participantcode").agg(*_span())
+    return surveys.groupBy("participantcode").agg(*named(**_SPAN))
 
 
 def survey_windows(days: DataFrame) -> DataFrame:
     """Each code's runs of consecutive days with a survey."""
-    return day_runs(days.where(F.col("participantcode").isNotNull() & F.col("day").isNotNull()), ["participantcode"])
+    return day_runs(days.where("day IS NOT NULL"), ["participantcode"])
 
 
 def survey_progress(days: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per code: its timed surveys, the latest of them, its start, and how many fall into the study window."""
-    in_window = F.datediff("day", "start_date").between(0, config.study_days - 1)
-    return (
-        with_start_date(days, config)
-        .groupBy("participantcode")
-        .agg(
-            F.sum(F.when(F.col("day").isNotNull(), F.col("n")).otherwise(0)).alias("n_surveys"),
-            F.max("last_time").alias("last_time"),
-            F.min("start_date").alias("start_date"),
-            F.sum(F.when(in_window, F.col("n")).otherwise(0)).alias("n_in_window"),
-        )
+    measures = named(
+        n_surveys="sum(if(day IS NULL, 0, n))",
+        last_time="max(last_time)",
+        start_date="min(start_date)",
+        n_in_window=f"sum(if(datediff(day, start_date) BETWEEN 0 AND {config.study_days - 1}, n, 0))",
     )
-
-
-def _span() -> tuple[Column, Column]:
-    return F.min("datestamp").alias("first_time"), F.max("datestamp").alias("last_time")
+    return with_start_date(days, config).groupBy("participantcode").agg(*measures)

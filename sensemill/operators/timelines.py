@@ -2,25 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from sensemill.config import DEFAULT_CONFIG, StudyConfig
+from sensemill.functions.expressions import literal, named, one_of
 from sensemill.functions.times import local_day
 from sensemill.operators.combine import join_lookup
 
 
 def nicknames(roster: DataFrame) -> DataFrame:
     """Each listed account's nickname. If it is listed twice, the later line counts, even if that is blank."""
-    last_line = F.max_by("nickname", "line_no").alias("nickname")
-    return roster.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(last_line)
+    return roster.where("user_id IS NOT NULL").groupBy("user_id").agg(*named(nickname="max_by(nickname, line_no)"))
 
 
 def event_timeline(records: DataFrame, roster: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """When each listed account sent a row of a charted sensor."""
-    return join_lookup(_charted(records, config), nicknames(roster), ["user_id"]).select(
-        "user_id", "nickname", "sensor", F.col("ts").alias("timestamp")
-    )
+    listed = join_lookup(_charted(records, config), nicknames(roster), ["user_id"])
+    return listed.selectExpr("user_id", "nickname", "sensor", "ts AS timestamp")
 
 
 def daily_count_grid(records: DataFrame, roster: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -28,25 +26,19 @@ def daily_count_grid(records: DataFrame, roster: DataFrame, config: StudyConfig
 
     Each day with data also emits the silent days up to the next one, so the counts are read only once.
     """
-    counts = (
-        _charted(records, config)
-        .groupBy("user_id", local_day(F.col("ts"), config.zone).alias("sensed_day"))
-        .agg(*(F.count_if(F.col("sensor") == sensor).alias(sensor) for sensor in config.charted_sensors))
-    )
-    next_day = F.lead("sensed_day").over(Window.partitionBy("user_id").orderBy("sensed_day"))
-
-    def cell(sensor: str) -> Column:
-        n = F.when(F.col("day") == F.col("sensed_day"), F.col(sensor)).otherwise(0)
-        return F.struct(F.lit(sensor).alias("sensor"), "day", n.alias("n"))
-
+    counts = ", ".join(f"{sensor}, count_if(sensor = {sensor})" for sensor in map(literal, config.charted_sensors))
     return (
-        counts.join(nicknames(roster), "user_id")
-        .withColumn("until", F.coalesce(F.date_sub(next_day, 1), "sensed_day"))
-        .withColumn("day", F.explode(F.sequence("sensed_day", "until")))
-        .select("user_id", "nickname", F.inline(F.array(*map(cell, config.charted_sensors))))
+        _charted(records, config)
+        .groupBy("user_id", *named(sensed_day=local_day("ts", config.zone)))
+        .agg(*named(counts=f"map({counts})"))
+        .join(nicknames(roster), "user_id")
+        .selectExpr("*", "lead(sensed_day) OVER (PARTITION BY user_id ORDER BY sensed_day) AS next_sensed_day")
+        .selectExpr("*", "explode(sequence(sensed_day, coalesce(date_sub(next_sensed_day, 1), sensed_day))) AS day")
+        .selectExpr("*", "explode(counts) AS (sensor, n)")
+        .selectExpr("user_id", "nickname", "sensor", "day", "if(day = sensed_day, n, 0) AS n")
     )
 
 
 def _charted(records: DataFrame, config: StudyConfig) -> DataFrame:
-    is_charted = F.col("sensor").isin(*config.charted_sensors)
-    return records.where(is_charted & F.col("ts").isNotNull()).select("user_id", "sensor", "ts")
+    charted = records.where(f"{one_of('sensor', config.charted_sensors)} AND ts IS NOT NULL")
+    return charted.select("user_id", "sensor", "ts")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sensemill.operators import coverage, surveys
 from sensemill.operators.decoding import sensor_times
@@ -57,7 +56,7 @@ def missing_sensing_days(spark: SparkSession, folder: str) -> DataFrame:
     study = open_study(spark, folder)
     return (
         coverage.missing_days(study.daily_counts(), study.overview(), study.config)
-        .select("user_id", "part_code", F.col("day").alias("missing_date"), F.col("day_index").alias("day_position"))
+        .selectExpr("user_id", "part_code", "day AS missing_date", "day_index AS day_position")
         .orderBy("user_id", "missing_date", "part_code")
     )
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from sensemill.functions.expressions import columns
 from sensemill.functions.identifiers import IOS, upload_sent_at
 from sensemill.functions.strict_json import fields_as_text
 from sensemill.functions.times import local_time
@@ -32,9 +32,9 @@ def normalize_envelope(spark: SparkSession, folder: str) -> DataFrame:
 def localize_events(spark: SparkSession, folder: str) -> DataFrame:
     """Each event's instant, local time and local day, and the local time at which its upload was sent."""
     study = open_study(spark, folder)
-    sent = local_time(upload_sent_at(F.col("platform"), F.col("upload")), study.config.zone)
-    return localize(study.events(), "timestamp", study.config.zone).select(
-        *_EVENT_KEY, "instant", "local_time", "local_day", sent.alias("sent_local_time")
+    sent = local_time(upload_sent_at("platform", "upload"), study.config.zone)
+    return localize(study.events(), "timestamp", study.config.zone).selectExpr(
+        *_EVENT_KEY, "instant", "local_time", "local_day", f"{sent} AS sent_local_time"
     )
 
 
@@ -51,13 +51,14 @@ def expand_json_payloads(
 
 def repair_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Every payload that should be a JSON object, marked as valid, repaired or malformed."""
-    return payloads.repair_payloads(open_study(spark, folder).events()).select(*_EVENT_KEY, "event_id", "state", "payload")
+    judged = payloads.repair_payloads(open_study(spark, folder).events())
+    return judged.select(*_EVENT_KEY, "event_id", "state", "payload")
 
 
 def explode_list_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """The entries of Android's scans and app-usage dumps, one per row, with their fields as text."""
     entries = payloads.explode_list_payloads(open_study(spark, folder).events())
-    return entries.withColumn("fields", fields_as_text(F.col("fields")))
+    return entries.withColumns(columns(fields=fields_as_text("fields")))
 
 
 def payload_key_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +72,7 @@ def rejected_events(spark: SparkSession, folder: str) -> DataFrame:
     study = open_study(spark, folder)
     store = StudyStore.at(spark)
     store.append(REJECTED_EVENTS, decoding.rejects(decoding.with_verdict(study.events(), study.config)))
-    return store.read(REJECTED_EVENTS).select(*_EVENT_KEY, "event_id", "reason", F.hex("event_data").alias("payload_hex"))
+    return store.read(REJECTED_EVENTS).selectExpr(*_EVENT_KEY, "event_id", "reason", "hex(event_data) AS payload_hex")
 
 
 def route_streams(
@@ -89,5 +90,5 @@ def core_sensing_events(spark: SparkSession, folder: str) -> DataFrame:
     study = open_study(spark, folder)
     stored = coverage.core_records(study.records(), study.config)
     new = decoding.sensor_times(study.events(), study.config.core_sensors, study.config)
-    rows = stored.withColumn("origin", F.lit("stored")).unionByName(new.withColumn("origin", F.lit("new")))
-    return rows.select("origin", "user_id", "sensor", F.col("ts").alias("timestamp"))
+    shown = ("user_id", "sensor", "ts AS timestamp")
+    return stored.selectExpr("'stored' AS origin", *shown).union(new.selectExpr("'new' AS origin", *shown))

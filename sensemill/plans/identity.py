@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sensemill.functions.times import local_time
 from sensemill.operators import accounts, coaching, identity, surveys
@@ -43,14 +42,12 @@ def study_calendar(spark: SparkSession, folder: str) -> DataFrame:
 def attach_participant(spark: SparkSession, folder: str) -> DataFrame:
     """Every sensor row and survey with its owner, its local time and its participant, if it has one."""
     study = open_study(spark, folder)
-    sensed = identity.attach_participant(study.records(), study.enrolments(), "user_id").select(
-        "sensor",
-        F.col("user_id").alias("owner"),
-        local_time(F.col("ts"), study.config.zone).alias("local_time"),
-        "part_code_harm",
+    enrolled, clock = study.enrolments(), local_time("ts", study.config.zone)
+    sensed = identity.attach_participant(study.records(), enrolled, "user_id")
+    answered = identity.attach_participant(study.surveys(), enrolled, "participantcode")
+    return sensed.selectExpr("sensor", "user_id AS owner", f"{clock} AS local_time", "part_code_harm").union(
+        answered.selectExpr(f"'{SURVEY_STREAM}'", "participantcode", "datestamp", "part_code_harm")
     )
-    answered = identity.attach_participant(study.surveys(), study.enrolments(), "participantcode")
-    return sensed.union(answered.select(F.lit(SURVEY_STREAM), "participantcode", "datestamp", "part_code_harm"))
 
 
 def discharge_dates(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sensemill.operators import cohort, report
 from sensemill.operators.coverage import is_core
@@ -19,12 +18,14 @@ def participant_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def nested_participant_report(spark: SparkSession, folder: str) -> DataFrame:
     """The participant report with real lists, and ``all_windows`` as a map from sensor to run starts and ends."""
-    return _report(open_study(spark, folder))
+    study = open_study(spark, folder)
+    return report.participant_report(study.daily_counts(), study.surveys(), study.enrolments(), study.config)
 
 
 def survey_compliance(spark: SparkSession, folder: str) -> DataFrame:
     """Each participant's completed and missed surveys."""
-    return _survey_side(open_study(spark, folder)).select("part_code_harm", *report.COMPLIANCE_COLUMNS)
+    study = open_study(spark, folder)
+    return report.survey_compliance(study.surveys(), study.enrolments(), study.config)
 
 
 def participant_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,21 +35,22 @@ def participant_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def coverage_windows_map(spark: SparkSession, folder: str) -> DataFrame:
     """The report's map of runs, with one row per participant and sensor that lists the runs' starts and ends."""
-    entries = nested_participant_report(spark, folder).select("part_code_harm", F.explode("all_windows").alias("sensor", "runs"))
-    bounds = F.col("runs.min").alias("first_days"), F.col("runs.max").alias("last_days")
-    return lists_as_text(entries.select("part_code_harm", "sensor", *bounds))
+    entries = nested_participant_report(spark, folder).selectExpr("*", "explode(all_windows) AS (sensor, runs)")
+    bounds = entries.selectExpr("part_code_harm", "sensor", "runs.min AS first_days", "runs.max AS last_days")
+    return lists_as_text(bounds)
 
 
 def participant_sensed_days(spark: SparkSession, folder: str) -> DataFrame:
     """Each participant's days with core data, summed over their accounts; null if there are none."""
-    return _sensing_side(open_study(spark, folder)).select("part_code_harm", "tot_days_ps")
+    study = open_study(spark, folder)
+    return report.participant_sensed_days(study.daily_counts(), study.enrolments(), study.config)
 
 
 def missing_day_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each participant's study days without core data, and the numbers of those that are covered."""
     study = open_study(spark, folder)
-    covered = report.present_day_indices(study.config)
-    return lists_as_text(_sensing_side(study).select("part_code_harm", *report.MISSING_DAY_COLUMNS, covered))
+    summary = report.with_present_days(_core_summary(study), study.config)
+    return lists_as_text(summary.select("part_code_harm", *report.MISSING_DAY_COLUMNS, "dates_ps_idx"))
 
 
 def present_day_indices(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +61,7 @@ def present_day_indices(spark: SparkSession, folder: str) -> DataFrame:
 def study_day_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The drop-out curve: per study day, the participants with core data and the enrolments without."""
     study = open_study(spark, folder)
-    return cohort.study_day_coverage(_sensing_side(study), study.config)
+    return cohort.study_day_coverage(_core_summary(study), study.config)
 
 
 def study_day_coverage_long(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +76,7 @@ def sensed_days_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def missed_pct_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """The cohort in ten and in four bins by its percentage of missed surveys."""
-    return cohort.missed_pct_histogram(_survey_side(open_study(spark, folder)))
+    return cohort.missed_pct_histogram(survey_compliance(spark, folder))
 
 
 def coverage_box_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,22 +90,11 @@ def cohort_yield_charts(spark: SparkSession, folder: str, output: str | None = N
     return write_output(cohort.yield_charts(_cohort(study), study.config), output, partition_by="chart")
 
 
-def _report(study: StudyData) -> DataFrame:
-    return report.participant_report(study.daily_counts(), study.surveys(), study.accounts(), study.config)
+def _core_summary(study: StudyData) -> DataFrame:
+    """Sensed and missing days depend on the core sensors alone, so the others need not be read."""
+    core_counts = study.daily_counts().where(is_core(study.config))
+    return report.participant_summary(core_counts, study.surveys(), study.enrolments(), study.config)
 
 
 def _cohort(study: StudyData) -> DataFrame:
-    """The report as far as the charts need it, which spares reading all but the core sensors."""
-    return report.participant_report(_core_counts(study), study.surveys(), study.accounts(), study.config)
-
-
-def _survey_side(study: StudyData) -> DataFrame:
-    return report.participant_surveys(study.surveys(), study.enrolments(), study.config)
-
-
-def _sensing_side(study: StudyData) -> DataFrame:
-    return report.participant_sensing(_core_counts(study), study.overview(), study.config)
-
-
-def _core_counts(study: StudyData) -> DataFrame:
-    return study.daily_counts().where(is_core(study.config))
+    return _core_summary(study).where("has_survey")

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from sensemill.functions.expressions import columns
 from sensemill.functions.strict_json import fields_as_text
 from sensemill.operators.decoding import decode
 from sensemill.schemas import SENSOR_SCHEMAS
@@ -103,7 +103,7 @@ def sensor_heart_beat(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_notifications(spark: SparkSession, folder: str) -> DataFrame:
     """Android's notification events with all their fields as text. The stored table keeps them as a map."""
-    return _decoded(spark, folder, "NOTIFICATIONS").withColumn("fields", fields_as_text(F.col("fields")))
+    return _decoded(spark, folder, "NOTIFICATIONS").withColumns(columns(fields=fields_as_text("fields")))
 
 
 def sensor_device_info(spark: SparkSession, folder: str) -> DataFrame:

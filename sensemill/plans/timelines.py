@@ -7,7 +7,6 @@ The folder holds ``roster.csv`` with ``line_no, user_id, nickname``, and one ``<
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensemill.config import StudyConfig
@@ -40,7 +39,7 @@ def _read_extracts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFra
 
     def records(sensor: str) -> DataFrame:
         rows = read_extract(spark, root / f"{sensor.lower()}.csv", _SENSOR, config.zone)
-        return rows.select("user_id", F.lit(sensor).alias("sensor"), F.col("timestamp").alias("ts"))
+        return rows.selectExpr("user_id", f"'{sensor}' AS sensor", "timestamp AS ts")
 
     roster = read_extract(spark, root / "roster.csv", _ROSTER)
     return stack(side_by_side(spark, records, config.charted_sensors)), roster, config

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sensemill.ingest import inventory
 from sensemill.ingest.ledger import read_ledger
@@ -29,7 +28,7 @@ def ingest_audit(
     study = open_study(spark, folder)
     store = StudyStore.at(spark, store_root, study.config)
     ingest_uploads(store, study.table("phone_uploads"), study.config.core_sensors if sensors is None else sensors)
-    return read_ledger(store).where(F.col("sensor") != "DEVICE_INFO").drop("batch")
+    return read_ledger(store).where("sensor <> 'DEVICE_INFO'").drop("batch")
 
 
 def backfill_skipped_sensors(
@@ -39,7 +38,7 @@ def backfill_skipped_sensors(
     study = open_study(spark, folder)
     store = StudyStore.at(spark, store_root, study.config)
     ingest_uploads(store, study.table("phone_uploads"), urgent)
-    first = inventory.sensor_totals(store).select("sensor", F.col("n_rows").alias("rows_after_first"))
+    first = inventory.sensor_totals(store).selectExpr("sensor", "n_rows AS rows_after_first")
     ingest_uploads(store, study.table("phone_uploads"))
-    second = inventory.sensor_totals(store).select("sensor", F.col("n_rows").alias("rows_after_second"), "n_uploads")
+    second = inventory.sensor_totals(store).selectExpr("sensor", "n_rows AS rows_after_second", "n_uploads")
     return first.join(second, "sensor")

@@ -8,12 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType, TimestampType
 
 from sensemill.config import DEFAULT_CONFIG
-from sensemill.functions.names import column, lower_case_columns
+from sensemill.functions.expressions import identifier, lower_case_columns, named
 from sensemill.functions.times import from_time_text
 from sensemill.functions.values import from_text
 from sensemill.schemas import EXPORT_TYPES, TEXT
@@ -35,7 +34,7 @@ def find_exports(spark: SparkSession, folder: str) -> dict[str, str]:
 def read_export(spark: SparkSession, path: str, types: Mapping[str, DataType] = EXPORT_TYPES) -> DataFrame:
     """Read an export by its own header, in lower case. Empty text is null; columns without a type stay text."""
     rows = _read_text(spark, path, multiLine=True)
-    return rows.select(*(from_text(column(name), types.get(name, TEXT)).alias(name) for name in rows.columns))
+    return rows.select(*named(**{name: from_text(identifier(name), types.get(name, TEXT)) for name in rows.columns}))
 
 
 def read_extract(
@@ -50,7 +49,7 @@ def read_extract(
     rows = _read_text(spark, path, multiLine=multiline, nullValue=_UNUSED_NULL_MARKER)
     if missing := [name for name in schema.names if name not in rows.columns]:
         raise ValueError(f"The extract {path} lacks the columns {missing}")
-    return rows.select(*(_typed(column(field.name), field.dataType, zone).alias(field.name) for field in schema))
+    return rows.select(*named(**{field.name: _typed(identifier(field.name), field.dataType, zone) for field in schema}))
 
 
 def write_extract(rows: DataFrame, path: str, upper_case: bool = False) -> None:
@@ -68,5 +67,5 @@ def _read_text(spark: SparkSession, path: str, **options: object) -> DataFrame:
     return lower_case_columns(reader.csv(literal_path(path)))
 
 
-def _typed(text: Column, data_type: DataType, zone: str) -> Column:
+def _typed(text: str, data_type: DataType, zone: str) -> str:
     return from_time_text(text, zone) if isinstance(data_type, TimestampType) else from_text(text, data_type)

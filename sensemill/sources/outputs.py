@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from sensemill.functions.names import column
+from sensemill.functions.expressions import identifier
 from sensemill.session import scratch_folder
 from sensemill.sources.filesystem import literal_path
 
@@ -14,4 +14,4 @@ def write_output(rows: DataFrame, folder: str | None = None, partition_by: str |
     spark = rows.sparkSession
     folder = folder or scratch_folder(spark, "output")
     rows.write.parquet(folder, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(literal_path(folder)).select(*map(column, rows.columns))
+    return spark.read.schema(rows.schema).parquet(literal_path(folder)).selectExpr(*map(identifier, rows.columns))

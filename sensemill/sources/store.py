@@ -18,11 +18,11 @@ import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensemill.config import DEFAULT_CONFIG, StudyConfig
-from sensemill.functions.names import column
+from sensemill.functions.expressions import identifier
+from sensemill.functions.values import null_of
 from sensemill.schemas import SENSORS, stored_schema
 from sensemill.session import scratch_folder, side_by_side
 from sensemill.sources.filesystem import Folder, literal_path
@@ -95,9 +95,11 @@ class StudyStore:
         schema = self._schema_of(history)
         folders = [write.folder for write in history if write.batch == batch] if batch else self._folders(history)
         if not folders:
-            return self.spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+            nulls = [f"{null_of(field.dataType)} AS {identifier(field.name)}" for field in schema]
+            return self.spark.range(1).selectExpr(*nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.root / history[0].table)
-        return reader.parquet(*(literal_path(self.root / name) for name in folders)).select(*map(column, schema.names))
+        rows = reader.parquet(*(literal_path(self.root / name) for name in folders))
+        return rows.selectExpr(*map(identifier, schema.names))
 
     def create(self, table: str, schema: StructType) -> None:
         """Create an empty table. An existing one is left alone."""

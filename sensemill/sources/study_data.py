@@ -6,10 +6,10 @@ import re
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sensemill import schemas
 from sensemill.config import StudyConfig
+from sensemill.functions.values import null_of
 from sensemill.operators import coverage, identity
 from sensemill.operators.combine import stack
 from sensemill.operators.envelope import combine_logs
@@ -62,7 +62,7 @@ class StudyData(ABC):
 
     def overview(self) -> DataFrame:
         """The enrolments with their study windows, derived afresh."""
-        return identity.participant_overview(self.accounts(), self.surveys(), self.config)
+        return identity.participant_overview(self.enrolments(), self.surveys(), self.config)
 
     def sql(self, statement: str, **parameters: object) -> DataFrame:
         """Run Spark SQL over the tables by their names, and over ``overview``. A bad statement raises.
@@ -93,14 +93,14 @@ class StoredStudy(StudyData):
 
     def records(self) -> DataFrame:
         def as_records(sensor: str) -> DataFrame:
-            own = {record: F.col(name) for name, record in record_columns(sensor).items()} | {"sensor": F.lit(sensor)}
-            columns = (own.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in SENSOR_RECORDS)
-            return self.table(sensor).select(*columns)
+            own = {record: name for name, record in record_columns(sensor).items()} | {"sensor": f"'{sensor}'"}
+            values = (f"{own.get(field.name, null_of(field.dataType))} AS {field.name}" for field in SENSOR_RECORDS)
+            return self.table(sensor).selectExpr(*values)
 
         return stack(map(as_records, TIMED_SENSORS))
 
     def events(self) -> DataFrame:
-        return self.table(schemas.RAW_EVENTS).where(F.col("status") == READ).drop("status", "feed", "reason", "n_rows")
+        return self.table(schemas.RAW_EVENTS).where(f"status = '{READ}'").drop("status", "feed", "reason", "n_rows")
 
 
 class StudyDump(StudyData):
@@ -139,5 +139,5 @@ def open_study(spark: SparkSession, folder: str) -> StudyData:
 
 def sensor_table(records: DataFrame, sensor: str) -> DataFrame:
     """One sensor's records, under the column names of the sensor's own table."""
-    columns = [F.col(record).alias(name) for name, record in record_columns(sensor).items()]
-    return records.where(F.col("sensor") == sensor).select(*columns)
+    renamed = [f"{record} AS {name}" for name, record in record_columns(sensor).items()]
+    return records.where(f"sensor = '{sensor}'").selectExpr(*renamed)

@@ -9,10 +9,10 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sensemill.functions.expressions import columns, literal
 from sensemill.functions.identifiers import upload_platform
 from sensemill.session import materialize
 from sensemill.sources import upload_tasks
@@ -37,24 +37,24 @@ def list_files(spark: SparkSession, raw_folder: str) -> DataFrame:
         ``upload`` (the path from ``phone/`` on, which identifies the file), ``arrived_at``, ``path`` and ``size``.
     """
     root = Folder(spark, raw_folder)
-    top = spark.range(1, numPartitions=1).select(F.lit(root / PHONE_FOLDER).alias("path"), F.lit(True).alias("is_folder"))
+    top = spark.range(1, numPartitions=1).selectExpr(f"{literal(root / PHONE_FOLDER)} AS path", "true AS is_folder")
     accounts = top.mapInArrow(partial(upload_tasks.expand_folders, recursive=False), _LISTING)
     return (
         accounts.repartition(spark.sparkContext.defaultParallelism, "path")
         .mapInArrow(partial(upload_tasks.expand_folders, recursive=True), _LISTING)
-        .where(~F.col("is_folder"))
-        .select(upload_name(F.col("path"), root).alias("upload"), "arrived_at", "path", "size")
+        .where("NOT is_folder")
+        .selectExpr(f"{upload_name('path', root)} AS upload", "arrived_at", "path", "size")
     )
 
 
-def upload_name(path: Column, root: Folder) -> Column:
+def upload_name(path: str, root: Folder) -> str:
     """A file's path within the raw folder, which stays the same when that folder moves."""
-    return F.substr(path, F.lit(len(root.path) + 2))
+    return f"substr({path}, {len(root.path) + 2})"
 
 
 def only_uploads(files: DataFrame) -> DataFrame:
     """The files that are uploads, with their ``platform``. Backups, journals and other strays are left out."""
-    return files.withColumn("platform", upload_platform(F.col("upload"))).where(F.col("platform").isNotNull())
+    return files.withColumns(columns(platform=upload_platform("upload"))).where("platform IS NOT NULL")
 
 
 def pending(files: DataFrame, finished: DataFrame) -> DataFrame:
@@ -81,12 +81,13 @@ def read_uploads(files: DataFrame) -> DataFrame:
         partial(upload_tasks.read_files, carried=[field.name for field in carried]),
         StructType([*carried, *StructType.fromDDL(_EVENTS)]),
     )
-    return events.withColumns({name: F.try_validate_utf8(F.col(name).cast("string")) for name in ("device_id", "user_id")})
+    ids = {name: f"try_validate_utf8(string({name}))" for name in ("device_id", "user_id")}
+    return events.withColumns(columns(**ids))
 
 
 def _share_out(listing: DataFrame) -> DataFrame:
     """Fix the listing, so that a retried task sees the same files, and size the tasks by the bytes to read."""
     listing = materialize(listing)
-    cost = listing.agg(F.sum(F.col("size") + _BYTES_PER_OPENED_FILE)).first()[0] or 0
+    cost = listing.selectExpr(f"sum(size + {_BYTES_PER_OPENED_FILE})").first()[0] or 0
     tasks = max(listing.sparkSession.sparkContext.defaultParallelism, cost // _BYTES_PER_TASK)
     return listing.repartition(tasks, "upload")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sensemill.functions import times
+from sensemill.functions.expressions import named, one_of
 from sensemill.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY
 from sensemill.operators.combine import stack
 from sensemill.operators.coverage import core_records
@@ -29,21 +29,18 @@ def keep_daily_yield(records: DataFrame, store: StudyStore, every: str | None =
 
     A second table lists the accounts that each day has counted already. A batch reads only its own days of it.
     """
-    key, measures = ["sensor", "day"], ("n_rows", "n_accounts", "n_late")
-    day = times.local_day(F.col("ts"), store.config.zone)
+    key = ["sensor", "day"]
+    sums = {name: f"sum({name})" for name in ("n_rows", "n_accounts", "n_late")}
 
     def update(batch: DataFrame, name: str) -> None:
-        per_account = materialize(
-            batch.groupBy("sensor", day.alias("day"), "user_id").agg(
-                F.count("*").alias("n_rows"), F.count_if(F.datediff("loaded_on", day) > 1).alias("n_late")
-            )
-        )
-        days = [row.day for row in per_account.select("day").distinct().collect()]
-        counted = store.read(_COUNTED_ACCOUNTS).where(F.col("day").isin(days))
+        counts = named(n_rows="count(*)", n_late="count_if(datediff(loaded_on, day) > 1)")
+        per_account = materialize(batch.groupBy(*key, "user_id").agg(*counts))
+        days = per_account.selectExpr("collect_set(day)").first()[0]
+        counted = store.read(_COUNTED_ACCOUNTS).where(one_of("day", days))
         uncounted = per_account.join(counted, [*key, "user_id"], "left_anti").select(*key, "user_id")
-        totals = stack([store.read(DAILY_YIELD), per_account, uncounted.withColumn("n_accounts", F.lit(1))])
+        totals = stack([store.read(DAILY_YIELD), per_account, uncounted.selectExpr("*", "1 AS n_accounts")])
         # The totals go first. If the job stops in between, the replay skips them and finds the same accounts new.
-        store.replace(DAILY_YIELD, totals.groupBy(*key).agg(*(F.sum(n).alias(n) for n in measures)), name)
+        store.replace(DAILY_YIELD, totals.groupBy(*key).agg(*named(**sums)), name)
         store.append(_COUNTED_ACCOUNTS, uncounted.sortWithinPartitions("day"), name)
 
     create_together(
@@ -51,23 +48,24 @@ def keep_daily_yield(records: DataFrame, store: StudyStore, every: str | None =
         (DAILY_YIELD, "sensor string, day date, n_rows bigint, n_accounts bigint, n_late bigint"),
         (_COUNTED_ACCOUNTS, "sensor string, day date, user_id string"),
     )
-    timed = records.where(F.col("ts").isNotNull()).select("user_id", "sensor", "ts", "loaded_on")
+    day = times.local_day("ts", store.config.zone)
+    timed = records.where("ts IS NOT NULL").selectExpr("user_id", "sensor", f"{day} AS day", "loaded_on")
     return start(timed, store, DAILY_YIELD, update, every)
 
 
 def keep_sensed_runs(records: DataFrame, store: StudyStore, every: str | None = None) -> StreamingQuery:
     """Keep ``sensed_runs``: each account's runs of consecutive days with core data. A late day joins its neighbours."""
-    day = times.local_day(F.col("ts"), store.config.zone)
+    day = times.local_day("ts", store.config.zone)
 
-    def join_runs(runs: DataFrame) -> DataFrame:
-        def skips_a_day(last_day: Column, next_day: Column) -> Column:
-            return F.datediff(next_day, last_day) > 1
+    def skips_a_day(last_day: str, next_day: str) -> str:
+        return f"datediff({next_day}, {last_day}) > 1"
 
-        return merge_intervals(runs, ["user_id"], ("first_day", "last_day"), skips_a_day, F.sum("n_rows").alias("n_rows"))
+    def join_runs(runs: DataFrame) -> DataFrame:
+        return merge_intervals(runs, "user_id", ("first_day", "last_day"), skips_a_day, n_rows="sum(n_rows)")
 
     def update(batch: DataFrame, name: str) -> None:
-        days = batch.groupBy("user_id", day.alias("first_day")).agg(F.count("*").alias("n_rows"))
-        merge_groups(store, SENSED_RUNS, name, days.withColumn("last_day", F.col("first_day")), "user_id", join_runs)
+        days = batch.groupBy("user_id", *named(first_day=day, last_day=day)).agg(*named(n_rows="count(*)"))
+        merge_groups(store, SENSED_RUNS, name, days, "user_id", join_runs)
 
     store.create(SENSED_RUNS, StructType.fromDDL("user_id string, first_day date, last_day date, n_rows bigint"))
     return start(core_records(records, store.config), store, SENSED_RUNS, update, every)
@@ -83,22 +81,26 @@ def keep_silence_gaps(
     of any account, not against the clock.
     """
 
-    def is_silence(last_heard: Column, heard_again: Column) -> Column:
-        return times.micros_between(last_heard, heard_again) > silent_seconds * MICROS_PER_SECOND
+    def is_silence(last_heard: str, heard_again: str) -> str:
+        return f"{times.micros_between(last_heard, heard_again)} > {silent_seconds * MICROS_PER_SECOND}"
 
     def join_spells(spells: DataFrame) -> DataFrame:
-        return merge_intervals(spells, ["user_id"], ("first_ts", "last_ts"), is_silence)
+        return merge_intervals(spells, "user_id", ("first_ts", "last_ts"), is_silence)
 
     def update(batch: DataFrame, name: str) -> None:
         # No gap fits inside a slot of that length, so each slot's rows are one spell.
-        slots = batch.groupBy("user_id", times.time_slot(F.col("ts"), silent_seconds).alias("slot"))
-        news = slots.agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")).drop("slot")
+        slots = batch.groupBy("user_id", *named(slot=times.time_slot("ts", silent_seconds)))
+        news = slots.agg(*named(first_ts="min(ts)", last_ts="max(ts)")).drop("slot")
         merge_groups(store, _ACTIVE_SPELLS, name, news, "user_id", join_spells)
         spells = store.read(_ACTIVE_SPELLS)
-        resumed_at = F.lead("first_ts").over(Window.partitionBy("user_id").orderBy("first_ts"))
-        gaps = spells.select("user_id", F.col("last_ts").alias("silent_from"), resumed_at.alias("resumed_at"))
-        latest = spells.agg(F.max("last_ts")).scalar()
-        store.replace(SILENCE_GAPS, gaps.where(is_silence(F.col("silent_from"), latest)), name)
+        resumed_at = "lead(first_ts) OVER (PARTITION BY user_id ORDER BY first_ts)"
+        gaps = (
+            spells.selectExpr("user_id", "last_ts AS silent_from", f"{resumed_at} AS resumed_at")
+            .withColumn("latest", spells.selectExpr("max(last_ts)").scalar())
+            .where(is_silence("silent_from", "coalesce(resumed_at, latest)"))
+            .drop("latest")
+        )
+        store.replace(SILENCE_GAPS, gaps, name)
 
     create_together(
         store,

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sensemill.operators.envelope import payload_bytes
+from sensemill.operators.envelope import PAYLOAD_BYTES
 from sensemill.session import session_settings
 from sensemill.sources.store import StudyStore
 from sensemill.streaming.runner import start
@@ -28,11 +27,11 @@ def keep_distinct_events(events: DataFrame, store: StudyStore, every: str | None
     Events are equal if their platform, account, time, code and payload are. The state holds a payload's SHA-256 in
     place of the payload. It is split by ``spark.sql.shuffle.partitions`` as of the first run.
     """
-    rows = events.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()).select(
-        "platform", "user_id", "timestamp", "event_id", payload_bytes().alias("event_data")
+    rows = events.where("user_id IS NOT NULL AND timestamp IS NOT NULL").selectExpr(
+        "platform", "user_id", "timestamp", "event_id", f"{PAYLOAD_BYTES} AS event_data"
     )
     first_copies = (
-        rows.withColumn("digest", F.unhex(F.sha2("event_data", 256)))
+        rows.selectExpr("*", "unhex(sha2(event_data, 256)) AS digest")
         .dropDuplicates(["platform", "user_id", "timestamp", "event_id", "digest"])
         .drop("digest")
     )

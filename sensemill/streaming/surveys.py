@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sensemill.operators.surveys import survey_days, survey_progress
+from sensemill.functions.expressions import named
+from sensemill.operators.surveys import ADD_UP_DAYS, survey_days, survey_progress
 from sensemill.sources.store import StudyStore
 from sensemill.streaming.runner import create_together, merge_groups, start
 
@@ -28,12 +28,10 @@ def keep_survey_progress(
     A late survey can move the start and with it the whole window, so the state is each code's count per day. Codes
     that are not enrolled yet are kept in that state too, and appear once ``enrolled`` has them.
     """
-    codes = enrolled.select(F.col("part_code").alias("participantcode"), "part_code_harm").distinct()
+    codes = enrolled.selectExpr("part_code AS participantcode", "part_code_harm").distinct()
 
     def add_up(days: DataFrame) -> DataFrame:
-        return days.groupBy("participantcode", "day").agg(
-            F.sum("n").alias("n"), F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
-        )
+        return days.groupBy("participantcode", "day").agg(*named(**ADD_UP_DAYS))
 
     def update(batch: DataFrame, name: str) -> None:
         merge_groups(store, _SURVEY_DAYS, name, survey_days(batch), "participantcode", add_up)
@@ -41,5 +39,4 @@ def keep_survey_progress(
         store.replace(SURVEY_PROGRESS, codes.join(progress, "participantcode"), name)
 
     create_together(store, (SURVEY_PROGRESS, _PROGRESS_COLUMNS), (_SURVEY_DAYS, _DAY_COLUMNS))
-    coded = surveys.where(F.col("participantcode").isNotNull()).select("participantcode", "datestamp")
-    return start(coded, store, SURVEY_PROGRESS, update, every)
+    return start(surveys.select("participantcode", "datestamp"), store, SURVEY_PROGRESS, update, every)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensemill.ingest.phone import ingest_uploads
@@ -33,16 +32,13 @@ def ingest_arriving_uploads(
     spark, selected = store.spark, select_sensors(sensors)
     root = Folder(spark, raw_folder)
     arrivals = watch(spark, max_files).format("binaryFile").schema(_BINARY_FILES).load(root / PHONE_FOLDER)
-    files = arrivals.select(
-        upload_name(F.col("path"), root).alias("upload"),
-        F.col("modificationTime").alias("arrived_at"),
-        "path",
-        F.col("length").alias("size"),
+    files = arrivals.selectExpr(
+        f"{upload_name('path', root)} AS upload", "modificationTime AS arrived_at", "path", "length AS size"
     )
 
     def ingest(batch: DataFrame, _: str) -> None:
         # A file stream never yields zero-byte files or names that start with "_" or ".", so those are listed.
-        overlooked = list_files(spark, raw_folder).where((F.col("size") == 0) | F.col("upload").rlike("/[_.]"))
+        overlooked = list_files(spark, raw_folder).where("size = 0 OR upload RLIKE '/[_.]'")
         ingest_uploads(store, overlooked.unionByName(batch).dropDuplicates(["upload"]), selected)
 
     store.create_sensor_tables()
