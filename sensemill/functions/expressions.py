@@ -63,6 +63,12 @@ def columns(**expressions: str) -> dict[str, Column]:
     return {name: F.expr(expression) for name, expression in expressions.items()}
 
 
+def nested_as_json(rows: DataFrame) -> DataFrame:
+    """The same rows with lists, maps and structs as JSON text, for formats that only take flat values."""
+    nested = [name for name, kind in rows.dtypes if kind.endswith(">")]
+    return rows.withColumns(columns(**{name: f"to_json({identifier(name)})" for name in nested}))
+
+
 def lower_case_columns(rows: DataFrame) -> DataFrame:
     """The same rows with every column name in lower case."""
     return rows.toDF(*(name.lower() for name in rows.columns))

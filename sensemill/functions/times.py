@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from sensemill.functions.expressions import case, literal, matches
-from sensemill.functions.values import is_numeral
+from sensemill.functions.values import is_numeral, is_short_integer
 
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3_600
@@ -31,9 +31,13 @@ def from_epoch(epoch: str, unit: str = "s") -> str:
 
 def from_epoch_text(text: str, unit: str = "s", earliest: int = 0) -> str:
     """As :func:`from_epoch`, for a numeral. Epochs below ``earliest``, in the same unit, give null too."""
-    usable = f"{is_numeral(text)} AND {_is_usable(f'try_cast({text} AS DOUBLE)', unit, earliest)}"
-    micros = f"try_cast({text} AS DECIMAL(16, {_MICROSECOND_PLACES[unit]})) * {_micros_per(unit)}"
-    return f"if({usable}, timestamp_micros(try_cast({micros} AS BIGINT)), NULL)"
+    whole, micros = f"try_cast({text} AS BIGINT)", _micros_per(unit)
+    exact = f"try_cast(try_cast({text} AS DECIMAL(16, {_MICROSECOND_PLACES[unit]})) * {micros} AS BIGINT)"
+    by_form = {
+        is_short_integer(text): f"if({_is_usable(whole, unit, earliest)}, {whole} * {micros}, NULL)",
+        is_numeral(text): f"if({_is_usable(f'try_cast({text} AS DOUBLE)', unit, earliest)}, {exact}, NULL)",
+    }
+    return f"timestamp_micros({case(by_form)})"
 
 
 def from_health_date(text: str) -> str:

@@ -17,17 +17,29 @@ def is_numeral(text: str) -> str:
     return matches(text, rf"\A *{NUMERAL} *\z")
 
 
+def is_short_integer(text: str) -> str:
+    """Whether text is an integer that fits a bigint. Most numerals are, and can skip the costlier general rules."""
+    return matches(text, r"\A-?[0-9]{1,18}\z")
+
+
 def to_double(text: str) -> str:
     """A numeral as a finite double."""
     number = f"try_cast({text} AS DOUBLE)"
-    return f"if({is_numeral(text)} AND abs({number}) < double('Infinity'), {number}, NULL)"
+    is_finite = f"{is_numeral(text)} AND abs({number}) < double('Infinity')"
+    return case({_is_short_decimal(text): number, is_finite: number})
 
 
 def to_decimal(text: str, precision: int, scale: int) -> str:
     """A numeral at its written value, rounded half away from zero."""
     # A numeral such as 1e-99999999 is zero at any scale, and rescaling it digit by digit would stall the task.
     harmless = f"if(abs(try_cast({text} AS DOUBLE)) < 1e-40D, '0', {text})"
-    return f"if({is_numeral(text)}, try_cast({harmless} AS DECIMAL({precision}, {scale})), NULL)"
+    numeral = case({_is_short_decimal(text): text, is_numeral(text): harmless})
+    return f"try_cast({numeral} AS DECIMAL({precision}, {scale}))"
+
+
+def to_bigint(text: str) -> str:
+    """A numeral rounded half away from zero."""
+    return f"if({is_short_integer(text)}, try_cast({text} AS BIGINT), try_cast({to_decimal(text, 19, 0)} AS BIGINT))"
 
 
 def to_flag(text: str) -> str:
@@ -50,7 +62,7 @@ def from_text(text: str, data_type: T.DataType) -> str:
         return to_decimal(text, data_type.precision, data_type.scale)
     if isinstance(data_type, T.DoubleType):
         return to_double(text)
-    value = to_decimal(text, 19, 0) if isinstance(data_type, T.IntegralType) else text
+    value = to_bigint(text) if isinstance(data_type, T.IntegralType) else text
     return f"try_cast({value} AS {data_type.simpleString()})"
 
 
@@ -62,3 +74,7 @@ def null_of(data_type: T.DataType) -> str:
 def lower_ascii(text: str) -> str:
     """Text with its ASCII letters in lower case. Unlike ``lower`` it never turns another letter into one of them."""
     return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
+def _is_short_decimal(text: str) -> str:
+    return matches(text, r"\A-?[0-9]{1,18}+(?:\.[0-9]++)?+\z")

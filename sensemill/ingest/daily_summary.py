@@ -10,18 +10,39 @@ from pyspark.sql import DataFrame
 
 from sensemill.functions.expressions import case, named, one_of
 from sensemill.functions.times import month_name
+from sensemill.operators.combine import stack
 from sensemill.operators.coverage import ADD_UP_COUNTS, daily_counts
-from sensemill.schemas import DAILY_SUMMARY
+from sensemill.schemas import DAILY_SUMMARY, TIMED_SENSORS
 from sensemill.session import materialize
-from sensemill.sources.store import StudyStore
+from sensemill.sources.store import StudyStore, new_batch_name
+from sensemill.sources.study_data import VERSIONS_PREFIX, StoredStudy, as_records, sensor_versions
 
 _KEY = ("user_id", "sensor", "day")
 
 
-def build_daily_summary(store: StudyStore, records: DataFrame) -> None:
+def refresh_daily_summary(store: StudyStore) -> None:
+    """Bring the summary up to the store's own sensor tables, reading only what they gained since the last refresh.
+
+    It is built anew the first time, and whenever a table was dropped or replaced in between.
+    """
+    current, (last,) = sensor_versions(store), store.batches(DAILY_SUMMARY)[-1:] or [""]
+    if last == current:
+        return
+    prefix, *versions = last.split("-")
+    if prefix == VERSIONS_PREFIX:
+        gained = {sensor: store.read_since(sensor, int(version)) for sensor, version in zip(TIMED_SENSORS, versions)}
+        if all(rows is not None for rows in gained.values()):
+            merge_into_daily_summary(store, stack(as_records(rows, sensor) for sensor, rows in gained.items()), current)
+            return
+    if current in store.batches(DAILY_SUMMARY):
+        store.drop(DAILY_SUMMARY)
+    build_daily_summary(store, StoredStudy(store).records(), current)
+
+
+def build_daily_summary(store: StudyStore, records: DataFrame, batch: str = "") -> None:
     """Replace the summary with that of the given sensor records."""
     summary = _summary_rows(store, records, n_merged="0L")
-    store.replace(DAILY_SUMMARY, summary.hint("rebalance", "month"), partition_by="month")
+    store.replace(DAILY_SUMMARY, summary.hint("rebalance", "month"), batch or new_batch_name(), "month")
 
 
 def merge_into_daily_summary(store: StudyStore, records: DataFrame, batch: str) -> None:

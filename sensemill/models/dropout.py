@@ -26,7 +26,7 @@ _OUTPUT = ("user_id", "part_code", "held_out", "dropped")
 
 
 def dropout_features(
-    daily: DataFrame, surveys: DataFrame, overview: DataFrame, config: StudyConfig = DEFAULT_CONFIG
+    dated: DataFrame, surveys: DataFrame, overview: DataFrame, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """One row per participant's enrolment: its sensing and surveys in the observed weeks, and whether it ``dropped``."""
     if config.study_days < (OBSERVED_WEEKS + 1) * WEEK:
@@ -44,7 +44,7 @@ def dropout_features(
     return (
         study_calendar(overview.where("is_participant"))
         .join(answered, ["part_code", "day"], "left")
-        .join(sensed_days(daily, config), ["user_id", "day"], "left")
+        .join(sensed_days(dated, config), ["user_id", "day"], "left")
         .groupBy("user_id", "part_code", *named(held_out=IS_HELD_OUT))
         .agg(*named(dropped=dropped, **features))
     )

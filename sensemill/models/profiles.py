@@ -15,12 +15,12 @@ from sensemill.session import materialize, side_by_side
 _PATTERNS_PER_TASK = 200_000
 
 
-def coverage_patterns(daily: DataFrame, overview: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+def coverage_patterns(dated: DataFrame, overview: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each participant's enrolment with its ``pattern``: per study day a 1 if the account has core data, else a 0."""
     marks = "collect_list(struct(day_index, if(n_rows > 0, '1', '0') AS mark))"
     return (
         study_calendar(overview.where("is_participant"))
-        .join(sensed_days(daily, config), ["user_id", "day"], "left")
+        .join(sensed_days(dated, config), ["user_id", "day"], "left")
         .groupBy("user_id", "part_code")
         .agg(*named(pattern=f"array_join(sort_array({marks}).mark, '')"))
     )

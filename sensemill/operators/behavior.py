@@ -13,7 +13,7 @@ from sensemill.functions.values import lower_ascii, to_code
 from sensemill.operators.combine import stack
 from sensemill.operators.decoding import entries_of
 from sensemill.operators.routes import ANDROID_CALL_TYPES, entry_text, routes_of
-from sensemill.operators.sequences import with_previous
+from sensemill.operators.sequences import BUSY_ROWS, busy_keys, with_previous
 
 # Fixes that are less accurate than this many metres would add distance that was never travelled.
 WORST_ACCURACY_M = 100
@@ -31,7 +31,9 @@ CALL_DIRECTIONS = {name: "out" if name == "outgoing" else "in" for name in ANDRO
 _ACCOUNT_DAY = ["user_id", "day"]
 
 
-def daily_behavior_features(records: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+def daily_behavior_features(
+    records: DataFrame, config: StudyConfig = DEFAULT_CONFIG, busy_rows: int = BUSY_ROWS
+) -> DataFrame:
     """Steps, unlocks, unlocked seconds and kilometres for each account and day with any data.
 
     Only a day's own rows count, repeated rows change nothing, and a measure without data is 0.
@@ -43,7 +45,8 @@ def daily_behavior_features(records: DataFrame, config: StudyConfig = DEFAULT_CO
         unlocked_s=f"coalesce(sum(unlocked_micros), 0) / {MICROS_PER_SECOND}",
         distance_km="coalesce(sum(distance_km), 0)",
     )
-    parts = [timed.select(*_ACCOUNT_DAY), _steps(timed), _screen_use(timed), _legs(timed)]
+    busy = busy_keys(timed.where("sensor IN ('SCREEN', 'LOCATION')"), _ACCOUNT_DAY, busy_rows)
+    parts = [timed.select(*_ACCOUNT_DAY), _steps(timed), _screen_use(timed, busy), _legs(timed, busy)]
     return stack(parts).groupBy(*_ACCOUNT_DAY).agg(*totals)
 
 
@@ -68,7 +71,7 @@ def daily_communication(events: DataFrame, config: StudyConfig = DEFAULT_CONFIG)
         n_contacts="count(DISTINCT contact)",
     )
     return (
-        entries_of(events, [calls, messages])
+        entries_of(events, [calls, messages], lambda route: route.keys(route.sources))
         .groupBy("user_id", *identity)
         .agg(*named(duration=f"max({calls.value('duration', config)})"))
         .where("ts IS NOT NULL")
@@ -89,25 +92,21 @@ def _steps(records: DataFrame) -> DataFrame:
     return intervals.agg(*named(steps="max(steps)")).drop("ts", "end_ts")
 
 
-def _screen_use(records: DataFrame) -> DataFrame:
-    instants = (
-        records.where("sensor = 'SCREEN' AND lockstate IS NOT NULL")
-        .groupBy(*_ACCOUNT_DAY, "ts")
-        .agg(*named(locked="bool_or(lockstate)"))
-    )
-    return with_previous(instants, _ACCOUNT_DAY).selectExpr(
+def _screen_use(records: DataFrame, busy: DataFrame | None) -> DataFrame:
+    """An instant that has both states counts as locked."""
+    states = records.where("sensor = 'SCREEN' AND lockstate IS NOT NULL")
+    instants = states.groupBy(*_ACCOUNT_DAY, "ts").agg(*named(locked="bool_or(lockstate)"))
+    return with_previous(instants, _ACCOUNT_DAY, busy).selectExpr(
         *_ACCOUNT_DAY,
-        "NOT locked AND previous.locked IS NOT FALSE AS unlocks",
-        f"if(NOT previous.locked, {micros_between('previous.ts', 'ts')}, NULL) AS unlocked_micros",
+        "NOT locked AND previous_locked IS NOT FALSE AS unlocks",
+        f"if(NOT previous_locked, {micros_between('previous_ts', 'ts')}, NULL) AS unlocked_micros",
     )
 
 
-def _legs(records: DataFrame) -> DataFrame:
+def _legs(records: DataFrame, busy: DataFrame | None) -> DataFrame:
     is_sound = f"accuracy BETWEEN 0 AND {WORST_ACCURACY_M} AND {is_real_position('latitude', 'longitude')}"
-    fixes = (
-        records.where(f"sensor = 'LOCATION' AND {is_sound}")
-        .selectExpr(*_ACCOUNT_DAY, "ts", "double(latitude) AS latitude", "double(longitude) AS longitude")
-        .distinct()
+    fixes = records.where(f"sensor = 'LOCATION' AND {is_sound}").selectExpr(
+        *_ACCOUNT_DAY, "ts", "double(latitude) AS latitude", "double(longitude) AS longitude"
     )
-    distance = great_circle_km("previous.latitude", "previous.longitude", "latitude", "longitude")
-    return with_previous(fixes, _ACCOUNT_DAY).selectExpr(*_ACCOUNT_DAY, f"{distance} AS distance_km")
+    distance = great_circle_km("previous_latitude", "previous_longitude", "latitude", "longitude")
+    return with_previous(fixes, _ACCOUNT_DAY, busy).selectExpr(*_ACCOUNT_DAY, f"{distance} AS distance_km")

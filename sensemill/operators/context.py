@@ -61,13 +61,19 @@ def survey_context_features(
         .withColumns(columns(survey_time="datestamp", clock=times.wall_clock_micros("datestamp")))
         .selectExpr(*kept, "clock", f"{slot} AS slot")
     )
-    slots_with_survey = moments.select("participantcode", "slot").distinct().join(accounts, "participantcode")
+    # A slot with a survey needs the readings of that slot and of the one before. All others are left behind.
+    needed = (
+        moments.select("participantcode", "slot")
+        .distinct()
+        .join(accounts, "participantcode")
+        .selectExpr("*", f"explode(array(slot, slot - {span})) AS own_slot")
+    )
     sensed = (
         _readings(records, config)
-        .selectExpr("*", f"explode(array({slot}, {slot} + {span})) AS slot")
-        .join(slots_with_survey, ["user_id", "slot"])
-        .groupBy("participantcode", "slot", "clock", "address")
-        .agg(*named(n_core_rows="count_if(is_core)", steps="sum(steps)", activity="min(activity)"))
+        .selectExpr("*", f"{slot} AS own_slot")
+        .join(needed, ["user_id", "own_slot"])
+        .groupBy("participantcode", "slot", "clock", "address", "activity")
+        .agg(*named(n_core_rows="count_if(is_core)", steps="sum(steps)"))
     )
     so_far = "OVER (PARTITION BY participantcode, slot ORDER BY clock)"
     totals = {name: f"coalesce(sum({name}) {so_far}, 0)" for name in ("n_core_rows", "steps", "n_nearby")}

@@ -1,8 +1,9 @@
 """On which days and hours the phones delivered data.
 
 *Records* are sensor rows with ``user_id``, ``sensor`` and the instant ``ts``. They are shuffled only after being
-reduced to :func:`daily_counts`, so an account with a third of all rows weighs no more than its days. The
-functions that take ``daily`` work alike on fresh counts and on the stored daily summary.
+reduced to :func:`daily_counts`, so an account with a third of all rows weighs no more than its days. An
+argument called ``daily`` takes those counts, fresh or from the stored summary; ``dated`` also takes
+:func:`dated_records`.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from sensemill.config import DEFAULT_CONFIG, StudyConfig
-from sensemill.functions.expressions import columns, named, one_of
+from sensemill.functions.expressions import columns, literal, named, one_of
 from sensemill.functions.times import local_day, local_hour
 from sensemill.operators.identity import attach_participant, study_calendar
 from sensemill.operators.sequences import day_runs
@@ -38,13 +39,16 @@ def core_records(records: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> Da
     return records.where(f"{is_core(config)} AND ts IS NOT NULL").select("user_id", "sensor", "ts")
 
 
+def dated_records(records: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each timed record as a daily count of one. What groups by day anyway can start here and save a shuffle."""
+    day = f"{local_day('ts', config.zone)} AS day"
+    timed = records.where("ts IS NOT NULL")
+    return timed.selectExpr("user_id", "sensor", day, "1L AS n", "ts AS first_ts", "ts AS last_ts")
+
+
 def daily_counts(records: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rows per account, sensor and local day: ``n``, ``first_ts`` and ``last_ts``."""
-    return (
-        records.where("ts IS NOT NULL")
-        .groupBy("user_id", "sensor", *named(day=local_day("ts", config.zone)))
-        .agg(*named(n="count(*)", **_SPAN))
-    )
+    return dated_records(records, config).groupBy("user_id", "sensor", "day").agg(*named(**ADD_UP_COUNTS))
 
 
 def stream_span(records: DataFrame) -> DataFrame:
@@ -57,15 +61,16 @@ def overall_span(records: DataFrame) -> DataFrame:
     return records.groupBy("user_id").agg(*named(**_SPAN))
 
 
-def sensed_days(daily: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+def sensed_days(dated: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per account and day with core data, with the day's ``n_rows`` and ``n_sensors``."""
-    measures = named(n_rows="sum(n)", n_sensors="int(count(*))")
-    return daily.where(is_core(config)).groupBy("user_id", "day").agg(*measures)
+    n_sensors = " + ".join(f"max(int(sensor = {literal(sensor)}))" for sensor in config.core_sensors)
+    measures = named(n_rows="sum(n)", n_sensors=n_sensors)
+    return dated.where(is_core(config)).groupBy("user_id", "day").agg(*measures)
 
 
-def sensed_day_count(daily: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+def sensed_day_count(dated: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each account's ``recorded_days``, within its study window or not."""
-    return sensed_days(daily, config).groupBy("user_id").agg(*named(recorded_days="count(*)"))
+    return sensed_days(dated, config).groupBy("user_id").agg(*named(recorded_days="count(*)"))
 
 
 def sensing_windows(daily: DataFrame) -> DataFrame:
@@ -84,18 +89,18 @@ def all_stream_windows(daily: DataFrame, surveys: DataFrame, enrolled: DataFrame
     return labelled(sensing_windows(daily), "user_id").union(labelled(survey_runs, "participantcode"))
 
 
-def missing_days(daily: DataFrame, overview: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+def missing_days(dated: DataFrame, overview: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """The rows of the study calendar on which the enrolment's own account has no core data."""
-    return study_calendar(overview).join(sensed_days(daily, config), ["user_id", "day"], "left_anti")
+    return study_calendar(overview).join(sensed_days(dated, config), ["user_id", "day"], "left_anti")
 
 
 def recovered_days(
-    daily: DataFrame, new_daily: DataFrame, overview: DataFrame, config: StudyConfig = DEFAULT_CONFIG
+    dated: DataFrame, new_dated: DataFrame, overview: DataFrame, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """The missing study days that new rows would fill, with how many rows and sensors they bring."""
     return (
-        missing_days(daily, overview, config)
-        .join(sensed_days(new_daily, config), ["user_id", "day"])
+        missing_days(dated, overview, config)
+        .join(sensed_days(new_dated, config), ["user_id", "day"])
         .select("user_id", "part_code", "day", "day_index", "n_rows", "n_sensors")
     )
 

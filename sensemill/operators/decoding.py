@@ -1,8 +1,8 @@
 """Events into typed sensor rows, by the routes of :mod:`sensemill.operators.routes`.
 
 Decoding is a filter on platform and code, which reaches the scan, then one parse per event and a projection.
-Only the two sensors that drop repeats need a shuffle. Parsing always happens inside a generator, because Spark
-would otherwise copy it into every filter on its result.
+Only the two sensors that drop repeats need a shuffle. A parse is always followed by an outer generator, because
+Spark would otherwise copy it into every filter on its result.
 """
 
 from __future__ import annotations
@@ -41,21 +41,21 @@ def decode(events: DataFrame, sensor: str, config: StudyConfig = DEFAULT_CONFIG)
     (sensor,) = select_sensors([sensor])
     if sensor == "DEVICE_INFO":
         return _device_info(events, config)
-    rows = stack(route_rows(events, route, config, "upload") for route in routes_of([sensor]))
+    rows = stack(_route_rows(events, route, config, ["upload"]) for route in routes_of([sensor]))
     return rows.distinct() if sensor in _ONCE_PER_UPLOAD else rows
 
 
-def route_rows(events: DataFrame, route: Route, config: StudyConfig, *carried: str) -> DataFrame:
-    """One route's typed rows. Carried expressions may refer to the event and to the row's ``entry``."""
-    values = [f"{route.value(name, config)} AS {name}" for name in SENSOR_SCHEMAS[route.sensor].names[1:]]
-    rows = entries_of(events, [route]).selectExpr("user_id", *values, *carried)
-    return rows.where(_all_present(required_times(route.sensor)))
+def entries_of(events: DataFrame, routes: Sequence[Route], needs: Callable[[Route], Iterable[str]]) -> DataFrame:
+    """One row per ``entry`` of the events that have an account and that any of the routes takes.
 
-
-def entries_of(events: DataFrame, routes: Sequence[Route]) -> DataFrame:
-    """One row per ``entry`` of the events that have an account and that any of the routes takes."""
-    taken = events.where(f"{_takes(routes)} AND user_id IS NOT NULL")
-    return taken.selectExpr("*", f"explode({_entries(routes)}) AS entry")
+    An entry holds at least the keys that ``needs`` names for its route.
+    """
+    return (
+        events.where(f"{_takes(routes)} AND user_id IS NOT NULL")
+        .selectExpr("*", f"{_entries(routes, needs)} AS entries")
+        .selectExpr("*", "explode_outer(entries) AS entry")
+        .where("entry IS NOT NULL")
+    )
 
 
 def sensor_times(events: DataFrame, sensors: Sequence[str], config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -75,7 +75,7 @@ def sensor_times(events: DataFrame, sensors: Sequence[str], config: StudyConfig
     ]
     if routes := routes_of(set(sensors).difference(_ONCE_PER_UPLOAD)):
         parts.append(
-            entries_of(events, routes)
+            entries_of(events, routes, _time_keys)
             .selectExpr("*", f"explode(array({_by_route(routes, row_time)})) AS ts")
             .where("ts IS NOT NULL")
             .selectExpr("user_id", f"explode({sensors_of_feed(feed_of_event(), routes)}) AS sensor", "ts")
@@ -90,24 +90,24 @@ def with_verdict(events: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> Dat
     ``no_time``. An event with ``no_time`` may still yield its other entries. Unlisted codes have no reason.
     """
 
-    def verdict(reason: str, n_rows: str = "0") -> str:
-        return f"named_struct('reason', string({reason}), 'n_rows', {n_rows})"
-
     def is_timed(route: Route) -> str:
         return _all_present(route.value(name, config) for name in required_times(route.sensor))
 
+    reasons = {
+        f"{_takes(ROUTES)} IS NOT TRUE": "NULL",
+        "user_id IS NULL": "'no_account'",
+        "undecodable IS NOT NULL": "'bad_encoding'",
+        "payload IS NULL OR payload = ''": "'no_payload'",
+        "entries IS NULL": "'bad_shape'",
+        "n_rows < size(entries)": "'no_time'",
+    }
     n_timed = f"size(filter(entries, entry -> {_by_route(ROUTES, is_timed)}))"
-    counted = let("n_timed", n_timed, verdict("if(n_timed < size(entries), 'no_time', NULL)", "n_timed"))
-    judged = case(
-        {
-            f"{_takes(ROUTES)} IS NOT TRUE": verdict("NULL"),
-            "user_id IS NULL": verdict("'no_account'"),
-            "undecodable IS NOT NULL": verdict("'bad_encoding'"),
-            "payload IS NULL OR payload = ''": verdict("'no_payload'"),
-        },
-        otherwise=let("entries", _entries(ROUTES), case({"entries IS NULL": verdict("'bad_shape'")}, counted)),
+    return (
+        events.selectExpr("*", f"{_entries(ROUTES, _time_keys)} AS entries")
+        .selectExpr("*", f"if(user_id IS NULL OR entries IS NULL, 0, {n_timed}) AS n_rows")
+        .selectExpr("*", f"explode_outer(array({case(reasons)})) AS reason")
+        .drop("entries")
     )
-    return events.selectExpr("*", f"inline(array({judged}))")
 
 
 def rejects(judged: DataFrame) -> DataFrame:
@@ -152,8 +152,26 @@ def _by_route(routes: Iterable[Route], expression: Callable[[Route], str]) -> st
     return case({_takes(group): shared for shared, group in sharing.items()}) if len(sharing) > 1 else min(sharing)
 
 
-def _entries(routes: Iterable[Route]) -> str:
-    return _by_route(routes, lambda route: route.shape("payload"))
+def _entries(routes: Sequence[Route], needs: Callable[[Route], Iterable[str]]) -> str:
+    shortcut = _by_route(routes, lambda route: route.shape.shortcut(sorted(set(needs(route)))))
+    return f"coalesce({shortcut}, {_by_route(routes, lambda route: route.shape.parsed)})"
+
+
+def _time_keys(route: Route) -> list[str]:
+    return route.keys([time_column(route.sensor), "end_time"])
+
+
+def _route_rows(
+    events: DataFrame, route: Route, config: StudyConfig, carried: Sequence[str], keys: Sequence[str] = ()
+) -> DataFrame:
+    """One route's typed rows, with some of the event's columns and the text of further keys."""
+    names = SENSOR_SCHEMAS[route.sensor].names[1:]
+    values = {name: route.value(name, config) for name in names} | {key: entry_text(key) for key in keys}
+    return (
+        entries_of(events, [route], lambda _: [*route.keys(names), *keys])
+        .selectExpr("user_id", *(f"{value} AS {name}" for name, value in values.items()), *carried)
+        .where(_all_present(required_times(route.sensor)))
+    )
 
 
 def _all_present(values: Iterable[str]) -> str:
@@ -172,11 +190,10 @@ def _device_info(events: DataFrame, config: StudyConfig) -> DataFrame:
         name: f"if({matches('source', _DESCRIPTOR)}, regexp_extract(source, {literal(_DESCRIPTOR)}, {group}), NULL)"
         for group, name in enumerate(_DESCRIPTOR_COLUMNS, start=1)
     }
-    earliest = named(start_time="min_by(start_time, row_no)")
     described = (
-        route_rows(events, step_route, config, "platform AS os", "upload", "row_no", f"{entry_text('source')} AS source")
-        .groupBy("os", "upload", *named(**descriptor))
-        .agg(*earliest)
+        _route_rows(events, step_route, config, ["platform", "upload", "row_no"], keys=["source"])
+        .groupBy("upload", *named(os="platform", **descriptor))
+        .agg(*named(start_time="min_by(start_time, row_no)"))
     )
     # Both sides are down to an upload's distinct devices by now, so the window is small.
     per_upload = "OVER (PARTITION BY os, upload)"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from sensemill.config import DEFAULT_CONFIG, StudyConfig
 from sensemill.functions.expressions import literal, named
 from sensemill.functions.times import SECONDS_PER_DAY, local_day, month_name, seconds_between
-from sensemill.operators.sequences import with_previous
+from sensemill.operators.sequences import BUSY_ROWS, busy_keys, with_previous
 
 # Stands for all accounts or all months in a total.
 EVERY = "*"
@@ -36,13 +36,14 @@ def nearby_devices(records: DataFrame, config: StudyConfig = DEFAULT_CONFIG) ->
     )
 
 
-def sampling_gaps(records: DataFrame) -> DataFrame:
+def sampling_gaps(records: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """Per sensor: the number, maximum and estimated quantiles of the seconds between an account's instants."""
-    instants = records.where("ts IS NOT NULL").select("user_id", "sensor", "ts").distinct()
+    keys = ["user_id", "sensor"]
+    instants = records.where("ts IS NOT NULL").select(*keys, "ts")
     return (
-        with_previous(instants, ["user_id", "sensor"])
-        .where("previous IS NOT NULL")
-        .selectExpr("sensor", f"{seconds_between('previous.ts', 'ts')} AS gap")
+        with_previous(instants, keys, busy_keys(instants, keys, busy_rows))
+        .where("previous_ts IS NOT NULL")
+        .selectExpr("sensor", f"{seconds_between('previous_ts', 'ts')} AS gap")
         .groupBy("sensor")
         .agg(*named(n_gaps="count(*)", max_s="max(gap)", **_quantiles("gap")))
     )

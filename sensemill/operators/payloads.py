@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from sensemill.functions import strict_json
+from sensemill.functions import plain_json, strict_json
 from sensemill.functions.expressions import case, columns, identifier, literal, named, one_of
 from sensemill.functions.identifiers import ANDROID, IOS
 from sensemill.functions.times import from_epoch_text, local_day
@@ -26,7 +26,8 @@ def repair_payloads(events: DataFrame) -> DataFrame:
 
     Adds ``state``: ``valid``, ``repaired`` or ``malformed``. A malformed event's payload becomes null.
     """
-    endings = {strict_json.is_json_object("payload"): "''", f"platform <> '{IOS}'": "NULL"}
+    is_valid = f"{plain_json.is_object('payload')} OR {strict_json.is_json_object('payload')}"
+    endings = {is_valid: "''", f"platform <> '{IOS}'": "NULL"}
     for ending in map(literal, strict_json.CLOSING_SUFFIXES):
         endings[strict_json.is_json_object(f"concat(payload, {ending})")] = ending
     state = case({"ending = ''": "'valid'", "ending <> ''": "'repaired'"}, otherwise="'malformed'")

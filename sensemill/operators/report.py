@@ -83,9 +83,9 @@ def survey_compliance(surveys: DataFrame, enrolled: DataFrame, config: StudyConf
     return labelled.groupBy("part_code_harm").agg(*named(**_compliance("sum(n_timed)", config)))
 
 
-def participant_sensed_days(daily: DataFrame, enrolled: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+def participant_sensed_days(dated: DataFrame, enrolled: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """The report's ``tot_days_ps`` alone, for every participant. It is null without core data."""
-    labelled = attach_participant(sensed_day_count(daily, config), enrolled, "user_id", "right")
+    labelled = attach_participant(sensed_day_count(dated, config), enrolled, "user_id", "right")
     return labelled.groupBy("part_code_harm").agg(*named(tot_days_ps="sum(recorded_days)"))
 
 

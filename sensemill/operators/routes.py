@@ -6,15 +6,14 @@ has null in place of that list. Supporting a new event code takes one more item
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from sensemill.config import StudyConfig
-from sensemill.functions import strict_json
+from sensemill.functions import plain_json, strict_json
 from sensemill.functions.expressions import let, literal, look_up
 from sensemill.functions.identifiers import ANDROID, IOS
 from sensemill.functions.python_literals import literal_list
-from sensemill.functions.strict_json import wrapped_list
 from sensemill.functions.times import from_epoch_text, from_health_date
 from sensemill.functions.values import from_text, null_of, to_code, to_decimal
 from sensemill.schemas import INT, SENSOR_SCHEMAS
@@ -35,12 +34,30 @@ ANDROID_CALL_TYPES = {
 STEP_SAMPLE_TYPE = "HKQuantityTypeIdentifierStepCount"
 STEP_SAMPLE_UNIT = " count"
 
-# Turns the expression of a payload into the expression of its entries.
-Shape = Callable[[str], str]
 
-# Where a column's value comes from: a key of the entry, which is read as the column's declared type, or a
-# function that gives an expression over the event's columns and ``entry``.
-Source = str | Callable[[StudyConfig], str]
+@dataclass(frozen=True)
+class Shape:
+    """How the column ``payload`` becomes entries.
+
+    Attributes:
+        parsed: The entries of any payload.
+        shortcut: For the keys that are needed, a faster way to the same entries, which is null where it does not apply.
+    """
+
+    parsed: str
+    shortcut: Callable[[Sequence[str]], str] = lambda keys: "NULL"
+
+
+@dataclass(frozen=True)
+class Computed:
+    """A column that takes more than reading a key: an expression over the event and the given keys of ``entry``."""
+
+    expression: Callable[[StudyConfig], str]
+    keys: tuple[str, ...] = ()
+
+
+# A plain string names the key whose text is read as the column's declared type.
+Source = str | Computed
 
 
 @dataclass(frozen=True)
@@ -58,7 +75,12 @@ class Route:
         source, data_type = self.sources.get(column), SENSOR_SCHEMAS[self.sensor][column].dataType
         if source is None:
             return null_of(data_type)
-        return source(config) if callable(source) else from_text(entry_text(source), data_type)
+        return from_text(entry_text(source), data_type) if isinstance(source, str) else source.expression(config)
+
+    def keys(self, columns: Iterable[str]) -> list[str]:
+        """The keys of an entry that some of the sensor's columns are made from."""
+        sources = [self.sources[column] for column in columns if column in self.sources]
+        return [key for source in sources for key in ([source] if isinstance(source, str) else source.keys)]
 
 
 def entry_text(key: str) -> str:
@@ -70,62 +92,71 @@ def _single(value: str, entry: str = "parsed") -> str:
     return let("parsed", value, f"if(parsed IS NULL, NULL, array({entry}))")
 
 
-def _object(payload: str) -> str:
-    return _single(strict_json.json_object(payload))
-
-
-def _repaired_object(payload: str) -> str:
-    return _single(strict_json.closed_json_object(payload))
+def _plain_object(keys: Sequence[str]) -> str:
+    return f"if({plain_json.is_object('payload')}, array({plain_json.members('payload', keys)}), NULL)"
 
 
-def _step_sample(payload: str) -> str:
-    return f"filter({_repaired_object(payload)}, sample -> sample['sample_type'] = '{STEP_SAMPLE_TYPE}')"
+def _plain_list(keys: Sequence[str]) -> str:
+    return plain_json.wrapped_list("payload", keys)
 
 
-def _scalar(payload: str) -> str:
-    return _single(strict_json.json_scalar(payload), "map('value', parsed)")
+def _only_steps(samples: str) -> str:
+    return f"filter({samples}, sample -> sample['sample_type'] = '{STEP_SAMPLE_TYPE}')"
 
 
-def _scan(payload: str) -> str:
+def _never_empty(scan: str) -> str:
     """A scan that found nothing still shows that the phone was sensing, so it keeps one blank entry."""
-    return let("found", wrapped_list(payload), "if(size(found) = 0, array(map()), found)")
-
-
-def _scan_in_any_case(payload: str) -> str:
-    return f"transform({_scan(payload)}, point -> {strict_json.with_lower_case_keys('point')})"
+    return let("found", scan, "if(size(found) = 0, array(map()), found)")
 
 
 def _comma_separated(*names: str) -> Shape:
     entry = ", ".join(f"'{name}', get(parsed, {position})" for position, name in enumerate(names))
-    return lambda payload: _single(f"if({payload} = '', NULL, split({payload}, ','))", f"map({entry})")
+    return Shape(_single("if(payload = '', NULL, split(payload, ','))", f"map({entry})"))
+
+
+_WHOLE_OBJECT = Shape(_single(strict_json.json_object("payload")))
+_OBJECT = Shape(_WHOLE_OBJECT.parsed, _plain_object)
+_REPAIRED_OBJECT = Shape(_single(strict_json.closed_json_object("payload")), _plain_object)
+_STEP_SAMPLE = Shape(
+    _only_steps(_REPAIRED_OBJECT.parsed), lambda keys: _only_steps(_plain_object([*keys, "sample_type"]))
+)
+_SCALAR = Shape(_single(strict_json.json_scalar("payload"), "map('value', parsed)"))
+_LITERAL_LIST = Shape(literal_list("payload"))
+_WRAPPED_LIST = Shape(strict_json.wrapped_list("payload"), _plain_list)
+_SCAN = Shape(_never_empty(_WRAPPED_LIST.parsed), lambda keys: _never_empty(_plain_list(keys)))
+_SCAN_IN_ANY_CASE = Shape(
+    f"transform({_SCAN.parsed}, point -> {strict_json.with_lower_case_keys('point')})",
+    lambda keys: "NULL" if keys else _SCAN.shortcut(keys),
+)
 
 
-def _computed(expression: str) -> Source:
-    return lambda config: expression
+def _of_event(expression: str) -> Computed:
+    return Computed(lambda config: expression)
 
 
-def _epoch(key: str, unit: str) -> Source:
-    return _computed(from_epoch_text(entry_text(key), unit))
+def _of_key(key: str, read: Callable[[str], str]) -> Computed:
+    return Computed(lambda config: read(entry_text(key)), (key,))
 
 
-def _health_date(key: str) -> Source:
-    return _computed(from_health_date(entry_text(key)))
+def _epoch(key: str, unit: str) -> Computed:
+    return _of_key(key, lambda text: from_epoch_text(text, unit))
 
 
-def _labelled(key: str, labels: Mapping[int, str]) -> Source:
-    return _computed(look_up(to_code(entry_text(key)), labels))
+def _labelled(key: str, labels: Mapping[int, str]) -> Computed:
+    return _of_key(key, lambda text: look_up(to_code(text), labels))
 
 
-def _unless_disconnected(key: str) -> Source:
-    return _computed(f"if({entry_text('state')} = 'disconnected', NULL, {entry_text(key)})")
+def _unless_disconnected(key: str) -> Computed:
+    value = f"if({entry_text('state')} = 'disconnected', NULL, {entry_text(key)})"
+    return Computed(lambda config: value, ("state", key))
 
 
-def _without_unit(key: str, unit: str) -> Source:
-    return _computed(from_text(f"left({entry_text(key)}, length({entry_text(key)}) - {len(unit)})", INT))
+def _step_count(quantity: str) -> str:
+    return from_text(f"left({quantity}, length({quantity}) - {len(STEP_SAMPLE_UNIT)})", INT)
 
 
-def _whole_seconds(milliseconds_key: str) -> Source:
-    return _computed(f"try_cast({to_decimal(entry_text(milliseconds_key), 34, 12)} * 0.001 AS BIGINT)")
+def _whole_seconds(milliseconds: str) -> str:
+    return f"try_cast({to_decimal(milliseconds, 34, 12)} * 0.001 AS BIGINT)"
 
 
 def _last_used(config: StudyConfig) -> str:
@@ -140,15 +171,15 @@ def _upper_case_keys(*columns: str) -> dict[str, Source]:
     return {name: name.upper() for name in columns}
 
 
-def _ios(sensor: str, codes: Iterable[int], shape: Shape = _repaired_object, **sources: Source) -> Route:
+def _ios(sensor: str, codes: Iterable[int], shape: Shape = _REPAIRED_OBJECT, **sources: Source) -> Route:
     return Route(sensor, IOS, tuple(codes), shape, sources)
 
 
-def _android(sensor: str, codes: Iterable[int], shape: Shape = _object, **sources: Source) -> Route:
+def _android(sensor: str, codes: Iterable[int], shape: Shape = _OBJECT, **sources: Source) -> Route:
     return Route(sensor, ANDROID, tuple(codes), shape, sources)
 
 
-_ENVELOPE_TIME = _computed("timestamp")
+_ENVELOPE_TIME = _of_event("timestamp")
 _PAYLOAD_TIME = _epoch("timestamp", "s")
 _ENTRY_DATE = _epoch("date", "ms")
 _POSITION = ("latitude", "longitude", "accuracy", "altitude")
@@ -164,7 +195,7 @@ ROUTES = (
         [16],
         _comma_separated("activity", "confidence"),
         timestamp=_ENVELOPE_TIME,
-        activity=_computed(f"trim({entry_text('activity')})"),
+        activity=_of_key("activity", lambda text: f"trim({text})"),
         confidence="confidence",
     ),
     _ios("WIFI_CONNECTED", [18], timestamp=_PAYLOAD_TIME, **_keys("bssid", "ssid")),
@@ -180,10 +211,10 @@ ROUTES = (
     _ios(
         "STEPS",
         [22],
-        _step_sample,
-        start_time=_health_date("start_date"),
-        end_time=_health_date("end_date"),
-        steps=_without_unit("sample_quantity", STEP_SAMPLE_UNIT),
+        _STEP_SAMPLE,
+        start_time=_of_key("start_date", from_health_date),
+        end_time=_of_key("end_date", from_health_date),
+        steps=_of_key("sample_quantity", _step_count),
     ),
     _ios("CALL_LOG", [23], timestamp=_PAYLOAD_TIME, callid="callId", calltype="callType", duration="duration"),
     _ios("BATTERY_STATE", [111], timestamp=_PAYLOAD_TIME, battery_state=_labelled("battery_state", IOS_BATTERY_STATES)),
@@ -191,11 +222,11 @@ ROUTES = (
         "LOCATION",
         IOS_LOCATION_SOURCES,
         timestamp=_ENVELOPE_TIME,
-        source=_computed(look_up("event_id", IOS_LOCATION_SOURCES)),
+        source=_of_event(look_up("event_id", IOS_LOCATION_SOURCES)),
         **_keys(*_POSITION),
     ),
     _ios("WIFI_STATE", [181], timestamp=_PAYLOAD_TIME, **_keys("wifi_connected", "wifi_enabled")),
-    _ios("HEART_BEAT", [987], _scalar, timestamp=_ENVELOPE_TIME, heart_beat="value"),
+    _ios("HEART_BEAT", [987], _SCALAR, timestamp=_ENVELOPE_TIME, heart_beat="value"),
     _android("LOCATION", [2], timestamp=_ENVELOPE_TIME, source="PROVIDER", **_upper_case_keys(*_POSITION)),
     _android(
         "LOCATION_MORE",
@@ -209,16 +240,16 @@ ROUTES = (
     _android(
         "WIFI_SCANNED",
         [9],
-        _scan_in_any_case,
+        _SCAN_IN_ANY_CASE,
         timestamp=_ENVELOPE_TIME,
         **_keys("bssid", "ssid", "frequency", "capability", "level"),
     ),
-    _android("BLUETOOTH", [10], _scan, timestamp=_ENVELOPE_TIME, bt_address="DEVICE", bt_rssi="RSSI", bt_class="CLASS"),
+    _android("BLUETOOTH", [10], _SCAN, timestamp=_ENVELOPE_TIME, bt_address="DEVICE", bt_rssi="RSSI", bt_class="CLASS"),
     _android(
         "APP_USAGE",
         [22],
-        wrapped_list,
-        timestamp=_last_used,
+        _WRAPPED_LIST,
+        timestamp=Computed(_last_used, ("last_time_used",)),
         **_keys("last_time_used", "time_in_foreground", "package_name", "package_category"),
     ),
     _android(
@@ -236,13 +267,13 @@ ROUTES = (
         [202],
         start_time=_epoch("start_time", "ms"),
         end_time=_epoch("end_time", "ms"),
-        time_since_boot=_whole_seconds("time_since_boot"),
+        time_since_boot=_of_key("time_since_boot", _whole_seconds),
         **_keys("steps", "steps_since_boot"),
     ),
     _android(
         "CALL_LOG",
         [210],
-        literal_list,
+        _LITERAL_LIST,
         timestamp=_ENTRY_DATE,
         callid="number",
         calltype=_labelled("type", ANDROID_CALL_TYPES),
@@ -251,18 +282,19 @@ ROUTES = (
     _android(
         "SMS",
         [211],
-        literal_list,
+        _LITERAL_LIST,
         timestamp=_ENTRY_DATE,
         **_keys("address", "type", "read", "body", "status", "thread_id"),
     ),
     _android(
         "NOTIFICATIONS",
         [301],
+        _WHOLE_OBJECT,
         timestamp=_ENVELOPE_TIME,
-        event_id=_computed("event_id"),
-        fields=_computed(strict_json.without_repeated_keys("entry")),
+        event_id=_of_event("event_id"),
+        fields=_of_event(strict_json.without_repeated_keys("entry")),
     ),
-    _android("LOCATION_PING", [902], _scalar, timestamp=_ENVELOPE_TIME, ping="value"),
+    _android("LOCATION_PING", [902], _SCALAR, timestamp=_ENVELOPE_TIME, ping="value"),
 )
 
 

@@ -8,6 +8,12 @@ from pyspark.sql import DataFrame
 
 from sensemill.functions.expressions import columns, named
 from sensemill.functions.times import SECONDS_PER_HOUR, time_slot
+from sensemill.session import materialize
+
+BUSY_ROWS = 100_000
+
+# About 10 MB of keys.
+_MOST_BROADCAST_KEYS = 100_000
 
 
 def day_runs(days: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
@@ -40,28 +46,42 @@ def merge_intervals(
     )
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], slot_seconds: int = SECONDS_PER_HOUR) -> DataFrame:
-    """Add the struct ``previous``: the row before, among those of the same key, or null for the first.
+def busy_keys(rows: DataFrame, keys: Sequence[str], busy_rows: int = BUSY_ROWS) -> DataFrame | None:
+    """The keys with too many rows to sort in one task, or ``None`` if there are none. They are broadcast if few."""
+    busy = materialize(rows.groupBy(*keys).count().where(f"count > {busy_rows}").select(*keys))
+    if n_busy := busy.count():
+        return busy.hint("broadcast") if n_busy <= _MOST_BROADCAST_KEYS else busy
+    return None
+
 
-    Rows must be distinct. They are ordered by ``ts``, then by their other columns. A plain ``lag`` would sort a
-    key's whole history in one task. Here the history is cut into slots, and each slot is handed a copy of the
-    last row before it, however far back that lies.
+def with_previous(rows: DataFrame, keys: Sequence[str], busy: DataFrame | None) -> DataFrame:
+    """The distinct rows, each with the values of the row before it in its key as ``previous_<column>``.
+
+    Rows are ordered by ``ts``, then by their other columns. A plain ``lag`` sorts a key's whole history in one task,
+    which is fine for most keys. The :func:`busy_keys` are cut into hours instead; the result is the same.
     """
     values = ["ts", *(name for name in rows.columns if name not in (*keys, "ts"))]
-    per_key = f"PARTITION BY {', '.join(keys)}"
-    own = rows.selectExpr(*keys, f"{time_slot('ts', slot_seconds)} AS slot", f"struct({', '.join(values)}) AS item")
-    # The maximum of a struct needs a sort, so a lone time is taken out of it.
-    last_item = "max(item)" if len(values) > 1 else "struct(max(item.ts) AS ts)"
+    slotted = rows.selectExpr("*", "0L AS slot", "true AS is_own")
+    if busy is not None:
+        hours = _by_hour(slotted.join(busy, list(keys), "semi"), keys, values)
+        slotted = slotted.join(busy, list(keys), "anti").unionByName(hours)
+    in_order = f"PARTITION BY {', '.join(keys)}, slot ORDER BY {', '.join(values)}"
+    differs = " OR ".join(f"{name} IS DISTINCT FROM previous_{name}" for name in values)
+    return (
+        slotted.selectExpr("*", *(f"lag({name}) OVER ({in_order}) AS previous_{name}" for name in values))
+        .where(f"is_own AND ({differs})")
+        .drop("slot", "is_own")
+    )
+
+
+def _by_hour(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Make each hour a slot of its own, and hand it a copy of the last row before it, however far back that lies."""
+    own = rows.withColumns(columns(slot=time_slot("ts", SECONDS_PER_HOUR)))
+    next_slot = f"lead(slot) OVER (PARTITION BY {', '.join(keys)} ORDER BY slot)"
     handed_on = (
         own.groupBy(*keys, "slot")
-        .agg(*named(item=last_item))
-        .withColumns(columns(slot=f"lead(slot) OVER ({per_key} ORDER BY slot)", is_own="false"))
+        .agg(*named(last_row=f"max(struct({', '.join(values)}))"))
+        .selectExpr(*keys, "last_row.*", f"{next_slot} AS slot", "false AS is_own")
         .where("slot IS NOT NULL")
     )
-    return (
-        own.selectExpr("*", "true AS is_own")
-        .unionByName(handed_on)
-        .selectExpr("*", f"lag(item) OVER ({per_key}, slot ORDER BY item) AS previous")
-        .where("is_own")
-        .selectExpr(*keys, "item.*", "previous")
-    )
+    return own.distinct().unionByName(handed_on)

@@ -64,7 +64,7 @@ def approx_upload_delay(spark: SparkSession, folder: str) -> DataFrame:
 def dropout_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each enrolment's risk of sending nothing in its last week. The held-out quality is logged."""
     study = open_study(spark, folder)
-    features = dropout.dropout_features(study.daily_counts(), study.surveys(), study.overview(), study.config)
+    features = dropout.dropout_features(study.dated_records(), study.surveys(), study.overview(), study.config)
     return dropout.fit_dropout_model(features).predictions
 
 
@@ -78,4 +78,4 @@ def mood_from_sensing(spark: SparkSession, folder: str) -> DataFrame:
 def coverage_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each enrolment's pattern of sensed study days, and the cluster of similar patterns that it belongs to."""
     study = open_study(spark, folder)
-    return profiles.cluster_patterns(profiles.coverage_patterns(study.daily_counts(), study.overview(), study.config))
+    return profiles.cluster_patterns(profiles.coverage_patterns(study.dated_records(), study.overview(), study.config))

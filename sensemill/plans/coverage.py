@@ -32,7 +32,7 @@ def survey_span(spark: SparkSession, folder: str) -> DataFrame:
 def sensed_day_count(spark: SparkSession, folder: str) -> DataFrame:
     """The number of days on which each account sent core data, ordered by account."""
     study = open_study(spark, folder)
-    return coverage.sensed_day_count(study.daily_counts(), study.config).orderBy("user_id")
+    return coverage.sensed_day_count(study.dated_records(), study.config).orderBy("user_id")
 
 
 def sensing_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +55,7 @@ def missing_sensing_days(spark: SparkSession, folder: str) -> DataFrame:
     """The study days on which an account sent no core data, ordered by account and date."""
     study = open_study(spark, folder)
     return (
-        coverage.missing_days(study.daily_counts(), study.overview(), study.config)
+        coverage.missing_days(study.dated_records(), study.overview(), study.config)
         .selectExpr("user_id", "part_code", "day AS missing_date", "day_index AS day_position")
         .orderBy("user_id", "missing_date", "part_code")
     )
@@ -71,5 +71,5 @@ def days_recovered_by_new_events(spark: SparkSession, folder: str) -> DataFrame:
     """The missing study days that decoding the event log would fill."""
     study = open_study(spark, folder)
     config = study.config
-    new_daily = coverage.daily_counts(sensor_times(study.events(), config.core_sensors, config), config)
-    return coverage.recovered_days(study.daily_counts(), new_daily, study.overview(), config)
+    new_dated = coverage.dated_records(sensor_times(study.events(), config.core_sensors, config), config)
+    return coverage.recovered_days(study.dated_records(), new_dated, study.overview(), config)

@@ -43,7 +43,7 @@ def coverage_windows_map(spark: SparkSession, folder: str) -> DataFrame:
 def participant_sensed_days(spark: SparkSession, folder: str) -> DataFrame:
     """Each participant's days with core data, summed over their accounts; null if there are none."""
     study = open_study(spark, folder)
-    return report.participant_sensed_days(study.daily_counts(), study.enrolments(), study.config)
+    return report.participant_sensed_days(study.dated_records(), study.enrolments(), study.config)
 
 
 def missing_day_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +71,7 @@ def study_day_coverage_long(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensed_days_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """The cohort in five bins by its number of sensed days."""
-    return cohort.sensed_days_histogram(_cohort(open_study(spark, folder)))
+    return cohort.sensed_days_histogram(_cohort_totals(spark, folder))
 
 
 def missed_pct_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,13 +81,14 @@ def missed_pct_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def coverage_box_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot statistics of the cohort's sensed days and missed surveys."""
-    return cohort.box_summary(_cohort(open_study(spark, folder)))
+    return cohort.box_summary(_cohort_totals(spark, folder))
 
 
 def cohort_yield_charts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the bars of all cohort charts, one folder per chart, and return them."""
     study = open_study(spark, folder)
-    return write_output(cohort.yield_charts(_cohort(study), study.config), output, partition_by="chart")
+    cohort_report = _core_summary(study).where("has_survey")
+    return write_output(cohort.yield_charts(cohort_report, study.config), output, partition_by="chart")
 
 
 def _core_summary(study: StudyData) -> DataFrame:
@@ -96,5 +97,6 @@ def _core_summary(study: StudyData) -> DataFrame:
     return report.participant_summary(core_counts, study.surveys(), study.enrolments(), study.config)
 
 
-def _cohort(study: StudyData) -> DataFrame:
-    return _core_summary(study).where("has_survey")
+def _cohort_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The report's rows with its counts only, which need no runs or lists."""
+    return survey_compliance(spark, folder).join(participant_sensed_days(spark, folder), "part_code_harm")

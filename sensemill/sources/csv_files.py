@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType, TimestampType
 
 from sensemill.config import DEFAULT_CONFIG
-from sensemill.functions.expressions import identifier, lower_case_columns, named
+from sensemill.functions.expressions import identifier, lower_case_columns, named, nested_as_json
 from sensemill.functions.times import from_time_text
 from sensemill.functions.values import from_text
 from sensemill.schemas import EXPORT_TYPES, TEXT
@@ -57,7 +57,7 @@ def write_extract(rows: DataFrame, path: str, upper_case: bool = False) -> None:
     if upper_case:
         rows = rows.toDF(*(name.upper() for name in rows.columns))
     formats = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    rows.write.options(**_DIALECT, **formats).csv(path)
+    nested_as_json(rows).write.options(**_DIALECT, **formats).csv(path)
 
 
 def _read_text(spark: SparkSession, path: str, **options: object) -> DataFrame:

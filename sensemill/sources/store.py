@@ -89,17 +89,23 @@ class StudyStore:
         """The names of the batches that the table has taken in, oldest first."""
         return [write.batch for write in self._history(table) if write.batch]
 
+    def version(self, table: str) -> int:
+        """A number that rises with every change to the table, also across a drop."""
+        return self._existing_history(table)[-1].number
+
     def read(self, table: str, batch: str | None = None) -> DataFrame:
         """The table's rows as of now, or only those that one batch wrote."""
         history = self._existing_history(table)
-        schema = self._schema_of(history)
         folders = [write.folder for write in history if write.batch == batch] if batch else self._folders(history)
-        if not folders:
-            nulls = [f"{null_of(field.dataType)} AS {identifier(field.name)}" for field in schema]
-            return self.spark.range(1).selectExpr(*nulls).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.root / history[0].table)
-        rows = reader.parquet(*(literal_path(self.root / name) for name in folders))
-        return rows.selectExpr(*map(identifier, schema.names))
+        return self._read_folders(history, folders)
+
+    def read_since(self, table: str, version: int) -> DataFrame | None:
+        """The rows appended after a version, or ``None`` if the table has changed in another way since."""
+        history = self._existing_history(table)
+        later = [write for write in history if write.number > version]
+        if history[0].number > version or any(write.mode != _APPEND for write in later):
+            return None
+        return self._read_folders(history, [write.folder for write in later])
 
     def create(self, table: str, schema: StructType) -> None:
         """Create an empty table. An existing one is left alone."""
@@ -150,6 +156,15 @@ class StudyStore:
         writes = map(_Write.at, self.root.glob("*/_write=*"))
         return [self.root / write.folder for write in writes if write.folder not in used and write.mode != _DROP]
 
+    def _read_folders(self, history: list[_Write], folders: list[str]) -> DataFrame:
+        schema = self._schema_of(history)
+        if not folders:
+            nulls = [f"{null_of(field.dataType)} AS {identifier(field.name)}" for field in schema]
+            return self.spark.range(1).selectExpr(*nulls).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.root / history[0].table)
+        rows = reader.parquet(*(literal_path(self.root / name) for name in folders))
+        return rows.selectExpr(*map(identifier, schema.names))
+
     def _write(self, table: str, rows: DataFrame, mode: str, batch: str, partition_by: str | None) -> bool:
         if not re.fullmatch(r"[\w-]*", batch, re.ASCII):
             raise ValueError(f"A batch name may hold letters, digits, '_' and '-' only, not {batch!r}")

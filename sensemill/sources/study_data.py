@@ -15,11 +15,13 @@ from sensemill.operators.combine import stack
 from sensemill.operators.envelope import combine_logs
 from sensemill.operators.surveys import stack_versions
 from sensemill.schemas import DUMP_SCHEMAS, SENSOR_RECORDS, TIMED_SENSORS, record_columns
+from sensemill.session import side_by_side
 from sensemill.sources.filesystem import Folder, literal_path
 from sensemill.sources.store import StudyStore, read_config
 from sensemill.sources.upload_tasks import READ
 
 SURVEY_VERSIONS = ("old", "new")
+VERSIONS_PREFIX = "tables_at"
 
 
 class StudyData(ABC):
@@ -56,6 +58,10 @@ class StudyData(ABC):
         """Sensor rows per account, sensor and day."""
         return coverage.daily_counts(self.records(), self.config)
 
+    def dated_records(self) -> DataFrame:
+        """Sensor rows with their day and a count, whichever is cheaper: single rows or daily counts."""
+        return coverage.dated_records(self.records(), self.config)
+
     def enrolments(self) -> DataFrame:
         """The pairs of code and account."""
         return identity.enrolments(self.accounts(), self.config)
@@ -80,7 +86,7 @@ class StudyData(ABC):
 
 
 class StoredStudy(StudyData):
-    """A study's store, as ingest fills it."""
+    """A study's store, as ingest fills it. While its daily summary is current, coverage reads no sensor table."""
 
     def __init__(self, store: StudyStore) -> None:
         self.store, self.spark, self.config = store, store.spark, store.config
@@ -92,16 +98,23 @@ class StoredStudy(StudyData):
         return self.store.read(name)
 
     def records(self) -> DataFrame:
-        def as_records(sensor: str) -> DataFrame:
-            own = {record: name for name, record in record_columns(sensor).items()} | {"sensor": f"'{sensor}'"}
-            values = (f"{own.get(field.name, null_of(field.dataType))} AS {field.name}" for field in SENSOR_RECORDS)
-            return self.table(sensor).selectExpr(*values)
+        return stack(side_by_side(self.spark, lambda sensor: as_records(self.table(sensor), sensor), TIMED_SENSORS))
+
+    def daily_counts(self) -> DataFrame:
+        return self._summary() if self._summary_is_current() else super().daily_counts()
 
-        return stack(map(as_records, TIMED_SENSORS))
+    def dated_records(self) -> DataFrame:
+        return self._summary() if self._summary_is_current() else super().dated_records()
 
     def events(self) -> DataFrame:
         return self.table(schemas.RAW_EVENTS).where(f"status = '{READ}'").drop("status", "feed", "reason", "n_rows")
 
+    def _summary(self) -> DataFrame:
+        return self.table(schemas.DAILY_SUMMARY).select("user_id", "sensor", "day", *coverage.ADD_UP_COUNTS)
+
+    def _summary_is_current(self) -> bool:
+        return self.store.batches(schemas.DAILY_SUMMARY)[-1:] == [sensor_versions(self.store)]
+
 
 class StudyDump(StudyData):
     """A folder with one ``<name>.parquet`` for each of :data:`sensemill.schemas.DUMP_SCHEMAS` that a job needs."""
@@ -137,6 +150,17 @@ def open_study(spark: SparkSession, folder: str) -> StudyData:
     return StoredStudy(StudyStore(spark, folder))
 
 
+def sensor_versions(store: StudyStore) -> str:
+    """The versions of the timed sensor tables as one name. A summary of those tables is written under it."""
+    return "-".join([VERSIONS_PREFIX, *(str(store.version(sensor)) for sensor in TIMED_SENSORS)])
+
+
+def as_records(rows: DataFrame, sensor: str) -> DataFrame:
+    """Rows of a sensor's table in the form of the stacked records."""
+    own = {record: name for name, record in record_columns(sensor).items()} | {"sensor": f"'{sensor}'"}
+    return rows.selectExpr(*(f"{own.get(f.name, null_of(f.dataType))} AS {f.name}" for f in SENSOR_RECORDS))
+
+
 def sensor_table(records: DataFrame, sensor: str) -> DataFrame:
     """One sensor's records, under the column names of the sensor's own table."""
     renamed = [f"{record} AS {name}" for name, record in record_columns(sensor).items()]

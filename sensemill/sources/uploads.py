@@ -16,7 +16,7 @@ from sensemill.functions.expressions import columns, literal
 from sensemill.functions.identifiers import upload_platform
 from sensemill.session import materialize
 from sensemill.sources import upload_tasks
-from sensemill.sources.filesystem import Folder
+from sensemill.sources.filesystem import Folder, literal_path
 
 cloudpickle.register_pickle_by_value(upload_tasks)
 
@@ -52,6 +52,13 @@ def upload_name(path: str, root: Folder) -> str:
     return f"substr({path}, {len(root.path) + 2})"
 
 
+def read_upload_list(spark: SparkSession, path: str) -> DataFrame:
+    """The uploads named in a text file, one per line. Whatever stands before ``phone/`` in a path is dropped."""
+    return spark.read.text(literal_path(path)).selectExpr(
+        f"regexp_replace(value, '^.*/(?={PHONE_FOLDER}/)', '') AS upload"
+    )
+
+
 def only_uploads(files: DataFrame) -> DataFrame:
     """The files that are uploads, with their ``platform``. Backups, journals and other strays are left out."""
     return files.withColumns(columns(platform=upload_platform("upload"))).where("platform IS NOT NULL")
