@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Constant = str | int | float | date | list | tuple
+Constant = str | int | float | date | list | tuple | Mapping
 
 
 def literal(value: Constant) -> str:
@@ -17,6 +17,8 @@ def literal(value: Constant) -> str:
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
     if isinstance(value, date):
         return f"DATE '{value}'"
+    if isinstance(value, Mapping):
+        return f"map({', '.join(literal(item) for pair in value.items() for item in pair)})"
     if isinstance(value, (list, tuple)):
         return f"array({', '.join(map(literal, value))})"
     return f"{value!r}D" if isinstance(value, float) else str(value)
@@ -45,7 +47,7 @@ def case(branches: Mapping[str, str], otherwise: str = "NULL") -> str:
 
 def look_up(key: str, table: Mapping[Constant, Constant]) -> str:
     """The value that a small fixed table holds for a key."""
-    return f"try_element_at(map({', '.join(literal(item) for pair in table.items() for item in pair)}), {key})"
+    return f"try_element_at({literal(table)}, {key})"
 
 
 def let(name: str, value: str, body: str) -> str:

@@ -60,7 +60,9 @@ def from_time_text(text: str, zone: str) -> str:
         {matches(text, r":[0-9.]++ ?[A-Za-z+-]"): "''", f"contains({text}, ':')": literal(f" {zone}")},
         otherwise=literal(f" 00:00:00 {zone}"),
     )
-    return f"if({is_numeral(text)}, {from_epoch_text(text)}, try_cast(concat({text}, {lacking}) AS TIMESTAMP_LTZ))"
+    # Without a date, Spark would put a time on the current day.
+    has_date = matches(text, r"\A *[+-]?[0-9]{4,}-")
+    return case({has_date: f"try_cast(concat({text}, {lacking}) AS TIMESTAMP_LTZ)"}, otherwise=from_epoch_text(text))
 
 
 def from_datestamp(text: str) -> str:

@@ -11,6 +11,8 @@ from sensemill.functions.expressions import case, matches
 # Spark's casts would also take "NaN", "1d" and "0x1p3", which no sensor means as a number.
 NUMERAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
+_NOT_ZERO = "^[^eE]*[1-9]"
+
 
 def is_numeral(text: str) -> str:
     """Whether text is a decimal numeral, outer spaces aside."""
@@ -44,12 +46,15 @@ def to_bigint(text: str) -> str:
 
 def to_flag(text: str) -> str:
     """``true`` or ``false``, or a numeral, which is true unless it is zero."""
-    return case({f"{text} = 'true'": "true", f"{text} = 'false'": "false", is_numeral(text): matches(text, "^[^eE]*[1-9]")})
+    words = {f"{text} = '{word}'": word for word in ("true", "false")}
+    return case(words | {is_numeral(text): matches(text, _NOT_ZERO)})
 
 
 def to_code(text: str) -> str:
     """A numeric code in a form that compares by value, so that ``2.0`` equals ``2`` and ``2.4`` does not."""
-    return to_decimal(text, 38, 19)
+    rounds_to_zero = f"abs(try_cast({text} AS DOUBLE)) < 1e-19D AND {matches(text, _NOT_ZERO)}"
+    by_form = {is_short_integer(text): f"try_cast({text} AS BIGINT)", f"{is_numeral(text)} AND {rounds_to_zero}": "NULL"}
+    return case(by_form, otherwise=to_decimal(text, 38, 19))
 
 
 def from_text(text: str, data_type: T.DataType) -> str:

@@ -7,12 +7,13 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from sensemill.functions.expressions import named, one_of
+from sensemill.functions.expressions import columns, named, one_of
 from sensemill.ingest.ledger import UNREAD_STATUSES, update_ledger, upload_statuses
 from sensemill.ingest.routing import land_events, raise_if_failed, route_batches
 from sensemill.operators.envelope import normalize
 from sensemill.schemas import select_sensors
 from sensemill.sources.store import StudyStore
+from sensemill.sources.upload_tasks import READ
 from sensemill.sources.uploads import pending, read_uploads
 
 logger = logging.getLogger(__name__)
@@ -33,7 +34,9 @@ def ingest_uploads(
     if news.isEmpty():
         logger.info("No new uploads")
     else:
-        land_events(store, normalize(news, "status"))
+        # The row that stands for a file without events must not take an account from the file's name.
+        account = columns(user_id=f"if(status = '{READ}', user_id, NULL)")
+        land_events(store, normalize(news, "status").withColumns(account))
     failures = route_batches(store, selected)
     update_ledger(store, failures)
     raise_if_failed(failures)

@@ -46,7 +46,7 @@ def cluster_patterns(enrolments: DataFrame, clusters: int = 4, starts: int = 4)
     )
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, weightCol="weight", tol=0.0, maxIter=100).fit(patterns)
+        return KMeans(k=min(clusters, n_patterns), seed=seed, weightCol="weight", tol=0.0, maxIter=100).fit(patterns)
 
     models = side_by_side(patterns.sparkSession, fit, range(starts))
     assigned = min(models, key=lambda model: round(model.summary.trainingCost, 6)).transform(patterns)

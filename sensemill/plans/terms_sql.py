@@ -194,7 +194,8 @@ parsed AS MATERIALIZED (
 
 def _health_date(key: str) -> str:
     text = f"replace(replace({value(key)}, 'am Vormittag', 'AM'), 'am Namittag', 'PM')"
-    return f"try_strptime({text}, ['%Y-%m-%d %H:%M:%S %z', '%Y-%m-%d %I:%M:%S %p %z'])"
+    parsed = f"try_strptime({text}, ['%Y-%m-%d %H:%M:%S %z', '%Y-%m-%d %I:%M:%S %p %z'])"
+    return f"CASE WHEN TRY_CAST(left({text}, 10) AS DATE) IS NOT NULL THEN {parsed} END"
 
 
 # One row per entry, with its time and, for intervals, its end; ``decoded`` keeps the usable ones.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, StructType, TimestampType
+from pyspark.sql.types import DataType, DoubleType, StructType, TimestampType
 
 from sensemill.config import DEFAULT_CONFIG
 from sensemill.functions.expressions import identifier, lower_case_columns, named, nested_as_json
@@ -33,7 +33,7 @@ def find_exports(spark: SparkSession, folder: str) -> dict[str, str]:
 
 def read_export(spark: SparkSession, path: str, types: Mapping[str, DataType] = EXPORT_TYPES) -> DataFrame:
     """Read an export by its own header, in lower case. Empty text is null; columns without a type stay text."""
-    rows = _read_text(spark, path, multiLine=True)
+    rows = _read_text(spark, path, multiline=True)
     return rows.select(*named(**{name: from_text(identifier(name), types.get(name, TEXT)) for name in rows.columns}))
 
 
@@ -46,7 +46,7 @@ def read_extract(
         zone: The zone of times that are written without an offset.
         multiline: Set to false if no value holds a line break, so that one large file is read by many tasks.
     """
-    rows = _read_text(spark, path, multiLine=multiline, nullValue=_UNUSED_NULL_MARKER)
+    rows = _read_text(spark, path, multiline, nullValue=_UNUSED_NULL_MARKER)
     if missing := [name for name in schema.names if name not in rows.columns]:
         raise ValueError(f"The extract {path} lacks the columns {missing}")
     return rows.select(*named(**{field.name: _typed(identifier(field.name), field.dataType, zone) for field in schema}))
@@ -60,12 +60,18 @@ def write_extract(rows: DataFrame, path: str, upper_case: bool = False) -> None:
     nested_as_json(rows).write.options(**_DIALECT, **formats).csv(path)
 
 
-def _read_text(spark: SparkSession, path: str, **options: object) -> DataFrame:
+def _read_text(spark: SparkSession, path: str, multiline: bool, **options: str) -> DataFrame:
+    exact_path = literal_path(path)
+    reader = spark.read.options(**_DIALECT, **options)
+    # When it looks for a header that may span lines, Spark takes even an escaped path for a pattern.
+    header = reader.csv(exact_path, multiLine=multiline and exact_path == path).schema
     # Parts with differing headers must fail, not be lined up by position.
     in_parts = Folder(spark, path).has_folder("")
-    reader = spark.read.options(**_DIALECT, **options, enforceSchema=not in_parts)
-    return lower_case_columns(reader.csv(literal_path(path)))
+    return lower_case_columns(reader.csv(exact_path, header, multiLine=multiline, enforceSchema=not in_parts))
 
 
 def _typed(text: str, data_type: DataType, zone: str) -> str:
+    """Unlike a sensor's reading, a stored double may be NaN or infinite and must come back as such."""
+    if isinstance(data_type, DoubleType):
+        return f"try_cast({text} AS DOUBLE)"
     return from_time_text(text, zone) if isinstance(data_type, TimestampType) else from_text(text, data_type)
