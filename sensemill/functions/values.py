@@ -52,8 +52,8 @@ def to_flag(text: str) -> str:
 
 def to_code(text: str) -> str:
     """A numeric code in a form that compares by value, so that ``2.0`` equals ``2`` and ``2.4`` does not."""
-    rounds_to_zero = f"abs(try_cast({text} AS DOUBLE)) < 1e-19D AND {matches(text, _NOT_ZERO)}"
-    by_form = {is_short_integer(text): f"try_cast({text} AS BIGINT)", f"{is_numeral(text)} AND {rounds_to_zero}": "NULL"}
+    rounds_to_zero = f"{is_numeral(text)} AND abs(try_cast({text} AS DOUBLE)) < 1e-19D AND {matches(text, _NOT_ZERO)}"
+    by_form = {is_short_integer(text): f"try_cast({text} AS BIGINT)", rounds_to_zero: "NULL"}
     return case(by_form, otherwise=to_decimal(text, 38, 19))
 
 

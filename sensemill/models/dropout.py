@@ -28,7 +28,7 @@ _OUTPUT = ("user_id", "part_code", "held_out", "dropped")
 def dropout_features(
     dated: DataFrame, surveys: DataFrame, overview: DataFrame, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """One row per participant's enrolment: its sensing and surveys in the observed weeks, and whether it ``dropped``."""
+    """Each participant's enrolment with its sensing and surveys in the observed weeks, and if it ``dropped``."""
     if config.study_days < (OBSERVED_WEEKS + 1) * WEEK:
         raise ValueError("The study's last week must come after the observed ones")
     per_day = {"sensed_days": "count(n_rows)", "sensor_days": "sum(n_sensors)", "survey_days": "count(n_surveys)"}

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def contract(batches: Iterable[pa.RecordBatch], chunk_edges: int) -> Iterator[pa.RecordBatch]:
+def collapse(batches: Iterable[pa.RecordBatch], chunk_edges: int) -> Iterator[pa.RecordBatch]:
     """Replace each chunk of edges by stars that connect the same nodes. Memory is bounded by the chunk."""
     held: list[pa.RecordBatch] = []
     for batch in batches:

@@ -1,6 +1,6 @@
 """Connected components of a graph of any size and diameter.
 
-Each task first contracts the edges that it holds. What is left is joined by alternating large-star and small-star
+Each task first collapses the edges that it holds. What is left is joined by alternating large-star and small-star
 steps (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). They never add edges, and a chain of
 n nodes needs about log n of them.
 """
@@ -25,11 +25,11 @@ def connected_components(edges: DataFrame, chunk_edges: int = 500_000) -> DataFr
 
     Args:
         edges: Two columns of text or numbers. The more neighbouring edges share a partition, the fewer steps follow.
-        chunk_edges: The most edges that a task contracts at a time.
+        chunk_edges: The most edges that a task collapses at a time.
     """
     ends = ", ".join(map(identifier, edges.columns))
     links = edges.selectExpr(f"greatest({ends}) AS high", f"least({ends}) AS low")
-    links = materialize(links.mapInArrow(partial(component_tasks.contract, chunk_edges=chunk_edges), links.schema))
+    links = materialize(links.mapInArrow(partial(component_tasks.collapse, chunk_edges=chunk_edges), links.schema))
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))
     return links.toDF("node", "component")

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from sensemill.config import DEFAULT_CONFIG, StudyConfig
-from sensemill.functions.expressions import case, columns, let, literal, look_up, matches, named, one_of
+from sensemill.functions.expressions import case, columns, literal, look_up, matches, named, one_of
 from sensemill.functions.identifiers import IOS
 from sensemill.operators.combine import stack
 from sensemill.operators.envelope import PAYLOAD_BYTES
@@ -110,9 +110,9 @@ def with_verdict(events: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> Dat
     )
 
 
-def rejects(judged: DataFrame) -> DataFrame:
+def rejects(checked: DataFrame) -> DataFrame:
     """The events that :func:`with_verdict` found fault with, and their original bytes."""
-    return judged.where("reason IS NOT NULL").selectExpr(
+    return checked.where("reason IS NOT NULL").selectExpr(
         "platform", "upload", "row_no", "event_id", "reason", f"{PAYLOAD_BYTES} AS event_data"
     )
 
@@ -198,7 +198,8 @@ def _device_info(events: DataFrame, config: StudyConfig) -> DataFrame:
     # Both sides are down to an upload's distinct devices by now, so the window is small.
     per_upload = "OVER (PARTITION BY os, upload)"
     owner = {
-        name: f"if(first_row IS NULL, min_by({name}, first_row) {per_upload}, {name})" for name in ("user_id", "device_id")
+        name: f"if(first_row IS NULL, min_by({name}, first_row) {per_upload}, {name})"
+        for name in ("user_id", "device_id")
     }
     return (
         stack([seen, described])

@@ -22,7 +22,7 @@ WRAPPED_LIST_CODES = (9, 10, 22)
 
 
 def repair_payloads(events: DataFrame) -> DataFrame:
-    """Judge each event that should hold a JSON object, and close the iOS payloads that were cut off.
+    """Check each event that should hold a JSON object, and close the iOS payloads that were cut off.
 
     Adds ``state``: ``valid``, ``repaired`` or ``malformed``. A malformed event's payload becomes null.
     """

@@ -139,7 +139,8 @@ def _account_summaries(daily: DataFrame, config: StudyConfig) -> DataFrame:
         core_days=f"array_distinct(flatten({core_days}))",
         **ADD_UP_COUNTS,
     )
-    return day_runs(daily.repartition("user_id"), ["user_id", "sensor"], **ADD_UP_COUNTS).groupBy("user_id").agg(*summary)
+    runs = day_runs(daily.repartition("user_id"), ["user_id", "sensor"], **ADD_UP_COUNTS)
+    return runs.groupBy("user_id").agg(*summary)
 
 
 def _missed_days(config: StudyConfig) -> str:

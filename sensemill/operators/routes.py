@@ -261,7 +261,9 @@ ROUTES = (
     ),
     _android("SCREEN", [136], timestamp=_ENVELOPE_TIME, lockstate="screen_state"),
     _android("BATTERY_LEVEL", [171], timestamp=_ENVELOPE_TIME, battery_left="level"),
-    _android("BATTERY_STATE", [171], timestamp=_ENVELOPE_TIME, battery_state=_labelled("state", ANDROID_BATTERY_STATES)),
+    _android(
+        "BATTERY_STATE", [171], timestamp=_ENVELOPE_TIME, battery_state=_labelled("state", ANDROID_BATTERY_STATES)
+    ),
     _android(
         "STEPS",
         [202],

@@ -51,8 +51,8 @@ def expand_json_payloads(
 
 def repair_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Every payload that should be a JSON object, marked as valid, repaired or malformed."""
-    judged = payloads.repair_payloads(open_study(spark, folder).events())
-    return judged.select(*_EVENT_KEY, "event_id", "state", "payload")
+    checked = payloads.repair_payloads(open_study(spark, folder).events())
+    return checked.select(*_EVENT_KEY, "event_id", "state", "payload")
 
 
 def explode_list_payloads(spark: SparkSession, folder: str) -> DataFrame:

@@ -101,13 +101,15 @@ def uploads_of(events: Iterable[dict]) -> dict[str, bytes]:
     by_upload: dict[str, list[dict]] = {}
     for event in events:
         by_upload.setdefault(event["upload"], []).append(event)
-    ios = ("user_id", "event_id", "event_time", "event_data", "device_id")
-    return {
-        path: sqlite_file(", ".join(ios), [tuple(e[name] for name in ios) for e in own])
-        if path.endswith(".db")
-        else sqlite_file("data, timestamp, data_type", [(e["event_data"], e["event_time"], e["data_type"]) for e in own])
-        for path, own in by_upload.items()
-    }
+
+    def as_file(path: str, own: list[dict]) -> bytes:
+        if path.endswith(".db"):
+            sources = {name: name for name in ("user_id", "event_id", "event_time", "event_data", "device_id")}
+        else:
+            sources = {"data": "event_data", "timestamp": "event_time", "data_type": "data_type"}
+        return sqlite_file(", ".join(sources), [tuple(event[name] for name in sources.values()) for event in own])
+
+    return {path: as_file(path, own) for path, own in by_upload.items()}
 
 
 def files_frame(spark: SparkSession, files: Mapping[str, bytes]) -> DataFrame:

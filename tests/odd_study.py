@@ -18,7 +18,7 @@ from tests.support import utc
 
 FIRST_DAY = utc("2024-10-24 00:00")
 ACCOUNTS = [f"acc{number}" for number in range(9)] + ["ACC1", " acc2"]
-CODES = ["MC_1001", "MC_1001_b", "MC_10012", "BMC_2004", "MC_3005", "MC_3007", "mc_1001", " MC_3005", "tester", "", None]
+CODES = [*"MC_1001 MC_1001_b MC_10012 BMC_2004 MC_3005 MC_3007 mc_1001".split(), " MC_3005", "tester", "", None]
 TYPOS = ["MC_100", "MC_10011", "MC_3006", "MC_1⁰01", " bmc_2004 ", "MC_9999", "MC_1001_b" * 9, "t", "MC__1001"]
 TEXTS = ['a "b", c', "back\\slash\\", "two\nlines", "cr\r\nlf", " padded ", "🙂", "#", "NULL", "", None]
 
@@ -37,6 +37,7 @@ _HEALTH_DATES = [
     "2024-02-30 1:00:00 +0100",
     "yesterday",
 ]
+_DISCHARGE_DATES = ["3.4.2024", "03.04.2024", "31.2.2024", " 3.4.2024", "3.4.24", "2024-04-03", "3.4.2024\n", None]
 _OBJECT_KEYS = {
     ("ios", 151): "latitude longitude accuracy altitude",
     ("ios", 152): "latitude longitude accuracy",
@@ -67,7 +68,7 @@ _LIST_KEYS = {
     211: "address type date read body thread_id",
 }
 
-# JSON texts that SQL can judge too, and further ones for comparison with a parser.
+# JSON texts that SQL can read too, and further ones for comparison with a parser.
 _VALUES = '0 1 2 3 2.0 -2.5 127.5 40000 47.3768865 null true false "1" "true" "5." ".5" "" "n/a" "disconnected"'.split()
 _VALUES += ['" 7 "', '"a,b:c"', '"{x}"', r'"q\"\\"', '"ü📶"', "[1,2.5]", '{"k":"v"}']
 _EXTREME_VALUES = "1e2 1E400 1e-400 1.50 999.9999995 9223372036854775807.5 0.49999999999999999999".split()
@@ -85,7 +86,10 @@ def odd_events(random: Random, count: int, extreme: bool = False) -> list[dict]:
         time = random.choice([_EPOCH + 43_200 * random.randrange(40)] * 12 + [None, 0, 1, _EPOCH * 1000, 2**31 - 1])
         columns = {"event_time": time, "arrived_at": ARRIVAL + timedelta(days=random.choice([0, 280, 300]))}
         if platform == "ios":
-            ids = {"user_id": random.choice([account] * 8 + [None, "acc7"]), "device_id": random.choice(["p", "q", "", None])}
+            ids = {
+                "user_id": random.choice([account] * 8 + [None, "acc7"]),
+                "device_id": random.choice(["p", "q", "", None]),
+            }
             event = ios_event(code, payload, upload=f"phone/a{account}/{account}_{_EPOCH}_mca.db", **ids, **columns)
         else:
             event = android_event(code, payload, upload=f"phone/a_{account}/{_EPOCH}123_{account}.dbr", **columns)
@@ -97,7 +101,8 @@ def odd_records(random: Random, count: int) -> list[dict]:
     """Sensor rows, a third of them from one account."""
     rows = []
     for _ in range(count):
-        sensor = random.choice([*TIMED_SENSORS, *["LOCATION"] * 8, *["SCREEN", "LOCATION_PING", "BLUETOOTH", "STEPS"] * 3])
+        frequent = ["LOCATION"] * 8 + ["SCREEN", "LOCATION_PING", "BLUETOOTH", "STEPS"] * 3
+        sensor = random.choice([*TIMED_SENSORS, *frequent])
         ts = None if random.random() < 0.03 else _moment(random)
         readings = {
             "end_ts": ts and random.choice([None, ts + timedelta(minutes=5)]),
@@ -136,7 +141,7 @@ def write_odd_dump(folder: Path, seed: int = 1) -> Path:
             {
                 "response_id": number,
                 "participantcode": code,
-                "datestamp": random.choice(untimed) if random.random() < 0.04 else f"{_moment(random):%Y-%m-%d %H:%M:%S}",
+                "datestamp": random.choice(untimed) if random.random() < 0.04 else f"{_moment(random):%F %T}",
                 "mood": random.choice([1, 4, 7, None]),
                 **{name: random.choice(pool) for name, pool in extra.items()},
             }
@@ -162,7 +167,7 @@ def write_odd_dump(folder: Path, seed: int = 1) -> Path:
                 "former_values": random.choice([*TEXTS, "ab" + "🙂" * 9_999]),
             }
             for name in ("$endOfRehaDay", "$endofrehaday", "$endOfRehaDay ")
-            for value in ("3.4.2024", "03.04.2024", "31.2.2024", " 3.4.2024", "3.4.24", "2024-04-03", "3.4.2024\n", None)
+            for value in _DISCHARGE_DATES
         ],
         coach_messages=[{"object_id": "m", "sent_ms": -5, "message": a, "answer": b} for a in TEXTS for b in TEXTS],
         device_roster=[
@@ -174,7 +179,8 @@ def write_odd_dump(folder: Path, seed: int = 1) -> Path:
 
 def _moment(random: Random) -> datetime:
     day = random.choice([3, 3, 4, random.randrange(40)])
-    return FIRST_DAY + timedelta(days=day, hours=random.randrange(24), seconds=random.choice([0, 0, 60, 60.000001, -30]))
+    hour, second = random.randrange(24), random.choice([0, 0, 60, 60.000001, -30])
+    return FIRST_DAY + timedelta(days=day, hours=hour, seconds=second)
 
 
 def _coordinate(random: Random, off_the_globe: int) -> Decimal | None:
@@ -208,7 +214,8 @@ def _payload(random: Random, platform: str, code: int | None, values: list[str])
     if code in (902, 987):
         return random.choice(values)
     if code in (16, 21):
-        fields = [random.choice([" walking\t", f" {_EPOCH}.5"]), *(value.strip('"') for value in random.sample(values, 5))]
+        first = random.choice([" walking\t", f" {_EPOCH}.5"])
+        fields = [first, *(value.strip('"') for value in random.sample(values, 5))]
         return ",".join(fields[: random.randint(1, 6)])
     if code in (210, 211):
         simple = [value for value in _VALUES if not set(value) & set("[{\\")]
@@ -220,6 +227,7 @@ def _payload(random: Random, platform: str, code: int | None, values: list[str])
 
 def _damaged(random: Random, payload: str) -> bytes | None:
     cut = random.randrange(len(payload))
-    kinds = [payload[:-1], payload[:-2], payload[:cut], payload + random.choice(_DAMAGE), "null", "[7]", f" {payload}\n"]
+    extended = payload + random.choice(_DAMAGE)
+    kinds = [payload[:-1], payload[:-2], payload[:cut], extended, "null", "[7]", f" {payload}\n"]
     broken = [*(text.encode() for text in kinds), payload[:cut].encode() + b"\xff", b"", None]
     return random.choice(broken) if random.random() < 0.25 else payload.encode()

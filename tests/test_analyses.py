@@ -33,7 +33,7 @@ def assert_quantiles(estimates: list[float], values: list[float]) -> None:
 
 @pytest.mark.parametrize("chunk_edges", [1, 1000])
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, chunk_edges):
-    names = Random(1).sample([f"{letter}{n}" for letter in "aZü🙂￿" for n in range(30)], 150)
+    names = Random(1).sample([f"{letter}{n}" for letter in "aZü🙂\uffff" for n in range(30)], 150)
     chain, hub, cycle = names[:100], names[100:146], names[146:]
     edges = [*pairwise(chain), *((hub[0], spoke) for spoke in hub), *pairwise(cycle + cycle)]
     found = connected_components(spark.createDataFrame(edges, "a string, b string").repartition(3), chunk_edges)
@@ -107,10 +107,13 @@ def test_dropout_features_end_with_the_second_week(spark, odd_dump):
     study = open_study(spark, str(odd_dump))
     overview = study.enrolments().selectExpr("*", "DATE '2024-10-24' AS start_date", "DATE '2024-11-20' AS end_date")
     records, surveys = study.dated_records(), study.surveys()
-    early = dropout.dropout_features(records.where("day < '2024-11-07'"), surveys.where("datestamp < '2024-11-07'"), overview)
+    early = dropout.dropout_features(
+        records.where("day < '2024-11-07'"), surveys.where("datestamp < '2024-11-07'"), overview
+    )
     full = dropout.dropout_features(records, surveys, overview)
     assert rows_of(early.drop("dropped")) == rows_of(full.drop("dropped"))
-    assert set(rows_of(full.where("dropped"), "user_id")) == {("silent",), ("lone",)} and early.where("NOT dropped").isEmpty()
+    assert set(rows_of(full.where("dropped"), "user_id")) == {("silent",), ("lone",)}
+    assert early.where("NOT dropped").isEmpty()
 
 
 def test_mood_beats_the_mean_and_ignores_held_out_answers(study):
@@ -142,7 +145,8 @@ def test_profiles_are_tight_ordered_and_repeatable(study):
 
 def test_fewer_patterns_than_clusters(spark):
     rows = spark.createDataFrame([("a", "110"), ("b", "110"), ("c", "000")], "user_id string, pattern string")
-    assert rows_of(profiles.cluster_patterns(rows)) == [("a", "110", 1, 0.0), ("b", "110", 1, 0.0), ("c", "000", 2, 0.0)]
+    clustered = rows_of(profiles.cluster_patterns(rows))
+    assert clustered == [("a", "110", 1, 0.0), ("b", "110", 1, 0.0), ("c", "000", 2, 0.0)]
 
 
 @pytest.mark.parametrize("labels", [(True, True), (True, False)])

@@ -143,8 +143,8 @@ def test_verdicts(spark):
         (android_event(199, b"\xff"), None, 0),
         (ios_event(None, None), None, 0),
     ]
-    judged = decoding.with_verdict(events_frame(spark, [event for event, *_ in cases]))
-    assert [row[1:] for row in rows_of(judged, "row_no", "reason", "n_rows")] == [case[1:] for case in cases]
+    checked = decoding.with_verdict(events_frame(spark, [event for event, *_ in cases]))
+    assert [row[1:] for row in rows_of(checked, "row_no", "reason", "n_rows")] == [case[1:] for case in cases]
 
 
 def test_unknown_sensor_is_refused(mixed):

@@ -17,6 +17,7 @@ from tests import brute_force
 from tests.support import rows_of, utc
 
 ZURICH = "Europe/Zurich"
+MIDNIGHT = utc("2024-06-30 22:00")
 
 
 def evaluate(spark, expression: str, texts) -> dict:
@@ -36,7 +37,8 @@ CASES = {
     ),
     "integers at their written value": (
         values.from_text("t", BIGINT),
-        {"9223372036854775807": 2**63 - 1, "9223372036854775807.5": None, "0.49999999999999999999": 0, "1e-999999999": 0},
+        {"9223372036854775807": 2**63 - 1, "9223372036854775807.5": None}
+        | {"0.49999999999999999999": 0, "1e-999999999": 0},
     ),
     "doubles": (
         values.from_text("t", DOUBLE),
@@ -48,7 +50,8 @@ CASES = {
     ),
     "flags": (
         values.from_text("t", FLAG),
-        {"true": True, "false": False, "0.0": False, "-1": True, "1e-400": True, "0e5": False, "True": None, None: None},
+        {"true": True, "false": False, "0.0": False, "-1": True, "1e-400": True, "0e5": False}
+        | dict.fromkeys(["True", None]),
     ),
     "epoch seconds": (
         times.from_epoch_text("t"),
@@ -84,7 +87,7 @@ CASES = {
     ),
     "written times": (
         times.from_time_text("t", ZURICH),
-        dict.fromkeys(["2024-07-01 00:00:00", "2024-07-01", "2024-06-30T22:00:00Z", "1719784800"], utc("2024-06-30 22:00"))
+        dict.fromkeys(["2024-07-01 00:00:00", "2024-07-01", "2024-06-30T22:00:00Z", "1719784800"], MIDNIGHT)
         | {"2024-06-30 18:00:00.000001-04:00": utc("2024-06-30 22:00:00.000001"), "soon": None, "": None},
     ),
     "the repeated hour": (
@@ -103,10 +106,14 @@ CASES = {
         identifiers.android_account("t"),
         {"phone/a_b/17_abc.dbr": "abc", "17_a.b_c.dbr": "a", "phone/a_b/17.dbr": "", "17__a.dbr": ""},
     ),
-    "antipodes": (f"round({geo.great_circle_km('double(t)', '0', '(-double(t))', '180')})", {"0": 20015, "12.5": 20015}),
+    "antipodes": (
+        f"round({geo.great_circle_km('double(t)', '0', '(-double(t))', '180')})",
+        {"0": 20015, "12.5": 20015},
+    ),
     "scalars": (
         strict_json.json_scalar("t"),
-        {" 1.50 ": "1.50", "true": "true", r'"a\n"': "a\n", '""': ""} | dict.fromkeys(["null", "1.", "01", "[7]", '"a" "b"']),
+        {" 1.50 ": "1.50", "true": "true", r'"a\n"': "a\n", '""': ""}
+        | dict.fromkeys(["null", "1.", "01", "[7]", '"a" "b"']),
     ),
     "repair": (
         strict_json.closed_json_object("t"),
@@ -158,7 +165,8 @@ def test_python_notation_agrees_with_python(spark):
         "[{'a': None, 'b': 'None', 'c': True, 'd': -3, 'e': 2.5, 'f': \"o'clock\", 'g': 'say \"True\"'},]",
         r"[{'a': 'x\'y\x41ä\U0001f600\U000000e4\101\d\\x\v\t'}, {}]",
     ]
-    bad = ["[,]", "[None]", "[7]", "{'a': 1}", "[{'a': null}]", "[{'a': 1}] x", "[{'a': 1}", "[{'a': len('')}]", r"[{'a': '\x4'}]"]
+    bad = ["[,]", "[None]", "[7]", "{'a': 1}", "[{'a': null}]", "[{'a': 1}] x", "[{'a': 1}"]
+    bad += ["[{'a': len('')}]", r"[{'a': '\x4'}]"]
     expected = {text: [pairs(entry) for entry in ast.literal_eval(text)] for text in good} | dict.fromkeys(bad)
     assert evaluate(spark, literal_list("t"), expected) == expected
 
@@ -183,7 +191,8 @@ def parsed_by_python(text: str) -> object:
 
 
 def test_mutated_objects_agree_with_python(spark):
-    texts = mutations(['{"k":-1.50,"s":"a,b:c","n":null,"t":true}', '{"s":"\\"k\\":1","k":10e-1}', '{"k":"","s":"null"}'], 4000)
+    seeds = ['{"k":-1.50,"s":"a,b:c","n":null,"t":true}', '{"s":"\\"k\\":1","k":10e-1}', '{"k":"","s":"null"}']
+    texts = mutations(seeds, 4000)
     picked = f"if({plain_json.is_object('t')}, {plain_json.members('t', ['k', 's'])}, NULL)"
     results = evaluate(spark, f"array({strict_json.json_object('t')}, {picked})", texts)
     for text, (parsed, shortcut) in results.items():
@@ -196,7 +205,8 @@ def test_mutated_objects_agree_with_python(spark):
 
 def test_mutated_lists_agree_with_python(spark):
     texts = mutations(['{"k":[{"k":1.50,"s":"[{"},{"s":null},{}],"n":2}', '{"[{":[]}'], 3000)
-    results = evaluate(spark, f"array({strict_json.wrapped_list('t')}, {plain_json.wrapped_list('t', ['k', 's'])})", texts)
+    both_ways = f"array({strict_json.wrapped_list('t')}, {plain_json.wrapped_list('t', ['k', 's'])})"
+    results = evaluate(spark, both_ways, texts)
     for text, (parsed, shortcut) in results.items():
         value = parsed_by_python(text)
         first = next(iter(value.values()), None) if isinstance(value, dict) else None

@@ -72,8 +72,8 @@ def test_decoding_filters_at_the_scan_parses_once_and_does_not_shuffle(spark, od
 
 
 def test_filters_on_a_verdict_do_not_parse_again(spark, odd_dump):
-    judged = decoding.with_verdict(open_study(spark, str(odd_dump)).events())
-    assert plan_of(decoding.rejects(judged)).count("from_json") == plan_of(judged).count("from_json")
+    checked = decoding.with_verdict(open_study(spark, str(odd_dump)).events())
+    assert plan_of(decoding.rejects(checked)).count("from_json") == plan_of(checked).count("from_json")
 
 
 def test_all_core_sensors_share_one_scan_of_each_log(spark, odd_dump):
@@ -84,7 +84,9 @@ def test_joins_split_an_account_with_a_third_of_the_rows(unbroadcast):
     records = unbroadcast.range(90_000, numPartitions=8).selectExpr(
         "string(if(id % 3 = 0, 0, id % 3000)) AS user_id", "'LOCATION' AS sensor", "timestamp_seconds(hash(id)) AS ts"
     )
-    accounts = unbroadcast.range(3000).selectExpr("id AS line_no", "string(id) AS object_id", "concat('MC_', id + 1000) AS nickname")
+    accounts = unbroadcast.range(3000).selectExpr(
+        "id AS line_no", "string(id) AS object_id", "concat('MC_', id + 1000) AS nickname"
+    )
     labelled = identity.attach_participant(records, identity.enrolments(accounts), "user_id")
     timeline = timelines.event_timeline(records, accounts.withColumnRenamed("object_id", "user_id"))
     for joined in (labelled, timeline):

@@ -45,7 +45,8 @@ def test_the_study_starts_with_the_second_survey(spark):
 
 
 def test_compliance_is_neither_clamped_nor_multiplied_by_a_shared_code(spark):
-    surveys = surveys_frame(spark, answered("MC_0001", *[1] * 42) + answered("MC_0002", *[1] * 73) + answered("MC_0003", None))
+    answers = answered("MC_0001", *[1] * 42) + answered("MC_0002", *[1] * 73) + answered("MC_0003", None)
+    surveys = surveys_frame(spark, answers)
     enrolled = enrolled_frame(spark, [("a", "MC_0001"), ("b", "MC_0001"), ("c", "MC_0002"), ("d", "MC_0003")])
     assert rows_of(report.survey_compliance(surveys, enrolled)) == [
         ("MC_0001", 41, 29, 41.43),

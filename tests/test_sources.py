@@ -64,7 +64,8 @@ def test_cells_are_picked_by_name_and_kept_in_stored_order(spark):
 
 def test_a_folder_is_listed_and_read_whatever_its_names(spark, tmp_path):
     large = sqlite_file(ANDROID_COLUMNS, [(n, 902, "1") for n in range(1, 25_001)])
-    files = {"phone/a b/1_%41[x].dbr": large, "phone/_c/deep/_2.dbr": b"", "phone/loose.dbr": GOOD, "phone/c/x.tmp": b""}
+    files = {"phone/a b/1_%41[x].dbr": large, "phone/_c/deep/_2.dbr": b"", "phone/loose.dbr": GOOD}
+    files["phone/c/stray.tmp"] = b""
     raw = write_files(tmp_path / "raw data", files)
     read = uploads.read_uploads(uploads.list_files(spark, raw))
     assert rows_of(read.groupBy("upload").max("row_no")) == in_order(zip(files, (25_000, 0, 200)))
@@ -77,7 +78,7 @@ def test_a_folder_is_listed_and_read_whatever_its_names(spark, tmp_path):
 def test_survey_versions_are_stacked_by_name(store, tmp_path):
     exports = {
         "ema_old.csv": as_csv([("participantCode", "datestamp", "mood"), ("MC_1", "2024-03-10 02:30:00", 5)], "\r\n"),
-        "new [2].csv": "﻿" + as_csv([("datestamp", "Q1.a[x]", "participantcode"), ("0000-00-00 00:00:00", "007", "")]),
+        "new [2].csv": as_csv([("\ufeffdatestamp", "Q1.a[x]", "participantcode"), ("0000-00-00 00:00:00", "007", "")]),
         "third.CSV": as_csv([("datestamp", "participantcode")]),
     }
     folder = write_files(tmp_path / "ema", exports)
@@ -97,10 +98,11 @@ def test_survey_versions_are_stacked_by_name(store, tmp_path):
 def test_coaching_exports_keep_their_text(store, tmp_path):
     messages = list(enumerate(AWKWARD_TEXTS))
     header = ("_id", "participant", "name", "value", "formerVariableValues")
+    variable = ("v", "ObjectId(a)", "$endOfRehaDay", "3.4.2024", "x" + "🙂" * 10_000)
     exports = {
         "Dialog-Messages.csv": as_csv([("sent_ms", "message"), *messages]),
         "Participant.csv": as_csv([("_id", "nickname"), ("ObjectId(a)", "MC_1001")]),
-        "ParticipantVariableWithValue.csv": as_csv([header, ("v", "ObjectId(a)", "$endOfRehaDay", "3.4.2024", "x" + "🙂" * 10_000)]),
+        "ParticipantVariableWithValue.csv": as_csv([header, variable]),
     }
     written = load_coaching_exports(store, write_files(tmp_path / "coach", exports))
     assert sorted(written) == store.tables() == ["coach_accounts", "coach_variables", "dialog_messages", "start_times"]
@@ -115,7 +117,7 @@ def test_a_coaching_export_cannot_replace_a_sensor_table(store, tmp_path):
 
 
 def test_an_extract_round_trips(spark, tmp_path):
-    instants = [utc("2024-10-27 00:30:00.000001"), utc("2024-10-27 01:30"), utc("2024-11-03 06:30"), utc("1850-01-01"), None]
+    instants = [*map(utc, ["2024-10-27 00:30:00.000001", "2024-10-27 01:30", "2024-11-03 06:30", "1850-01-01"]), None]
     floats = [0.1 + 0.2, 1e-300, float("inf"), None]
     rows = [
         (text, instants[n % 5], floats[n % 4], Decimal("-0.000001"), n % 2 == 0)
@@ -158,7 +160,8 @@ def test_published_rows_come_back_unchanged(spark):
     """The database is a Derby inside this process's memory."""
     database = SqlDatabase("jdbc:derby:memory:published;create=true", connections=3)
     rows = [("a🙂", utc("2024-10-27 00:30:00.000001"), Decimal("47.000001"), True, None), ("b", None, None, None, 0.5)]
-    table = spark.createDataFrame(rows, "user_id string, timestamp timestamp, latitude decimal(9,6), read boolean, x double")
+    columns = "user_id string, timestamp timestamp, latitude decimal(9,6), read boolean, x double"
+    table = spark.createDataFrame(rows, columns)
     for _ in range(2):
         database.append("location", table.selectExpr("*", "map('k', 1) AS fields"))
     assert rows_of(database.read(spark, "location")) == in_order((*row, '{"k":1}') for row in rows * 2)

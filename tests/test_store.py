@@ -75,7 +75,8 @@ def test_dropping_removes_no_file(spark, store, tmp_path):
     store.drop_all()
     assert store.tables() == [] and files <= set(tmp_path.rglob("*"))
     assert store.append("a", numbers(spark, 3), batch="b") and rows_of(store.read("a")) == [(3,)]
-    assert [Path(folder).name for folder in store.unused_folders()] == ["_write=00000001.append.b", "_write=00000001.append."]
+    unused = [Path(folder).name for folder in store.unused_folders()]
+    assert unused == ["_write=00000001.append.b", "_write=00000001.append."]
     assert store.checkpoint_folder("a") != stream_state
 
 

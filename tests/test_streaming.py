@@ -75,10 +75,12 @@ def test_a_late_day_joins_two_runs(store, inbox):
     def runs_after(rows: list[dict]) -> list[tuple]:
         inbox.deliver("sensor_records", rows)
         coverage.keep_sensed_runs(inbox.stream("sensor_records"), store).awaitTermination()
-        return [(account, first.day, last.day, n) for account, first, last, n in rows_of(store.read(coverage.SENSED_RUNS))]
+        runs = rows_of(store.read(coverage.SENSED_RUNS))
+        return [(account, first.day, last.day, n) for account, first, last, n in runs]
 
     early = screens("a", "01 12:00", "02 23:30", "05 12:00") + screens("b", "01 12:00")
-    assert runs_after([*early, record("a", "SMS", "2024-01-04")]) == [("a", d, d, 1) for d in (1, 3, 5)] + [("b", 1, 1, 1)]
+    apart = [("a", 1, 1, 1), ("a", 3, 3, 1), ("a", 5, 5, 1), ("b", 1, 1, 1)]
+    assert runs_after([*early, record("a", "SMS", "2024-01-04")]) == apart
     joined = [("a", 1, 3, 4), ("a", 5, 5, 1), ("b", 1, 1, 1)]
     assert runs_after(screens("a", "02 12:00", "01 12:00")) == joined
     store.drop(coverage.SENSED_RUNS)
@@ -106,7 +108,8 @@ def test_a_late_survey_moves_the_study_start(spark, store, inbox):
     enrolled = enrolled_frame(spark, [("a", "MC_1001_b"), ("b", "MC_1001_b"), ("c", "tester")])
 
     def progress_after(table: str, *answers: tuple) -> list[tuple]:
-        inbox.deliver(table, [{"participantcode": code, "datestamp": day and f"2024-{day} 09:00:00"} for code, day in answers])
+        rows = [{"participantcode": code, "datestamp": day and f"2024-{day} 09:00:00"} for code, day in answers]
+        inbox.deliver(table, rows)
         stream = stack_versions({name: inbox.stream(name) for name in ("ema_old", "ema_new")})
         surveys.keep_survey_progress(stream, enrolled, store).awaitTermination()
         return rows_of(store.read(surveys.SURVEY_PROGRESS), "part_code_harm", "n_surveys", "start_date", "n_in_window")
