@@ -14,7 +14,7 @@ from sensemill.operators.envelope import normalize
 from sensemill.schemas import select_sensors
 from sensemill.sources.store import StudyStore
 from sensemill.sources.upload_tasks import READ
-from sensemill.sources.uploads import pending, read_uploads
+from sensemill.sources.uploads import only_uploads, pending, read_uploads, share_out
 
 logger = logging.getLogger(__name__)
 
@@ -30,23 +30,23 @@ def ingest_uploads(
         finished: Uploads to leave out because they were ingested elsewhere, in a column ``upload``.
     """
     selected = select_sensors(sensors)
-    news = _unseen_events(store, files if finished is None else pending(files, finished))
-    if news.isEmpty():
-        logger.info("No new uploads")
-    else:
-        # The row that stands for a file without events must not take an account from the file's name.
-        account = columns(user_id=f"if(status = '{READ}', user_id, NULL)")
-        land_events(store, normalize(news, "status").withColumns(account))
+    _land_new_uploads(store, only_uploads(files) if finished is None else pending(files, finished))
     failures = route_batches(store, selected)
     update_ledger(store, failures)
     raise_if_failed(failures)
 
 
-def _unseen_events(store: StudyStore, files: DataFrame) -> DataFrame:
-    """Read the files that were never read. One that fails in the same way as before is not reported again."""
+def _land_new_uploads(store: StudyStore, uploads: DataFrame) -> None:
+    """Read the files that were never read into the raw log. One that fails as it did before is not reported again."""
     failures = {status: f"bool_or(status = '{status}')" for status in UNREAD_STATUSES}
     was_read = f"bool_or(NOT {one_of('status', UNREAD_STATUSES)})"
     known = upload_statuses(store).groupBy("upload").agg(*named(was_read=was_read, **failures))
+    unread = share_out(uploads.join(known, "upload", "left").where("was_read IS NOT TRUE"))
     failed_again = " OR ".join(f"status = '{status}' AND {status}" for status in failures)
-    unread = files.join(known, "upload", "left").where("was_read IS NOT TRUE")
-    return read_uploads(unread).where(f"({failed_again}) IS NOT TRUE")
+    news = read_uploads(unread).where(f"({failed_again}) IS NOT TRUE")
+    n_new = unread.where("was_read IS NULL").count()
+    logger.info("Found %d new uploads", n_new)
+    if n_new or news.count():
+        # The row that stands for a file without events must not take an account from the file's name.
+        account = columns(user_id=f"if(status = '{READ}', user_id, NULL)")
+        land_events(store, normalize(news, "status").withColumns(account))

@@ -5,8 +5,8 @@ from __future__ import annotations
 import logging
 import math
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from sensemill.config import DEFAULT_CONFIG, StudyConfig
@@ -57,7 +57,8 @@ def fit_dropout_model(features: DataFrame) -> FittedModel:
     left, stayed, held_left, held_stayed = rows.selectExpr(*kinds).first()
     if left and stayed:
         names = [name for name in rows.columns if name not in _OUTPUT]
-        score = fit_linear(LogisticRegression(regParam=0.05), rows, names, "dropped")
+        # With so few features, Newton's method needs far fewer passes than the gradient steps of LogisticRegression.
+        score = fit_linear(GeneralizedLinearRegression(family="binomial", regParam=0.5), rows, names, "dropped")
     else:
         score = LinearScore(math.log((left + 1) / (stayed + 1)), {})
     predictions = rows.selectExpr(*_OUTPUT, f"round(1 / (1 + exp(-{score.expression()})), {PREDICTION_DIGITS}) AS risk")

@@ -19,16 +19,13 @@ SENSED_DAY_BINS = 5
 MISSED_PCT_BINS = (10, 4)
 
 
-def study_day_coverage(report: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The drop-out curve: per study day, the participants with data and the enrolments without."""
-    every_day = f"explode(sequence(1, {config.study_days})) AS day_index"
-    tallies = (
-        report.where("dates_no_ps_idx IS NOT NULL")
-        .selectExpr("dates_no_ps_idx", every_day)
-        .selectExpr("day_index", "size(dates_no_ps_idx) - size(array_remove(dates_no_ps_idx, day_index)) AS n_missing")
-        .selectExpr("day_index", "int(n_missing = 0) AS n_present", "n_missing")
-    )
-    return _sum_per_bar(tallies, every_day)
+def study_day_coverage(misses: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The drop-out curve: per study day, the participants with data and the enrolments without.
+
+    ``misses`` has one row per participant and ``day_index``, with the ``n_missing`` of their enrolments.
+    """
+    tallies = misses.selectExpr("day_index", "int(n_missing = 0) AS n_present", "n_missing")
+    return _sum_per_bar(tallies, _every_day(config))
 
 
 def coverage_in_long_form(coverage: DataFrame) -> DataFrame:
@@ -76,7 +73,12 @@ def box_summary(report: DataFrame) -> DataFrame:
 def yield_charts(report: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """``chart, bar, n`` for every cohort chart, all from one computation of the report."""
     cohort = materialize(report.select("tot_days_ps", "ema_missed_pct", "dates_no_ps_idx"))
-    curve = coverage_in_long_form(study_day_coverage(cohort, config))
+    misses = (
+        cohort.where("dates_no_ps_idx IS NOT NULL")
+        .selectExpr("dates_no_ps_idx", _every_day(config))
+        .selectExpr("day_index", "size(dates_no_ps_idx) - size(array_remove(dates_no_ps_idx, day_index)) AS n_missing")
+    )
+    curve = coverage_in_long_form(study_day_coverage(misses, config))
     every_bin = f"explode(sequence(1, {SENSED_DAY_BINS})) AS bin"
     sensed_days = _sum_per_bar(sensed_days_histogram(cohort).select("bin", "n"), every_bin)
     return stack(
@@ -88,6 +90,10 @@ def yield_charts(report: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> Dat
     )
 
 
+def _every_day(config: StudyConfig) -> str:
+    return f"explode(sequence(1, {config.study_days})) AS day_index"
+
+
 def _hundredths(name: str) -> str:
     return f"bigint(round(coalesce({name}, 0) * 100))"
 

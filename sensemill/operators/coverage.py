@@ -94,6 +94,16 @@ def missing_days(dated: DataFrame, overview: DataFrame, config: StudyConfig = DE
     return study_calendar(overview).join(sensed_days(dated, config), ["user_id", "day"], "left_anti")
 
 
+def misses_per_participant(dated: DataFrame, overview: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """For each participant with a study window and each ``day_index``, the ``n_missing`` enrolments without data."""
+    return (
+        study_calendar(overview.where("is_participant"))
+        .join(sensed_days(dated, config), ["user_id", "day"], "left")
+        .groupBy("part_code_harm", "day_index")
+        .agg(*named(n_missing="count_if(n_rows IS NULL)"))
+    )
+
+
 def recovered_days(
     dated: DataFrame, new_dated: DataFrame, overview: DataFrame, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:

@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame
 from sensemill.config import DEFAULT_CONFIG, StudyConfig
 from sensemill.functions.expressions import columns, let, named
 from sensemill.functions.times import local_time
-from sensemill.operators.coverage import ADD_UP_COUNTS, is_core, sensed_day_count
+from sensemill.operators.coverage import ADD_UP_COUNTS, is_core, overall_span, sensed_day_count
 from sensemill.operators.identity import attach_participant
 from sensemill.operators.sequences import day_runs
-from sensemill.operators.surveys import ADD_UP_DAYS, survey_days, with_start_date
+from sensemill.operators.surveys import ADD_UP_DAYS, survey_days, survey_span, with_start_date
 from sensemill.schemas import SURVEY_STREAM
 
-SPAN_COLUMNS = ("oldest_ema_rec", "latest_ema_rec", "oldest_ps_rec", "latest_ps_rec")
 MISSING_DAY_COLUMNS = ("dates_no_ps", "days_no_ps", "dates_no_ps_idx")
 
 
@@ -89,6 +88,24 @@ def participant_sensed_days(dated: DataFrame, enrolled: DataFrame, config: Study
     return labelled.groupBy("part_code_harm").agg(*named(tot_days_ps="sum(recorded_days)"))
 
 
+def participant_spans(
+    records: DataFrame, surveys: DataFrame, enrolled: DataFrame, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The report's first and last survey and sensor times alone, for each participant with a survey."""
+    answered = (
+        attach_participant(survey_span(surveys), enrolled, "participantcode", "inner")
+        .groupBy("part_code_harm")
+        .agg(*named(oldest_ema_rec="min(first_time)", latest_ema_rec="max(last_time)"))
+    )
+    first, last = (local_time(instant, config.zone) for instant in ("min(first_ts)", "max(last_ts)"))
+    sensed = (
+        attach_participant(overall_span(records), enrolled, "user_id", "inner")
+        .groupBy("part_code_harm")
+        .agg(*named(oldest_ps_rec=first, latest_ps_rec=last))
+    )
+    return answered.join(sensed, "part_code_harm", "left")
+
+
 def with_present_days(report: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Add ``dates_ps_idx``: the numbers of the study days that none of a participant's enrolments missed."""
     return report.withColumns(columns(dates_ps_idx=f"array_except(sequence(1, {config.study_days}), dates_no_ps_idx)"))

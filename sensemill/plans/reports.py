@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensemill.operators import cohort, report
-from sensemill.operators.coverage import is_core
+from sensemill.operators.coverage import is_core, misses_per_participant
 from sensemill.operators.report import lists_as_text
 from sensemill.sources.outputs import write_output
 from sensemill.sources.study_data import StudyData, open_study
@@ -30,7 +30,8 @@ def survey_compliance(spark: SparkSession, folder: str) -> DataFrame:
 
 def participant_spans(spark: SparkSession, folder: str) -> DataFrame:
     """The local times of each reported participant's first and last survey and sensor row."""
-    return nested_participant_report(spark, folder).select("part_code_harm", *report.SPAN_COLUMNS)
+    study = open_study(spark, folder)
+    return report.participant_spans(study.records(), study.surveys(), study.enrolments(), study.config)
 
 
 def coverage_windows_map(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +62,8 @@ def present_day_indices(spark: SparkSession, folder: str) -> DataFrame:
 def study_day_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The drop-out curve: per study day, the participants with core data and the enrolments without."""
     study = open_study(spark, folder)
-    return cohort.study_day_coverage(_core_summary(study), study.config)
+    misses = misses_per_participant(study.dated_records(), study.overview(), study.config)
+    return cohort.study_day_coverage(misses, study.config)
 
 
 def study_day_coverage_long(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,11 +69,24 @@ def pending(files: DataFrame, finished: DataFrame) -> DataFrame:
     return only_uploads(files).join(finished.select("upload"), "upload", "left_anti")
 
 
+def share_out(files: DataFrame) -> DataFrame:
+    """Fix a listing, so that a retried task sees the same files, and deal it into tasks by the bytes to read.
+
+    Files that come with their content are already split by size, and are returned as they are.
+    """
+    if "file_bytes" in files.columns:
+        return files
+    listing = materialize(files)
+    cost = listing.selectExpr(f"sum(size + {_BYTES_PER_OPENED_FILE})").first()[0] or 0
+    tasks = max(listing.sparkSession.sparkContext.defaultParallelism, cost // _BYTES_PER_TASK)
+    return listing.repartition(tasks, "upload")
+
+
 def read_uploads(files: DataFrame) -> DataFrame:
     """Read the events table of every upload. A bad file is reported and never stops the job.
 
     Args:
-        files: ``upload`` and either the content as ``file_bytes``, or ``path`` and ``size`` as listed.
+        files: ``upload`` and either the content as ``file_bytes``, or a ``path`` from :func:`share_out`.
             Further columns are repeated on each of the file's rows.
 
     Returns:
@@ -81,8 +94,6 @@ def read_uploads(files: DataFrame) -> DataFrame:
         row numbered 0 with the status ``empty``, ``no_events_table`` or ``unreadable``.
     """
     uploads = only_uploads(files)
-    if "file_bytes" not in uploads.columns:
-        uploads = _share_out(uploads)
     carried = [field for field in uploads.schema if field.name not in ("file_bytes", "path", "size")]
     events = uploads.mapInArrow(
         partial(upload_tasks.read_files, carried=[field.name for field in carried]),
@@ -90,11 +101,3 @@ def read_uploads(files: DataFrame) -> DataFrame:
     )
     ids = {name: f"try_validate_utf8(string({name}))" for name in ("device_id", "user_id")}
     return events.withColumns(columns(**ids))
-
-
-def _share_out(listing: DataFrame) -> DataFrame:
-    """Fix the listing, so that a retried task sees the same files, and size the tasks by the bytes to read."""
-    listing = materialize(listing)
-    cost = listing.selectExpr(f"sum(size + {_BYTES_PER_OPENED_FILE})").first()[0] or 0
-    tasks = max(listing.sparkSession.sparkContext.defaultParallelism, cost // _BYTES_PER_TASK)
-    return listing.repartition(tasks, "upload")

@@ -67,7 +67,7 @@ def test_a_folder_is_listed_and_read_whatever_its_names(spark, tmp_path):
     files = {"phone/a b/1_%41[x].dbr": large, "phone/_c/deep/_2.dbr": b"", "phone/loose.dbr": GOOD}
     files["phone/c/stray.tmp"] = b""
     raw = write_files(tmp_path / "raw data", files)
-    read = uploads.read_uploads(uploads.list_files(spark, raw))
+    read = uploads.read_uploads(uploads.share_out(uploads.list_files(spark, raw)))
     assert rows_of(read.groupBy("upload").max("row_no")) == in_order(zip(files, (25_000, 0, 200)))
     assert read.where("event_time = row_no").count() == 25_001
     listed = write_files(tmp_path, {"done.txt": "/old/raw/phone/loose.dbr\nphone/a b/1_%41[x].dbr\n"}) + "/done.txt"
