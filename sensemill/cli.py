@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sensemill.config import StudyConfig
 from sensemill.ingest import inventory
 from sensemill.ingest.daily_summary import refresh_daily_summary
-from sensemill.ingest.ledger import read_ledger
+from sensemill.ingest.ledger import finished_uploads, read_ledger
 from sensemill.ingest.study_folder import ingest_study_folder
 from sensemill.plans import analyses, coverage, events, identity, reports, sensors, tables, timelines, uploads
 from sensemill.schemas import SENSORS
@@ -22,7 +22,7 @@ from sensemill.session import build_session
 from sensemill.sources.csv_files import write_extract
 from sensemill.sources.jdbc import SqlDatabase
 from sensemill.sources.store import StudyStore
-from sensemill.sources.uploads import read_upload_list
+from sensemill.sources.uploads import list_files, pending, read_upload_list
 from sensemill.streaming.uploads import ingest_arriving_uploads
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -65,6 +65,12 @@ def _watch(options: Namespace) -> None:
     refresh_daily_summary(store)
 
 
+def _pending(options: Namespace) -> None:
+    """List the uploads in a raw study folder that a store does not hold in full."""
+    store = StudyStore(_session(), options.store)
+    _deliver(pending(list_files(store.spark, options.raw), finished_uploads(store)).drop("path"), options)
+
+
 def _list_jobs(options: Namespace) -> None:
     """List the jobs that 'run' takes."""
     for name, job in jobs().items():
@@ -121,7 +127,7 @@ def _deliver(rows: DataFrame, options: Namespace) -> None:
     elif options.parquet:
         rows.write.parquet(options.parquet)
     else:
-        rows.show(_SHOWN_ROWS, truncate=40)
+        rows.show(_SHOWN_ROWS, truncate=80)
 
 
 def _parser() -> ArgumentParser:
@@ -135,10 +141,11 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    ingest, watch = add("ingest", _ingest), add("watch", _watch)
-    for subparser in (ingest, watch):
+    ingest, watch, unfinished = add("ingest", _ingest), add("watch", _watch), add("pending", _pending)
+    for subparser in (ingest, watch, unfinished):
         subparser.add_argument("raw", help="the folder that holds phone/, ema/ and mongo_export/")
         subparser.add_argument("store", help="the root of the study's tables")
+    for subparser in (ingest, watch):
         subparser.add_argument("--sensors", nargs="+", type=str.upper, choices=SENSORS, metavar="SENSOR")
         subparser.add_argument("--config", type=Path, help="a JSON file with the study's protocol")
     ingest.add_argument("--finished", help="a text file of uploads to leave out, one path per line")
@@ -151,7 +158,7 @@ def _parser() -> ArgumentParser:
         subparser.add_argument("folder", help="a store or a study dump")
     sql.add_argument("statement")
     publish.add_argument("connection", type=Path, help="a JSON file with the 'url' and further JDBC options")
-    for subparser in (run, sql):
+    for subparser in (run, sql, unfinished):
         output = subparser.add_mutually_exclusive_group()
         output.add_argument("--csv", metavar="FOLDER", help="write all rows as CSV instead of showing the first")
         output.add_argument("--parquet", metavar="FOLDER", help="write all rows as Parquet")

@@ -3,7 +3,12 @@
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
+
+_EXPORT_TYPES = {
+    **dict.fromkeys(["response_id", "created_ms", "sent_ms"], "bigint"),
+    **dict.fromkeys(["mood", "stress", "sleep_quality", "energy"], "int"),
+}
 
 
 @dataclass(frozen=True)
@@ -22,6 +27,7 @@ class StudyConfig:
         earliest_app_usage_ms: App-usage times below this epoch are counters, not times.
         history_length: Characters kept of a coaching variable's history.
         discharge_variable: Coaching variable that holds the hospital discharge date.
+        export_types: SQL types of columns in the survey and coaching exports. Any other column stays text.
     """
 
     zone: str = "Europe/Zurich"
@@ -35,10 +41,11 @@ class StudyConfig:
     earliest_app_usage_ms: int = 1696090012000
     history_length: int = 10000
     discharge_variable: str = "$endOfRehaDay"
+    export_types: dict[str, str] = field(default_factory=_EXPORT_TYPES.copy)
 
     def __post_init__(self) -> None:
-        if self.study_days < 1 or self.expected_surveys < 1:
-            raise ValueError("A study needs at least one day and one expected survey")
+        if self.study_days < 1 or self.expected_surveys < 1 or not self.core_sensors:
+            raise ValueError("A study needs at least one day, one expected survey and one core sensor")
         if not 0 <= self.daytime_hours[0] < self.daytime_hours[1] <= 24:
             raise ValueError(f"daytime_hours must be a range within a day, not {self.daytime_hours}")
 

@@ -25,7 +25,9 @@ def refresh_daily_summary(store: StudyStore) -> None:
 
     It is built anew the first time, and whenever a table was dropped or replaced in between.
     """
-    current, (last,) = sensor_versions(store), store.batches(DAILY_SUMMARY)[-1:] or [""]
+    store.create_sensor_tables()
+    current, earlier = sensor_versions(store), store.batches(DAILY_SUMMARY)
+    last = earlier[-1] if earlier else ""
     if last == current:
         return
     prefix, *versions = last.split("-")
@@ -34,7 +36,8 @@ def refresh_daily_summary(store: StudyStore) -> None:
         if all(rows is not None for rows in gained.values()):
             merge_into_daily_summary(store, stack(as_records(rows, sensor) for sensor, rows in gained.items()), current)
             return
-    if current in store.batches(DAILY_SUMMARY):
+    if current in earlier:
+        # Other rows were merged in since these tables were summarized, and a table takes a name only once.
         store.drop(DAILY_SUMMARY)
     build_daily_summary(store, StoredStudy(store).records(), current)
 

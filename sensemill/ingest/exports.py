@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -27,7 +28,7 @@ def load_survey_exports(store: StudyStore, folder: str) -> None:
     Each export is one version of the questionnaire, named after its file without a leading ``ema_``.
     """
     exports = _exports_in(store, folder)
-    rows = side_by_side(store.spark, lambda path: read_export(store.spark, path), exports.values())
+    rows = side_by_side(store.spark, partial(_read, store), exports.values())
     versions = {name.removeprefix("ema_"): version for name, version in zip(exports, rows)}
     if len(versions) < len(exports):
         raise ValueError(f"Two of the exports {sorted(exports)} name the same version")
@@ -48,7 +49,7 @@ def load_coaching_exports(store: StudyStore, folder: str) -> list[str]:
         paths[table] = path
 
     def load(table: str) -> None:
-        rows = read_export(store.spark, paths[table]).withColumnsRenamed(COACHING_COLUMN_NAMES.get(table, {}))
+        rows = _read(store, paths[table]).withColumnsRenamed(COACHING_COLUMN_NAMES.get(table, {}))
         if table == VARIABLES:
             _store_variables(store, rows)
         else:
@@ -58,6 +59,10 @@ def load_coaching_exports(store: StudyStore, folder: str) -> list[str]:
     return [*paths, START_TIMES] if VARIABLES in paths else list(paths)
 
 
+def _read(store: StudyStore, path: str) -> DataFrame:
+    return read_export(store.spark, path, store.config.export_types)
+
+
 def _store_variables(store: StudyStore, variables: DataFrame) -> None:
     store.replace(VARIABLES, trim_variable_history(variables, store.config))
     store.replace(START_TIMES, discharge_dates(store.read(VARIABLES), store.config))

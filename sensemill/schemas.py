@@ -169,17 +169,6 @@ DUMP_SCHEMAS = {
     "device_roster": _columns(line_no=BIGINT, user_id=TEXT, nickname=TEXT, os=TEXT),
 }
 
-# Columns of the survey and coaching exports that hold numbers. Any other column stays text.
-EXPORT_TYPES = {
-    "response_id": BIGINT,
-    "mood": INT,
-    "stress": INT,
-    "sleep_quality": INT,
-    "energy": INT,
-    "created_ms": BIGINT,
-    "sent_ms": BIGINT,
-}
-
 
 def select_sensors(names: Iterable[str] | None = None) -> tuple[str, ...]:
     """Check a selection of sensors, given in any case. ``None`` selects all of them."""

@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DoubleType, StructType, TimestampType
 
 from sensemill.config import DEFAULT_CONFIG
-from sensemill.functions.expressions import identifier, lower_case_columns, named, nested_as_json
+from sensemill.functions.expressions import identifier, literal, lower_case_columns, named, nested_as_json
 from sensemill.functions.times import from_time_text
 from sensemill.functions.values import from_text
-from sensemill.schemas import EXPORT_TYPES, TEXT
 from sensemill.sources.filesystem import Folder, literal_path
 
 # RFC 4180: quotes are doubled, a backslash is an ordinary character and outer spaces belong to the value.
@@ -31,10 +30,18 @@ def find_exports(spark: SparkSession, folder: str) -> dict[str, str]:
     return {name[:-4]: root / name for name in root.glob("*.[cC][sS][vV]") if not name.startswith((".", "_"))}
 
 
-def read_export(spark: SparkSession, path: str, types: Mapping[str, DataType] = EXPORT_TYPES) -> DataFrame:
-    """Read an export by its own header, in lower case. Empty text is null; columns without a type stay text."""
+def read_export(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """Read an export by its own header, in lower case. Empty text is null; columns without a type stay text.
+
+    A value that is not of its column's type fails the job, as the type is then wrong and answers would be lost.
+    """
+
+    def typed(name: str) -> str:
+        text, complaint = identifier(name), literal(f"{name} in {path} is not all {types[name]}; adjust export_types")
+        return f"coalesce(try_cast({text} AS {types[name]}), if({text} IS NULL, NULL, raise_error({complaint})))"
+
     rows = _read_text(spark, path, multiline=True)
-    return rows.select(*named(**{name: from_text(identifier(name), types.get(name, TEXT)) for name in rows.columns}))
+    return rows.select(*named(**{name: typed(name) if name in types else identifier(name) for name in rows.columns}))
 
 
 def read_extract(

@@ -90,8 +90,8 @@ class StudyStore:
         return [write.batch for write in self._history(table) if write.batch]
 
     def version(self, table: str) -> int:
-        """A number that rises with every change to the table, also across a drop."""
-        return self._existing_history(table)[-1].number
+        """A number that rises with every change to the table, also across a drop. It is 0 while there is none."""
+        return max((write.number for write in self._history(table)), default=0)
 
     def read(self, table: str, batch: str | None = None) -> DataFrame:
         """The table's rows as of now, or only those that one batch wrote."""

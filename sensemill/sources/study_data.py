@@ -98,7 +98,10 @@ class StoredStudy(StudyData):
         return self.store.read(name)
 
     def records(self) -> DataFrame:
-        return stack(side_by_side(self.spark, lambda sensor: as_records(self.table(sensor), sensor), TIMED_SENSORS))
+        tables = set(self.table_names())
+        if sensors := [sensor for sensor in TIMED_SENSORS if sensor.lower() in tables]:
+            return stack(side_by_side(self.spark, lambda sensor: as_records(self.table(sensor), sensor), sensors))
+        raise ValueError(f"{self.store.root.path} is neither a study dump nor a store with sensor tables")
 
     def daily_counts(self) -> DataFrame:
         return self._summary() if self._summary_is_current() else super().daily_counts()

@@ -20,6 +20,8 @@ def test_from_a_raw_folder_to_a_report(spark, tmp_path, capsys):
     raw, store, output = write_files(tmp_path / "raw", RAW_FOLDER), str(tmp_path / "store"), str(tmp_path / "report")
     main(["ingest", raw, store, "--config", f"{raw}/study.json", "--sensors", "screen"])
     assert "skipped" in capsys.readouterr().out
+    main(["pending", raw, store])
+    assert "1704100000000_bo.dbr" in capsys.readouterr().out
 
     main(["run", "participant_report", store, "--csv", output])
     assert rows_of(spark.read.csv(output, header=True), "ema_missed_pct", "all_windows", "dates_no_ps_idx") == [
@@ -35,6 +37,8 @@ def test_from_a_raw_folder_to_a_report(spark, tmp_path, capsys):
     main(["tables", store])
     listing = capsys.readouterr().out
     assert "rejected_events" in listing and "sms" not in listing
+    main(["run", "sensed_day_count", store])
+    assert "bo" in capsys.readouterr().out
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):

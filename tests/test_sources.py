@@ -9,7 +9,7 @@ from decimal import Decimal
 from itertools import product
 
 import pytest
-from pyspark.errors import AnalysisException, ParseException
+from pyspark.errors import AnalysisException, ParseException, PySparkException
 
 from sensemill import open_study
 from sensemill.ingest.exports import load_coaching_exports, load_survey_exports
@@ -22,6 +22,7 @@ from tests.support import in_order, rows_of, utc
 ANDROID_COLUMNS = "timestamp, data_type, data"
 GOOD = sqlite_file(ANDROID_COLUMNS, [(5, 902, "1")] * 200)
 AWKWARD_TEXTS = ["".join(parts) for parts in product(["", "a", " ", '"', ",", "\\", "\n", "\r", "#", "🙂"], repeat=3)]
+AWKWARD_TEXTS += ["\x00", "a\x00b", "\x00a", "\ufeffa", "\x1a", "\u2028", "\t", "null", "\\N", "x" * 2_000_000]
 
 
 def as_csv(rows: list[tuple], line_end: str = "\n") -> str:
@@ -92,6 +93,9 @@ def test_survey_versions_are_stacked_by_name(store, tmp_path):
     write_files(tmp_path / "ema", {"bad.csv": "participantcode,mood\nMC_1,3\n"})
     with pytest.raises(ValueError, match="datestamp"):
         load_survey_exports(store, folder)
+    write_files(tmp_path / "ema", {"bad.csv": "participantcode,datestamp,mood\nMC_1,,3.5\n"})
+    with pytest.raises(PySparkException, match="export_types"):
+        load_survey_exports(store, folder)
     assert store.read("ema").count() == 2
 
 
