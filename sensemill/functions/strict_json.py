@@ -101,7 +101,8 @@ def fields_as_text(fields: str) -> str:
 
 def _first_value_per_key(keys: str, values: str) -> str:
     pair = f"struct(key, element_at({values}, int(array_position({keys}, key))))"
-    return f"map_from_entries(transform(array_distinct({keys}), key -> {pair}))"
+    searched = f"map_from_entries(transform(array_distinct({keys}), key -> {pair}))"
+    return f"if(size(array_distinct({keys})) = size({keys}), map_from_arrays({keys}, {values}), {searched})"
 
 
 def _quote_fractions(text: str, head: str = "") -> str:

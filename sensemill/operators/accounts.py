@@ -98,8 +98,9 @@ def mistyped_code_matches(surveys: DataFrame, accounts: DataFrame) -> DataFrame:
         n_candidates=f"coalesce(sum(n) {equal}, sum(n), 0)",
         suggestion=f"coalesce(min(candidate) {equal}, min(candidate))",
     )
+    # Spark's size estimate overlooks that each code has many keys, so it must not choose a broadcast from it.
     return (
-        join_lookup(typed, candidates, ["edit", "key"], "left")
+        join_lookup(typed.hint("merge"), candidates, ["edit", "key"], "left")
         .groupBy(*named(participantcode="code"), "n_surveys")
         .agg(*nearest)
         .withColumns(columns(suggestion="if(n_candidates = 1, suggestion, NULL)"))

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from sensemill.config import DEFAULT_CONFIG, StudyConfig
-from sensemill.functions.expressions import case, columns, literal, look_up, matches, named, one_of
+from sensemill.functions.expressions import case, columns, literal, look_up, named, one_of
 from sensemill.functions.identifiers import IOS
 from sensemill.operators.combine import stack
 from sensemill.operators.envelope import PAYLOAD_BYTES
@@ -149,7 +149,9 @@ def _by_route(routes: Iterable[Route], expression: Callable[[Route], str]) -> st
     sharing: dict[str, list[Route]] = {}
     for route in routes:
         sharing.setdefault(expression(route), []).append(route)
-    return case({_takes(group): shared for shared, group in sharing.items()}) if len(sharing) > 1 else min(sharing)
+    if len(sharing) == 1:
+        return next(iter(sharing))
+    return case({_takes(group): shared for shared, group in sharing.items()})
 
 
 def _entries(routes: Sequence[Route], needs: Callable[[Route], Iterable[str]]) -> str:
@@ -187,11 +189,12 @@ def _device_info(events: DataFrame, config: StudyConfig) -> DataFrame:
     )
     (step_route,) = routes_of(["STEPS"], IOS)
     descriptor = {
-        name: f"if({matches('source', _DESCRIPTOR)}, regexp_extract(source, {literal(_DESCRIPTOR)}, {group}), NULL)"
+        name: f"regexp_extract(found, {literal(_DESCRIPTOR)}, {group})"
         for group, name in enumerate(_DESCRIPTOR_COLUMNS, start=1)
     }
     described = (
         _route_rows(events, step_route, config, ["platform", "upload", "row_no"], keys=["source"])
+        .withColumns(columns(found=f"regexp_substr(source, {literal(_DESCRIPTOR)})"))
         .groupBy("upload", *named(os="platform", **descriptor))
         .agg(*named(start_time="min_by(start_time, row_no)"))
     )

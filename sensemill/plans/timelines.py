@@ -1,7 +1,8 @@
 """Jobs that prepare per-account charts from a folder of CSV extracts.
 
-The folder holds ``roster.csv`` with ``line_no, user_id, nickname``, and one ``<sensor>.csv`` per charted sensor with
-``user_id, timestamp``. Headers may be in any case.
+The folder holds ``roster.csv`` with ``user_id, nickname``, and one ``<sensor>.csv`` per charted sensor with
+``user_id, timestamp``. Headers may be in any case. The roster's order is that of its lines, or of its column
+``line_no`` if it has one, which it needs if it comes in parts.
 """
 
 from __future__ import annotations
@@ -41,5 +42,5 @@ def _read_extracts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFra
         rows = read_extract(spark, root / f"{sensor.lower()}.csv", _SENSOR, config.zone)
         return rows.selectExpr("user_id", f"'{sensor}' AS sensor", "timestamp AS ts")
 
-    roster = read_extract(spark, root / "roster.csv", _ROSTER)
+    roster = read_extract(spark, root / "roster.csv", _ROSTER, line_no="monotonically_increasing_id()")
     return stack(side_by_side(spark, records, config.charted_sensors)), roster, config

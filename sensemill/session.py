@@ -27,6 +27,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding this one has statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Ingest compiles a few hundred classes, which a stream would otherwise compile again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -72,9 +74,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one independent Spark job per item at once, so that small tables do not wait for large ones."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
+    try:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 @contextmanager

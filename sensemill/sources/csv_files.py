@@ -1,7 +1,6 @@
 """CSV exports of the survey and coaching tools, and CSV extracts of the study's own tables.
 
-Either may be a single file or a folder of parts with one header. Values may span lines, which keeps Spark from
-splitting a file, so large ones should come in parts.
+Either may be a single file or a folder of parts with the same header, and values may span lines.
 """
 
 from __future__ import annotations
@@ -9,16 +8,21 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StructType, TimestampType
 
 from sensemill.config import DEFAULT_CONFIG
 from sensemill.functions.expressions import identifier, literal, lower_case_columns, named, nested_as_json
 from sensemill.functions.times import from_time_text
 from sensemill.functions.values import from_text
+from sensemill.sources.csv_blocks import read_records
 from sensemill.sources.filesystem import Folder, literal_path
 
 # RFC 4180: quotes are doubled, a backslash is an ordinary character and outer spaces belong to the value.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+# Sharing a file out takes about ten times the work of reading it in one task, so it needs many blocks to pay off.
+LARGEST_UNSPLIT_BYTES = 2 << 30
 
 # With a null marker that no file holds, only an unquoted empty field is null and "" stays empty text.
 _UNUSED_NULL_MARKER = "\x00null\x00"
@@ -40,23 +44,25 @@ def read_export(spark: SparkSession, path: str, types: Mapping[str, str]) -> Dat
         text, complaint = identifier(name), literal(f"{name} in {path} is not all {types[name]}; adjust export_types")
         return f"coalesce(try_cast({text} AS {types[name]}), if({text} IS NULL, NULL, raise_error({complaint})))"
 
-    rows = _read_text(spark, path, multiline=True)
+    rows = _read_text(spark, path)
     return rows.select(*named(**{name: typed(name) if name in types else identifier(name) for name in rows.columns}))
 
 
 def read_extract(
-    spark: SparkSession, path: str, schema: StructType, zone: str = DEFAULT_CONFIG.zone, multiline: bool = True
+    spark: SparkSession, path: str, schema: StructType, zone: str = DEFAULT_CONFIG.zone, **defaults: str
 ) -> DataFrame:
     """Read the declared columns of an extract, whatever their case and order in its header.
 
     Args:
         zone: The zone of times that are written without an offset.
-        multiline: Set to false if no value holds a line break, so that one large file is read by many tasks.
+        defaults: Expressions for columns that the extract may lack.
     """
-    rows = _read_text(spark, path, multiline, nullValue=_UNUSED_NULL_MARKER)
-    if missing := [name for name in schema.names if name not in rows.columns]:
+    rows = _read_text(spark, path, nullValue=_UNUSED_NULL_MARKER)
+    given = {f.name: _typed(identifier(f.name), f.dataType, zone) for f in schema if f.name in rows.columns}
+    values = defaults | given
+    if missing := [name for name in schema.names if name not in values]:
         raise ValueError(f"The extract {path} lacks the columns {missing}")
-    return rows.select(*named(**{field.name: _typed(identifier(field.name), field.dataType, zone) for field in schema}))
+    return rows.select(*named(**{name: values[name] for name in schema.names}))
 
 
 def write_extract(rows: DataFrame, path: str, upper_case: bool = False) -> None:
@@ -64,17 +70,23 @@ def write_extract(rows: DataFrame, path: str, upper_case: bool = False) -> None:
     if upper_case:
         rows = rows.toDF(*(name.upper() for name in rows.columns))
     formats = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    nested_as_json(rows).write.options(**_DIALECT, **formats).csv(path)
+    nested_as_json(rows).write.options(**_DIALECT, **formats).csv(path, header=True)
 
 
-def _read_text(spark: SparkSession, path: str, multiline: bool, **options: str) -> DataFrame:
-    exact_path = literal_path(path)
-    reader = spark.read.options(**_DIALECT, **options)
+def _read_text(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    exact_path, location, options = literal_path(path), Folder(spark, path), _DIALECT | options
+    reader = spark.read.options(**options, header=True)
     # When it looks for a header that may span lines, Spark takes even an escaped path for a pattern.
-    header = reader.csv(exact_path, multiLine=multiline and exact_path == path).schema
-    # Parts with differing headers must fail, not be lined up by position.
-    in_parts = Folder(spark, path).has_folder("")
-    return lower_case_columns(reader.csv(exact_path, header, multiLine=multiline, enforceSchema=not in_parts))
+    header = reader.csv(exact_path, multiLine=exact_path == path).schema
+    if header.names and header.names[-1].endswith("\r"):
+        # Spark took a line break inside a column's name for the file's line ending.
+        header = reader.option("lineSep", "\r\n").csv(exact_path).schema
+    in_parts = location.has_folder()
+    if in_parts or location.size() <= LARGEST_UNSPLIT_BYTES:
+        # Parts with differing headers must fail, not be lined up by position.
+        return lower_case_columns(reader.csv(exact_path, header, multiLine=True, enforceSchema=not in_parts))
+    fields = F.from_csv("record", header.toDDL(), options | {"mode": "FAILFAST"})
+    return lower_case_columns(read_records(spark, path).select(F.inline(F.array(fields))))
 
 
 def _typed(text: str, data_type: DataType, zone: str) -> str:

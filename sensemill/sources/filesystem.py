@@ -30,10 +30,14 @@ class Folder:
         """Whether the folder holds a file or folder of that name or, without a name, exists itself."""
         return self._system.exists(self._hadoop_path(self / name))
 
-    def has_folder(self, name: str) -> bool:
-        """Whether the folder holds a folder of that name."""
+    def has_folder(self, name: str = "") -> bool:
+        """Whether the folder holds a folder of that name or, without a name, is itself a folder and not a file."""
         return self._system.isDirectory(self._hadoop_path(self / name))
 
+    def size(self, name: str = "") -> int:
+        """A file's length in bytes."""
+        return self._system.getFileStatus(self._hadoop_path(self / name)).getLen()
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths, relative to the folder, that match a pattern."""
         found = self._system.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}")) or []

@@ -147,6 +147,23 @@ def test_verdicts(spark):
     assert [row[1:] for row in rows_of(checked, "row_no", "reason", "n_rows")] == [case[1:] for case in cases]
 
 
+def test_long_lists_and_wide_objects_are_decoded_whole(spark):
+    devices = [{"DEVICE": str(number), "RSSI": 0.5} for number in range(30_000)]
+    events = events_frame(
+        spark,
+        [
+            android_event(10, json.dumps({"plain": devices}, separators=(",", ":"))),
+            android_event(10, json.dumps({"spaced": devices})),
+            android_event(211, repr(devices)),
+            android_event(301, json.dumps({f"key{number}": number for number in range(30_000)})),
+        ],
+    )
+    assert decoding.decode(events, "BLUETOOTH").selectExpr("sum(bt_rssi)").first()[0] == 60_000
+    assert decoding.decode(events, "SMS").count() == 30_000
+    assert decoding.decode(events, "NOTIFICATIONS").selectExpr("size(fields)").first()[0] == 30_000
+    assert payloads.explode_list_payloads(events).toArrow().num_rows == 60_000
+
+
 def test_unknown_sensor_is_refused(mixed):
     with pytest.raises(ValueError, match="GYROSCOPE"):
         decoding.decode(mixed, "gyroscope")

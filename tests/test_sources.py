@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import AnalysisException, ParseException, PySparkException
 
 from sensemill import open_study
+from sensemill.ingest.conform import append_conformed
 from sensemill.ingest.exports import load_coaching_exports, load_survey_exports
 from sensemill.plans import timelines
 from sensemill.sources import csv_files, uploads
@@ -115,6 +116,19 @@ def test_coaching_exports_keep_their_text(store, tmp_path):
     assert rows_of(store.read("start_times")) == [("a", date(2024, 4, 3))]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_is_split_although_its_values_span_lines(spark, tmp_path, monkeypatch, line_end):
+    texts = [text[:3000] for text in AWKWARD_TEXTS] + ["many\nlines" * 2000, '"\n' * 3000, "last"]
+    rows = [(number, text, text[::-1]) for number, text in enumerate(texts)]
+    write_files(tmp_path, {"large.csv": as_csv([("N", "A.b\nc", "Reversed"), *rows], line_end) + line_end})
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    monkeypatch.setattr(csv_files, "LARGEST_UNSPLIT_BYTES", 1500)
+    export = csv_files.read_export(session, str(tmp_path / "large.csv"), {"n": "int"})
+    assert export.columns == ["n", "a.b\nc", "reversed"]
+    assert rows_of(export) == [(number, one or None, other or None) for number, one, other in rows]
+
+
 def test_a_coaching_export_cannot_replace_a_sensor_table(store, tmp_path):
     with pytest.raises(ValueError, match="location"):
         load_coaching_exports(store, write_files(tmp_path / "coach", {"Location.csv": "a\n1\n"}))
@@ -135,7 +149,7 @@ def test_an_extract_round_trips(spark, tmp_path):
 
 def test_charts_are_made_from_extracts_with_wall_clocks(spark, tmp_path):
     extracts = {
-        "roster.csv": "nickname,USER_ID,line_no\nearly,a,1\nlate,a,3\nnobody,,2\nquiet,q,4\n",
+        "roster.csv": "nickname,USER_ID\nearly,a\nnobody,\nlate,a\nquiet,q\n",
         "activity.csv": "timestamp,user_id\n2024-01-01 23:30:00,a\n2024-01-01 23:30:00,a\n",
         "location.csv": "user_id,timestamp\nunlisted,2024-01-01 10:00:00\na,\n",
         "bluetooth.csv": "USER_ID,TIMESTAMP\na,2024-01-03 00:30:00\n",
@@ -169,3 +183,15 @@ def test_published_rows_come_back_unchanged(spark):
     for _ in range(2):
         database.append("location", table.selectExpr("*", "map('k', 1) AS fields"))
     assert rows_of(database.read(spark, "location")) == in_order((*row, '{"k":1}') for row in rows * 2)
+
+
+def test_a_table_of_another_database_is_taken_over_in_parallel(spark, store):
+    database = SqlDatabase("jdbc:derby:memory:earlier;create=true", connections=4)
+    rows = spark.range(1, 100).selectExpr(
+        "'a' AS USER_ID", "timestamp_seconds(id * 1e6) AS TIMESTAMP", "id AS LOCKSTATE"
+    )
+    rows.write.jdbc(database.url, "SCREEN")
+    earlier = database.read(spark, "SCREEN", split_by="timestamp")
+    assert earlier.rdd.getNumPartitions() == 4
+    append_conformed(store, "screen", earlier)
+    assert rows_of(store.read("screen"), "timestamp", "lockstate") == rows_of(rows.selectExpr("timestamp", "true"))
