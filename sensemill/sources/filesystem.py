@@ -18,7 +18,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         context = spark.sparkContext
-        self._hadoop_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = context._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         location = self._hadoop_path(str(path))
         self._system = location.getFileSystem(context._jsc.hadoopConfiguration())
         self.path: str = self._system.makeQualified(location).toString().rstrip("/")
@@ -40,9 +41,14 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths, relative to the folder, that match a pattern."""
-        found = self._system.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}")) or []
-        depth = pattern.count("/") + 1
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+        found = self._system.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}"))
+        if not found:
+            return []
+        # As one text, "{path,path}", the paths come out of the JVM in one call however many there are.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        scheme, depth = listed.split(":")[0], pattern.count("/") + 1
+        return sorted("/".join(path.split("/")[-depth:]) for path in listed.split(f",{scheme}:/"))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -55,7 +61,7 @@ class Folder:
     def create_text(self, name: str, text: str) -> None:
         """Add a small UTF-8 file that appears either whole or not at all."""
         target = self._hadoop_path(self / name)
-        draft = target.suffix(f".{uuid.uuid4().hex}")
+        draft = self._hadoop_path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())

@@ -1,7 +1,7 @@
 """The study's own tables, kept as plain Parquet folders under one root.
 
-Every write goes to a new folder, ``<root>/<table>/_write=<number>.<mode>.<batch>``, and counts only once the
-table's ``_schema.json`` has been put into it. Three things follow:
+Every write goes to a new folder, ``<root>/<table>/_write=<name>``, and counts only once a note of that name, holding
+the table's schema, is in ``<root>/<table>/_finished``. Three things follow:
 
 * A job that dies midway leaves the table as it was, and a table can be rebuilt from its own rows.
 * A named batch is written once, however often it is delivered.
@@ -29,22 +29,36 @@ from sensemill.sources.filesystem import Folder, literal_path
 
 CONFIG_FILE = "study.json"
 
-_SCHEMA_FILE = "_schema.json"
-_APPEND, _REPLACE, _REPLACE_PARTITIONS, _DROP = "append", "replace", "partitions", "drop"
+_NOTES = "_finished"
+_CREATE, _APPEND, _REPLACE, _REPLACE_PARTITIONS, _DROP = "create", "append", "replace", "partitions", "drop"
 
 
 class _Write(NamedTuple):
-    folder: str
+    """One change to a table. ``attempt`` keeps a retry out of the folder of a write that died."""
+
     table: str
     number: int
     mode: str
     batch: str
+    attempt: str
 
     @classmethod
-    def at(cls, path: str) -> _Write:
-        table, name = path.split("/")[:2]
-        number, mode, batch = name.removeprefix("_write=").split(".")
-        return cls(f"{table}/{name}", table, int(number), mode, batch)
+    def from_note(cls, path: str) -> _Write:
+        table, _, name = path.split("/")
+        number, mode, batch, attempt = name.split(".")
+        return cls(table, int(number), mode, batch, attempt)
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:08d}.{self.mode}.{self.batch}.{self.attempt}"
+
+    @property
+    def folder(self) -> str:
+        return f"{self.table}/_write={self.name}"
+
+    @property
+    def note(self) -> str:
+        return f"{self.table}/{_NOTES}/{self.name}"
 
 
 def read_config(folder: Folder) -> StudyConfig:
@@ -110,7 +124,7 @@ class StudyStore:
     def create(self, table: str, schema: StructType) -> None:
         """Create an empty table. An existing one is left alone."""
         if not self.exists(table):
-            self._finish(self._next_folder(table, _REPLACE), schema)
+            self._finish(self._next_write(table, _CREATE), schema)
 
     def create_sensor_tables(self) -> None:
         """Create those of the sensor tables that are missing."""
@@ -136,7 +150,7 @@ class StudyStore:
     def drop(self, table: str | None) -> None:
         """Take a table out of the store. A missing or unknown name raises ``ValueError``."""
         self._existing_history(table)
-        self._finish(self._next_folder(table, _DROP), StructType())
+        self._finish(self._next_write(table, _DROP), StructType())
 
     def drop_all(self) -> None:
         """Drop every table of this store. Other files under its root are not touched."""
@@ -148,13 +162,10 @@ class StudyStore:
         return self.root / f"{_table_name(table)}/checkpoint-{drops}"
 
     def unused_folders(self) -> list[str]:
-        """The folders whose Parquet files no table reads: replaced, dropped or never finished.
-
-        A retention job may clear their Parquet files while no job runs. It must keep each ``_schema.json``.
-        """
-        used = {_Write.at(name).folder for table in self.tables() for name in self._folders(self._history(table))}
-        writes = map(_Write.at, self.root.glob("*/_write=*"))
-        return [self.root / write.folder for write in writes if write.folder not in used and write.mode != _DROP]
+        """The folders that were replaced, dropped or never finished. They can be cleared while no job runs."""
+        in_use = (path for table in self.tables() for path in self._folders(self._history(table)))
+        used = {"/".join(path.split("/")[:2]) for path in in_use}
+        return [self.root / folder for folder in self.root.glob("*/_write=*") if folder not in used]
 
     def _read_folders(self, history: list[_Write], folders: list[str]) -> DataFrame:
         schema = self._schema_of(history)
@@ -174,21 +185,21 @@ class StudyStore:
         schema = self._schema_of(history) if history and mode != _REPLACE else rows.schema.toNullable()
         if _column_types(rows.schema) != _column_types(schema):
             raise ValueError(f"Table {table} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
-        folder = self._next_folder(table, mode, batch)
-        rows.write.parquet(self.root / folder, partitionBy=partition_by)
-        self._finish(folder, schema)
+        write = self._next_write(table, mode, batch)
+        rows.write.parquet(self.root / write.folder, partitionBy=partition_by)
+        self._finish(write, schema)
         return True
 
-    def _next_folder(self, table: str, mode: str, batch: str = "") -> str:
+    def _next_write(self, table: str, mode: str, batch: str = "") -> _Write:
         name = _table_name(table)
-        last = max((_Write.at(path).number for path in self.root.glob(f"{name}/_write=*")), default=0)
-        return f"{name}/_write={last + 1:08d}.{mode}.{batch}"
+        last = max((write.number for write in self._finished_writes(name)), default=0)
+        return _Write(name, last + 1, mode, batch, uuid.uuid4().hex[:8])
 
-    def _finish(self, folder: str, schema: StructType) -> None:
-        self.root.create_text(f"{folder}/{_SCHEMA_FILE}", schema.json())
+    def _finish(self, write: _Write, schema: StructType) -> None:
+        self.root.create_text(write.note, schema.json())
 
     def _finished_writes(self, tables: str) -> list[_Write]:
-        return [_Write.at(path) for path in self.root.glob(f"{tables}/_write=*/{_SCHEMA_FILE}")]
+        return [_Write.from_note(path) for path in self.root.glob(f"{tables}/{_NOTES}/[0-9]*")]
 
     def _history(self, table: str | None) -> list[_Write]:
         """The finished writes since the table was last dropped."""
@@ -202,12 +213,12 @@ class StudyStore:
         raise ValueError(f"No table {table!r} in {self.root.path}")
 
     def _schema_of(self, history: list[_Write]) -> StructType:
-        return StructType.fromJson(json.loads(self.root.read_text(f"{history[-1].folder}/{_SCHEMA_FILE}")))
+        return StructType.fromJson(json.loads(self.root.read_text(history[-1].note)))
 
     def _folders(self, history: list[_Write]) -> list[str]:
         """The folders that hold the table's current rows."""
         replaced = max((write.number for write in history if write.mode == _REPLACE), default=0)
-        modes = {write.folder: write.mode for write in history if write.number >= replaced}
+        modes = {write.folder: write.mode for write in history if write.number >= replaced and write.mode != _CREATE}
         if _REPLACE_PARTITIONS not in modes.values():
             return list(modes)
         partitions: dict[str, list[str]] = {}

@@ -37,10 +37,10 @@ class FaultyStore(StudyStore):
         super().__init__(store.spark, store.root.path)
         self.table, self.error = table.lower(), error
 
-    def _finish(self, folder, schema) -> None:
-        if folder.startswith(f"{self.table}/") and self.root.exists(folder):
+    def _finish(self, write, schema) -> None:
+        if write.table == self.table and self.root.exists(write.folder):
             raise self.error
-        super()._finish(folder, schema)
+        super()._finish(write, schema)
 
 
 def assert_ingested(store: StudyStore, files: dict[str, bytes], sensors: tuple[str, ...]) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -75,11 +76,23 @@ def test_dropping_removes_no_file(spark, store, tmp_path):
     store.drop_all()
     assert store.tables() == [] and files <= set(tmp_path.rglob("*"))
     assert store.append("a", numbers(spark, 3), batch="b") and rows_of(store.read("a")) == [(3,)]
-    unused = [Path(folder).name for folder in store.unused_folders()]
-    assert unused == ["_write=00000001.append.b", "_write=00000001.append."]
+    unused = [Path(folder.removeprefix("file:")) for folder in store.unused_folders()]
+    assert unused == sorted(path for path in files if path.name.startswith("_write=")) != []
     assert store.checkpoint_folder("a") != stream_state
 
 
+def test_tables_stay_whole_when_unused_folders_are_cleared(spark, store):
+    def by_parity(*values: int):
+        return numbers(spark, *values).selectExpr("string(n % 2) AS part", "n")
+
+    for batch, values in {"a": (1, 2), "b": (3,), "c": (5,)}.items():
+        store.replace_partitions("t", by_parity(*values), "part", batch)
+    (unused,) = store.unused_folders()
+    shutil.rmtree(unused.removeprefix("file:"))
+    assert not store.replace_partitions("t", by_parity(3), "part", "b")
+    assert rows_of(store.read("t"), "n") == [(2,), (5,)]
+
+
 @pytest.mark.parametrize("name", ["absent", "", None, "../other", "*"])
 def test_unknown_names_are_refused(store, name):
     for action in (store.drop, store.read):
@@ -94,7 +107,7 @@ def test_rows_of_another_shape_are_refused(spark, store):
 
 
 def test_a_root_may_hold_special_characters(spark, tmp_path):
-    store = StudyStore(spark, str(tmp_path / "study [2024] 5%"))
+    store = StudyStore(spark, str(tmp_path / "study [2024], 5%"))
     store.append("t", numbers(spark, 1))
     assert rows_of(store.read("t")) == [(1,)]
 
