@@ -45,7 +45,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s", filename=options.log_file)
     logging.getLogger("sensemill").setLevel(options.log_level)
-    options.command(options)
+    try:
+        options.command(options)
+    except ValueError as error:
+        logging.getLogger(__name__).debug("The command was refused", exc_info=True)
+        raise SystemExit(f"sensemill: {error}") from error
 
 
 def _ingest(options: Namespace) -> None:

@@ -56,6 +56,7 @@ def merge_into_daily_summary(store: StudyStore, records: DataFrame, batch: str)
         return
     rows = materialize(_summary_rows(store, records, n_merged="n"))
     if store.exists(DAILY_SUMMARY):
+        # The calendar bounds this list, and as constants the months prune the stored partitions.
         months = [row.month for row in rows.select("month").distinct().collect()]
         rows = rows.unionByName(store.read(DAILY_SUMMARY).where(one_of("month", months)))
     merged = rows.groupBy(*_KEY, "month").agg(*named(**ADD_UP_COUNTS, n_merged="sum(n_merged)"))

@@ -20,7 +20,11 @@ logger = logging.getLogger(__name__)
 
 
 def ingest_uploads(
-    store: StudyStore, files: DataFrame, sensors: Iterable[str] | None = None, finished: DataFrame | None = None
+    store: StudyStore,
+    files: DataFrame,
+    sensors: Iterable[str] | None = None,
+    finished: DataFrame | None = None,
+    max_writes: int | None = None,
 ) -> None:
     """Ingest the uploads that the store has not read yet, and complete whatever earlier runs left open.
 
@@ -28,10 +32,11 @@ def ingest_uploads(
         files: The files on offer, as :func:`sensemill.sources.uploads.read_uploads` takes them, with ``arrived_at``.
         sensors: The sensors to decode, by default all. The others are recorded as skipped and can follow later.
         finished: Uploads to leave out because they were ingested elsewhere, in a column ``upload``.
+        max_writes: Stop with ``IngestPaused`` after writing this many tables, to spread a long catch-up over runs.
     """
     selected = select_sensors(sensors)
     _land_new_uploads(store, only_uploads(files) if finished is None else pending(files, finished))
-    failures = route_batches(store, selected)
+    failures = route_batches(store, selected, max_writes)
     update_ledger(store, failures)
     raise_if_failed(failures)
 

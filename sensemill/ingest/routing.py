@@ -36,6 +36,10 @@ class IngestError(RuntimeError):
         self.failures = failures
 
 
+class IngestPaused(RuntimeError):
+    """A run stopped at its limit of writes, before recording anything in the ledger. The next run goes on."""
+
+
 def route_events(store: StudyStore, events: DataFrame, sensors: Iterable[str] | None = None, batch: str = "") -> None:
     """Store events and decode them into the selected sensor tables, by default all.
 
@@ -54,24 +58,32 @@ def land_events(store: StudyStore, events: DataFrame, batch: str = "") -> None:
     store.append(RAW_EVENTS, decoding.with_verdict(by_feed, store.config), batch or new_batch_name(), "feed")
 
 
-def route_batches(store: StudyStore, sensors: Iterable[str]) -> Failures:
-    """Write what the sensor tables and the quarantine lack of the raw log. One failure does not stop the others."""
+def route_batches(store: StudyStore, sensors: Iterable[str], max_writes: int | None = None) -> Failures:
+    """Write what the sensor tables and the quarantine lack of the raw log. One failure does not stop the others.
+
+    Args:
+        max_writes: Raise :class:`IngestPaused` after this many writes if more are due.
+    """
     store.create_sensor_tables()
-    batches = store.batches(RAW_EVENTS)
     written = {table: set(store.batches(table)) for table in (*sensors, REJECTED_EVENTS)}
-    missing = [(table, batch) for batch in batches for table in written if batch not in written[table]]
-    raw = {batch: store.read(RAW_EVENTS, batch) for batch in {batch for _, batch in missing}}
+    due = [(table, batch) for batch in store.batches(RAW_EVENTS) for table in written if batch not in written[table]]
+    batches_of: dict[str, list[str]] = {}
+    for table, batch in due[:max_writes]:
+        batches_of.setdefault(table, []).append(batch)
+    raw = {batch: store.read(RAW_EVENTS, batch) for batch in set().union(*batches_of.values())}
     failures = {}
 
     def catch_up(table: str) -> None:
-        for batch in (batch for batch in batches if batch not in written[table]):
+        for batch in batches_of[table]:
             try:
                 store.append(table, _rows_for(table, raw[batch], store), batch)
             except Exception as error:
                 logger.exception("Could not write batch %s to %s", batch, table)
                 failures[table, batch] = error
 
-    side_by_side(store.spark, catch_up, dict.fromkeys(table for table, _ in missing))
+    side_by_side(store.spark, catch_up, batches_of)
+    if max_writes is not None and len(due) > max_writes:
+        raise IngestPaused(f"{len(due) - max_writes} writes are left for the next run")
     return failures
 
 

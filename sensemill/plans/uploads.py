@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sensemill.ingest import inventory
 from sensemill.ingest.ledger import read_ledger
 from sensemill.ingest.phone import ingest_uploads
+from sensemill.ingest.routing import IngestPaused
 from sensemill.sources import uploads
 from sensemill.sources.store import StudyStore
 from sensemill.sources.study_data import open_study
@@ -31,6 +33,21 @@ def ingest_audit(
     return read_ledger(store).where("sensor <> 'DEVICE_INFO'").drop("batch")
 
 
+def resume_ingest(spark: SparkSession, folder: str, store_root: str | None = None, stop_after: int = 7) -> DataFrame:
+    """Ingest the unfinished uploads as a restart drill, and return the stored rows per upload and sensor.
+
+    The first run stops after some tables, the second completes the work and the third finds nothing left to do.
+    """
+    study = open_study(spark, folder)
+    store = StudyStore.at(spark, store_root, study.config)
+    files, finished = study.table("phone_uploads"), study.table("ingested_paths")
+    with suppress(IngestPaused):
+        ingest_uploads(store, files, finished=finished, max_writes=stop_after)
+    for _ in range(2):
+        ingest_uploads(store, files, finished=finished)
+    return inventory.sensor_rows(store).groupBy("upload", "sensor").count().withColumnRenamed("count", "n_rows")
+
+
 def backfill_skipped_sensors(
     spark: SparkSession, folder: str, store_root: str | None = None, urgent: Iterable[str] = ("LOCATION", "SCREEN")
 ) -> DataFrame:

@@ -35,6 +35,7 @@ def keep_daily_yield(records: DataFrame, store: StudyStore, every: str | None =
     def update(batch: DataFrame, name: str) -> None:
         counts = named(n_rows="count(*)", n_late="count_if(datediff(loaded_on, day) > 1)")
         per_account = materialize(batch.groupBy(*key, "user_id").agg(*counts))
+        # The calendar bounds this list, and as constants the days reach the scan.
         days = per_account.selectExpr("collect_set(day)").first()[0]
         counted = store.read(_COUNTED_ACCOUNTS).where(one_of("day", days))
         uncounted = per_account.join(counted, [*key, "user_id"], "left_anti").select(*key, "user_id")

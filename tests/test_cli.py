@@ -49,3 +49,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 def test_dropping_needs_a_name_or_all(tmp_path):
     with pytest.raises(SystemExit):
         main(["drop", str(tmp_path)])
+
+
+def test_a_mistake_ends_with_a_plain_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="No table 'gyroscope'"):
+        main(["drop", str(tmp_path), "gyroscope"])

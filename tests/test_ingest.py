@@ -12,7 +12,7 @@ from sensemill.ingest import daily_summary, inventory
 from sensemill.ingest.conform import append_conformed
 from sensemill.ingest.ledger import finished_uploads, read_ledger
 from sensemill.ingest.phone import ingest_uploads
-from sensemill.ingest.routing import IngestError, route_events
+from sensemill.ingest.routing import IngestError, IngestPaused, route_events
 from sensemill.ingest.study_folder import ingest_study_folder
 from sensemill.operators.coverage import daily_counts
 from sensemill.plans import uploads
@@ -83,6 +83,21 @@ def test_a_killed_run_is_completed_by_the_next(spark, store, table):
     assert_ingested(store, FILES, FEW)
 
 
+def test_a_paused_run_finishes_no_upload(spark, store):
+    with pytest.raises(IngestPaused):
+        ingest_uploads(store, files_frame(spark, FILES), FEW, max_writes=2)
+    assert sum(bool(store.batches(sensor)) for sensor in SENSORS) == 2
+    assert read_ledger(store).isEmpty()
+
+
+def test_the_restart_drill_equals_one_run_over_the_unfinished_uploads(spark, odd_dump):
+    finished = {row["upload"] for row in read_dump(odd_dump, "ingested_paths")}
+    files = {row["upload"]: row["file_bytes"] for row in read_dump(odd_dump, "phone_uploads")}
+    tables = brute_force.ingest({path: file for path, file in files.items() if path not in finished}).rows
+    counts = Counter((row[-1], sensor) for sensor, rows in tables.items() for row in rows)
+    assert_same_rows(rows_of(uploads.resume_ingest(spark, str(odd_dump))), [(*key, n) for key, n in counts.items()])
+
+
 def test_one_failing_sensor_does_not_block_the_others(spark, store):
     files = files_frame(spark, FILES)
     with pytest.raises(IngestError, match="SCREEN"):
