@@ -7,6 +7,8 @@ next slot is copied there. So the work is linear, and a busy account is spread o
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from sensemill.config import DEFAULT_CONFIG, StudyConfig
@@ -16,6 +18,9 @@ from sensemill.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR
 from sensemill.operators.combine import stack
 from sensemill.operators.coverage import is_core, is_daytime
 
+# About a week of three-hour slots.
+_SLOTS_PER_PERIOD = 64
+
 
 def missed_location_pings(
     records: DataFrame, config: StudyConfig = DEFAULT_CONFIG, wait_seconds: int = 60
@@ -61,26 +66,19 @@ def survey_context_features(
         .withColumns(columns(survey_time="datestamp", clock=times.wall_clock_micros("datestamp")))
         .selectExpr(*kept, "clock", f"{slot} AS slot")
     )
-    # A slot with a survey needs the readings of that slot and of the one before. All others are left behind.
-    needed = (
-        moments.select("participantcode", "slot")
-        .distinct()
-        .join(accounts, "participantcode")
-        .selectExpr("*", f"explode(array(slot, slot - {span})) AS own_slot")
-    )
+    readings = _readings(records, config).selectExpr("*", f"{slot} AS own_slot")
     sensed = (
-        _readings(records, config)
-        .selectExpr("*", f"{slot} AS own_slot")
-        .join(needed, ["user_id", "own_slot"])
+        readings.join(_needed_slots(moments, readings, accounts, span), ["user_id", "own_slot"])
         .groupBy("participantcode", "slot", "clock", "address", "activity")
         .agg(*named(n_core_rows="count_if(is_core)", steps="sum(steps)"))
     )
+    timeline = stack([moments.join(accounts, "participantcode", "semi"), sensed]).repartition("participantcode", "slot")
     so_far = "OVER (PARTITION BY participantcode, slot ORDER BY clock)"
     totals = {name: f"coalesce(sum({name}) {so_far}, 0)" for name in ("n_core_rows", "steps", "n_nearby")}
     # The least of these structs is the latest activity and, among simultaneous ones, the first by code point.
     latest = f"min(if(activity IS NULL, NULL, struct(-clock AS age, activity))) {so_far}"
     return (
-        stack([moments.join(accounts, "participantcode", "left_semi"), _changes(sensed, span)])
+        _as_changes(timeline, kept, span)
         .withColumns(columns(**totals, latest=latest))
         .where("survey_time IS NOT NULL")
         .selectExpr(*kept, *totals, f"if(clock + latest.age < {span}, latest.activity, NULL) AS last_activity")
@@ -99,10 +97,28 @@ def _readings(records: DataFrame, config: StudyConfig) -> DataFrame:
     )
 
 
-def _changes(sensed: DataFrame, span: int) -> DataFrame:
+def _needed_slots(moments: DataFrame, readings: DataFrame, accounts: DataFrame, span: int) -> DataFrame:
+    """For each ``slot`` in which a code has a survey, the accounts' ``own_slot``s it needs: that and the one before.
+
+    An account only meets the slots of periods in which it has readings. Otherwise a code that many accounts share
+    would pair all of them with all of its slots.
+    """
+    period = f"own_slot DIV {span * _SLOTS_PER_PERIOD} AS period"
+    active = readings.selectExpr("user_id", period).distinct().join(accounts, "user_id")
+    return (
+        moments.select("participantcode", "slot")
+        .distinct()
+        .selectExpr("*", f"explode(array(slot, slot - {span})) AS own_slot")
+        .selectExpr("*", period)
+        .join(active, ["participantcode", "period"])
+    )
+
+
+def _as_changes(timeline: DataFrame, kept: Sequence[str], span: int) -> DataFrame:
     """Turn each reading into a rise of the totals when it happens, and a fall when it has grown too old.
 
     A device only rises if it was not in sight already, and only falls if it is not seen again in time.
+    Falls beyond the slot are dropped, which leaves each survey with one row.
     """
     sightings = "OVER (PARTITION BY participantcode, slot, address ORDER BY clock)"
     in_sight = columns(
@@ -112,4 +128,4 @@ def _changes(sensed: DataFrame, span: int) -> DataFrame:
     rise = "clock, n_core_rows, steps, appears, activity"
     fall = f"clock + {span}, -n_core_rows, -steps, -vanishes, NULL"
     changes = f"stack(2, {rise}, {fall}) AS (clock, n_core_rows, steps, n_nearby, activity)"
-    return sensed.withColumns(in_sight).selectExpr("participantcode", "slot", changes).where(f"clock < slot + {span}")
+    return timeline.withColumns(in_sight).selectExpr(*kept, "slot", changes).where(f"clock < slot + {span}")
