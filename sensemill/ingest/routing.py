@@ -81,7 +81,9 @@ def route_batches(store: StudyStore, sensors: Iterable[str], max_writes: int | N
                 logger.exception("Could not write batch %s to %s", batch, table)
                 failures[table, batch] = error
 
-    side_by_side(store.spark, catch_up, batches_of)
+    # The tables that need a shuffle take longest, so they start first.
+    in_order = sorted(batches_of, key=lambda table: table not in decoding.SENSORS_WITHOUT_REPEATS)
+    side_by_side(store.spark, catch_up, in_order)
     if max_writes is not None and len(due) > max_writes:
         raise IngestPaused(f"{len(due) - max_writes} writes are left for the next run")
     return failures

@@ -8,7 +8,7 @@ from sensemill.functions.times import local_time
 from sensemill.operators import accounts, coaching, identity, surveys
 from sensemill.schemas import OVERVIEW, SURVEY_STREAM, VARIABLES
 from sensemill.sources.store import StudyStore
-from sensemill.sources.study_data import open_study
+from sensemill.sources.study_data import StoredStudy, open_study
 
 
 def harmonize_participants(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,9 +23,13 @@ def study_start(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def participant_overview(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
-    """Replace a store's ``overview`` of enrolments, participants and study windows, and return it."""
-    store = StudyStore.at(spark, store_root)
-    store.replace(OVERVIEW, open_study(spark, folder).overview())
+    """Replace the stored ``overview`` of enrolments, participants and study windows, and return it.
+
+    By default it goes to the study's own store or, for a dump, to a new one.
+    """
+    study = open_study(spark, folder)
+    store = study.store if isinstance(study, StoredStudy) and not store_root else StudyStore.at(spark, store_root)
+    store.replace(OVERVIEW, study.overview())
     return store.read(OVERVIEW)
 
 

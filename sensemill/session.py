@@ -27,6 +27,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding this one has statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A megabyte of compressed events is seconds of work, so even a small batch is worth splitting over the cores.
+    "spark.sql.files.openCostInBytes": "512k",
     # Ingest compiles a few hundred classes, which a stream would otherwise compile again for every batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column operation triples the time to build a plan.

@@ -69,17 +69,17 @@ def read_config(folder: Folder) -> StudyConfig:
 class StudyStore:
     """Creates, reads, extends, replaces and drops the tables of one study. Table names ignore case.
 
-    A ``config`` is saved with the store, so that every later job counts days in the same way.
+    A ``config`` is saved with a new store, so that every later job counts days in the same way.
     """
 
     def __init__(self, spark: SparkSession, root: str, config: StudyConfig | None = None) -> None:
         self.spark = spark
         self.root = Folder(spark, root)
-        if config and not self.root.exists(CONFIG_FILE):
+        if config and not self.root.exists(CONFIG_FILE) and not self.tables():
             self.root.create_text(CONFIG_FILE, config.to_json())
         self.config = read_config(self.root)
         if config and config != self.config:
-            raise ValueError(f"The store was set up with other settings; see {self.root / CONFIG_FILE}")
+            raise ValueError(f"The store at {self.root.path} was set up with other settings: {self.config}")
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None, config: StudyConfig | None = None) -> StudyStore:

@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from sensemill import StudyStore, open_study
+from sensemill import open_study
 from sensemill.ingest import daily_summary, inventory
 from sensemill.ingest.conform import append_conformed
 from sensemill.ingest.ledger import finished_uploads, read_ledger
@@ -19,43 +19,15 @@ from sensemill.plans import uploads
 from sensemill.schemas import DAILY_SUMMARY, LEDGER, RAW_EVENTS, REJECTED_EVENTS, SENSORS
 from tests import brute_force
 from tests.builders import android_event, events_frame, files_frame, read_dump, records_frame, uploads_of, write_files
-from tests.odd_study import odd_events, odd_records
+from tests.ingest_support import FEW, FILES, FaultyStore, assert_ingested, versions
+from tests.odd_study import odd_records
 from tests.support import assert_same_rows, rows_of
 
-FILES = uploads_of(odd_events(Random(5), 800)) | {"phone/x/1_late.dbr": b"half a file", "phone/x/2_void.dbr": b""}
-FEW = ("WIFI_STATE", "SCREEN", "SMS")
-
 
 class Killed(BaseException):
     """Stands for the end of the process, which no error handler gets to see."""
 
 
-class FaultyStore(StudyStore):
-    """A store in which writes to one table raise after their files are written."""
-
-    def __init__(self, store: StudyStore, table: str, error: type[BaseException]) -> None:
-        super().__init__(store.spark, store.root.path)
-        self.table, self.error = table.lower(), error
-
-    def _finish(self, write, schema) -> None:
-        if write.table == self.table and self.root.exists(write.folder):
-            raise self.error
-        super()._finish(write, schema)
-
-
-def assert_ingested(store: StudyStore, files: dict[str, bytes], sensors: tuple[str, ...]) -> None:
-    expected = brute_force.ingest(files)
-    for sensor in sensors:
-        assert_same_rows(rows_of(store.read(sensor)), expected.rows[sensor])
-    assert_same_rows(rows_of(store.read(REJECTED_EVENTS)), expected.rejects)
-    ledger = read_ledger(store).where("sensor <> 'DEVICE_INFO'").drop("batch")
-    assert_same_rows(rows_of(ledger), brute_force.ledger(files, sensors))
-
-
-def versions(store: StudyStore) -> dict[str, int]:
-    return {table: store.version(table) for table in store.tables()}
-
-
 def test_skipped_sensors_follow_later_and_a_rerun_writes_nothing(spark, store):
     files = files_frame(spark, FILES)
     ingest_uploads(store, files, FEW)

@@ -13,7 +13,9 @@ from pyspark.errors import PySparkException
 from sensemill import StudyConfig, StudyStore, session
 from sensemill.functions.expressions import literal
 from sensemill.ingest.conform import append_conformed, quarantine_of
+from sensemill.plans.identity import participant_overview
 from sensemill.schemas import SENSORS, stored_schema
+from tests.builders import frame, surveys_frame
 from tests.support import rows_of, utc
 
 
@@ -120,6 +122,21 @@ def test_the_protocol_stays_with_the_store(spark, tmp_path):
         StudyStore(spark, str(tmp_path), StudyConfig())
 
 
+def test_a_filled_store_cannot_take_another_protocol(spark, store):
+    store.append("t", numbers(spark, 1))
+    assert StudyStore(spark, store.root.path, StudyConfig()).tables() == ["t"]
+    with pytest.raises(ValueError, match="other settings"):
+        StudyStore(spark, store.root.path, StudyConfig(zone="UTC"))
+
+
+def test_rebuilding_the_overview_leaves_no_stale_rows(spark, store):
+    store.replace("ema", surveys_frame(spark, []))
+    for account in ("left", "joined"):
+        store.replace("coach_accounts", frame(spark, "coach_accounts", [{"object_id": account}] * 2))
+        participant_overview(spark, store.root.path)
+    assert rows_of(store.read("overview"), "user_id") == [("joined",)]
+
+
 def test_loose_rows_are_coerced_or_set_aside(spark, store):
     batch = spark.createDataFrame(
         [("47.0000005", "2024-07-01 12:00:00", "a"), ("n/a", "1719828000", "a"), ("1", "never", "a"), ("1", None, "")],

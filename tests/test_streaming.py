@@ -19,9 +19,9 @@ from sensemill.streaming import coverage, events, surveys
 from sensemill.streaming.runner import parquet_stream
 from sensemill.streaming.uploads import ingest_arriving_uploads
 from tests.builders import android_event, arrow_table, enrolled_frame, ios_event, record, write_files
+from tests.ingest_support import FEW, FILES, FaultyStore, assert_ingested, versions
 from tests.odd_study import odd_records
 from tests.support import assert_same_rows, rows_of, utc
-from tests.test_ingest import FEW, FILES, FaultyStore, assert_ingested, versions
 
 
 class Inbox:
