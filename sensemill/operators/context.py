@@ -26,8 +26,6 @@ def missed_location_pings(
     records: DataFrame, config: StudyConfig = DEFAULT_CONFIG, wait_seconds: int = 60
 ) -> DataFrame:
     """Per account and day: daytime attempts to get a position, those that no fix followed, and the mean wait."""
-    is_ping = f"sensor = 'LOCATION_PING' AND {is_daytime(config)}"
-    is_fix = "sensor = 'LOCATION' AND latitude IS NOT NULL AND longitude IS NOT NULL"
     reaches_back_to = f"if(is_fix, ts - INTERVAL {wait_seconds} SECONDS, ts)"
     slots = (times.time_slot(instant, max(SECONDS_PER_HOUR, wait_seconds)) for instant in (reaches_back_to, "ts"))
     next_fix = "min(if(is_fix, ts, NULL)) OVER (PARTITION BY user_id, slot ORDER BY ts DESC)"
@@ -38,7 +36,8 @@ def missed_location_pings(
         mean_wait_s=f"avg(wait) {answered} / {MICROS_PER_SECOND}",
     )
     return (
-        records.where(f"ts IS NOT NULL AND ({is_ping} OR {is_fix})")
+        records.where("ts IS NOT NULL AND sensor IN ('LOCATION', 'LOCATION_PING')")
+        .where(f"if(sensor = 'LOCATION', latitude IS NOT NULL AND longitude IS NOT NULL, {is_daytime(config)})")
         .selectExpr("user_id", "ts", "sensor = 'LOCATION' AS is_fix")
         .distinct()
         .selectExpr("*", f"explode(sequence({', '.join(slots)})) AS slot")

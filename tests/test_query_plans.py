@@ -65,6 +65,16 @@ def test_the_report_reads_three_columns_of_the_sensor_rows_once(spark, odd_dump)
     ]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [coverage.missing_sensing_days, analyses.missed_location_pings, analyses.survey_context_features],
+    ids=lambda job: job.__name__,
+)
+def test_the_choice_of_sensors_reaches_the_scan(spark, odd_dump, job):
+    filters = re.findall(r"PushedFilters: (.*)\nReadSchema: .*sensor", plan_of(job(spark, str(odd_dump))))
+    assert filters and all("In(sensor" in pushed for pushed in filters)
+
+
 def test_decoding_filters_at_the_scan_parses_once_and_does_not_shuffle(spark, odd_dump):
     plan = plan_of(sensors.sensor_brightness(spark, str(odd_dump)))
     assert "EqualTo(event_id,13)" in plan and "android_events" not in plan
