@@ -25,18 +25,24 @@ WHOLE_FILE = "*"
 # Files with these statuses may be replaced by a good copy, so every run looks at them again.
 UNREAD_STATUSES = (UNREADABLE, NO_EVENTS_TABLE)
 
+_IS_READ = f"NOT {one_of('status', UNREAD_STATUSES)}"
+
 
 def read_ledger(store: StudyStore) -> DataFrame:
-    """The current ledger, which is empty before the first run."""
-    store.create(LEDGER, LEDGER_SCHEMA)
-    return store.read(LEDGER)
+    """The current ledger. A file's failed attempts are left out once it has been read."""
+    return (
+        _stored_ledger(store)
+        .withColumns(columns(was_read=f"bool_or({_IS_READ}) OVER (PARTITION BY upload)"))
+        .where(f"{_IS_READ} OR NOT was_read")
+        .drop("was_read")
+    )
 
 
 def finished_uploads(store: StudyStore) -> DataFrame:
     """The uploads that were read and whose rows are stored for every sensor."""
     return (
-        read_ledger(store)
-        .where(f"NOT {one_of('status', UNREAD_STATUSES)}")
+        _stored_ledger(store)
+        .where(_IS_READ)
         .groupBy("upload")
         .agg(*named(is_open=f"bool_or({one_of('status', [SKIPPED, FAILED])})"))
         .where("NOT is_open")
@@ -48,7 +54,7 @@ def upload_statuses(store: StudyStore) -> DataFrame:
     """``upload, status`` for every file that a run has opened, even if that run stopped before recording it."""
     recorded = _recorded_states(store)
     unrecorded = [store.read(RAW_EVENTS, batch) for batch in store.batches(RAW_EVENTS) if batch not in recorded]
-    return stack(rows.select("upload", "status") for rows in (read_ledger(store), *unrecorded))
+    return stack(rows.select("upload", "status") for rows in (_stored_ledger(store), *unrecorded))
 
 
 def update_ledger(store: StudyStore, failed: Collection[tuple[str, str]] = ()) -> None:
@@ -69,6 +75,11 @@ def update_ledger(store: StudyStore, failed: Collection[tuple[str, str]] = ()) -
             store.replace_partitions(LEDGER, _outcomes(store, batch, states), "batch", entry)
 
 
+def _stored_ledger(store: StudyStore) -> DataFrame:
+    store.create(LEDGER, LEDGER_SCHEMA)
+    return store.read(LEDGER)
+
+
 def _recorded_states(store: StudyStore) -> dict[str, str]:
     """Each recorded batch with the first letters of its sensors' states, as the name of its latest entry has them."""
     return {batch: letters for batch, letters, _ in (entry.rsplit("-", 2) for entry in store.batches(LEDGER))}

@@ -14,7 +14,7 @@ from sensemill.operators.envelope import normalize
 from sensemill.schemas import select_sensors
 from sensemill.sources.store import StudyStore
 from sensemill.sources.upload_tasks import READ
-from sensemill.sources.uploads import only_uploads, pending, read_uploads, share_out
+from sensemill.sources.uploads import Uploads, only_uploads, pending, read_uploads, share_out
 
 logger = logging.getLogger(__name__)
 
@@ -23,7 +23,7 @@ def ingest_uploads(
     store: StudyStore,
     files: DataFrame,
     sensors: Iterable[str] | None = None,
-    finished: DataFrame | None = None,
+    finished: Uploads | None = None,
     max_writes: int | None = None,
 ) -> None:
     """Ingest the uploads that the store has not read yet, and complete whatever earlier runs left open.
@@ -31,7 +31,7 @@ def ingest_uploads(
     Args:
         files: The files on offer, as :func:`sensemill.sources.uploads.read_uploads` takes them, with ``arrived_at``.
         sensors: The sensors to decode, by default all. The others are recorded as skipped and can follow later.
-        finished: Uploads to leave out because they were ingested elsewhere, in a column ``upload``.
+        finished: Uploads to leave out because they were ingested elsewhere.
         max_writes: Stop with ``IngestPaused`` after writing this many tables, to spread a long catch-up over runs.
     """
     selected = select_sensors(sensors)

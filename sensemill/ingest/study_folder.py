@@ -12,22 +12,20 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
-
 from sensemill.ingest.exports import load_coaching_exports, load_survey_exports
 from sensemill.ingest.phone import ingest_uploads
 from sensemill.schemas import select_sensors
 from sensemill.session import side_by_side
 from sensemill.sources.filesystem import Folder
 from sensemill.sources.store import StudyStore
-from sensemill.sources.uploads import PHONE_FOLDER, list_files
+from sensemill.sources.uploads import PHONE_FOLDER, Uploads, list_files
 
 SURVEY_FOLDER = "ema"
 COACHING_FOLDER = "mongo_export"
 
 
 def ingest_study_folder(
-    store: StudyStore, raw_folder: str, sensors: Iterable[str] | None = None, finished: DataFrame | None = None
+    store: StudyStore, raw_folder: str, sensors: Iterable[str] | None = None, finished: Uploads | None = None
 ) -> None:
     """Append the new uploads to the sensor tables and replace the survey and coaching tables.
 

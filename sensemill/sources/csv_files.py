@@ -44,7 +44,7 @@ def read_export(spark: SparkSession, path: str, types: Mapping[str, str]) -> Dat
         text, complaint = identifier(name), literal(f"{name} in {path} is not all {types[name]}; adjust export_types")
         return f"coalesce(try_cast({text} AS {types[name]}), if({text} IS NULL, NULL, raise_error({complaint})))"
 
-    rows = _read_text(spark, path)
+    rows = _read_text(spark, path, by_records=_has_crlf_endings(spark, path))
     return rows.select(*named(**{name: typed(name) if name in types else identifier(name) for name in rows.columns}))
 
 
@@ -73,7 +73,13 @@ def write_extract(rows: DataFrame, path: str, upper_case: bool = False) -> None:
     nested_as_json(rows).write.options(**_DIALECT, **formats).csv(path, header=True)
 
 
-def _read_text(spark: SparkSession, path: str, **options: str) -> DataFrame:
+def _has_crlf_endings(spark: SparkSession, path: str) -> bool:
+    """In such a file Spark's own reader would also turn the CR LF within an answer into LF."""
+    first_line = None if Folder(spark, path).has_folder() else spark.read.text(literal_path(path), lineSep="\n").first()
+    return first_line is not None and first_line.value.endswith("\r")
+
+
+def _read_text(spark: SparkSession, path: str, by_records: bool = False, **options: str) -> DataFrame:
     exact_path, location, options = literal_path(path), Folder(spark, path), _DIALECT | options
     reader = spark.read.options(**options, header=True)
     # When it looks for a header that may span lines, Spark takes even an escaped path for a pattern.
@@ -82,7 +88,7 @@ def _read_text(spark: SparkSession, path: str, **options: str) -> DataFrame:
         # Spark took a line break inside a column's name for the file's line ending.
         header = reader.option("lineSep", "\r\n").csv(exact_path).schema
     in_parts = location.has_folder()
-    if in_parts or location.size() <= LARGEST_UNSPLIT_BYTES:
+    if in_parts or not (by_records or location.size() > LARGEST_UNSPLIT_BYTES):
         # Parts with differing headers must fail, not be lined up by position.
         return lower_case_columns(reader.csv(exact_path, header, multiLine=True, enforceSchema=not in_parts))
     fields = F.from_csv("record", header.toDDL(), options | {"mode": "FAILFAST"})

@@ -6,6 +6,7 @@ zero-byte files, and would fetch every file before a join could tell that it was
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark import cloudpickle
@@ -22,6 +23,9 @@ cloudpickle.register_pickle_by_value(upload_tasks)
 
 PHONE_FOLDER = "phone"
 
+# Paths of uploads, in a column ``upload`` or, if they are few, as they are.
+Uploads = DataFrame | Iterable[str]
+
 _LISTING = "path string, is_folder boolean, size bigint, arrived_at timestamp"
 _EVENTS = (
     "event_time double, event_id int, event_data binary, device_id binary, user_id binary, row_no bigint, status string"
@@ -64,8 +68,10 @@ def only_uploads(files: DataFrame) -> DataFrame:
     return files.withColumns(columns(platform=upload_platform("upload"))).where("platform IS NOT NULL")
 
 
-def pending(files: DataFrame, finished: DataFrame) -> DataFrame:
+def pending(files: DataFrame, finished: Uploads) -> DataFrame:
     """The uploads whose exact path is not among the finished ones."""
+    if not isinstance(finished, DataFrame):
+        finished = files.sparkSession.createDataFrame([(path,) for path in finished], "upload string")
     return only_uploads(files).join(finished.select("upload"), "upload", "left_anti")
 
 

@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from sensemill.functions.expressions import one_of
+from sensemill.ingest.ledger import UNREAD_STATUSES, upload_statuses
 from sensemill.ingest.phone import ingest_uploads
 from sensemill.schemas import RAW_EVENTS, select_sensors
 from sensemill.sources.filesystem import Folder
@@ -37,9 +39,22 @@ def ingest_arriving_uploads(
     )
 
     def ingest(batch: DataFrame, _: str) -> None:
-        # A file stream never yields zero-byte files or names that start with "_" or ".", so those are listed.
-        overlooked = list_files(spark, raw_folder).where("size = 0 OR upload RLIKE '/[_.]'")
-        ingest_uploads(store, overlooked.unionByName(batch).dropDuplicates(["upload"]), selected)
+        ingest_uploads(store, _overlooked(store, raw_folder).unionByName(batch).dropDuplicates(["upload"]), selected)
 
     store.create_sensor_tables()
     return start(files, store, RAW_EVENTS, ingest, every)
+
+
+def _overlooked(store: StudyStore, raw_folder: str) -> DataFrame:
+    """The files that a file stream does not deliver.
+
+    It hides zero-byte files and names that start with "_" or ".". It also never returns to a path, although a file
+    that could not be read may simply have been still on its way.
+    """
+    unread = upload_statuses(store).where(one_of("status", UNREAD_STATUSES)).selectExpr("upload", "true AS was_unread")
+    return (
+        list_files(store.spark, raw_folder)
+        .join(unread, "upload", "left")
+        .where("size = 0 OR upload RLIKE '/[_.]' OR was_unread")
+        .drop("was_unread")
+    )

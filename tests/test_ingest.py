@@ -82,7 +82,7 @@ def test_one_failing_sensor_does_not_block_the_others(spark, store):
 
 def test_an_unreadable_file_is_taken_once_it_is_whole(spark, store):
     whole = uploads_of([android_event(136, '{"screen_state":1}', upload=f"phone/x/{n}_x.dbr") for n in (1, 2)])
-    finished = spark.createDataFrame([("phone/x/2_x.dbr",)], "upload string")
+    finished = ["phone/x/2_x.dbr"]
     ingest_uploads(store, files_frame(spark, {path: file[:600] for path, file in whole.items()}), ["screen"], finished)
     ingest_uploads(store, files_frame(spark, whole), ["screen"], finished)
     assert rows_of(store.read("screen"), "upload") == [("phone/x/1_x.dbr",)]

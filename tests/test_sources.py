@@ -100,12 +100,13 @@ def test_survey_versions_are_stacked_by_name(store, tmp_path):
     assert store.read("ema").count() == 2
 
 
-def test_coaching_exports_keep_their_text(store, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_coaching_exports_keep_their_text(store, tmp_path, line_end):
     messages = list(enumerate(AWKWARD_TEXTS))
     header = ("_id", "participant", "name", "value", "formerVariableValues")
     variable = ("v", "ObjectId(a)", "$endOfRehaDay", "3.4.2024", "x" + "🙂" * 10_000)
     exports = {
-        "Dialog-Messages.csv": as_csv([("sent_ms", "message"), *messages]),
+        "Dialog-Messages.csv": as_csv([("sent_ms", "message"), *messages], line_end),
         "Participant.csv": as_csv([("_id", "nickname"), ("ObjectId(a)", "MC_1001")]),
         "ParticipantVariableWithValue.csv": as_csv([header, variable]),
     }

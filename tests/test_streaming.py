@@ -150,10 +150,11 @@ def test_each_event_passes_once_even_if_a_stored_batch_is_replayed(store, inbox,
 def test_arriving_uploads_are_ingested_once(store, tmp_path):
     raw, paths = tmp_path / "raw data", sorted(FILES)
     assert any("/_" in path for path in paths)
-    write_files(raw, {path: FILES[path] for path in paths[::2]})
+    on_its_way = "phone/aacc1/acc1_1729728000_mca.db"
+    write_files(raw, {path: FILES[path] for path in paths[::2]} | {on_its_way: FILES[on_its_way][:2000]})
     with pytest.raises(StreamingQueryException):
         ingest_arriving_uploads(FaultyStore(store, LEDGER, OSError), str(raw), FEW).awaitTermination()
-    write_files(raw, {path: FILES[path] for path in paths[1::2]})
+    write_files(raw, {path: FILES[path] for path in [*paths[1::2], on_its_way]})
     for path in paths[1::2]:
         os.utime(raw / path, (0, 1_000_000))
     ingest_arriving_uploads(store, str(raw), FEW).awaitTermination()
