@@ -1,54 +1,100 @@
-"""Reading one large CSV file with many tasks, although its values span lines.
+"""Reading CSV with many tasks and no shuffle, although values span lines.
 
-Spark gives such a file to a single task, because a line break only ends a record outside quotes. But whether a line
-starts inside quotes follows from the number of quotes before it, and that can be counted block by block.
+Spark's reader gives such a file to a single task, because a line break only ends a record outside quotes. Here each
+block of a file is probed for both cases, the answers are chained from the file's start, and the file is cut between
+records. Every file, large or small, alone or one of many parts, then goes through the same parser.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from sensemill.functions.expressions import columns, named
-from sensemill.session import materialize
-from sensemill.sources.filesystem import literal_path
-
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The text of each ``record`` after the header. Quotes must only occur in quoted fields, as RFC 4180 has it."""
-    # Both passes must see the same blocks, and Spark may split a file differently from one job to the next.
-    lines = materialize(
-        spark.read.text(literal_path(path), lineSep="\n").selectExpr(
-            "_metadata.file_name AS file",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS line_no",
-            """(length(value) - length(replace(value, '"'))) % 2 AS flips""",
-            "value",
-        )
-    )
-    in_order = f"OVER (PARTITION BY home ORDER BY block, line_no {_BEFORE})"
-    return (
-        lines.join(_open_blocks(lines), "block", "left")
-        .withColumns(columns(home="if(home IS NULL OR line_no > closes_at, block, home)"))
-        .withColumns(columns(ends_record=f"(coalesce(sum(flips) {in_order}, 0) + flips) % 2 = 0"))
-        .withColumns(columns(record_no=f"count_if(ends_record) {in_order}"))
-        .where("home > 0 OR record_no > 0")
-        .groupBy("home", "record_no")
-        .agg(*named(record=r"array_join(sort_array(collect_list(struct(block, line_no, value))).value, '\n')"))
-        .selectExpr(r"trim(TRAILING '\r' FROM record) AS record")
-        .where("record <> ''")
-    )
-
-
-def _open_blocks(lines: DataFrame) -> DataFrame:
-    """The blocks that begin within a record: the ``home`` block in which it began, and the line that ends it."""
-    earlier = f"OVER (PARTITION BY file ORDER BY block {_BEFORE})"
-    return (
-        lines.groupBy("file", "block")
-        .agg(*named(n_flips="sum(flips)", closes_at="min(line_no) FILTER (WHERE flips = 1)"))
-        .withColumns(columns(is_open=f"coalesce(sum(n_flips) {earlier}, 0) % 2 = 1"))
-        .withColumns(columns(home=f"max(if(is_open AND closes_at IS NULL, NULL, block)) {earlier}"))
-        .where("is_open")
-        .select("block", "home", "closes_at")
-    )
+from sensemill.sources import csv_tasks, task_files
+from sensemill.sources.csv_tasks import Span, probe_block, read_header, read_span
+from sensemill.sources.filesystem import Folder
+from sensemill.sources.task_files import FileSystems
+
+cloudpickle.register_pickle_by_value(csv_tasks)
+cloudpickle.register_pickle_by_value(task_files)
+
+_COMPRESSED = (".gz", ".bz2", ".lz4", ".zst")
+_PROBE = "first_record long, ends_open boolean, first_record_if_open long, ends_open_if_open boolean"
+
+
+def read_csv(spark: SparkSession, path: str, keep_empty_text: bool = False) -> DataFrame:
+    """Read a UTF-8 file, or a folder of parts with one header, as text columns with lower-case names.
+
+    Rows keep their order, and blank lines are skipped. A record that has not as many fields as the header fails the
+    job. An empty field is null; with ``keep_empty_text`` only if it is not in quotes.
+    """
+    systems, block_bytes = FileSystems(), spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    sizes = _file_sizes(Folder(spark, path), systems)
+    if not (header := next(filter(None, (read_header(systems, file) for file in sizes)), None)):
+        raise ValueError(f"{path} has no header")
+    cuts = _cuts(spark, {file: size for file, size in sizes.items() if not file.endswith(_COMPRESSED)}, block_bytes)
+    spans = [Span(file, *bounds) for file in sizes for bounds in pairwise(cuts.get(file, [0, None]))]
+    tasks = max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // block_bytes)
+
+    def read(systems: FileSystems, span: Span) -> Iterator[pa.RecordBatch]:
+        return read_span(systems, span, header, keep_empty_text, block_bytes)
+
+    rows = _map_spans(spark, spans, read, ", ".join(f"`{n}` string" for n in range(len(header))), tasks)
+    # A name that is missing or repeated is told apart by its position.
+    return rows.toDF(*(name if name and header.count(name) == 1 else f"{name or '_c'}{n}" for n, name in enumerate(header)))
+
+
+def _file_sizes(location: Folder, systems: FileSystems) -> dict[str, int]:
+    if not location.exists():
+        raise ValueError(f"{location.path} does not exist")
+    if not location.has_folder():
+        return {location.path: location.size()}
+    entries = systems.entries(location.path)
+    return dict(sorted((path, info.size) for path, info in entries if info.is_file and info.base_name[0] not in "._"))
+
+
+def _cuts(spark: SparkSession, sizes: dict[str, int], block_bytes: int) -> dict[str, list[int]]:
+    """For each file of several blocks, offsets between records from 0 to its size. One row per block is collected."""
+    blocks = [
+        Span(file, start, min(start + block_bytes, size))
+        for file, size in sizes.items()
+        if size > block_bytes
+        for start in range(0, size, block_bytes)
+    ]
+
+    def probe(systems: FileSystems, block: Span) -> Iterator[pa.RecordBatch]:
+        found = probe_block(systems, block)
+        yield pa.RecordBatch.from_pylist([found], pa.schema(zip(found, [pa.int64(), pa.bool_()] * 2)))
+
+    probes = _map_spans(spark, blocks, probe, _PROBE, len(blocks)).collect() if blocks else []
+    cuts = {}
+    for file, own in groupby(zip(blocks, probes), key=lambda pair: pair[0].path):
+        offsets, is_open = {sizes[file]}, False
+        for _, found in own:
+            first_record, is_open = found[2:] if is_open else found[:2]
+            offsets.add(first_record or 0)
+        cuts[file] = sorted(offsets)
+    return cuts
+
+
+def _map_spans(
+    spark: SparkSession,
+    spans: Sequence[Span],
+    read: Callable[[FileSystems, Span], Iterator[pa.RecordBatch]],
+    columns: str,
+    tasks: int,
+) -> DataFrame:
+    def read_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        systems = FileSystems()
+        for span in (span for batch in batches for span in batch.to_pylist()):
+            yield from read(systems, Span(**span))
+
+    table = pa.table(list(zip(*spans)), schema=pa.schema(zip(Span._fields, [pa.string(), pa.int64(), pa.int64()])))
+    listed = spark.createDataFrame(table)
+    if tasks > spark.sparkContext.defaultParallelism:
+        listed = listed.repartitionByRange(tasks, "path", "start").sortWithinPartitions("path", "start")
+    return listed.mapInArrow(read_all, columns)

@@ -1,6 +1,7 @@
 """CSV exports of the survey and coaching tools, and CSV extracts of the study's own tables.
 
-Either may be a single file or a folder of parts with the same header, and values may span lines.
+Either may be a single file or a folder of parts with the same header, and values may span lines. All are read by the
+rules of :func:`sensemill.sources.csv_blocks.read_csv`.
 """
 
 from __future__ import annotations
@@ -8,25 +9,18 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StructType, TimestampType
 
 from sensemill.config import DEFAULT_CONFIG
-from sensemill.functions.expressions import identifier, literal, lower_case_columns, named, nested_as_json
+from sensemill.functions.expressions import identifier, literal, named, nested_as_json
 from sensemill.functions.times import from_time_text
 from sensemill.functions.values import from_text
-from sensemill.sources.csv_blocks import read_records
-from sensemill.sources.filesystem import Folder, literal_path
+from sensemill.sources.csv_blocks import read_csv
+from sensemill.sources.filesystem import Folder
 
 # RFC 4180: quotes are doubled, a backslash is an ordinary character and outer spaces belong to the value.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-# Sharing a file out takes about ten times the work of reading it in one task, so it needs many blocks to pay off.
-LARGEST_UNSPLIT_BYTES = 2 << 30
-
-# With a null marker that no file holds, only an unquoted empty field is null and "" stays empty text.
-_UNUSED_NULL_MARKER = "\x00null\x00"
-
 
 def find_exports(spark: SparkSession, folder: str) -> dict[str, str]:
     """The paths of a folder's CSV files, by their names without the ending."""
@@ -44,7 +38,7 @@ def read_export(spark: SparkSession, path: str, types: Mapping[str, str]) -> Dat
         text, complaint = identifier(name), literal(f"{name} in {path} is not all {types[name]}; adjust export_types")
         return f"coalesce(try_cast({text} AS {types[name]}), if({text} IS NULL, NULL, raise_error({complaint})))"
 
-    rows = _read_text(spark, path, by_records=_has_crlf_endings(spark, path))
+    rows = read_csv(spark, path)
     return rows.select(*named(**{name: typed(name) if name in types else identifier(name) for name in rows.columns}))
 
 
@@ -57,7 +51,7 @@ def read_extract(
         zone: The zone of times that are written without an offset.
         defaults: Expressions for columns that the extract may lack.
     """
-    rows = _read_text(spark, path, nullValue=_UNUSED_NULL_MARKER)
+    rows = read_csv(spark, path, keep_empty_text=True)
     given = {f.name: _typed(identifier(f.name), f.dataType, zone) for f in schema if f.name in rows.columns}
     values = defaults | given
     if missing := [name for name in schema.names if name not in values]:
@@ -73,28 +67,6 @@ def write_extract(rows: DataFrame, path: str, upper_case: bool = False) -> None:
     nested_as_json(rows).write.options(**_DIALECT, **formats).csv(path, header=True)
 
 
-def _has_crlf_endings(spark: SparkSession, path: str) -> bool:
-    """In such a file Spark's own reader would also turn the CR LF within an answer into LF."""
-    first_line = None if Folder(spark, path).has_folder() else spark.read.text(literal_path(path), lineSep="\n").first()
-    return first_line is not None and first_line.value.endswith("\r")
-
-
-def _read_text(spark: SparkSession, path: str, by_records: bool = False, **options: str) -> DataFrame:
-    exact_path, location, options = literal_path(path), Folder(spark, path), _DIALECT | options
-    reader = spark.read.options(**options, header=True)
-    # When it looks for a header that may span lines, Spark takes even an escaped path for a pattern.
-    header = reader.csv(exact_path, multiLine=exact_path == path).schema
-    if header.names and header.names[-1].endswith("\r"):
-        # Spark took a line break inside a column's name for the file's line ending.
-        header = reader.option("lineSep", "\r\n").csv(exact_path).schema
-    in_parts = location.has_folder()
-    if in_parts or not (by_records or location.size() > LARGEST_UNSPLIT_BYTES):
-        # Parts with differing headers must fail, not be lined up by position.
-        return lower_case_columns(reader.csv(exact_path, header, multiLine=True, enforceSchema=not in_parts))
-    fields = F.from_csv("record", header.toDDL(), options | {"mode": "FAILFAST"})
-    return lower_case_columns(read_records(spark, path).select(F.inline(F.array(fields))))
-
-
 def _typed(text: str, data_type: DataType, zone: str) -> str:
     """Unlike a sensor's reading, a stored double may be NaN or infinite and must come back as such."""
     if isinstance(data_type, DoubleType):

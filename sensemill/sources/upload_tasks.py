@@ -1,17 +1,17 @@
 """What executors do with upload files: list a folder, and read the events table of a SQLite file.
 
-This module is sent along with the tasks, so it imports nothing else from the package.
+This module is sent along with the tasks, and so must be all that it imports from the package.
 """
 
 from __future__ import annotations
 
-import re
 import sqlite3
 from collections.abc import Iterable, Iterator
 from contextlib import closing
 
 import pyarrow as pa
-from pyarrow import fs
+
+from sensemill.sources.task_files import FileSystems
 
 READ = "read"
 EMPTY = "empty"
@@ -54,35 +54,13 @@ _SQLITE_MAGIC = b"SQLite format 3\x00"
 _ROWS_PER_BATCH = 10_000
 
 
-class _FileSystems:
-    """Resolves paths as Spark writes them, with one connection per bucket or cluster."""
-
-    def __init__(self) -> None:
-        self._roots: dict[str, tuple[fs.FileSystem, str]] = {}
-
-    def resolve(self, path: str) -> tuple[fs.FileSystem, str]:
-        scheme, authority, rest = re.fullmatch(r"([\w+.-]+):(?://([^/]*))?(.*)", path, re.DOTALL).groups("")
-        root = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
-        if root not in self._roots:
-            self._roots[root] = fs.FileSystem.from_uri(root)
-        system, prefix = self._roots[root]
-        return system, prefix.rstrip("/") + rest
-
-    def read(self, path: str) -> bytes:
-        system, location = self.resolve(path)
-        with system.open_input_stream(location, compression=None) as stream:
-            return stream.read()
-
-
 def expand_folders(batches: Iterable[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
     """Replace every folder of a listing by what it holds."""
-    systems = _FileSystems()
+    systems = FileSystems()
     found = []
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         if entry["is_folder"]:
-            system, location = systems.resolve(entry["path"])
-            for info in system.get_file_info(fs.FileSelector(location, recursive=recursive)):
-                path = entry["path"] + info.path.removeprefix(location)
+            for path, info in systems.entries(entry["path"], recursive):
                 found.append({"path": path, "is_folder": not info.is_file, "size": info.size, "arrived_at": info.mtime})
         else:
             found.append(entry)
@@ -97,7 +75,7 @@ def read_files(batches: Iterable[pa.RecordBatch], carried: list[str]) -> Iterato
 
     A storage error is raised, so that Spark retries the task. Only a file's content makes it unreadable.
     """
-    systems = _FileSystems()
+    systems = FileSystems()
     for files in batches:
         inline = "file_bytes" in files.schema.names
         owners, events = [], []

@@ -16,9 +16,10 @@ from pyspark.sql.types import StructType
 from sensemill.functions.expressions import columns, literal
 from sensemill.functions.identifiers import upload_platform
 from sensemill.session import materialize
-from sensemill.sources import upload_tasks
+from sensemill.sources import task_files, upload_tasks
 from sensemill.sources.filesystem import Folder, literal_path
 
+cloudpickle.register_pickle_by_value(task_files)
 cloudpickle.register_pickle_by_value(upload_tasks)
 
 PHONE_FOLDER = "phone"
