@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -19,6 +20,8 @@ Result = TypeVar("Result")
 SCRATCH_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
+_VIEWS_IN_USE = threading.RLock()
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -98,3 +101,21 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def temporary_views(spark: SparkSession, views: Mapping[str, DataFrame]) -> Iterator[None]:
+    """Name some rows for SQL within a block, one thread at a time, and put the earlier views back afterwards."""
+    catalog = spark.catalog
+    with _VIEWS_IN_USE:
+        hidden = [name for name in views if catalog.tableExists(name) and catalog.getTable(name).isTemporary]
+        earlier = {name: spark.table(name) for name in hidden}
+        try:
+            for name, rows in views.items():
+                rows.createOrReplaceTempView(name)
+            yield
+        finally:
+            for name in views:
+                catalog.dropTempView(name)
+            for name, rows in earlier.items():
+                rows.createTempView(name)

@@ -15,7 +15,7 @@ from sensemill.operators.combine import stack
 from sensemill.operators.envelope import combine_logs
 from sensemill.operators.surveys import stack_versions
 from sensemill.schemas import DUMP_SCHEMAS, SENSOR_RECORDS, TIMED_SENSORS, record_columns
-from sensemill.session import side_by_side
+from sensemill.session import side_by_side, temporary_views
 from sensemill.sources.filesystem import Folder, literal_path
 from sensemill.sources.store import StudyStore, read_config
 from sensemill.sources.upload_tasks import READ
@@ -73,16 +73,15 @@ class StudyData(ABC):
     def sql(self, statement: str, **parameters: object) -> DataFrame:
         """Run Spark SQL over the tables by their names, and over ``overview``. A bad statement raises.
 
-        The tables that the statement mentions become temporary views of the session, showing their rows as of now.
-        Values can be passed for ``:name`` markers.
+        The statement sees the tables' rows as of now, and the session's own views are as before afterwards. Values
+        can be passed for ``:name`` markers.
         """
         words, names = set(re.findall(r"\w+", statement.lower())), set(self.table_names())
         views = {name: self.table(name) for name in words & names}
         if schemas.OVERVIEW in words and {schemas.ACCOUNTS, schemas.SURVEYS} <= names:
             views[schemas.OVERVIEW] = self.overview()
-        for name, rows in views.items():
-            rows.createOrReplaceTempView(name)
-        return self.spark.sql(statement, args=parameters)
+        with temporary_views(self.spark, views):
+            return self.spark.sql(statement, args=parameters)
 
 
 class StoredStudy(StudyData):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 from datetime import date, datetime
 from decimal import Decimal
@@ -11,7 +12,7 @@ from itertools import product
 import pytest
 from pyspark.errors import AnalysisException, ParseException, PySparkException
 
-from sensemill import open_study
+from sensemill import StudyStore, open_study
 from sensemill.ingest.conform import append_conformed
 from sensemill.ingest.exports import load_coaching_exports, load_survey_exports
 from sensemill.plans import timelines
@@ -118,18 +119,59 @@ def test_coaching_exports_keep_their_text(store, tmp_path, line_end):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_large_file_is_split_although_its_values_span_lines(spark, tmp_path, monkeypatch, line_end):
+def test_a_large_file_is_split_although_its_values_span_lines(spark, tmp_path, line_end):
     texts = [text[:3000] for text in AWKWARD_TEXTS] + ["many\nlines" * 2000, '"\n' * 3000, "last"]
     rows = [(number, text, text[::-1]) for number, text in enumerate(texts)]
     write_files(tmp_path, {"large.csv": as_csv([("N", "A.b\nc", "Reversed"), *rows], line_end) + line_end})
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1500")
-    monkeypatch.setattr(csv_files, "LARGEST_UNSPLIT_BYTES", 1500)
     export = csv_files.read_export(session, str(tmp_path / "large.csv"), {"n": "int"})
-    assert export.columns == ["n", "a.b\nc", "reversed"]
+    assert export.columns == ["n", "a.b\nc", "reversed"] and export.rdd.getNumPartitions() > 10
     assert rows_of(export) == [(number, one or None, other or None) for number, one, other in rows]
 
 
+def laid_out(folder, layout: str, records: list[str], line_end: str) -> str:
+    """The same records as one file, compressed, or as a folder with one part per record."""
+
+    def text(own: list[str]) -> bytes:
+        return line_end.join(['\ufeff"Text",n', *own, ""]).encode()
+
+    files = {
+        "file": {"export.csv": text(records)},
+        "compressed": {"export.csv/part.csv.gz": gzip.compress(text(records))},
+        "parts": {f"export.csv/{n:03}.csv": text([record]) for n, record in enumerate(records)},
+    }
+    return write_files(folder, files[layout]) + "/export.csv"
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("layout, block_bytes", [("file", 2**20), ("file", 9), ("compressed", 9), ("parts", 2**20)])
+def test_size_layout_and_line_endings_do_not_change_what_a_file_means(spark, tmp_path, layout, block_bytes, line_end):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", str(block_bytes))
+
+    def read(name: str, records: list[str]) -> list[tuple]:
+        return csv_files.read_export(session, laid_out(tmp_path / name, layout, records, line_end), {"n": "int"}).collect()
+
+    good = ['my 5" phone,1', '"a\r\nb",2', '"a\n""\n,""b\r",3', "\ufeffx,4", '"",5']
+    assert read("good", good) == [('my 5" phone', 1), ("a\r\nb", 2), ('a\n"\n,"b\r', 3), ("\ufeffx", 4), (None, 5)]
+    for name, ragged in {"short": "x", "long": "x,6,y"}.items():
+        with pytest.raises(PySparkException, match=f"{name}.*Expected 2 columns"):
+            read(name, [*good, ragged])
+
+
+def test_zero_bytes_in_long_values_hide_no_separator(spark, tmp_path):
+    rows = [("x" * (40 + n % 9) + "\x00" + "y" * (n % 7), "z," * 20 + "\x00" * (n % 5)) for n in range(20_000)]
+    path = write_files(tmp_path, {"export.csv": as_csv([("a", "b"), *rows])}) + "/export.csv"
+    assert rows_of(csv_files.read_export(spark, path, {})) == in_order(rows)
+
+
+def test_parts_with_different_headers_are_refused(spark, tmp_path):
+    path = write_files(tmp_path, {"1.csv": "a,b\n1,2\n", "2.csv": "b,a\n2,1\n"})
+    with pytest.raises(PySparkException, match="header"):
+        csv_files.read_export(spark, path, {}).collect()
+
+
 def test_a_coaching_export_cannot_replace_a_sensor_table(store, tmp_path):
     with pytest.raises(ValueError, match="location"):
         load_coaching_exports(store, write_files(tmp_path / "coach", {"Location.csv": "a\n1\n"}))
@@ -175,6 +217,23 @@ def test_sql_takes_parameters_and_raises_on_mistakes(spark, odd_dump):
         study.sql("SELECT * FROM gyroscope")
 
 
+def test_sql_sees_only_its_own_study_and_leaves_the_session_as_it_was(spark, tmp_path):
+    session = spark.newSession()
+    store, count = StudyStore(session, str(tmp_path / "store")), "SELECT count(*) FROM screen"
+    store.append("screen", session.range(3))
+    store.append("sms", session.range(4))
+    session.range(7).createTempView("sms")
+    study = open_study(session, store.root.path)
+    assert rows_of(study.sql(f"{count} UNION ALL SELECT count(*) FROM sms")) == [(3,), (4,)]
+    with pytest.raises(AnalysisException):
+        study.sql("SELECT colour FROM sms")
+    assert session.table("sms").count() == 7
+    store.drop("screen")
+    for other in (study, open_study(session, str(tmp_path / "empty"))):
+        with pytest.raises(AnalysisException):
+            other.sql(count)
+
+
 def test_published_rows_come_back_unchanged(spark):
     """The database is a Derby inside this process's memory."""
     database = SqlDatabase("jdbc:derby:memory:published;create=true", connections=3)
