@@ -7,7 +7,7 @@ Spark's JSON reader, so dumps are decoded in the JVM like every other payload an
 from __future__ import annotations
 
 from sensemill.functions.expressions import case, literal, look_up, matches
-from sensemill.functions.strict_json import FIELDS_TYPE, objects_only, parse_whole
+from sensemill.functions.strict_json import FIELDS_TYPE, FRACTION_MARK, objects_only, parse_whole
 from sensemill.functions.values import NUMERAL, is_numeral
 
 _STRING = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
@@ -33,8 +33,9 @@ def _respell(text: str, piece_pattern: str, spelling: str) -> str:
 
 
 def _json_token() -> str:
-    """A numeral that is not a plain integer is quoted, so that it keeps its digits."""
-    return f"""coalesce({look_up("piece", _WORDS)}, if({is_numeral("piece")}, concat('"', piece, '"'), piece))"""
+    """A numeral that is not a plain integer becomes a marked string, so that it keeps its digits."""
+    marked = f"""concat('"{FRACTION_MARK}', piece, '"')"""
+    return f"coalesce({look_up('piece', _WORDS)}, if({is_numeral('piece')}, {marked}, piece))"
 
 
 def _json_escape() -> str:

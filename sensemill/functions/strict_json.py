@@ -4,11 +4,14 @@
 ``NaN``, and ignores whatever follows the first value. It also passes fractions through a double, which
 changes their digits. The functions here close those gaps and give null for text that is not of their shape.
 
-A map holds a string's content, or the JSON text of any other value. A key that was sent twice is in it twice.
+A map holds a string's content, or the JSON text of any other value, without white space between its tokens and with
+its numbers as they were written. A key that was sent twice is in it twice.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from sensemill.functions.expressions import case, let, literal, matches
 from sensemill.functions.values import lower_ascii
 
@@ -17,8 +20,8 @@ FIELDS_TYPE = "map<string,string>"
 # What an iOS phone may have cut off the end of an object, shortest first.
 CLOSING_SUFFIXES = ("}", '"}')
 
-_END_KEY = "sensemill_end"
-_LIST_KEY = "sensemill_list"
+# What is added to a payload while it is parsed is drawn at random, so that no payload can imitate it.
+_END_KEY, _LIST_KEY, FRACTION_MARK = (f"{name}_{secrets.token_hex(8)}_" for name in ("end", "list", "number"))
 
 # Quantifiers are possessive throughout, so that matching takes linear time and no stack on long payloads.
 _SPACE = r"[ \t\r\n]*+"
@@ -43,7 +46,7 @@ def parse_whole(text: str, data_type: str, single_quotes: bool = False) -> str:
 
 def json_object(text: str) -> str:
     """The members of a JSON object."""
-    return parse_whole(_quote_fractions(text), FIELDS_TYPE)
+    return unmark_fractions(parse_whole(_mark_fractions(text), FIELDS_TYPE))
 
 
 def closed_json_object(text: str) -> str:
@@ -73,13 +76,21 @@ def wrapped_list(text: str) -> str:
     """The objects in the list under an object's first key, whatever that key is called."""
     # The list is handed from the first key to a known one, so that a single parse reaches its entries.
     opens_list = literal(rf"{_FIRST_KEY}(?={_SPACE}\[)")
-    renamed = f"""regexp_replace({_quote_fractions(text, _FIRST_KEY)}, {opens_list}, '$0 0,"{_LIST_KEY}":')"""
+    renamed = f"""regexp_replace({_mark_fractions(text)}, {opens_list}, '$0 0,"{_LIST_KEY}":')"""
     return objects_only(f"{parse_whole(renamed, f'struct<{_LIST_KEY}:array<{FIELDS_TYPE}>>')}.{_LIST_KEY}")
 
 
 def objects_only(items: str) -> str:
-    """A parsed list, or null if it holds a JSON null in place of an object."""
-    return let("items", items, "if(forall(items, item -> item IS NOT NULL), items, NULL)")
+    """A parsed list with its fractions unmarked, or null if it holds a JSON null in place of an object."""
+    unmarked = f"transform(items, item -> {unmark_fractions('item')})"
+    return let("items", items, f"if(forall(items, item -> item IS NOT NULL), {unmarked}, NULL)")
+
+
+def unmark_fractions(fields: str) -> str:
+    """Turn the strings that begin with ``FRACTION_MARK`` back into numbers, in a map's values and nested in them."""
+    marked = literal(rf'\A{FRACTION_MARK}|"{FRACTION_MARK}([^"]*+)"')
+    plain = f"if(contains(member, '{FRACTION_MARK}'), regexp_replace(member, {marked}, '$1'), member)"
+    return f"transform_values({fields}, (member_key, member) -> {plain})"
 
 
 def without_repeated_keys(fields: str) -> str:
@@ -105,13 +116,7 @@ def _first_value_per_key(keys: str, values: str) -> str:
     return f"if(size(array_distinct({keys})) = size({keys}), map_from_arrays({keys}, {values}), {searched})"
 
 
-def _quote_fractions(text: str, head: str = "") -> str:
-    """Put members' fractions in quotes so that they keep their digits. Values nested in a member are left alone."""
-    passed = rf'[^":]++|{_STRING}|:{_SPACE}(?:(?![\[{{]|{_FRACTION})|{_nested(4)})'
-    pattern = rf"\G((?:{head})?+(?:{passed})*+:{_SPACE})({_FRACTION})"
-    return f"""regexp_replace({text}, {literal(pattern)}, '$1"$2"')"""
-
-
-def _nested(depth: int) -> str:
-    deeper = f"|{_nested(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}{deeper})*+[\]}}]'
+def _mark_fractions(text: str) -> str:
+    """Make every fraction, at any depth, a marked string, so that it keeps its digits while it is parsed."""
+    pattern = rf'\G((?:[^"0-9-]++|{_STRING}|{_WHOLE}(?![.eE]))*+)((?>{_FRACTION}))(?!{_SPACE}:)'
+    return f"""regexp_replace({text}, {literal(pattern)}, '$1"{FRACTION_MARK}$2"')"""

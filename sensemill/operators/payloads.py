@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from sensemill.functions import plain_json, strict_json
-from sensemill.functions.expressions import case, columns, identifier, literal, named, one_of
+from sensemill.functions.expressions import case, columns, literal, named, one_of
 from sensemill.functions.identifiers import ANDROID, IOS
 from sensemill.functions.times import from_epoch_text, local_day
 from sensemill.operators.routes import entry_text
@@ -45,17 +45,22 @@ def expand_json_payloads(
     """Widen the JSON objects of one event code into a text column per key. Damaged events are left out.
 
     ``envelope_time`` is the event's time and ``timestamp`` the epoch under ``time_key``. Neither stands in for
-    the other.
+    the other. A key whose name is taken already, in any case, gets ``payload_`` in front of it.
     """
     parse = strict_json.closed_json_object if platform == IOS else strict_json.json_object
-    return _with_parsed(events.where(_has_code(platform, [code])), parse("payload"), "entry").selectExpr(
-        "upload",
-        "row_no",
-        "coalesce(stated_user_id, user_id) AS user_id",
-        "timestamp AS envelope_time",
-        f"{from_epoch_text(entry_text(time_key), unit)} AS timestamp",
-        *(f"{entry_text(key)} AS {identifier(key)}" for key in keys),
-    )
+    values = {
+        "upload": "upload",
+        "row_no": "row_no",
+        "user_id": "coalesce(stated_user_id, user_id)",
+        "envelope_time": "timestamp",
+        "timestamp": from_epoch_text(entry_text(time_key), unit),
+    }
+    for key in dict.fromkeys(keys):
+        name = key
+        while name.lower() in map(str.lower, values):
+            name = f"payload_{name}"
+        values[name] = entry_text(key)
+    return _with_parsed(events.where(_has_code(platform, [code])), parse("payload"), "entry").select(*named(**values))
 
 
 def explode_list_payloads(events: DataFrame, codes: Sequence[int] = WRAPPED_LIST_CODES) -> DataFrame:

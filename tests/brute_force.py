@@ -58,7 +58,15 @@ def strict_json(text: str) -> object:
 def as_text(value: object) -> str | None:
     if value is None or isinstance(value, str):
         return value
-    return value.digits if isinstance(value, _Written) else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return _as_json(value)
+
+
+def _as_json(value: object) -> str:
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_as_json(key)}:{_as_json(member)}" for key, member in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_as_json, value)) + "]"
+    return value.digits if isinstance(value, _Written) else json.dumps(value, ensure_ascii=False)
 
 
 def decode_all(ios_log: Iterable[dict], android_log: Iterable[dict]) -> Outcome:

@@ -124,6 +124,18 @@ CASES = {
         strict_json.json_object("t"),
         {'{"a":{"b":[2.5,"]"]},"c":1698307895.50}': [("a", '{"b":[2.5,"]"]}'), ("c", "1698307895.50")]},
     ),
+    "fractions in and after values of any depth": (
+        strict_json.json_object("t"),
+        {
+            f'{{"a":{nested},"d":1.10}}': [("a", nested), ("d", "1.10")]
+            for nested in ("[" * depth + '1.10,{"n":12345678901234567890.5}' + "]" * depth for depth in (1, 4, 5, 300))
+        }
+        | dict.fromkeys(["{1.5:2}", '{"a":{1.5e3 :2}}', '{"a":[01.5]}']),
+    ),
+    "text that imitates the frame around it": (
+        strict_json.is_json_object("t"),
+        {'{"a":1}],"sensemill_end":[]} junk': False, '{"a":1}],"end":[]} junk': False, ' {"a":1} ': True},
+    ),
     "wrapped lists": (
         strict_json.wrapped_list("t"),
         {'{"z":[{"k":1.50},{}],"a":[7]}': [[("k", "1.50")], []], '{"z":[]}': []}
@@ -162,6 +174,7 @@ def test_long_payloads_are_read_whole(spark):
 def test_python_notation_agrees_with_python(spark):
     good = [
         "[]",
+        "[{'a': [2.5, {'b': '2.5'}]}]",
         "[{'a': None, 'b': 'None', 'c': True, 'd': -3, 'e': 2.5, 'f': \"o'clock\", 'g': 'say \"True\"'},]",
         r"[{'a': 'x\'y\x41ä\U0001f600\U000000e4\101\d\\x\v\t'}, {}]",
     ]
