@@ -70,14 +70,11 @@ def box_summary(report: DataFrame) -> DataFrame:
     )
 
 
-def yield_charts(report: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """``chart, bar, n`` for every cohort chart, all from one computation of the report."""
-    cohort = materialize(report.select("tot_days_ps", "ema_missed_pct", "dates_no_ps_idx"))
-    misses = (
-        cohort.where("dates_no_ps_idx IS NOT NULL")
-        .selectExpr("dates_no_ps_idx", _every_day(config))
-        .selectExpr("day_index", "size(dates_no_ps_idx) - size(array_remove(dates_no_ps_idx, day_index)) AS n_missing")
-    )
+def yield_charts(summary: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``chart, bar, n`` for every cohort chart, all from one computation of the report's counts."""
+    cohort = materialize(summary.select("tot_days_ps", "ema_missed_pct", "misses_per_day"))
+    per_day = cohort.selectExpr("posexplode(misses_per_day) AS (position, n_missing)")
+    misses = per_day.selectExpr("position + 1 AS day_index", "n_missing")
     curve = coverage_in_long_form(study_day_coverage(misses, config))
     every_bin = f"explode(sequence(1, {SENSED_DAY_BINS})) AS bin"
     sensed_days = _sum_per_bar(sensed_days_histogram(cohort).select("bin", "n"), every_bin)

@@ -25,7 +25,8 @@ def participant_report(
     daily: DataFrame, surveys: DataFrame, enrolled: DataFrame, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """The :func:`participant_summary` of those with a survey. :func:`lists_as_text` makes it fit for a spreadsheet."""
-    return participant_summary(daily, surveys, enrolled, config).where("has_survey").drop("has_survey")
+    summary = participant_summary(daily, surveys, enrolled, config)
+    return summary.where("has_survey").drop("has_survey", "misses_per_day")
 
 
 def participant_summary(
@@ -34,44 +35,55 @@ def participant_summary(
     """One row per participant; the README describes the columns.
 
     Each account is judged alone. So ``tot_days_ps`` counts a day twice if two accounts sensed it, and
-    ``dates_no_ps`` lists a day that one account missed even if another covers it.
+    ``dates_no_ps`` lists a day that one account missed even if another covers it. ``misses_per_day`` counts the
+    enrolments that missed each study day. A list is only collected if its column is selected.
     """
-    accounts = (
+    of_codes, of_accounts = "FILTER (WHERE leads_code)", "FILTER (WHERE leads_account)"
+    each_day = (f"count_if(array_contains(missed.day_index, {day}))" for day in range(1, config.study_days + 1))
+    totals = named(
+        n_timed=f"sum(n_timed) {of_codes}",
+        survey_runs=f"flatten(collect_list(survey_runs) {of_codes})",
+        sensor_runs=f"flatten(collect_list(sensor_runs) {of_accounts})",
+        oldest_ema_rec="min(first_time)",
+        latest_ema_rec="max(last_time)",
+        first_ts="min(first_ts)",
+        last_ts="max(last_ts)",
+        missed="flatten(sort_array(collect_list(struct(user_id, part_code, missed))).missed)",
+        misses_per_day=f"array({', '.join(each_day)})",
+        tot_days_ps=f"nullif(sum(array_size(core_days)) {of_accounts}, 0)",
+        start_date="min(start_date)",
+        end_date=f"date_add(max(start_date), {config.study_days - 1})",
+    )
+    # A code or an account can be in several enrolments of its participant, and counts through the first of them.
+    earlier_participant = "lag(part_code_harm) OVER (PARTITION BY user_id ORDER BY part_code_harm, part_code)"
+    participants = (
         enrolled.where("is_participant")
+        .withColumns(columns(leads_code="row_number() OVER (PARTITION BY part_code ORDER BY user_id) = 1"))
         .join(_code_summaries(surveys, config), "part_code", "left")
-        .groupBy("part_code_harm", "user_id")
-        .agg(*named(codes="sort_array(collect_list(code))"))
+        .withColumns(columns(leads_account=f"{earlier_participant} IS DISTINCT FROM part_code_harm"))
         .join(_account_summaries(daily, config), "user_id", "left")
         .withColumns(columns(missed=_missed_days(config)))
+        .groupBy("part_code_harm")
+        .agg(*totals)
     )
-    participants = accounts.groupBy("part_code_harm").agg(
-        *named(
-            codes="array_distinct(flatten(collect_set(codes)))",
-            first_ts="min(first_ts)",
-            last_ts="max(last_ts)",
-            sensor_runs="flatten(collect_list(runs))",
-            missed="flatten(sort_array(collect_list(struct(user_id, missed))).missed)",
-            tot_days_ps="nullif(sum(array_size(core_days)), 0)",
-        )
-    )
-    missed = "if(array_min(codes.start_date) IS NULL, NULL, missed)"
     return participants.select(
         "part_code_harm",
         *named(
-            has_survey="size(codes) > 0",
-            **_compliance("aggregate(codes.n_timed, 0L, (total, n) -> total + n)", config),
-            all_windows=_runs_by_sensor("sort_array(concat(flatten(codes.runs), sensor_runs))"),
-            oldest_ema_rec="array_min(codes.first_time)",
-            latest_ema_rec="array_max(codes.last_time)",
+            has_survey="n_timed IS NOT NULL",
+            misses_per_day="if(start_date IS NULL, NULL, misses_per_day)",
+            **_compliance("coalesce(n_timed, 0)", config),
+            all_windows=_runs_by_sensor("sort_array(concat(survey_runs, sensor_runs))"),
+            oldest_ema_rec="oldest_ema_rec",
+            latest_ema_rec="latest_ema_rec",
             oldest_ps_rec=local_time("first_ts", config.zone),
             latest_ps_rec=local_time("last_ts", config.zone),
-            dates_no_ps=f"{missed}.day",
+            dates_no_ps="if(start_date IS NULL, NULL, missed.day)",
             days_no_ps="bigint(size(missed))",
-            dates_no_ps_idx=f"{missed}.day_index",
-            tot_days_ps="tot_days_ps",
-            start_date="array_min(codes.start_date)",
-            end_date=f"date_add(array_max(codes.start_date), {config.study_days - 1})",
+            dates_no_ps_idx="if(start_date IS NULL, NULL, missed.day_index)",
         ),
+        "tot_days_ps",
+        "start_date",
+        "end_date",
     )
 
 
@@ -106,9 +118,10 @@ def participant_spans(
     return answered.join(sensed, "part_code_harm", "left")
 
 
-def with_present_days(report: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+def with_present_days(summary: DataFrame) -> DataFrame:
     """Add ``dates_ps_idx``: the numbers of the study days that none of a participant's enrolments missed."""
-    return report.withColumns(columns(dates_ps_idx=f"array_except(sequence(1, {config.study_days}), dates_no_ps_idx)"))
+    unmissed = "transform(misses_per_day, (misses, position) -> if(misses = 0, position + 1, NULL))"
+    return summary.withColumns(columns(dates_ps_idx=f"array_compact({unmissed})"))
 
 
 def lists_as_text(report: DataFrame) -> DataFrame:
@@ -129,30 +142,25 @@ def _compliance(n_timed: str, config: StudyConfig) -> dict[str, str]:
 
 
 def _code_summaries(surveys: DataFrame, config: StudyConfig) -> DataFrame:
-    """One row per ``part_code`` with a survey. The struct ``code`` holds its start, count, span and runs."""
+    """One row per ``part_code`` with a survey: its start, count, span and runs."""
     days = with_start_date(survey_days(surveys), config)
     run = f"struct('{SURVEY_STREAM}' AS sensor, first_day, last_day)"
-    summary = f"""struct(
-        participantcode,
-        min(start_date) AS start_date,
-        sum(if(first_day IS NULL, 0, n)) AS n_timed,
-        min(first_time) AS first_time,
-        max(last_time) AS last_time,
-        sort_array(collect_list({run}) FILTER (WHERE first_day IS NOT NULL)) AS runs
-    )"""
-    return (
-        day_runs(days, ["participantcode"], start_date="min(start_date)", **ADD_UP_DAYS)
-        .groupBy("participantcode")
-        .agg(*named(code=summary))
-        .withColumnRenamed("participantcode", "part_code")
+    summary = named(
+        start_date="min(start_date)",
+        n_timed="sum(if(first_day IS NULL, 0, n))",
+        first_time="min(first_time)",
+        last_time="max(last_time)",
+        survey_runs=f"collect_list({run}) FILTER (WHERE first_day IS NOT NULL)",
     )
+    runs = day_runs(days, ["participantcode"], start_date="min(start_date)", **ADD_UP_DAYS)
+    return runs.groupBy("participantcode").agg(*summary).withColumnRenamed("participantcode", "part_code")
 
 
 def _account_summaries(daily: DataFrame, config: StudyConfig) -> DataFrame:
     """One row per account: its span, its runs, and its days with core data. One shuffle serves all three."""
     core_days = f"collect_list(sequence(first_day, last_day)) FILTER (WHERE {is_core(config)})"
     summary = named(
-        runs="collect_list(struct(sensor, first_day, last_day))",
+        sensor_runs="collect_list(struct(sensor, first_day, last_day))",
         core_days=f"array_distinct(flatten({core_days}))",
         **ADD_UP_COUNTS,
     )
@@ -161,11 +169,10 @@ def _account_summaries(daily: DataFrame, config: StudyConfig) -> DataFrame:
 
 
 def _missed_days(config: StudyConfig) -> str:
-    """The study days of an account's ``codes`` that are not among its ``core_days``, by code and date."""
-    study_days = f"sequence(start, date_add(start, {config.study_days - 1}))"
-    missed = f"array_except({study_days}, coalesce(core_days, array()))"
-    numbered = f"transform({missed}, day -> named_struct('day', day, 'day_index', datediff(day, start) + 1))"
-    return f"flatten(transform(array_compact(codes.start_date), start -> {numbered}))"
+    """The study days of an enrolment that are not among its account's ``core_days``."""
+    study_days = f"sequence(start_date, date_add(start_date, {config.study_days - 1}))"
+    missed = f"array_except(coalesce({study_days}, array()), coalesce(core_days, array()))"
+    return f"transform({missed}, day -> named_struct('day', day, 'day_index', datediff(day, start_date) + 1))"
 
 
 def _runs_by_sensor(sorted_runs: str) -> str:

@@ -49,8 +49,7 @@ def participant_sensed_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_day_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each participant's study days without core data, and the numbers of those that are covered."""
-    study = open_study(spark, folder)
-    summary = report.with_present_days(_core_summary(study), study.config)
+    summary = report.with_present_days(_core_summary(open_study(spark, folder)))
     return lists_as_text(summary.select("part_code_harm", *report.MISSING_DAY_COLUMNS, "dates_ps_idx"))
 
 

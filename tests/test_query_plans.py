@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from sensemill import open_study
-from sensemill.operators import decoding, identity, timelines
+from sensemill.operators import decoding, identity, report, timelines
 from sensemill.plans import analyses, coverage, events, reports, sensors
 from sensemill.plans import identity as identity_jobs
 
@@ -65,6 +65,14 @@ def test_the_report_reads_three_columns_of_the_sensor_rows_once(spark, odd_dump)
     ]
 
 
+@pytest.mark.parametrize("wanted", ["tot_days_ps", "ema_missed_pct", "misses_per_day"])
+def test_the_counts_of_the_report_collect_no_list_per_participant(spark, odd_dump, wanted):
+    study = open_study(spark, str(odd_dump))
+    summary = report.participant_summary(study.daily_counts(), study.surveys(), study.enrolments())
+    aggregates = re.findall(r"Keys \[1\]: \[part_code_harm.*\n(Functions.*)", plan_of(summary.select(wanted)))
+    assert aggregates and "collect_" not in "".join(aggregates)
+
+
 @pytest.mark.parametrize(
     "job",
     [coverage.missing_sensing_days, analyses.missed_location_pings, analyses.survey_context_features],

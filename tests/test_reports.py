@@ -85,6 +85,16 @@ def test_the_report_of_a_participant_with_two_phones_under_another_protocol(spar
     }
 
 
+def test_shared_codes_and_accounts_count_once_for_a_participant_with_very_many_codes(spark):
+    codes = spark.range(40_000).selectExpr("string(id div 2) AS object_id", "concat('MC_1001_', id % 20000) AS nickname")
+    times = "explode(array(timestamp_ntz'2024-01-01 09:00', timestamp_ntz'2024-01-02 09:00')) AS datestamp"
+    surveys = codes.select("nickname").distinct().selectExpr("nickname AS participantcode", times)
+    daily = coverage.daily_counts(records_frame(spark, sensed("7", "SCREEN", 2, 9)))
+    found = report.participant_report(daily, surveys, identity.enrolments(codes), StudyConfig(study_days=2))
+    counts = ("ema_count", "size(all_windows.EMA.min)", "size(all_windows.SCREEN.min)", "tot_days_ps", "days_no_ps")
+    assert rows_of(found.selectExpr(*counts)) == [(39_999, 20_000, 2, 2, 79_998)]
+
+
 def cohort_of(spark, days: list[int | None], missed: list[float]):
     return spark.createDataFrame(list(zip(days, missed)), "tot_days_ps bigint, ema_missed_pct double")
 
