@@ -15,14 +15,19 @@ from sensemill.config import StudyConfig
 from sensemill.ingest import inventory
 from sensemill.ingest.daily_summary import refresh_daily_summary
 from sensemill.ingest.ledger import finished_uploads, read_ledger
+from sensemill.ingest.refresh import refresh_study
 from sensemill.ingest.study_folder import ingest_study_folder
+from sensemill.maintenance.compaction import compact_store
+from sensemill.maintenance.erasure import erase_accounts
 from sensemill.plans import analyses, coverage, events, identity, reports, sensors, tables, timelines, uploads
 from sensemill.schemas import SENSORS
 from sensemill.session import build_session
 from sensemill.sources.csv_files import write_extract
+from sensemill.sources.filesystem import literal_path
 from sensemill.sources.jdbc import SqlDatabase
 from sensemill.sources.store import StudyStore
 from sensemill.sources.uploads import list_files, pending, read_upload_list
+from sensemill.streaming.coverage import refresh_live_coverage
 from sensemill.streaming.uploads import ingest_arriving_uploads
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -62,11 +67,17 @@ def _ingest(options: Namespace) -> None:
     outcomes.orderBy("sensor", "status").show(_SHOWN_ROWS)
 
 
-def _watch(options: Namespace) -> None:
-    """Ingest the uploads that arrive in a raw study folder."""
+def _refresh(options: Namespace) -> None:
+    """Ingest what is new, rewrite the stored participant report, and show what coverage gained."""
     store = _store_with_config(options)
-    ingest_arriving_uploads(store, options.raw, options.sensors, options.every).awaitTermination()
-    refresh_daily_summary(store)
+    finished = read_upload_list(store.spark, options.finished) if options.finished else None
+    _deliver(refresh_study(store, options.raw, finished).orderBy("part_code_harm"), options)
+
+
+def _watch(options: Namespace) -> None:
+    """Ingest the uploads that arrive in a raw study folder, and refresh the daily summary after every round."""
+    store, afterwards = _store_with_config(options), [refresh_daily_summary, *[refresh_live_coverage] * options.live]
+    ingest_arriving_uploads(store, options.raw, options.sensors, options.every, afterwards).awaitTermination()
 
 
 def _pending(options: Namespace) -> None:
@@ -83,7 +94,11 @@ def _list_jobs(options: Namespace) -> None:
 
 def _run(options: Namespace) -> None:
     """Run a report or another ready-made job."""
-    _deliver(jobs()[options.job](_session(), options.folder), options)
+    job = jobs()[options.job]
+    given = {name: value for name in ("sensor", "output") if (value := getattr(options, name))}
+    if unknown := given.keys() - inspect.signature(job).parameters.keys():
+        raise ValueError(f"{options.job} takes no --{min(unknown)}")
+    _deliver(job(_session(), options.folder, **given), options)
 
 
 def _sql(options: Namespace) -> None:
@@ -109,8 +124,30 @@ def _drop(options: Namespace) -> None:
         store.drop(options.table)
 
 
+def _compact(options: Namespace) -> None:
+    """Merge the small files of a store's tables."""
+    compactions = compact_store(StudyStore(_session(), options.store), options.tables or None)
+    for done in compactions:
+        print(f"{done.table:30} {done.files_before} files before, {done.files_after} after")
+    _name_left_behind([folder for done in compactions for folder in done.left_behind], "To free their space")
+
+
+def _erase(options: Namespace) -> None:
+    """Erase accounts from every table of a store."""
+    store = StudyStore(_session(), options.store)
+    listed = store.spark.read.text(literal_path(options.accounts)).selectExpr("trim(value) AS user_id")
+    losses, left_behind = erase_accounts(store, listed)
+    losses.orderBy("table_name").show(_SHOWN_ROWS, truncate=False)
+    _name_left_behind(left_behind, "Erased rows may still be on disk. To make the erasure final")
+
+
+def _name_left_behind(folders: Sequence[str], reason: str) -> None:
+    if folders:
+        print(f"{reason}, clear these folders, which no table uses any more:", *folders, sep="\n")
+
+
 def _publish(options: Namespace) -> None:
-    """Append the sensor and survey tables to an outside SQL database."""
+    """Send the sensor, survey and coaching tables to an outside SQL database."""
     settings = json.loads(options.connection.read_text())
     database = SqlDatabase(settings.pop("url"), settings)
     tables.publish_to_sql_database(_session(), options.folder, database).orderBy("table_name").show(_SHOWN_ROWS)
@@ -146,23 +183,29 @@ def _parser() -> ArgumentParser:
         return subparser
 
     ingest, watch, unfinished = add("ingest", _ingest), add("watch", _watch), add("pending", _pending)
-    for subparser in (ingest, watch, unfinished):
+    refresh = add("refresh", _refresh)
+    for subparser in (ingest, refresh, watch, unfinished):
         subparser.add_argument("raw", help="the folder that holds phone/, ema/ and mongo_export/")
         subparser.add_argument("store", help="the root of the study's tables")
     for subparser in (ingest, watch):
         subparser.add_argument("--sensors", nargs="+", type=str.upper, choices=SENSORS, metavar="SENSOR")
+    for subparser in (ingest, refresh, watch):
         subparser.add_argument("--config", type=Path, help="a JSON file with the study's protocol")
-    ingest.add_argument("--finished", help="a text file of uploads to leave out, one path per line")
+    for subparser in (ingest, refresh):
+        subparser.add_argument("--finished", help="a text file of uploads to leave out, one path per line")
     watch.add_argument("--every", help="keep running and look this often, such as '10 minutes'")
+    watch.add_argument("--live", action="store_true", help="also keep daily yield, sensed runs and silences current")
 
     add("jobs", _list_jobs)
     run, sql, publish = add("run", _run), add("sql", _sql), add("publish", _publish)
     run.add_argument("job", choices=list(jobs()), metavar="job")
+    run.add_argument("--sensor", help="for spans and runs of days: only this sensor")
+    run.add_argument("--output", metavar="FOLDER", help="for exports and charts: where they are written")
     for subparser in (run, sql, publish):
         subparser.add_argument("folder", help="a store or a study dump")
     sql.add_argument("statement")
     publish.add_argument("connection", type=Path, help="a JSON file with the 'url' and further JDBC options")
-    for subparser in (run, sql, unfinished):
+    for subparser in (run, sql, unfinished, refresh):
         output = subparser.add_mutually_exclusive_group()
         output.add_argument("--csv", metavar="FOLDER", help="write all rows as CSV instead of showing the first")
         output.add_argument("--parquet", metavar="FOLDER", help="write all rows as Parquet")
@@ -174,4 +217,10 @@ def _parser() -> ArgumentParser:
     which = drop.add_mutually_exclusive_group(required=True)
     which.add_argument("table", nargs="?")
     which.add_argument("--all", action="store_true")
+
+    compact, erase = add("compact", _compact), add("erase", _erase)
+    compact.add_argument("store")
+    compact.add_argument("tables", nargs="*", help="by default all")
+    erase.add_argument("store")
+    erase.add_argument("accounts", help="a text file with one account per line")
     return parser

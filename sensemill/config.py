@@ -28,6 +28,8 @@ class StudyConfig:
         history_length: Characters kept of a coaching variable's history.
         discharge_variable: Coaching variable that holds the hospital discharge date.
         export_types: SQL types of columns in the survey and coaching exports. Any other column stays text.
+        live_buckets: Into how many parts a live table is split by account or code. A batch rewrites only the parts
+            that it touches, so a large study wants thousands.
     """
 
     zone: str = "Europe/Zurich"
@@ -42,6 +44,7 @@ class StudyConfig:
     history_length: int = 10000
     discharge_variable: str = "$endOfRehaDay"
     export_types: dict[str, str] = field(default_factory=_EXPORT_TYPES.copy)
+    live_buckets: int = 16
 
     def __post_init__(self) -> None:
         if self.study_days < 1 or self.expected_surveys < 1 or not self.core_sensors:

@@ -8,13 +8,15 @@ from pyspark.sql import types as T
 from sensemill.functions.expressions import identifier, literal, lower_case_columns, named
 from sensemill.functions.times import from_epoch, from_time_text
 from sensemill.functions.values import from_text, null_of
-from sensemill.schemas import SENSORS, stored_schema
+from sensemill.schemas import QUARANTINE, SENSORS, TIMED_SENSORS, required_times, stored_schema
+from sensemill.session import side_by_side
 from sensemill.sources.store import StudyStore
+from sensemill.sources.study_data import sensor_table
 
 
 def quarantine_of(table: str) -> str:
     """The name of the table that holds the rows set aside from a table."""
-    return f"{table.lower()}_quarantine"
+    return table.lower() + QUARANTINE
 
 
 def append_conformed(store: StudyStore, table: str, rows: DataFrame, batch: str = "") -> None:
@@ -38,6 +40,17 @@ def append_conformed(store: StudyStore, table: str, rows: DataFrame, batch: str
     store.append(table, typed, batch)
 
 
+def append_records(store: StudyStore, records: DataFrame, batch: str = "") -> None:
+    """Append stacked sensor records, such as a dump's, to the timed sensor tables. Those without a key are left out."""
+
+    def append(sensor: str) -> None:
+        rows = conform(sensor_table(records, sensor), stored_schema(sensor), store.config.zone)
+        store.append(sensor, rows.dropna(subset=["user_id", *required_times(sensor)]), batch)
+
+    store.create_sensor_tables()
+    side_by_side(store.spark, append, TIMED_SENSORS)
+
+
 def conform(rows: DataFrame, schema: T.StructType, zone: str) -> DataFrame:
     """Give rows exactly a schema's columns. Omitted columns are null, and so are values that do not fit.
 

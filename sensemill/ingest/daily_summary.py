@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 
 from sensemill.functions.expressions import case, named, one_of
 from sensemill.functions.times import month_name
-from sensemill.operators.combine import stack
 from sensemill.operators.coverage import ADD_UP_COUNTS, daily_counts
-from sensemill.schemas import DAILY_SUMMARY, TIMED_SENSORS
+from sensemill.schemas import DAILY_SUMMARY
 from sensemill.session import materialize
 from sensemill.sources.store import StudyStore, new_batch_name
-from sensemill.sources.study_data import VERSIONS_PREFIX, StoredStudy, as_records, sensor_versions
+from sensemill.sources.study_data import StoredStudy, records_between, sensor_versions
 
 _KEY = ("user_id", "sensor", "day")
 
@@ -30,12 +29,9 @@ def refresh_daily_summary(store: StudyStore) -> None:
     last = earlier[-1] if earlier else ""
     if last == current:
         return
-    prefix, *versions = last.split("-")
-    if prefix == VERSIONS_PREFIX:
-        gained = {sensor: store.read_since(sensor, int(version)) for sensor, version in zip(TIMED_SENSORS, versions)}
-        if all(rows is not None for rows in gained.values()):
-            merge_into_daily_summary(store, stack(as_records(rows, sensor) for sensor, rows in gained.items()), current)
-            return
+    if (gained := records_between(store, last, current)) is not None:
+        merge_into_daily_summary(store, gained, current)
+        return
     if current in earlier:
         # Other rows were merged in since these tables were summarized, and a table takes a name only once.
         store.drop(DAILY_SUMMARY)

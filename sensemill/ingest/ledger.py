@@ -9,10 +9,12 @@ sensor ``*`` and the status ``empty``, ``no_events_table`` or ``unreadable``.
 from __future__ import annotations
 
 from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from sensemill.functions.expressions import case, columns, look_up, named, one_of
+from sensemill.ingest.routing import last_raw_batch, raw_batch_name, raw_batches, raw_events_after
 from sensemill.operators.combine import stack
 from sensemill.operators.decoding import SENSORS_WITHOUT_REPEATS, sensors_of_feed
 from sensemill.schemas import LEDGER, LEDGER_SCHEMA, RAW_EVENTS, SENSORS
@@ -52,27 +54,41 @@ def finished_uploads(store: StudyStore) -> DataFrame:
 
 def upload_statuses(store: StudyStore) -> DataFrame:
     """``upload, status`` for every file that a run has opened, even if that run stopped before recording it."""
-    recorded = _recorded_states(store)
-    unrecorded = [store.read(RAW_EVENTS, batch) for batch in store.batches(RAW_EVENTS) if batch not in recorded]
-    return stack(rows.select("upload", "status") for rows in (_stored_ledger(store), *unrecorded))
+    sources, recorded = [_stored_ledger(store)], last_raw_batch(store, LEDGER)
+    if last_raw_batch(store, RAW_EVENTS) > recorded:
+        sources.append(raw_events_after(store, recorded))
+    return stack(rows.select("upload", "status") for rows in sources)
 
 
-def update_ledger(store: StudyStore, failed: Collection[tuple[str, str]] = ()) -> None:
-    """Bring the ledger in line with what the sensor tables hold, so it never claims more than is stored.
+def update_ledger(store: StudyStore, failed: Collection[str] = ()) -> None:
+    """Bring the ledger in line with what the sensor tables hold, in one write, so it never claims more than is stored.
 
-    A new batch adds its rows. A batch whose sensors were caught up since has its rows replaced.
+    New batches add their rows. Batches for which a sensor was caught up or dropped since have theirs replaced.
     """
-    written = {sensor: set(store.batches(sensor)) for sensor in SENSORS}
-    recorded = _recorded_states(store)
-    for batch in store.batches(RAW_EVENTS):
-        states = {
-            sensor: LOADED if batch in written[sensor] else FAILED if (sensor, batch) in failed else SKIPPED
-            for sensor in SENSORS
-        }
-        letters = "".join(state[0] for state in states.values())
-        if recorded.get(batch) != letters:
-            entry = f"{batch}-{letters}-{new_batch_name()}"
-            store.replace_partitions(LEDGER, _outcomes(store, batch, states), "batch", entry)
+    newest = last_raw_batch(store, RAW_EVENTS)
+    progress = {
+        sensor: _Progress(last_raw_batch(store, sensor), FAILED if sensor in failed else SKIPPED) for sensor in SENSORS
+    }
+    recorded, earlier = _recorded_progress(store)
+    changes = (min(old.reached, new.reached) for old, new in zip(earlier, progress.values()) if old != new)
+    settled = min([recorded, *changes])
+    if settled >= newest:
+        return
+    marks = (f"{own.reached}{own.beyond[0]}" for own in progress.values())
+    entry, outcomes = "-".join([raw_batch_name(newest), *marks, new_batch_name()]), _outcomes(store, settled, progress)
+    if settled == recorded:
+        store.append(LEDGER, outcomes, entry)
+    else:
+        # Batches that the raw log no longer has cannot be judged anew, and keep their rows.
+        unchanged = store.read(LEDGER).where(f"batch <= {max(settled, raw_batches(store, RAW_EVENTS)[0] - 1)}")
+        store.replace(LEDGER, unchanged.unionByName(outcomes), entry)
+
+
+class _Progress(NamedTuple):
+    """The last raw batch that a sensor's table has, and the status of the events beyond it."""
+
+    reached: int
+    beyond: str
 
 
 def _stored_ledger(store: StudyStore) -> DataFrame:
@@ -80,20 +96,24 @@ def _stored_ledger(store: StudyStore) -> DataFrame:
     return store.read(LEDGER)
 
 
-def _recorded_states(store: StudyStore) -> dict[str, str]:
-    """Each recorded batch with the first letters of its sensors' states, as the name of its latest entry has them."""
-    return {batch: letters for batch, letters, _ in (entry.rsplit("-", 2) for entry in store.batches(LEDGER))}
+def _recorded_progress(store: StudyStore) -> tuple[int, list[_Progress]]:
+    """The last recorded raw batch and each sensor's progress then, as the name of the latest entry has them."""
+    if not (entries := store.batches(LEDGER)):
+        return 0, []
+    _, recorded, *marks, _ = entries[-1].split("-")
+    return int(recorded), [_Progress(int(mark[:-1]), FAILED if mark[-1] == FAILED[0] else SKIPPED) for mark in marks]
 
 
-def _outcomes(store: StudyStore, batch: str, states: dict[str, str]) -> DataFrame:
-    """One batch's ledger rows, from the verdicts in the raw log. No payload is read."""
+def _outcomes(store: StudyStore, settled: int, progress: dict[str, _Progress]) -> DataFrame:
+    """The ledger rows of the batches after a settled one, from the verdicts in the raw log. No payload is read."""
     kinds = (
-        store.read(RAW_EVENTS, batch)
-        .groupBy("upload", "status", "feed", *named(has_account="user_id IS NOT NULL", yields="n_rows > 0"))
+        raw_events_after(store, settled)
+        .groupBy("batch", "upload", "status", "feed", *named(has_account="user_id IS NOT NULL", yields="n_rows > 0"))
         .agg(*named(n_events="count(*)", n_rows="sum(n_rows)"))
         .withColumns(columns(sensors=sensors_of_feed("feed")))
-        .withColumns(columns(is_blank="count(sensors) OVER (PARTITION BY upload) = 0"))
+        .withColumns(columns(is_blank="count(sensors) OVER (PARTITION BY batch, upload) = 0"))
     )
+    reached, beyond = (look_up("sensor", dict(zip(progress, values))) for values in zip(*progress.values()))
     others = f"array(if(has_account, 'DEVICE_INFO', NULL), if(is_blank, '{WHOLE_FILE}', NULL))"
     status = case(
         {
@@ -104,8 +124,9 @@ def _outcomes(store: StudyStore, batch: str, states: dict[str, str]) -> DataFram
     )
     events = (
         kinds.selectExpr("*", f"explode(array_compact(concat(coalesce(sensors, array()), {others}))) AS sensor")
-        .withColumns(columns(state=look_up("sensor", states)))
+        .withColumns(columns(state=f"if(batch <= {reached}, '{LOADED}', {beyond})"))
         .selectExpr(
+            "batch",
             "upload",
             "sensor",
             f"{status} AS status",
@@ -113,11 +134,13 @@ def _outcomes(store: StudyStore, batch: str, states: dict[str, str]) -> DataFram
             f"if(state = '{LOADED}' AND NOT {one_of('sensor', SENSORS_WITHOUT_REPEATS)}, n_rows, 0) AS n_rows",
         )
     )
+
+    def stored_rows(sensor: str) -> DataFrame:
+        first = min(number for number in raw_batches(store, sensor) if number > settled)
+        rows = store.read_from(sensor, raw_batch_name(first))
+        return rows.selectExpr("upload", f"'{sensor}' AS sensor", f"'{LOADED}' AS status", "1 AS n_rows")
+
     # Where repeats are dropped the verdicts overcount, so those rows are counted in their tables.
-    stored = [
-        store.read(sensor, batch).selectExpr("upload", f"'{sensor}' AS sensor", f"'{LOADED}' AS status", "1 AS n_rows")
-        for sensor in SENSORS_WITHOUT_REPEATS
-        if states[sensor] == LOADED
-    ]
-    totals = named(n_events="sum(n_events)", n_rows="sum(n_rows)", batch=f"'{batch}'")
-    return stack([events, *stored]).groupBy("upload", "sensor", "status").agg(*totals)
+    stored = [stored_rows(sensor) for sensor in SENSORS_WITHOUT_REPEATS if progress[sensor].reached > settled]
+    totals = named(n_events="sum(n_events)", n_rows="sum(n_rows)", batch="max(batch)")
+    return stack([events, *stored]).groupBy("upload", "sensor", "status").agg(*totals).where("batch IS NOT NULL")

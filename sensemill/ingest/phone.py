@@ -12,9 +12,10 @@ from sensemill.ingest.ledger import UNREAD_STATUSES, update_ledger, upload_statu
 from sensemill.ingest.routing import land_events, raise_if_failed, route_batches
 from sensemill.operators.envelope import normalize
 from sensemill.schemas import select_sensors
+from sensemill.session import materialize
 from sensemill.sources.store import StudyStore
 from sensemill.sources.upload_tasks import READ
-from sensemill.sources.uploads import Uploads, only_uploads, pending, read_uploads, share_out
+from sensemill.sources.uploads import Uploads, only_uploads, pending, read_uploads, rows_of_uploads, share_out
 
 logger = logging.getLogger(__name__)
 
@@ -35,20 +36,23 @@ def ingest_uploads(
         max_writes: Stop with ``IngestPaused`` after writing this many tables, to spread a long catch-up over runs.
     """
     selected = select_sensors(sensors)
-    _land_new_uploads(store, only_uploads(files) if finished is None else pending(files, finished))
+    _land_new_uploads(store, files, finished)
     failures = route_batches(store, selected, max_writes)
     update_ledger(store, failures)
     raise_if_failed(failures)
 
 
-def _land_new_uploads(store: StudyStore, uploads: DataFrame) -> None:
+def _land_new_uploads(store: StudyStore, files: DataFrame, finished: Uploads | None) -> None:
     """Read the files that were never read into the raw log. One that fails as it did before is not reported again."""
     failures = {status: f"bool_or(status = '{status}')" for status in UNREAD_STATUSES}
     was_read = f"bool_or(NOT {one_of('status', UNREAD_STATUSES)})"
     known = upload_statuses(store).groupBy("upload").agg(*named(was_read=was_read, **failures))
-    unread = share_out(uploads.join(known, "upload", "left").where("was_read IS NOT TRUE"))
+    offered = only_uploads(files).drop("file_bytes") if finished is None else pending(files, finished)
+    unread = materialize(offered.join(known, "upload", "left").where("was_read IS NOT TRUE"))
+    has_content = "file_bytes" in files.columns
+    readable = rows_of_uploads(files.select("upload", "file_bytes"), unread) if has_content else share_out(unread)
     failed_again = " OR ".join(f"status = '{status}' AND {status}" for status in failures)
-    news = read_uploads(unread).where(f"({failed_again}) IS NOT TRUE")
+    news = read_uploads(readable).where(f"({failed_again}) IS NOT TRUE")
     n_new = unread.where("was_read IS NULL").count()
     logger.info("Found %d new uploads", n_new)
     if n_new or news.count():

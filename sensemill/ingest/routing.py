@@ -1,15 +1,16 @@
 """From events to stored sensor tables, in two steps.
 
-1. :func:`land_events` appends a batch of events to the raw log, partitioned by feed.
-2. :func:`route_batches` gives each sensor table every raw batch that it does not have yet, under the batch's name.
+1. :func:`land_events` appends a numbered batch of events to the raw log, partitioned by feed.
+2. :func:`route_batches` gives each sensor table all raw batches that it lacks, in one write named after the last.
 
-Because a table takes a named batch only once, the second step is also how a stopped run is resumed, how a skipped
-or failed sensor is caught up, and how a dropped table is rebuilt. None of these opens an upload again.
+So each table knows how far it has come, and the second step is also how a stopped run is resumed, how a skipped or
+failed sensor is caught up, and how a dropped table is rebuilt. None of these opens an upload again.
 """
 
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
@@ -17,22 +18,23 @@ from pyspark.sql import DataFrame
 from sensemill.functions.expressions import one_of
 from sensemill.operators import decoding
 from sensemill.operators.routes import routes_of
-from sensemill.schemas import RAW_EVENTS, REJECTED_EVENTS, select_sensors
-from sensemill.session import side_by_side
-from sensemill.sources.store import StudyStore, new_batch_name
+from sensemill.schemas import LEDGER, RAW_EVENTS, REJECTED_EVENTS, SENSORS, select_sensors
+from sensemill.session import materialize, side_by_side
+from sensemill.sources.store import StudyStore
 from sensemill.sources.upload_tasks import READ
+from sensemill.sources.uploads import rows_of_uploads
 
 logger = logging.getLogger(__name__)
 
-# The error of each table and batch that could not be written.
-Failures = Mapping[tuple[str, str], Exception]
+# The error of each table that could not be written.
+Failures = Mapping[str, Exception]
 
 
 class IngestError(RuntimeError):
     """Some tables could not be written. All others were, and the next run retries only what is missing."""
 
     def __init__(self, failures: Failures) -> None:
-        super().__init__(f"Could not write {sorted({table for table, _ in failures})}")
+        super().__init__(f"Could not write {sorted(failures)}")
         self.failures = failures
 
 
@@ -40,55 +42,80 @@ class IngestPaused(RuntimeError):
     """A run stopped at its limit of writes, before recording anything in the ledger. The next run goes on."""
 
 
-def route_events(store: StudyStore, events: DataFrame, sensors: Iterable[str] | None = None, batch: str = "") -> None:
-    """Store events and decode them into the selected sensor tables, by default all.
+def route_events(store: StudyStore, events: DataFrame, sensors: Iterable[str] | None = None) -> None:
+    """Store the events of the uploads that the raw log lacks, and bring the selected sensors, by default all, up to it.
 
-    Args:
-        batch: A name under which the same events may be delivered again without being stored twice.
+    An upload's events must come together. The same log may then be delivered again, for other sensors too.
     """
-    selected = select_sensors(sensors)
-    land_events(store, events.selectExpr("*", f"'{READ}' AS status"), batch)
+    selected, has_news = select_sensors(sensors), True
+    if store.exists(RAW_EVENTS):
+        landed = store.read(RAW_EVENTS).where(f"status = '{READ}'").select("upload").distinct()
+        lacking = materialize(events.select("upload").distinct().join(landed, "upload", "left_anti"))
+        events, has_news = rows_of_uploads(events, lacking), not lacking.isEmpty()
+    if has_news:
+        land_events(store, events.selectExpr("*", f"'{READ}' AS status"))
     raise_if_failed(route_batches(store, selected))
 
 
-def land_events(store: StudyStore, events: DataFrame, batch: str = "") -> None:
+def land_events(store: StudyStore, events: DataFrame) -> None:
     """Append events, with their file's ``status`` and the decoder's verdict, to the raw log. Nothing is left out."""
+    # Should the raw log have been dropped, numbers go on from where the other tables are.
+    followers = (*SENSORS, REJECTED_EVENTS, LEDGER)
+    number = 1 + (last_raw_batch(store, RAW_EVENTS) or max(last_raw_batch(store, table) for table in followers))
     # Rebalancing gives each feed few and even files, and spreads the parsing of an outsized upload over many tasks.
     by_feed = events.selectExpr("*", f"{decoding.feed_of_event()} AS feed").hint("rebalance", "feed")
-    store.append(RAW_EVENTS, decoding.with_verdict(by_feed, store.config), batch or new_batch_name(), "feed")
+    checked = decoding.with_verdict(by_feed, store.config).selectExpr("*", f"{number} AS batch")
+    store.append(RAW_EVENTS, checked, raw_batch_name(number), "feed")
 
 
 def route_batches(store: StudyStore, sensors: Iterable[str], max_writes: int | None = None) -> Failures:
     """Write what the sensor tables and the quarantine lack of the raw log. One failure does not stop the others.
 
     Args:
-        max_writes: Raise :class:`IngestPaused` after this many writes if more are due.
+        max_writes: Raise :class:`IngestPaused` after this many tables if more are due.
     """
     store.create_sensor_tables()
-    written = {table: set(store.batches(table)) for table in (*sensors, REJECTED_EVENTS)}
-    due = [(table, batch) for batch in store.batches(RAW_EVENTS) for table in written if batch not in written[table]]
-    batches_of: dict[str, list[str]] = {}
-    for table, batch in due[:max_writes]:
-        batches_of.setdefault(table, []).append(batch)
-    raw = {batch: store.read(RAW_EVENTS, batch) for batch in set().union(*batches_of.values())}
+    newest = last_raw_batch(store, RAW_EVENTS)
+    reached = {table: last_raw_batch(store, table) for table in (*sensors, REJECTED_EVENTS)}
+    due = [table for table in reached if reached[table] < newest]
+    raw = {number: raw_events_after(store, number) for number in {reached[table] for table in due}}
     failures = {}
 
     def catch_up(table: str) -> None:
-        for batch in batches_of[table]:
-            try:
-                store.append(table, _rows_for(table, raw[batch], store), batch)
-            except Exception as error:
-                logger.exception("Could not write batch %s to %s", batch, table)
-                failures[table, batch] = error
+        try:
+            store.append(table, _rows_for(table, raw[reached[table]], store), raw_batch_name(newest))
+        except Exception as error:
+            logger.exception("Could not write to %s", table)
+            failures[table] = error
 
     # The tables that need a shuffle take longest, so they start first.
-    in_order = sorted(batches_of, key=lambda table: table not in decoding.SENSORS_WITHOUT_REPEATS)
+    in_order = sorted(due[:max_writes], key=lambda table: table not in decoding.SENSORS_WITHOUT_REPEATS)
     side_by_side(store.spark, catch_up, in_order)
-    if max_writes is not None and len(due) > max_writes:
-        raise IngestPaused(f"{len(due) - max_writes} writes are left for the next run")
+    if len(due) > len(in_order):
+        raise IngestPaused(f"{len(due) - len(in_order)} writes are left for the next run")
     return failures
 
 
+def raw_batch_name(number: int) -> str:
+    """The name of a write that brings a table up to the raw batch of this number."""
+    return f"raw-{number}"
+
+
+def raw_batches(store: StudyStore, table: str) -> list[int]:
+    """The raw batches up to which a table's writes brought it, oldest first."""
+    return [int(match[1]) for name in store.batches(table) if (match := re.match(r"raw-(\d+)", name))]
+
+
+def last_raw_batch(store: StudyStore, table: str) -> int:
+    """How far into the raw log a table has come; 0 if it has nothing of it."""
+    return max(raw_batches(store, table), default=0)
+
+
+def raw_events_after(store: StudyStore, number: int) -> DataFrame:
+    """The raw log's batches after the given one. Earlier folders are not even listed."""
+    return store.read_from(RAW_EVENTS, raw_batch_name(number + 1)).where(f"batch > {number}")
+
+
 def raise_if_failed(failures: Failures) -> None:
     """End a run with :class:`IngestError` if any table could not be written."""
     if failures:

@@ -8,6 +8,7 @@ from sensemill.config import DEFAULT_CONFIG, StudyConfig
 from sensemill.functions.expressions import columns, literal, named
 from sensemill.functions.identifiers import unwrap_account
 from sensemill.functions.times import from_dotted_date
+from sensemill.operators.combine import join_lookup
 
 
 def discharge_dates(variables: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -16,6 +17,24 @@ def discharge_dates(variables: DataFrame, config: StudyConfig = DEFAULT_CONFIG)
     return discharges.select(*named(user_id=unwrap_account("participant"), ema_start=from_dotted_date("var_value")))
 
 
+def start_versus_discharge(overview: DataFrame, discharges: DataFrame) -> DataFrame:
+    """Each participant's enrolment with the ``lag_days`` from its account's discharge to its first study day.
+
+    A long lag points to skipped first surveys, which shift the window. ``n_dates`` counts the distinct discharge dates;
+    where they conflict, none is chosen.
+    """
+    dates = discharges.distinct().groupBy("user_id").agg(*named(n_dates="count(ema_start)", stated="min(ema_start)"))
+    return join_lookup(overview.where("is_participant"), dates, ["user_id"], "left").selectExpr(
+        "user_id",
+        "part_code",
+        "part_code_harm",
+        "start_date",
+        "coalesce(n_dates, 0) AS n_dates",
+        "if(n_dates = 1, stated, NULL) AS discharge_date",
+        "datediff(start_date, discharge_date) AS lag_days",
+    )
+
+
 def trim_variable_history(variables: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Keep the most recent characters of each variable's history, which the app lets grow without bound."""
     return variables.withColumns(columns(former_values=f"right(former_values, {config.history_length})"))

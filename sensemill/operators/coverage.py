@@ -16,7 +16,7 @@ from sensemill.functions.times import local_day, local_hour
 from sensemill.operators.identity import attach_participant, study_calendar
 from sensemill.operators.sequences import day_runs
 from sensemill.operators.surveys import survey_days, survey_windows
-from sensemill.schemas import SURVEY_STREAM
+from sensemill.schemas import SURVEY_STREAM, TIMED_SENSORS
 
 # Combines rows of daily_counts, or of anything that has their measures.
 ADD_UP_COUNTS = {"n": "sum(n)", "first_ts": "min(first_ts)", "last_ts": "max(last_ts)"}
@@ -34,6 +34,15 @@ def is_daytime(config: StudyConfig) -> str:
     return one_of(local_hour("ts", config.zone), range(*config.daytime_hours))
 
 
+def only_sensor(rows: DataFrame, sensor: str | None) -> DataFrame:
+    """The rows of one timed sensor, named in any case; without a name, all. Other names raise ``ValueError``."""
+    if sensor is None:
+        return rows
+    if sensor.upper() not in TIMED_SENSORS:
+        raise ValueError(f"Unknown sensor {sensor!r}; choose from {list(TIMED_SENSORS)}")
+    return rows.where(f"sensor = '{sensor.upper()}'")
+
+
 def core_records(records: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """``user_id, sensor, ts`` of the timed rows of the core sensors."""
     return records.where(f"{is_core(config)} AND ts IS NOT NULL").select("user_id", "sensor", "ts")

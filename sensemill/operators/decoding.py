@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from sensemill.config import DEFAULT_CONFIG, StudyConfig
 from sensemill.functions.expressions import case, columns, literal, look_up, named, one_of
 from sensemill.functions.identifiers import IOS
+from sensemill.functions.times import local_day
 from sensemill.operators.combine import stack
 from sensemill.operators.envelope import PAYLOAD_BYTES
 from sensemill.operators.routes import ROUTES, Route, entry_text, routes_of
@@ -33,16 +34,19 @@ _DESCRIPTOR_COLUMNS = ("name", "bundle", "version", "producttype", "operatingsys
 
 
 def decode(events: DataFrame, sensor: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The rows that events yield for one sensor: its declared columns and ``upload``.
+    """The rows that events yield for one sensor: its declared columns, ``upload`` and ``loaded_on``.
 
     Damaged events, events without an account and rows without a required time are left out. A value that is
     absent, unreadable or too large for its column is null. Repeats stay, except in WIFI_STATE and DEVICE_INFO.
     """
     (sensor,) = select_sensors([sensor])
+    events = events.withColumns(columns(loaded_on=local_day("arrived_at", config.zone)))
     if sensor == "DEVICE_INFO":
         return _device_info(events, config)
-    rows = stack(_route_rows(events, route, config, ["upload"]) for route in routes_of([sensor]))
-    return rows.distinct() if sensor in _ONCE_PER_UPLOAD else rows
+    rows = stack(_route_rows(events, route, config, ["upload", "loaded_on"]) for route in routes_of([sensor]))
+    if sensor in _ONCE_PER_UPLOAD:
+        return rows.groupBy(*SENSOR_SCHEMAS[sensor].names, "upload").agg(*named(loaded_on="min(loaded_on)"))
+    return rows
 
 
 def entries_of(events: DataFrame, routes: Sequence[Route], needs: Callable[[Route], Iterable[str]]) -> DataFrame:
@@ -185,7 +189,7 @@ def _device_info(events: DataFrame, config: StudyConfig) -> DataFrame:
     seen = (
         events.where("user_id IS NOT NULL")
         .groupBy(*named(os="platform"), "upload", "user_id", "device_id")
-        .agg(*named(first_row="min(row_no)"))
+        .agg(*named(first_row="min(row_no)", loaded_on="min(loaded_on)"))
     )
     (step_route,) = routes_of(["STEPS"], IOS)
     descriptor = {
@@ -202,7 +206,7 @@ def _device_info(events: DataFrame, config: StudyConfig) -> DataFrame:
     per_upload = "OVER (PARTITION BY os, upload)"
     owner = {
         name: f"if(first_row IS NULL, min_by({name}, first_row) {per_upload}, {name})"
-        for name in ("user_id", "device_id")
+        for name in ("user_id", "device_id", "loaded_on")
     }
     return (
         stack([seen, described])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from sensemill.config import DEFAULT_CONFIG, StudyConfig
-from sensemill.functions.expressions import matches, named
+from sensemill.functions.expressions import identifier, matches, named
 from sensemill.functions.identifiers import participant_of, unwrap_account
 from sensemill.operators.combine import join_lookup
 from sensemill.operators.surveys import study_starts, survey_days
@@ -58,3 +58,10 @@ def attach_participant(rows: DataFrame, enrolled: DataFrame, key: str, how: str
     owner = {"user_id": "user_id", "participantcode": "part_code"}[key]
     labels = enrolled.where("is_participant").selectExpr(f"{owner} AS {key}", "part_code_harm").distinct()
     return rows.join(labels, key, how)
+
+
+def within_study_windows(rows: DataFrame, windows: DataFrame, key: str, day: str) -> DataFrame:
+    """The rows, once for each window of their key that holds their ``day``, with its labels and their ``day_index``."""
+    inside = rows.join(windows, key).where(f"{day} BETWEEN start_date AND end_date")
+    labels = ("part_code", "part_code_harm", f"datediff({day}, start_date) + 1 AS day_index")
+    return inside.selectExpr(*map(identifier, rows.columns), *labels)

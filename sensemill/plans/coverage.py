@@ -14,9 +14,9 @@ def daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     return open_study(spark, folder).daily_counts()
 
 
-def stream_span(spark: SparkSession, folder: str) -> DataFrame:
-    """Each account's first and last instant of each sensor."""
-    return coverage.stream_span(open_study(spark, folder).records())
+def stream_span(spark: SparkSession, folder: str, sensor: str | None = None) -> DataFrame:
+    """Each account's first and last instant of one sensor, by default of each."""
+    return coverage.stream_span(coverage.only_sensor(open_study(spark, folder).records(), sensor))
 
 
 def overall_span(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,9 +35,9 @@ def sensed_day_count(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.sensed_day_count(study.dated_records(), study.config).orderBy("user_id")
 
 
-def sensing_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """The runs of consecutive days with data, per account and sensor."""
-    return coverage.sensing_windows(open_study(spark, folder).daily_counts())
+def sensing_windows(spark: SparkSession, folder: str, sensor: str | None = None) -> DataFrame:
+    """Each account's runs of consecutive days with data of one sensor, by default of each."""
+    return coverage.sensing_windows(coverage.only_sensor(open_study(spark, folder).daily_counts(), sensor))
 
 
 def survey_windows(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,6 +60,11 @@ def discharge_dates(spark: SparkSession, folder: str) -> DataFrame:
     return coaching.discharge_dates(study.table(VARIABLES), study.config)
 
 
+def study_start_vs_discharge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each enrolment's study start beside its hospital discharge, to find windows that skipped surveys have shifted."""
+    return coaching.start_versus_discharge(open_study(spark, folder).overview(), discharge_dates(spark, folder))
+
+
 def trim_variable_history(spark: SparkSession, folder: str) -> DataFrame:
     """The coaching variables with their histories cut to the most recent characters."""
     study = open_study(spark, folder)

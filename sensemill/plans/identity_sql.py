@@ -46,6 +46,17 @@ SELECT regexp_replace(participant, 'ObjectId[(]|[)]', '', 'g') AS user_id,
 FROM coach_variables WHERE var_name = '$endOfRehaDay'
 """
 
+STUDY_START_VS_DISCHARGE = statement(
+    CALENDAR,
+    f"""
+    SELECT user_id, part_code, part_code_harm, start_date, count(DISTINCT ema_start) AS n_dates,
+           CASE WHEN n_dates = 1 THEN max(ema_start) END AS discharge_date,
+           CAST(start_date - discharge_date AS INTEGER) AS lag_days
+    FROM enrolments LEFT JOIN starts USING (part_code) LEFT JOIN ({DISCHARGE_DATES}) USING (user_id)
+    WHERE part_code_harm IS NOT NULL GROUP BY user_id, part_code, part_code_harm, start_date
+    """,
+)
+
 TRIM_VARIABLE_HISTORY = "SELECT * REPLACE (right(former_values, 10000) AS former_values) FROM coach_variables"
 
 MULTI_DEVICE_ACCOUNTS = statement(

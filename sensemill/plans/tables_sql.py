@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from sensemill.plans.terms_sql import ENROLMENTS, SURVEYS, statement
+from sensemill.plans.identity_sql import DISCHARGE_DATES
+from sensemill.plans.sensors_sql import SENSOR_DEVICE_INFO, SENSOR_HEART_BEAT, SENSOR_NOTIFICATIONS
+from sensemill.plans.terms_sql import CALENDAR, ENROLMENTS, RECORDS, SURVEYS, local, statement
 
 _TIMED_SENSORS = """
 timed_sensors AS (
@@ -14,6 +16,15 @@ timed_sensors AS (
 )
 """
 
+STORED_RECORDS = f"""
+{_TIMED_SENSORS},
+stored_records AS (
+    FROM sensor_records JOIN timed_sensors USING (sensor)
+    WHERE sensor IN ('SMS', 'APP_USAGE')
+       OR ts IS NOT NULL AND (end_ts IS NOT NULL OR sensor NOT IN ('STEPS', 'STEPS_IOS'))
+)
+"""
+
 RUN_SQL = statement(
     ENROLMENTS,
     """
@@ -30,13 +41,11 @@ FROM sensor_records WHERE sensor = 'LOCATION'
 """
 
 MANAGE_TABLES = statement(
-    _TIMED_SENSORS,
+    STORED_RECORDS,
     """
     loaded AS (
-        SELECT lower(sensor) AS table_name,
-               count(user_id) FILTER (sensor IN ('SMS', 'APP_USAGE')
-                   OR ts IS NOT NULL AND (end_ts IS NOT NULL OR sensor NOT IN ('STEPS', 'STEPS_IOS'))) AS n
-        FROM timed_sensors LEFT JOIN sensor_records USING (sensor) GROUP BY ALL
+        SELECT lower(sensor) AS table_name, count(user_id) AS n
+        FROM timed_sensors LEFT JOIN stored_records USING (sensor) GROUP BY ALL
         UNION ALL SELECT unnest(['device_info', 'heart_beat', 'notifications']), 0
     )
     """,
@@ -48,14 +57,42 @@ MANAGE_TABLES = statement(
     """,
 )
 
+EXPORT_STUDY_DATASET = statement(
+    _TIMED_SENSORS,
+    CALENDAR,
+    RECORDS,
+    f"""
+    SELECT part_code_harm, part_code, sensor, day_index, count(*) AS n_rows,
+           {local("min(ts)")} AS first_time, {local("max(ts)")} AS last_time
+    FROM records JOIN timed_sensors USING (sensor) JOIN calendar USING (user_id, day)
+    WHERE part_code_harm IS NOT NULL GROUP BY ALL
+    UNION ALL
+    SELECT part_code_harm, part_code, 'EMA', day_index, count(*), min(answered), max(answered)
+    FROM surveys JOIN (SELECT DISTINCT * EXCLUDE (user_id) FROM calendar)
+      ON code = part_code AND CAST(answered AS DATE) = day
+    WHERE part_code_harm IS NOT NULL GROUP BY ALL
+    """,
+)
+
 PUBLISH_TO_SQL_DATABASE = statement(
     _TIMED_SENSORS,
     SURVEYS,
-    """
+    ENROLMENTS,
+    f"""
     SELECT table_name, count(*) AS n_sent, count(*) AS n_rows, count(DISTINCT owner) AS n_owners
     FROM (
         SELECT lower(sensor) AS table_name, user_id AS owner FROM sensor_records JOIN timed_sensors USING (sensor)
+        UNION ALL SELECT 'device_info', user_id FROM ({SENSOR_DEVICE_INFO})
+        UNION ALL SELECT 'heart_beat', user_id FROM ({SENSOR_HEART_BEAT})
+        UNION ALL SELECT 'notifications', user_id FROM ({SENSOR_NOTIFICATIONS})
         UNION ALL SELECT 'ema', code FROM surveys
+        UNION ALL SELECT 'overview', user_id FROM enrolments
+        UNION ALL SELECT 'start_times', user_id FROM ({DISCHARGE_DATES})
+        UNION ALL SELECT name, regexp_replace(wrapped, 'ObjectId[(]|[)]', '', 'g') FROM (
+            SELECT 'coach_accounts' AS name, object_id AS wrapped FROM coach_accounts
+            UNION ALL SELECT 'coach_variables', participant FROM coach_variables
+            UNION ALL SELECT 'coach_messages', participant FROM coach_messages
+        )
     ) GROUP BY ALL
     """,
 )

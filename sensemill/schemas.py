@@ -97,10 +97,25 @@ VARIABLES = "coach_variables"
 START_TIMES = "start_times"
 OVERVIEW = "overview"
 DAILY_SUMMARY = "daily_summary"
+REPORT = "participant_report"
+ERASURES = "erasures"
+
+# The ending of a table that holds the rows set aside from another.
+QUARANTINE = "_quarantine"
+
+# The live tables, and the state behind them.
+DAILY_YIELD, COUNTED_ACCOUNTS = "daily_yield", "daily_yield_accounts"
+SENSED_RUNS = "sensed_runs"
+SILENCE_GAPS, ACTIVE_SPELLS, LAST_HEARD = "silence_gaps", "active_spells", "last_heard"
+SURVEY_PROGRESS, SURVEY_DAYS = "survey_progress", "survey_days"
+DISTINCT_EVENTS = "distinct_events"
+LIVE_COVERAGE_TABLES = (DAILY_YIELD, COUNTED_ACCOUNTS, SENSED_RUNS, ACTIVE_SPELLS, LAST_HEARD, SILENCE_GAPS)
 
 # The tables that a coaching export must not replace.
-STUDY_TABLES = (RAW_EVENTS, REJECTED_EVENTS, LEDGER, SURVEYS, START_TIMES, OVERVIEW, DAILY_SUMMARY) + tuple(
-    sensor.lower() for sensor in SENSORS
+STUDY_TABLES = (
+    *(RAW_EVENTS, REJECTED_EVENTS, LEDGER, SURVEYS, START_TIMES, OVERVIEW, DAILY_SUMMARY, REPORT, ERASURES),
+    *(*LIVE_COVERAGE_TABLES, SURVEY_PROGRESS, SURVEY_DAYS, DISTINCT_EVENTS),
+    *(sensor.lower() for sensor in SENSORS),
 )
 
 # The name under which surveys stand beside the sensors in coverage reports.
@@ -141,7 +156,7 @@ ANDROID_EVENTS = _columns(
     upload=TEXT, row_no=BIGINT, arrived_at=INSTANT, event_time=BIGINT, data_type=INT, event_data=BYTES
 )
 
-LEDGER_SCHEMA = _columns(upload=TEXT, sensor=TEXT, status=TEXT, n_events=BIGINT, n_rows=BIGINT, batch=TEXT)
+LEDGER_SCHEMA = _columns(upload=TEXT, sensor=TEXT, status=TEXT, n_events=BIGINT, n_rows=BIGINT, batch=INT)
 
 # The tables of a study dump, a folder with one ``<name>.parquet`` for each.
 DUMP_SCHEMAS = {
@@ -193,10 +208,10 @@ def required_times(sensor: str) -> list[str]:
 def record_columns(sensor: str) -> dict[str, str]:
     """Those columns of a sensor's table that the stacked records have too, with their names there."""
     renamed = {time_column(sensor): "ts", "end_time": "end_ts", "step_count": "steps"}
-    names = {name: renamed.get(name, name) for name in SENSOR_SCHEMAS[sensor].names}
+    names = {name: renamed.get(name, name) for name in stored_schema(sensor).names}
     return {name: record for name, record in names.items() if record in SENSOR_RECORDS.names}
 
 
 def stored_schema(sensor: str) -> T.StructType:
-    """A sensor table as the store holds it: every row also names the upload it came from."""
-    return T.StructType([*SENSOR_SCHEMAS[sensor], T.StructField("upload", TEXT)])
+    """A sensor table as the store holds it: every row also names its upload and the day on which that arrived."""
+    return T.StructType([*SENSOR_SCHEMAS[sensor], *_columns(upload=TEXT, loaded_on=DATE)])

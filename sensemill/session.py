@@ -77,6 +77,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_lookup(rows: DataFrame, most_broadcast: int = 200_000) -> DataFrame:
+    """Materialize short rows that many others are joined to, and broadcast them if a count shows them to be few."""
+    lookup = materialize(rows)
+    return lookup.hint("broadcast") if lookup.count() <= most_broadcast else lookup
+
+
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one independent Spark job per item at once, so that small tables do not wait for large ones."""
     pool = ThreadPoolExecutor(CONCURRENT_JOBS)

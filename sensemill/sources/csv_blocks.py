@@ -45,7 +45,8 @@ def read_csv(spark: SparkSession, path: str, keep_empty_text: bool = False) -> D
 
     rows = _map_spans(spark, spans, read, ", ".join(f"`{n}` string" for n in range(len(header))), tasks)
     # A name that is missing or repeated is told apart by its position.
-    return rows.toDF(*(name if name and header.count(name) == 1 else f"{name or '_c'}{n}" for n, name in enumerate(header)))
+    names = (name if name and header.count(name) == 1 else f"{name or '_c'}{n}" for n, name in enumerate(header))
+    return rows.toDF(*names)
 
 
 def _file_sizes(location: Folder, systems: FileSystems) -> dict[str, int]:

@@ -1,12 +1,18 @@
-"""Small metadata operations on any file system that Spark can reach. Nothing here removes a file."""
+"""Small metadata operations on any file system that Spark can reach.
+
+This is the only place where the library removes anything, and only folders that it made itself in the same run.
+"""
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
+_made_in_this_run: set[str] = set()
+
 
 def literal_path(path: str) -> str:
     """A path that Spark's readers take as it is, and not as a pattern."""
@@ -36,8 +42,26 @@ class Folder:
         return self._system.isDirectory(self._hadoop_path(self / name))
 
     def size(self, name: str = "") -> int:
-        """A file's length in bytes."""
-        return self._system.getFileStatus(self._hadoop_path(self / name)).getLen()
+        """The bytes of a file, or of all files in a folder."""
+        return self._system.getContentSummary(self._hadoop_path(self / name)).getLength()
+
+    def make_folder(self, name: str) -> str:
+        """Add a folder that must not exist yet, and return its path. It may be removed again within this run."""
+        if self.exists(name) or not self._system.mkdirs(self._hadoop_path(self / name)):
+            raise FileExistsError(self / name)
+        _made_in_this_run.add(self / name)
+        return self / name
+
+    def remove_own(self, paths: Iterable[str]) -> list[str]:
+        """Remove those folders that this run made, or wrote into one that it made. Return the others, untouched."""
+        others = []
+        for path in paths:
+            is_own = path in _made_in_this_run or path.rsplit("/", 1)[0] in _made_in_this_run
+            if is_own and self._system.delete(self._hadoop_path(path), True):
+                _made_in_this_run.discard(path)
+            else:
+                others.append(path)
+        return others
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths, relative to the folder, that match a pattern."""

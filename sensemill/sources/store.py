@@ -5,9 +5,9 @@ the table's schema, is in ``<root>/<table>/_finished``. Three things follow:
 
 * A job that dies midway leaves the table as it was, and a table can be rebuilt from its own rows.
 * A named batch is written once, however often it is delivered.
-* No file is ever overwritten or removed. :meth:`StudyStore.unused_folders` lists what a retention job may clear.
+* No file is ever overwritten. :meth:`StudyStore.unused_folders` lists what a retention job may clear.
 
-A table takes one writer at a time.
+A compaction opens a new folder of notes with one that sums up the earlier ones. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +32,14 @@ CONFIG_FILE = "study.json"
 
 _NOTES = "_finished"
 _CREATE, _APPEND, _REPLACE, _REPLACE_PARTITIONS, _DROP = "create", "append", "replace", "partitions", "drop"
+_COMPACT = "compact"
 
 
 class _Write(NamedTuple):
     """One change to a table. ``attempt`` keeps a retry out of the folder of a write that died."""
 
     table: str
+    notes: str
     number: int
     mode: str
     batch: str
@@ -44,9 +47,9 @@ class _Write(NamedTuple):
 
     @classmethod
     def from_note(cls, path: str) -> _Write:
-        table, _, name = path.split("/")
+        table, notes, name = path.split("/")
         number, mode, batch, attempt = name.split(".")
-        return cls(table, int(number), mode, batch, attempt)
+        return cls(table, notes, int(number), mode, batch, attempt)
 
     @property
     def name(self) -> str:
@@ -58,7 +61,7 @@ class _Write(NamedTuple):
 
     @property
     def note(self) -> str:
-        return f"{self.table}/{_NOTES}/{self.name}"
+        return f"{self.table}/{self.notes}/{self.name}"
 
 
 def read_config(folder: Folder) -> StudyConfig:
@@ -88,8 +91,7 @@ class StudyStore:
 
     def tables(self) -> list[str]:
         """The names of all tables, sorted."""
-        last_modes = {write.table: write.mode for write in self._finished_writes("*")}
-        return sorted(table for table, mode in last_modes.items() if mode != _DROP)
+        return sorted(filter(self.exists, (path.split("/")[0] for path in self.root.glob(f"*/{_NOTES}"))))
 
     def exists(self, table: str) -> bool:
         """Whether the store has the table."""
@@ -101,25 +103,39 @@ class StudyStore:
 
     def batches(self, table: str) -> list[str]:
         """The names of the batches that the table has taken in, oldest first."""
-        return [write.batch for write in self._history(table) if write.batch]
+        return self._batches(self._history(table))
 
     def version(self, table: str) -> int:
-        """A number that rises with every change to the table, also across a drop. It is 0 while there is none."""
+        """A number that rises with every change to the rows, also across a drop. It is 0 without a table."""
         return max((write.number for write in self._history(table)), default=0)
 
-    def read(self, table: str, batch: str | None = None) -> DataFrame:
-        """The table's rows as of now, or only those that one batch wrote."""
+    def read(self, table: str) -> DataFrame:
+        """The table's rows as of now."""
         history = self._existing_history(table)
-        folders = [write.folder for write in history if write.batch == batch] if batch else self._folders(history)
+        return self._read_folders(history, self._folders(history))
+
+    def read_from(self, table: str, batch: str) -> DataFrame:
+        """The rows of a batch and all that were appended after it or, if the table was rewritten since, all rows."""
+        history = self._existing_history(table)
+        appended = _appended_since(history, next((write.number - 1 for write in history if write.batch == batch), 0))
+        folders = self._folders(history) if appended is None else [write.folder for write in appended]
         return self._read_folders(history, folders)
 
-    def read_since(self, table: str, version: int) -> DataFrame | None:
-        """The rows appended after a version, or ``None`` if the table has changed in another way since."""
+    def read_between(self, table: str, earlier: int, later: int) -> DataFrame | None:
+        """The rows that a later version has beyond an earlier one, or ``None`` if the table was rewritten since."""
         history = self._existing_history(table)
-        later = [write for write in history if write.number > version]
-        if history[0].number > version or any(write.mode != _APPEND for write in later):
+        if (appended := _appended_since(history, earlier)) is None:
             return None
-        return self._read_folders(history, [write.folder for write in later])
+        return self._read_folders(history, [write.folder for write in appended if write.number <= later])
+
+    def folders(self, table: str) -> list[str]:
+        """The folders, relative to the root, in which the table's current files lie. A partition has its own."""
+        written = self._folders(self._existing_history(table))
+        return [leaf for folder in written for leaf in self.root.glob(f"{folder}/*=*") or [folder]]
+
+    def partition_column(self, table: str) -> str | None:
+        """The column by which the table's files are laid out, if there is one."""
+        return next((path.split("/")[2].split("=")[0] for path in self.folders(table) if path.count("/") == 2), None)
 
     def create(self, table: str, schema: StructType) -> None:
         """Create an empty table. An existing one is left alone."""
@@ -128,9 +144,7 @@ class StudyStore:
 
     def create_sensor_tables(self) -> None:
         """Create those of the sensor tables that are missing."""
-        present = set(self.tables())
-        missing = [sensor for sensor in SENSORS if sensor.lower() not in present]
-        side_by_side(self.spark, lambda sensor: self.create(sensor, stored_schema(sensor)), missing)
+        side_by_side(self.spark, lambda sensor: self.create(sensor, stored_schema(sensor)), SENSORS)
 
     def append(self, table: str, rows: DataFrame, batch: str = "", partition_by: str | None = None) -> bool:
         """Add rows that have the table's columns and types, creating the table if it is absent.
@@ -143,9 +157,24 @@ class StudyStore:
         """Make the rows the table's whole content."""
         return self._write(table, rows, _REPLACE, batch, partition_by)
 
-    def replace_partitions(self, table: str, rows: DataFrame, partition_by: str, batch: str = "") -> bool:
-        """Replace, all at once, the partitions that occur in the rows. The others are not rewritten."""
-        return self._write(table, rows, _REPLACE_PARTITIONS, batch, partition_by)
+    def replace_partitions(
+        self, table: str, rows: DataFrame, partition_by: str, batch: str = "", also: Iterable[int] = ()
+    ) -> bool:
+        """Replace, all at once, the partitions that occur in the rows and ``also`` these. No other is rewritten."""
+        return self._write(table, rows, _REPLACE_PARTITIONS, batch, partition_by, also)
+
+    def compact(self, table: str, folders: Collection[str], files: int) -> None:
+        """Rewrite some of the table's :meth:`folders` as about so many files. Its rows, version and batches stay."""
+        history = self._existing_history(table)
+        last, kept = history[-1], sorted(set(self.folders(table)).difference(folders))
+        notes = f"{_NOTES}-{int(last.notes.partition('-')[2] or 0) + 1:06d}"
+        write = _Write(last.table, notes, last.number, _COMPACT, "", uuid.uuid4().hex[:8])
+        target = self.root.make_folder(write.folder)
+        if folders:
+            rows, column = self._read_folders(history, list(folders)), self.partition_column(table)
+            merged = rows.hint("rebalance", column) if column else rows.coalesce(files)
+            merged.write.parquet(target, "append", column)
+        self._finish(write, self._schema_of(history), batches=self._batches(history), kept=kept)
 
     def drop(self, table: str | None) -> None:
         """Take a table out of the store. A missing or unknown name raises ``ValueError``."""
@@ -158,14 +187,17 @@ class StudyStore:
 
     def checkpoint_folder(self, table: str) -> str:
         """Where the stream that feeds a table keeps its progress. Dropping the table starts the stream over."""
-        drops = sum(write.mode == _DROP for write in self._finished_writes(_table_name(table)))
+        drops = len(self.root.glob(f"{_table_name(table)}/{_NOTES}*/[0-9]*.{_DROP}..*"))
         return self.root / f"{_table_name(table)}/checkpoint-{drops}"
 
-    def unused_folders(self) -> list[str]:
+    def unused_folders(self, table: str = "*") -> list[str]:
         """The folders that were replaced, dropped or never finished. They can be cleared while no job runs."""
-        in_use = (path for table in self.tables() for path in self._folders(self._history(table)))
-        used = {"/".join(path.split("/")[:2]) for path in in_use}
-        return [self.root / folder for folder in self.root.glob("*/_write=*") if folder not in used]
+        pattern, tables = (table, self.tables()) if table == "*" else (_table_name(table), [table])
+        used = {path for name in tables for path in self._folders(self._history(name))}
+        partly_used = {path.rsplit("/", 1)[0] for path in used if path.count("/") == 2}
+        written = [folder for folder in self.root.glob(f"{pattern}/_write=*") if folder not in partly_used]
+        partitions = [path for folder in partly_used for path in self.root.glob(f"{folder}/*=*")]
+        return [self.root / path for path in sorted(written + partitions) if path not in used]
 
     def _read_folders(self, history: list[_Write], folders: list[str]) -> DataFrame:
         schema = self._schema_of(history)
@@ -176,30 +208,42 @@ class StudyStore:
         rows = reader.parquet(*(literal_path(self.root / name) for name in folders))
         return rows.selectExpr(*map(identifier, schema.names))
 
-    def _write(self, table: str, rows: DataFrame, mode: str, batch: str, partition_by: str | None) -> bool:
+    def _write(
+        self, table: str, rows: DataFrame, mode: str, batch: str, partition_by: str | None, also: Iterable[int] = ()
+    ) -> bool:
         if not re.fullmatch(r"[\w-]*", batch, re.ASCII):
             raise ValueError(f"A batch name may hold letters, digits, '_' and '-' only, not {batch!r}")
         history = self._history(table)
-        if batch and any(write.batch == batch for write in history):
+        if batch and batch in self._batches(history):
             return False
-        schema = self._schema_of(history) if history and mode != _REPLACE else rows.schema.toNullable()
-        if _column_types(rows.schema) != _column_types(schema):
-            raise ValueError(f"Table {table} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
+        schema = self._schema_of(history) if history else None
+        if schema is None or _column_types(rows.schema) != _column_types(schema):
+            if history and mode != _REPLACE:
+                raise ValueError(f"Table {table} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
+            schema = rows.schema.toNullable()
         write = self._next_write(table, mode, batch)
-        rows.write.parquet(self.root / write.folder, partitionBy=partition_by)
+        rows.write.parquet(self.root.make_folder(write.folder), "append", partition_by)
+        if partitions := {f"{write.folder}/{partition_by}={value}" for value in also}:
+            for emptied in partitions.difference(self.root.glob(f"{write.folder}/*=*")):
+                self.root.make_folder(emptied)
         self._finish(write, schema)
         return True
 
     def _next_write(self, table: str, mode: str, batch: str = "") -> _Write:
         name = _table_name(table)
-        last = max((write.number for write in self._finished_writes(name)), default=0)
-        return _Write(name, last + 1, mode, batch, uuid.uuid4().hex[:8])
+        writes = self._finished_writes(name)
+        notes, last = (writes[-1].notes, writes[-1].number) if writes else (_NOTES, 0)
+        return _Write(name, notes, last + 1, mode, batch, uuid.uuid4().hex[:8])
 
-    def _finish(self, write: _Write, schema: StructType) -> None:
-        self.root.create_text(write.note, schema.json())
+    def _finish(self, write: _Write, schema: StructType, **summary: list[str]) -> None:
+        self.root.create_text(write.note, json.dumps(schema.jsonValue() | summary))
 
-    def _finished_writes(self, tables: str) -> list[_Write]:
-        return [_Write.from_note(path) for path in self.root.glob(f"{tables}/{_NOTES}/[0-9]*")]
+    def _finished_writes(self, table: str) -> list[_Write]:
+        """The writes from the last compaction on. One that died leaves a folder without notes, which is passed over."""
+        for folder in reversed(self.root.glob(f"{table}/{_NOTES}*")):
+            if notes := self.root.glob(f"{folder}/[0-9]*"):
+                return [_Write.from_note(path) for path in notes]
+        return []
 
     def _history(self, table: str | None) -> list[_Write]:
         """The finished writes since the table was last dropped."""
@@ -215,21 +259,35 @@ class StudyStore:
     def _schema_of(self, history: list[_Write]) -> StructType:
         return StructType.fromJson(json.loads(self.root.read_text(history[-1].note)))
 
+    def _summed_up(self, history: list[_Write], what: str) -> list[str]:
+        """What a compaction at the start of a history recorded about the writes before it."""
+        is_compacted = history and history[0].mode == _COMPACT
+        return json.loads(self.root.read_text(history[0].note))[what] if is_compacted else []
+
+    def _batches(self, history: list[_Write]) -> list[str]:
+        return self._summed_up(history, "batches") + [write.batch for write in history if write.batch]
+
     def _folders(self, history: list[_Write]) -> list[str]:
         """The folders that hold the table's current rows."""
         replaced = max((write.number for write in history if write.mode == _REPLACE), default=0)
-        modes = {write.folder: write.mode for write in history if write.number >= replaced and write.mode != _CREATE}
+        writes = [write for write in history if write.number >= replaced and write.mode != _CREATE]
+        modes = dict.fromkeys(self._summed_up(writes, "kept"), _APPEND) | {write.folder: write.mode for write in writes}
         if _REPLACE_PARTITIONS not in modes.values():
             return list(modes)
         partitions: dict[str, list[str]] = {}
         for path in self.root.glob(f"{history[0].table}/_write=*/*=*"):
             folder, partition = path.rsplit("/", 1)
-            if folder in modes:
-                earlier = [] if modes[folder] == _REPLACE_PARTITIONS else partitions.get(partition, [])
+            if mode := modes.get(folder) or modes.get(path):
+                earlier = [] if mode == _REPLACE_PARTITIONS else partitions.get(partition, [])
                 partitions[partition] = [*earlier, path]
         return [path for paths in partitions.values() for path in paths]
 
 
+def _appended_since(history: list[_Write], version: int) -> list[_Write] | None:
+    later = [write for write in history if write.number > version]
+    return None if history[0].number > version or any(write.mode != _APPEND for write in later) else later
+
+
 def new_batch_name() -> str:
     """A batch name that no earlier batch has."""
     return f"b{uuid.uuid4().hex[:16]}"

@@ -11,7 +11,9 @@ from sensemill import schemas
 from sensemill.config import StudyConfig
 from sensemill.functions.values import null_of
 from sensemill.operators import coverage, identity
+from sensemill.operators.coaching import discharge_dates
 from sensemill.operators.combine import stack
+from sensemill.operators.decoding import decode
 from sensemill.operators.envelope import combine_logs
 from sensemill.operators.surveys import stack_versions
 from sensemill.schemas import DUMP_SCHEMAS, SENSOR_RECORDS, TIMED_SENSORS, record_columns
@@ -21,7 +23,9 @@ from sensemill.sources.store import StudyStore, read_config
 from sensemill.sources.upload_tasks import READ
 
 SURVEY_VERSIONS = ("old", "new")
-VERSIONS_PREFIX = "tables_at"
+
+_VERSIONS_PREFIX = "tables_at"
+_ADDED_ON_LANDING = ("status", "feed", "batch", "reason", "n_rows")
 
 
 class StudyData(ABC):
@@ -46,6 +50,10 @@ class StudyData(ABC):
     def events(self) -> DataFrame:
         """The undecoded events of both platforms."""
 
+    @abstractmethod
+    def shared_tables(self) -> dict[str, DataFrame]:
+        """The tables that others work with: sensors, surveys, coaching exports, discharge dates and the overview."""
+
     def surveys(self) -> DataFrame:
         """The surveys of all versions of the questionnaire."""
         return self.table(schemas.SURVEYS)
@@ -109,7 +117,13 @@ class StoredStudy(StudyData):
         return self._summary() if self._summary_is_current() else super().dated_records()
 
     def events(self) -> DataFrame:
-        return self.table(schemas.RAW_EVENTS).where(f"status = '{READ}'").drop("status", "feed", "reason", "n_rows")
+        return self.table(schemas.RAW_EVENTS).where(f"status = '{READ}'").drop(*_ADDED_ON_LANDING)
+
+    def shared_tables(self) -> dict[str, DataFrame]:
+        internal = set(schemas.STUDY_TABLES) - {schemas.SURVEYS, schemas.START_TIMES, *map(str.lower, schemas.SENSORS)}
+        names = [name for name in self.table_names() if name not in internal and not name.endswith(schemas.QUARANTINE)]
+        overview = {schemas.OVERVIEW: self.overview()} if {schemas.ACCOUNTS, schemas.SURVEYS} <= set(names) else {}
+        return {name: self.table(name) for name in names} | overview
 
     def _summary(self) -> DataFrame:
         return self.table(schemas.DAILY_SUMMARY).select("user_id", "sensor", "day", *coverage.ADD_UP_COUNTS)
@@ -126,7 +140,8 @@ class StudyDump(StudyData):
         self.config = read_config(self.folder)
 
     def table_names(self) -> list[str]:
-        return [*DUMP_SCHEMAS, schemas.SURVEYS, *(sensor.lower() for sensor in TIMED_SENSORS)]
+        present = {name.removesuffix(".parquet") for name in self.folder.glob("*.parquet")} & DUMP_SCHEMAS.keys()
+        return [*sorted(present), schemas.SURVEYS, *(sensor.lower() for sensor in TIMED_SENSORS)]
 
     def table(self, name: str) -> DataFrame:
         if name.upper() in TIMED_SENSORS:
@@ -143,6 +158,18 @@ class StudyDump(StudyData):
     def events(self) -> DataFrame:
         return combine_logs(self.table("ios_events"), self.table("android_events"))
 
+    def shared_tables(self) -> dict[str, DataFrame]:
+        names = set(self.table_names())
+        tables = {name: self.table(name) for name in names if name not in DUMP_SCHEMAS or name.startswith("coach_")}
+        if {"ios_events", "android_events"} <= names:
+            untimed = (sensor for sensor in schemas.SENSORS if sensor not in TIMED_SENSORS)
+            tables |= {sensor.lower(): decode(self.events(), sensor, self.config) for sensor in untimed}
+        if schemas.VARIABLES in names:
+            tables[schemas.START_TIMES] = discharge_dates(tables[schemas.VARIABLES], self.config)
+        if schemas.ACCOUNTS in names:
+            tables[schemas.OVERVIEW] = self.overview()
+        return tables
+
 
 def open_study(spark: SparkSession, folder: str) -> StudyData:
     """Open a folder that is either a study dump or the root of a store."""
@@ -154,7 +181,22 @@ def open_study(spark: SparkSession, folder: str) -> StudyData:
 
 def sensor_versions(store: StudyStore) -> str:
     """The versions of the timed sensor tables as one name. A summary of those tables is written under it."""
-    return "-".join([VERSIONS_PREFIX, *(str(store.version(sensor)) for sensor in TIMED_SENSORS)])
+    return "-".join([_VERSIONS_PREFIX, *(str(store.version(sensor)) for sensor in TIMED_SENSORS)])
+
+
+def follows_sensor_tables(store: StudyStore, table: str) -> bool:
+    """Whether a table's last batch was derived from the store's sensor tables, as they were then."""
+    return "".join(store.batches(table)[-1:]).startswith(_VERSIONS_PREFIX)
+
+
+def records_between(store: StudyStore, earlier: str, later: str) -> DataFrame | None:
+    """The records gained between two :func:`sensor_versions`, or ``None`` if a table was rewritten since the first."""
+    (prefix, *starts), (_, *stops) = earlier.split("-"), later.split("-")
+    if prefix != _VERSIONS_PREFIX:
+        return None
+    bounds = {sensor: (int(start), int(stop)) for sensor, start, stop in zip(TIMED_SENSORS, starts, stops)}
+    gained = side_by_side(store.spark, lambda sensor: store.read_between(sensor, *bounds[sensor]), TIMED_SENSORS)
+    return None if any(rows is None for rows in gained) else stack(map(as_records, gained, TIMED_SENSORS))
 
 
 def as_records(rows: DataFrame, sensor: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The SQLite files that phones upload, listed and read on the executors.
 
-Spark's ``binaryFile`` source is not used for batch runs. It keeps the whole listing in one process, leaves out
-zero-byte files, and would fetch every file before a join could tell that it was ingested long ago.
+Spark's ``binaryFile`` source is not used. It keeps the whole listing in one process, leaves out zero-byte files and
+some names, and would fetch every file before a join could tell that it was ingested long ago. As a stream it also never
+returns to a path, although a file that could not be read may simply have been still on its way.
 """
 
 from __future__ import annotations
@@ -11,16 +12,16 @@ from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensemill.functions.expressions import columns, literal
+from sensemill.functions.expressions import columns, literal, named
 from sensemill.functions.identifiers import upload_platform
-from sensemill.session import materialize
-from sensemill.sources import task_files, upload_tasks
+from sensemill.sources import task_files, upload_stream, upload_tasks
 from sensemill.sources.filesystem import Folder, literal_path
 
-cloudpickle.register_pickle_by_value(task_files)
-cloudpickle.register_pickle_by_value(upload_tasks)
+for task_module in (task_files, upload_stream, upload_tasks):
+    cloudpickle.register_pickle_by_value(task_module)
 
 PHONE_FOLDER = "phone"
 
@@ -33,6 +34,7 @@ _EVENTS = (
 )
 _BYTES_PER_TASK = 128 << 20
 _BYTES_PER_OPENED_FILE = 32 << 10
+_BITMAP_WORDS = 1 << 21
 
 
 def list_files(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -48,13 +50,22 @@ def list_files(spark: SparkSession, raw_folder: str) -> DataFrame:
         accounts.repartition(spark.sparkContext.defaultParallelism, "path")
         .mapInArrow(partial(upload_tasks.expand_folders, recursive=True), _LISTING)
         .where("NOT is_folder")
-        .selectExpr(f"{upload_name('path', root)} AS upload", "arrived_at", "path", "size")
+        .selectExpr(*_listed_columns(root))
     )
 
 
-def upload_name(path: str, root: Folder) -> str:
-    """A file's path within the raw folder, which stays the same when that folder moves."""
-    return f"substr({path}, {len(root.path) + 2})"
+def stream_files(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """The upload folder as a stream. Each micro-batch is what :func:`list_files` gives at that time."""
+    root = Folder(spark, raw_folder)
+    spark.dataSource.register(upload_stream.UploadFolder)
+    reader = spark.readStream.format(upload_stream.UploadFolder.name()).schema(_LISTING)
+    listings = reader.options(folder=root / PHONE_FOLDER, tasks=spark.sparkContext.defaultParallelism).load()
+    return listings.where("NOT is_folder").selectExpr(*_listed_columns(root))
+
+
+def _listed_columns(root: Folder) -> list[str]:
+    """An upload goes by its path within the raw folder, which stays the same when that folder moves."""
+    return [f"substr(path, {len(root.path) + 2}) AS upload", "arrived_at", "path", "size"]
 
 
 def read_upload_list(spark: SparkSession, path: str) -> DataFrame:
@@ -70,20 +81,27 @@ def only_uploads(files: DataFrame) -> DataFrame:
 
 
 def pending(files: DataFrame, finished: Uploads) -> DataFrame:
-    """The uploads whose exact path is not among the finished ones."""
+    """The uploads whose exact path is not among the finished ones, without any content that came with the files."""
     if not isinstance(finished, DataFrame):
         finished = files.sparkSession.createDataFrame([(path,) for path in finished], "upload string")
-    return only_uploads(files).join(finished.select("upload"), "upload", "left_anti")
+    return only_uploads(files).drop("file_bytes").join(finished.select("upload"), "upload", "left_anti")
 
 
-def share_out(files: DataFrame) -> DataFrame:
-    """Fix a listing, so that a retried task sees the same files, and deal it into tasks by the bytes to read.
+def rows_of_uploads(rows: DataFrame, chosen: DataFrame, most_broadcast: int = 200_000) -> DataFrame:
+    """Join bulky rows, such as files with their content, to a materialized choice of distinct uploads.
 
-    Files that come with their content are already split by size, and are returned as they are.
+    The rows of other uploads stay out of the shuffle. A small choice is broadcast. Of a large one only a bitmap of its
+    hashes is, whose size is fixed, and the join then removes the few rows that passed it by chance.
     """
-    if "file_bytes" in files.columns:
-        return files
-    listing = materialize(files)
+    if chosen.count() <= most_broadcast:
+        return rows.join(chosen.hint("broadcast"), "upload")
+    word, bit = f"pmod(xxhash64(upload), {_BITMAP_WORDS})", "pmod(hash(upload), 64)"
+    bitmap = chosen.groupBy(*named(word=word)).agg(*named(bits=f"bit_or(shiftleft(1L, {bit}))")).hint("broadcast")
+    return rows.join(bitmap, F.expr(f"word = {word} AND getbit(bits, {bit}) = 1"), "left_semi").join(chosen, "upload")
+
+
+def share_out(listing: DataFrame) -> DataFrame:
+    """Deal a listing into tasks by the bytes to read. Materialize it first, so that a retry sees the same files."""
     cost = listing.selectExpr(f"sum(size + {_BYTES_PER_OPENED_FILE})").first()[0] or 0
     tasks = max(listing.sparkSession.sparkContext.defaultParallelism, cost // _BYTES_PER_TASK)
     return listing.repartition(tasks, "upload")

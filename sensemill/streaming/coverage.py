@@ -1,10 +1,11 @@
-"""Live views of coverage, from a stream of sensor records."""
+"""Live views of coverage, fed either by a store's own sensor tables or by a stream of sensor records."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from sensemill.functions import times
 from sensemill.functions.expressions import named, one_of
@@ -12,100 +13,146 @@ from sensemill.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY
 from sensemill.operators.combine import stack
 from sensemill.operators.coverage import core_records
 from sensemill.operators.sequences import merge_intervals
-from sensemill.session import materialize
+from sensemill.schemas import (
+    ACTIVE_SPELLS,
+    COUNTED_ACCOUNTS,
+    DAILY_YIELD,
+    LAST_HEARD,
+    LIVE_COVERAGE_TABLES,
+    SENSED_RUNS,
+    SILENCE_GAPS,
+)
+from sensemill.session import materialize, side_by_side
 from sensemill.sources.store import StudyStore
-from sensemill.streaming.runner import create_together, merge_groups, start
+from sensemill.sources.study_data import StoredStudy, records_between, sensor_versions
+from sensemill.streaming.runner import start
+from sensemill.streaming.state import BucketedTable, create_together
+
+_YIELD_TABLES = {
+    DAILY_YIELD: "sensor string, day date, n_rows bigint, n_accounts bigint, n_late bigint",
+    COUNTED_ACCOUNTS: "sensor string, day date, user_id string",
+}
+_RUN_TABLES = {SENSED_RUNS: "user_id string, first_day date, last_day date, n_rows bigint, bucket int"}
+_SILENCE_TABLES = {
+    SILENCE_GAPS: "user_id string, silent_from timestamp, resumed_at timestamp, bucket int",
+    ACTIVE_SPELLS: "user_id string, first_ts timestamp, last_ts timestamp, bucket int",
+    LAST_HEARD: "user_id string, last_ts timestamp",
+}
+
+# Any account's rows can open a silence of another, so the silences that have not ended share a bucket of their own.
+_UNENDED = -1
+
+
+def refresh_live_coverage(store: StudyStore) -> None:
+    """Bring all three live tables up to the store's sensor tables, reading only what those gained since the last time.
+
+    A refresh that stopped midway is completed first. The tables are built anew the first time, and whenever one of them
+    was dropped or a sensor table was rewritten in between.
+    """
+    store.create_sensor_tables()
+    current = sensor_versions(store)
+    behind, *_, ahead = sorted(map(store.batches, LIVE_COVERAGE_TABLES), key=len)
+    reached = behind[-1] if behind else ""
+    for target in [*ahead[len(behind) :], current]:
+        if target == reached:
+            continue
+        if (gained := records_between(store, reached, target)) is None:
+            side_by_side(store.spark, store.drop, filter(store.exists, LIVE_COVERAGE_TABLES))
+            _update_all(store, StoredStudy(store).records(), current)
+            return
+        _update_all(store, gained, target)
+        reached = target
 
-DAILY_YIELD = "daily_yield"
-SENSED_RUNS = "sensed_runs"
-SILENCE_GAPS = "silence_gaps"
 
-_COUNTED_ACCOUNTS = "daily_yield_accounts"
-_ACTIVE_SPELLS = "active_spells"
+def keep_daily_yield(records: DataFrame, store: StudyStore, every: str | None = None) -> StreamingQuery:
+    """Keep ``daily_yield``: per sensor and day the rows, the exact number of accounts, and the rows over a day late."""
+    create_together(store, _YIELD_TABLES)
+    needed = records.select("user_id", "sensor", "ts", "loaded_on")
+    return start(needed, store, DAILY_YIELD, partial(_update_yield, store), every)
 
 
-def keep_daily_yield(records: DataFrame, store: StudyStore, every: str | None = None) -> StreamingQuery:
-    """Keep ``daily_yield``: per sensor and day the rows, the exact number of accounts, and the rows over a day late.
+def keep_sensed_runs(records: DataFrame, store: StudyStore, every: str | None = None) -> StreamingQuery:
+    """Keep ``sensed_runs``: each account's runs of consecutive days with core data. A late day joins its neighbours."""
+    create_together(store, _RUN_TABLES)
+    return start(core_records(records, store.config), store, SENSED_RUNS, partial(_update_runs, store), every)
+
 
-    A second table lists the accounts that each day has counted already. A batch reads only its own days of it.
+def keep_silence_gaps(
+    records: DataFrame, store: StudyStore, every: str | None = None, silent_seconds: int = SECONDS_PER_DAY
+) -> StreamingQuery:
+    """Keep ``silence_gaps``: the times for which an account sent no core data for longer than ``silent_seconds``.
+
+    Late rows shorten or withdraw a gap. A gap that has not ended is measured against the latest instant of any
+    account, not against the clock.
     """
-    key = ["sensor", "day"]
-    sums = {name: f"sum({name})" for name in ("n_rows", "n_accounts", "n_late")}
+    create_together(store, _SILENCE_TABLES)
+    update = partial(_update_silences, store, silent_seconds=silent_seconds)
+    return start(core_records(records, store.config), store, SILENCE_GAPS, update, every)
 
-    def update(batch: DataFrame, name: str) -> None:
-        counts = named(n_rows="count(*)", n_late="count_if(datediff(loaded_on, day) > 1)")
-        per_account = materialize(batch.groupBy(*key, "user_id").agg(*counts))
-        # The calendar bounds this list, and as constants the days reach the scan.
-        days = per_account.selectExpr("collect_set(day)").first()[0]
-        counted = store.read(_COUNTED_ACCOUNTS).where(one_of("day", days))
-        uncounted = per_account.join(counted, [*key, "user_id"], "left_anti").select(*key, "user_id")
-        totals = stack([store.read(DAILY_YIELD), per_account, uncounted.selectExpr("*", "1 AS n_accounts")])
-        # The totals go first. If the job stops in between, the replay skips them and finds the same accounts new.
-        store.replace(DAILY_YIELD, totals.groupBy(*key).agg(*named(**sums)), name)
-        store.append(_COUNTED_ACCOUNTS, uncounted.sortWithinPartitions("day"), name)
-
-    create_together(
-        store,
-        (DAILY_YIELD, "sensor string, day date, n_rows bigint, n_accounts bigint, n_late bigint"),
-        (_COUNTED_ACCOUNTS, "sensor string, day date, user_id string"),
-    )
-    day = times.local_day("ts", store.config.zone)
-    timed = records.where("ts IS NOT NULL").selectExpr("user_id", "sensor", f"{day} AS day", "loaded_on")
-    return start(timed, store, DAILY_YIELD, update, every)
 
+def _update_all(store: StudyStore, records: DataFrame, batch: str) -> None:
+    for tables in (_YIELD_TABLES, _RUN_TABLES, _SILENCE_TABLES):
+        create_together(store, tables)
+    core = core_records(records, store.config)
+    inputs = {_update_silences: core, _update_runs: core, _update_yield: records}
+    side_by_side(store.spark, lambda update: update(store, inputs[update], batch), inputs)
 
-def keep_sensed_runs(records: DataFrame, store: StudyStore, every: str | None = None) -> StreamingQuery:
-    """Keep ``sensed_runs``: each account's runs of consecutive days with core data. A late day joins its neighbours."""
-    day = times.local_day("ts", store.config.zone)
 
+def _update_yield(store: StudyStore, records: DataFrame, batch: str) -> None:
+    """The state lists the accounts that each day has counted already. A batch reads only its own days of it."""
+    key = ["sensor", "day"]
+    per_account = materialize(
+        records.where("ts IS NOT NULL")
+        .selectExpr("*", f"{times.local_day('ts', store.config.zone)} AS day")
+        .groupBy(*key, "user_id")
+        .agg(*named(n_rows="count(*)", n_late="count_if(datediff(loaded_on, day) > 1)"))
+    )
+    # The calendar bounds this list, and as constants the days reach the scan.
+    days = per_account.selectExpr("collect_set(day)").first()[0]
+    counted = store.read(COUNTED_ACCOUNTS).where(one_of("day", days))
+    uncounted = per_account.join(counted, [*key, "user_id"], "left_anti").select(*key, "user_id")
+    totals = stack([store.read(DAILY_YIELD), per_account, uncounted.selectExpr("*", "1 AS n_accounts")])
+    sums = {name: f"sum({name})" for name in ("n_rows", "n_accounts", "n_late")}
+    # The totals go first. If the job stops in between, the replay skips them and finds the same accounts new.
+    store.replace(DAILY_YIELD, totals.groupBy(*key).agg(*named(**sums)), batch)
+    store.append(COUNTED_ACCOUNTS, uncounted.sortWithinPartitions("day"), batch)
+
+
+def _update_runs(store: StudyStore, core: DataFrame, batch: str) -> None:
     def skips_a_day(last_day: str, next_day: str) -> str:
         return f"datediff({next_day}, {last_day}) > 1"
 
     def join_runs(runs: DataFrame) -> DataFrame:
         return merge_intervals(runs, "user_id", ("first_day", "last_day"), skips_a_day, n_rows="sum(n_rows)")
 
-    def update(batch: DataFrame, name: str) -> None:
-        days = batch.groupBy("user_id", *named(first_day=day, last_day=day)).agg(*named(n_rows="count(*)"))
-        merge_groups(store, SENSED_RUNS, name, days, "user_id", join_runs)
-
-    store.create(SENSED_RUNS, StructType.fromDDL("user_id string, first_day date, last_day date, n_rows bigint"))
-    return start(core_records(records, store.config), store, SENSED_RUNS, update, every)
-
+    day = times.local_day("ts", store.config.zone)
+    days = core.groupBy("user_id", *named(first_day=day, last_day=day)).agg(*named(n_rows="count(*)"))
+    BucketedTable(store, SENSED_RUNS, "user_id").merge(materialize(days), join_runs, batch)
 
-def keep_silence_gaps(
-    records: DataFrame, store: StudyStore, every: str | None = None, silent_seconds: int = SECONDS_PER_DAY
-) -> StreamingQuery:
-    """Keep ``silence_gaps``: the times for which an account sent no core data for longer than ``silent_seconds``.
 
-    The state is each account's spells of activity, and the gaps are what lies between them. So late rows, by growing
-    and joining spells, shorten or withdraw a gap. A gap that has not ended is measured against the latest instant
-    of any account, not against the clock.
-    """
+def _update_silences(store: StudyStore, core: DataFrame, batch: str, silent_seconds: int = SECONDS_PER_DAY) -> None:
+    """The state is each account's spells of activity, with the gaps between them, and its last instant."""
 
     def is_silence(last_heard: str, heard_again: str) -> str:
         return f"{times.micros_between(last_heard, heard_again)} > {silent_seconds * MICROS_PER_SECOND}"
 
-    def join_spells(spells: DataFrame) -> DataFrame:
-        return merge_intervals(spells, "user_id", ("first_ts", "last_ts"), is_silence)
-
-    def update(batch: DataFrame, name: str) -> None:
-        # No gap fits inside a slot of that length, so each slot's rows are one spell.
-        slots = batch.groupBy("user_id", *named(slot=times.time_slot("ts", silent_seconds)))
-        news = slots.agg(*named(first_ts="min(ts)", last_ts="max(ts)")).drop("slot")
-        merge_groups(store, _ACTIVE_SPELLS, name, news, "user_id", join_spells)
-        spells = store.read(_ACTIVE_SPELLS)
-        resumed_at = "lead(first_ts) OVER (PARTITION BY user_id ORDER BY first_ts)"
-        gaps = (
-            spells.selectExpr("user_id", "last_ts AS silent_from", f"{resumed_at} AS resumed_at")
-            .withColumn("latest", spells.selectExpr("max(last_ts)").scalar())
-            .where(is_silence("silent_from", "coalesce(resumed_at, latest)"))
-            .drop("latest")
-        )
-        store.replace(SILENCE_GAPS, gaps, name)
-
-    create_together(
-        store,
-        (SILENCE_GAPS, "user_id string, silent_from timestamp, resumed_at timestamp"),
-        (_ACTIVE_SPELLS, "user_id string, first_ts timestamp, last_ts timestamp"),
+    def join_spells(rows: DataFrame) -> DataFrame:
+        return merge_intervals(rows, "user_id", ("first_ts", "last_ts"), is_silence)
+
+    spells, gaps = (BucketedTable(store, table, "user_id") for table in (ACTIVE_SPELLS, SILENCE_GAPS))
+    # No gap fits inside a slot of that length, so each slot's rows are one spell.
+    slots = core.groupBy("user_id", *named(slot=times.time_slot("ts", silent_seconds)))
+    news = materialize(slots.agg(*named(first_ts="min(ts)", last_ts="max(ts)")).drop("slot"))
+    touched = spells.merge(news, join_spells, batch)
+    heard = stack([store.read(LAST_HEARD), news]).groupBy("user_id").agg(*named(last_ts="max(last_ts)"))
+    store.replace(LAST_HEARD, heard, batch)
+
+    heard, resumed_at = store.read(LAST_HEARD), "lead(first_ts) OVER (PARTITION BY user_id ORDER BY first_ts)"
+    between = spells.read(touched).selectExpr("user_id", "last_ts AS silent_from", f"{resumed_at} AS resumed_at")
+    ended = gaps.with_bucket(between.where("resumed_at IS NOT NULL"))
+    unended = (
+        heard.withColumn("latest", heard.selectExpr("max(last_ts)").scalar())
+        .where(is_silence("last_ts", "latest"))
+        .selectExpr("user_id", "last_ts AS silent_from", f"{_UNENDED} AS bucket")
     )
-    return start(core_records(records, store.config), store, SILENCE_GAPS, update, every)
+    gaps.replace(touched | {_UNENDED}, stack([ended, unended]), batch)

@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sensemill.operators.envelope import PAYLOAD_BYTES
+from sensemill.schemas import DISTINCT_EVENTS
 from sensemill.session import session_settings
 from sensemill.sources.store import StudyStore
 from sensemill.streaming.runner import start
 
-DISTINCT_EVENTS = "distinct_events"
-
 # A copy may come any time later, so the state never expires. It lives on disk, and only its changes are uploaded.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,29 +20,17 @@ _STATE_ON_DISK = {
 }
 
 
-def keep_distinct_events(
-    events: DataFrame, store: StudyStore, every: str | None = None, state_partitions: int | None = None
-) -> StreamingQuery:
+def keep_distinct_events(events: DataFrame, store: StudyStore, every: str | None = None) -> StreamingQuery:
     """Append to ``distinct_events`` each event of a stream that has an account and a time and was not seen before.
 
     Events are equal if their platform, account, time, code and payload are. The state holds a payload's SHA-256 in
-    place of the payload.
-
-    Args:
-        state_partitions: Into how many parts the state is split, by default one per core. The first run fixes it.
+    place of the payload. As for any stream, ``spark.sql.shuffle.partitions`` at the first run fixes its partitions.
     """
-
-    def thin_out(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """In a stream ``dropDuplicates`` shuffles every row, so one event's many copies could swamp a task."""
-        for chunk in chunks:
-            yield from pa.table(chunk).group_by(chunk.schema.names, use_threads=False).aggregate([]).to_batches()
-
     rows = events.where("user_id IS NOT NULL AND timestamp IS NOT NULL").selectExpr(
         "platform", "user_id", "timestamp", "event_id", f"{PAYLOAD_BYTES} AS event_data"
     )
     first_copies = (
-        rows.mapInArrow(thin_out, rows.schema)
-        .selectExpr("*", "unhex(sha2(event_data, 256)) AS digest")
+        rows.selectExpr("*", "unhex(sha2(event_data, 256)) AS digest")
         .dropDuplicates(["platform", "user_id", "timestamp", "event_id", "digest"])
         .drop("digest")
     )
@@ -57,6 +41,5 @@ def keep_distinct_events(
             batch.write.format("noop").mode("append").save()
 
     store.create(DISTINCT_EVENTS, rows.schema.toNullable())
-    partitions = state_partitions or store.spark.sparkContext.defaultParallelism
-    with session_settings(events.sparkSession, _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(partitions)}):
+    with session_settings(events.sparkSession, _STATE_ON_DISK):
         return start(first_copies, store, DISTINCT_EVENTS, append, every)

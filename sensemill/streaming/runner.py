@@ -8,19 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from sensemill.session import materialize
 from sensemill.sources.store import StudyStore
 
 
-def watch(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
-    """A reader of new files. Spark's default would ignore those that are a week older than the newest."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="100000d")
-    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
-
-
 def parquet_stream(spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """The rows of the Parquet files that arrive anywhere under a folder, at most ``max_files`` of them per batch."""
-    return watch(spark, max_files).schema(schema).parquet(folder)
+    # Spark's default would ignore the files that are a week older than the newest.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="100000d").schema(schema)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(folder)
 
 
 def start(
@@ -40,32 +35,3 @@ def start(
         .trigger(**trigger)
         .start()
     )
-
-
-def merge_groups(
-    store: StudyStore, table: str, batch: str, news: DataFrame, key: str, merge: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Replace the rows of each key that a batch touches by the ``merge`` of its old and new rows.
-
-    The batch should be aggregated first. A stateful operator would have all of a busy key's rows shuffled to one
-    task; this way only its few summary rows are.
-    """
-    if batch in store.batches(table):
-        return
-    news, current = materialize(news), store.read(table)
-    touched = news.select(key).distinct()
-    merged = merge(current.join(touched, key, "left_semi").unionByName(news))
-    store.replace(table, current.join(touched, key, "left_anti").unionByName(merged), batch)
-
-
-def create_together(store: StudyStore, result: tuple[str, str], state: tuple[str, str]) -> None:
-    """Create a result table and the table of state behind it, each given by name and columns.
-
-    A dropped result starts its stream over, so state that is left from the earlier stream is dropped too.
-    """
-    if not store.exists(result[0]) and store.exists(state[0]):
-        store.drop(state[0])
-    if store.exists(result[0]) and not store.exists(state[0]):
-        raise ValueError(f"{result[0]} cannot be kept current without {state[0]}; drop it to start over")
-    for table, columns in (state, result):
-        store.create(table, StructType.fromDDL(columns))

@@ -7,17 +7,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensemill.functions.expressions import named
 from sensemill.operators.surveys import ADD_UP_DAYS, survey_days, survey_progress
+from sensemill.schemas import SURVEY_DAYS, SURVEY_PROGRESS
+from sensemill.session import materialize
 from sensemill.sources.store import StudyStore
-from sensemill.streaming.runner import create_together, merge_groups, start
+from sensemill.streaming.runner import start
+from sensemill.streaming.state import BucketedTable, create_together
 
-SURVEY_PROGRESS = "survey_progress"
-
-_SURVEY_DAYS = "survey_days"
 _PROGRESS_COLUMNS = (
     "participantcode string, part_code_harm string, n_surveys bigint, last_time timestamp_ntz, start_date date, "
-    "n_in_window bigint"
+    "n_in_window bigint, bucket int"
+)
+_DAY_COLUMNS = (
+    "participantcode string, day date, n bigint, first_time timestamp_ntz, last_time timestamp_ntz, bucket int"
 )
-_DAY_COLUMNS = "participantcode string, day date, n bigint, first_time timestamp_ntz, last_time timestamp_ntz"
 
 
 def keep_survey_progress(
@@ -28,15 +30,21 @@ def keep_survey_progress(
     A late survey can move the start and with it the whole window, so the state is each code's count per day. Codes
     that are not enrolled yet are kept in that state too, and appear once ``enrolled`` has them.
     """
+    create_together(store, {SURVEY_PROGRESS: _PROGRESS_COLUMNS, SURVEY_DAYS: _DAY_COLUMNS})
+    state, result = (BucketedTable(store, table, "participantcode") for table in (SURVEY_DAYS, SURVEY_PROGRESS))
     codes = enrolled.selectExpr("part_code AS participantcode", "part_code_harm").distinct()
+    # Codes may have been enrolled or withdrawn since the last run. The first batch rebuilds their buckets too.
+    due = store.read(SURVEY_DAYS).select("participantcode").intersect(codes.select("participantcode"))
+    listed = store.read(SURVEY_PROGRESS).select("participantcode")
+    outdated = result.buckets_of(due.subtract(listed).union(listed.subtract(due)))
 
     def add_up(days: DataFrame) -> DataFrame:
         return days.groupBy("participantcode", "day").agg(*named(**ADD_UP_DAYS))
 
     def update(batch: DataFrame, name: str) -> None:
-        merge_groups(store, _SURVEY_DAYS, name, survey_days(batch), "participantcode", add_up)
-        progress = survey_progress(store.read(_SURVEY_DAYS), store.config)
-        store.replace(SURVEY_PROGRESS, codes.join(progress, "participantcode"), name)
+        buckets = outdated | state.merge(materialize(survey_days(batch)), add_up, name)
+        progress = survey_progress(state.read(buckets), store.config)
+        if result.replace(buckets, codes.join(progress, "participantcode"), name):
+            outdated.clear()
 
-    create_together(store, (SURVEY_PROGRESS, _PROGRESS_COLUMNS), (_SURVEY_DAYS, _DAY_COLUMNS))
     return start(surveys.select("participantcode", "datestamp"), store, SURVEY_PROGRESS, update, every)

@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from sensemill.functions.expressions import one_of
-from sensemill.ingest.ledger import UNREAD_STATUSES, upload_statuses
 from sensemill.ingest.phone import ingest_uploads
 from sensemill.schemas import RAW_EVENTS, select_sensors
-from sensemill.sources.filesystem import Folder
 from sensemill.sources.store import StudyStore
-from sensemill.sources.uploads import PHONE_FOLDER, list_files, upload_name
-from sensemill.streaming.runner import start, watch
-
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+from sensemill.sources.uploads import stream_files
+from sensemill.streaming.coverage import refresh_live_coverage
+from sensemill.streaming.runner import start
 
 
 def ingest_arriving_uploads(
@@ -24,37 +20,27 @@ def ingest_arriving_uploads(
     raw_folder: str,
     sensors: Iterable[str] | None = None,
     every: str | None = None,
-    max_files: int | None = None,
+    afterwards: Sequence[Callable[[StudyStore], None]] = (),
 ) -> StreamingQuery:
-    """Ingest the files that are new under ``<raw_folder>/phone`` since the last run.
+    """Ingest the files under ``<raw_folder>/phone`` that are new, or have become readable, since the last round.
+
+    Each round lists the folder once and is then an ordinary ingest, so a replayed batch doubles nothing, and streaming
+    and batch runs can take turns on one store.
 
-    The stream only finds the new paths. Each micro-batch is then an ordinary ingest, so a replayed batch doubles
-    nothing, and streaming and batch runs can take turns on one store.
+    Args:
+        afterwards: What to bring up to date after every round, such as the daily summary.
     """
-    spark, selected = store.spark, select_sensors(sensors)
-    root = Folder(spark, raw_folder)
-    arrivals = watch(spark, max_files).format("binaryFile").schema(_BINARY_FILES).load(root / PHONE_FOLDER)
-    files = arrivals.selectExpr(
-        f"{upload_name('path', root)} AS upload", "modificationTime AS arrived_at", "path", "length AS size"
-    )
+    selected = select_sensors(sensors)
 
-    def ingest(batch: DataFrame, _: str) -> None:
-        ingest_uploads(store, _overlooked(store, raw_folder).unionByName(batch).dropDuplicates(["upload"]), selected)
+    def ingest(files: DataFrame, _: str) -> None:
+        ingest_uploads(store, files, selected)
+        for refresh in afterwards:
+            refresh(store)
 
     store.create_sensor_tables()
-    return start(files, store, RAW_EVENTS, ingest, every)
+    return start(stream_files(store.spark, raw_folder), store, RAW_EVENTS, ingest, every)
 
 
-def _overlooked(store: StudyStore, raw_folder: str) -> DataFrame:
-    """The files that a file stream does not deliver.
-
-    It hides zero-byte files and names that start with "_" or ".". It also never returns to a path, although a file
-    that could not be read may simply have been still on its way.
-    """
-    unread = upload_statuses(store).where(one_of("status", UNREAD_STATUSES)).selectExpr("upload", "true AS was_unread")
-    return (
-        list_files(store.spark, raw_folder)
-        .join(unread, "upload", "left")
-        .where("size = 0 OR upload RLIKE '/[_.]' OR was_unread")
-        .drop("was_unread")
-    )
+def keep_live_coverage(store: StudyStore, raw_folder: str, every: str | None = None) -> StreamingQuery:
+    """Watch the upload folder, and keep daily yield, runs of sensed days and silent phones current."""
+    return ingest_arriving_uploads(store, raw_folder, every=every, afterwards=[refresh_live_coverage])

@@ -23,16 +23,16 @@ class FaultyStore(StudyStore):
         super().__init__(store.spark, store.root.path)
         self.table, self.error = table.lower(), error
 
-    def _finish(self, write, schema) -> None:
+    def _finish(self, write, schema, **summary) -> None:
         if write.table == self.table and self.root.exists(write.folder):
             raise self.error
-        super()._finish(write, schema)
+        super()._finish(write, schema, **summary)
 
 
 def assert_ingested(store: StudyStore, files: dict[str, bytes], sensors: tuple[str, ...]) -> None:
     expected = brute_force.ingest(files)
     for sensor in sensors:
-        assert_same_rows(rows_of(store.read(sensor)), expected.rows[sensor])
+        assert_same_rows(rows_of(store.read(sensor).drop("loaded_on")), expected.rows[sensor])
     assert_same_rows(rows_of(store.read(REJECTED_EVENTS)), expected.rejects)
     ledger = read_ledger(store).where("sensor <> 'DEVICE_INFO'").drop("batch")
     assert_same_rows(rows_of(ledger), brute_force.ledger(files, sensors))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from sensemill import StudyStore
 from sensemill.cli import jobs, main
 from tests.builders import android_event, uploads_of, write_files
 from tests.support import rows_of
@@ -41,6 +44,29 @@ def test_from_a_raw_folder_to_a_report(spark, tmp_path, capsys):
     assert "bo" in capsys.readouterr().out
 
 
+def test_a_running_study_is_refreshed_watched_compacted_and_erased(spark, tmp_path, capsys):
+    raw, root = write_files(tmp_path / "raw", RAW_FOLDER | {"withdrawn.txt": "bo\n"}), str(tmp_path / "store")
+    for run, gains in enumerate([("2", "3", "2", "0", "1"), ("0", "2", "2", "1", "1")]):
+        main(["refresh", raw, root, "--config", f"{raw}/study.json", "--csv", str(tmp_path / f"gains{run}")])
+        assert rows_of(spark.read.csv(str(tmp_path / f"gains{run}"), header=True)) == [("MC_1001", "1", *gains)]
+    store = StudyStore(spark, root)
+    assert rows_of(store.read("participant_report"), "dates_no_ps_idx") == [([2, 3],)]
+
+    main(["run", "sensing_windows", root, "--sensor", "location_ping"])
+    assert re.findall("[A-Z_]{6,}", capsys.readouterr().out) == ["LOCATION_PING"]
+    for job, complaint in (("stream_span", "Unknown sensor"), ("daily_counts", "takes no --sensor")):
+        with pytest.raises(SystemExit, match=complaint):
+            main(["run", job, root, "--sensor", "gyroscope"])
+
+    write_files(tmp_path / "raw", uploads_of([android_event(136, "{}", upload="phone/bo/2_bo.dbr")]))
+    main(["watch", raw, root, "--live"])
+    assert rows_of(store.read("sensed_runs"), "n_rows") == rows_of(store.read("daily_summary"), "n")[1:] == [(2,)]
+    main(["compact", root, "screen"])
+    assert "1 after" in capsys.readouterr().out
+    main(["erase", root, f"{raw}/withdrawn.txt"])
+    assert {table for table in store.tables() if not store.read(table).isEmpty()} == {"erasures", "ingest_ledger"}
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(jobs())

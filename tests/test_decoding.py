@@ -14,7 +14,7 @@ from sensemill.operators.envelope import localize
 from sensemill.operators.routes import ROUTES
 from sensemill.schemas import SENSOR_SCHEMAS, SENSORS, TIMED_SENSORS, stored_schema
 from tests import brute_force
-from tests.builders import android_event, events_frame, ios_event, split_logs
+from tests.builders import ARRIVAL, android_event, events_frame, ios_event, split_logs
 from tests.odd_study import odd_events
 from tests.support import assert_same_rows, rows_of, utc
 
@@ -116,7 +116,8 @@ def test_examples_cover_every_route():
 def test_sensor_rows(mixed, expected, sensor):
     decoded = decoding.decode(mixed, sensor)
     assert decoded.schema.simpleString() == stored_schema(sensor).simpleString()
-    rows = rows_of(decoded)
+    assert set(rows_of(decoded.where("user_id IN ('ann', 'bo')"), "loaded_on")) == {(ARRIVAL.date(),)}
+    rows = rows_of(decoded.drop("loaded_on"))
     assert_same_rows([row[:-1] for row in rows if row[0] in ("ann", "bo")], EXAMPLE_ROWS[sensor])
     assert_same_rows(rows, expected.rows[sensor])
 

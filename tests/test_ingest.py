@@ -14,11 +14,22 @@ from sensemill.ingest.ledger import finished_uploads, read_ledger
 from sensemill.ingest.phone import ingest_uploads
 from sensemill.ingest.routing import IngestError, IngestPaused, route_events
 from sensemill.ingest.study_folder import ingest_study_folder
+from sensemill.maintenance.compaction import compact_store
 from sensemill.operators.coverage import daily_counts
+from sensemill.plans import events as event_jobs
 from sensemill.plans import uploads
 from sensemill.schemas import DAILY_SUMMARY, LEDGER, RAW_EVENTS, REJECTED_EVENTS, SENSORS
 from tests import brute_force
-from tests.builders import android_event, events_frame, files_frame, read_dump, records_frame, uploads_of, write_files
+from tests.builders import (
+    ARRIVAL,
+    android_event,
+    events_frame,
+    files_frame,
+    read_dump,
+    records_frame,
+    uploads_of,
+    write_files,
+)
 from tests.ingest_support import FEW, FILES, FaultyStore, assert_ingested, versions
 from tests.odd_study import odd_records
 from tests.support import assert_same_rows, rows_of
@@ -90,13 +101,44 @@ def test_an_unreadable_file_is_taken_once_it_is_whole(spark, store):
 
 def test_a_dropped_table_is_rebuilt_from_the_raw_log(spark, store):
     events = events_frame(spark, [android_event(136, "{}"), android_event(199, b"\xff")])
-    route_events(store, events, ["SCREEN"], batch="monday")
+    route_events(store, events, ["SCREEN"])
     store.drop("screen")
-    route_events(store, events, ["SCREEN"], batch="monday")
+    route_events(store, events, ["SCREEN"])
     assert store.read("screen").count() == 1
     assert rows_of(store.read(RAW_EVENTS), "feed", "undecodable") == [("android_136", None), ("unlisted", b"\xff")]
 
 
+def test_routing_one_log_for_sensor_after_sensor_equals_one_full_run(spark, store, odd_dump):
+    for sensors in (["SCREEN"], ["BRIGHTNESS"], None):
+        totals = event_jobs.route_streams(spark, str(odd_dump), store.root.path, sensors)
+    expected = brute_force.decode_all(read_dump(odd_dump, "ios_events"), read_dump(odd_dump, "android_events"))
+    assert rows_of(totals, "sensor", "n_rows") == sorted((name, len(rows)) for name, rows in expected.rows.items())
+    assert store.read(REJECTED_EVENTS).count() == len(expected.rejects) and store.version(RAW_EVENTS) == 1
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+def test_a_backfill_over_many_batches_is_one_write_per_table(spark, store, compacted):
+    paths = sorted(FILES)
+    for part in range(4):
+        ingest_uploads(store, files_frame(spark, {path: FILES[path] for path in paths[part::4]}), FEW[: part == 0])
+    if compacted:
+        compact_store(store)
+    before = versions(store)
+    ingest_uploads(store, files_frame(spark, FILES), FEW)
+    assert_ingested(store, FILES, FEW)
+    writes = {table: version - before[table] for table, version in versions(store).items() if version != before[table]}
+    assert writes == dict.fromkeys([*map(str.lower, FEW), LEDGER], 1)
+
+
+def test_ingest_goes_on_after_the_raw_log_was_dropped(spark, store):
+    files = uploads_of([android_event(136, "{}", upload=f"phone/x/{n}_x.dbr") for n in (1, 2)])
+    ingest_uploads(store, files_frame(spark, files), ["screen"], finished=["phone/x/2_x.dbr"])
+    store.drop(RAW_EVENTS)
+    ingest_uploads(store, files_frame(spark, files), ["screen", "sms"])
+    assert rows_of(store.read("screen"), "upload", "loaded_on") == [(path, ARRIVAL.date()) for path in files]
+    assert rows_of(read_ledger(store).where("status = 'loaded'"), "upload") == [(path,) for path in files]
+
+
 def test_bad_arguments_are_refused_before_anything_is_written(spark, store, tmp_path):
     with pytest.raises(ValueError, match="GYROSCOPE"):
         ingest_uploads(store, files_frame(spark, FILES), ["gyroscope"])

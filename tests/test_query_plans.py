@@ -13,6 +13,8 @@ from sensemill import open_study
 from sensemill.operators import decoding, identity, report, timelines
 from sensemill.plans import analyses, coverage, events, reports, sensors
 from sensemill.plans import identity as identity_jobs
+from sensemill.sources.uploads import rows_of_uploads
+from tests.support import rows_of
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -98,6 +100,15 @@ def test_all_core_sensors_share_one_scan_of_each_log(spark, odd_dump):
     assert plan_of(events.core_sensing_events(spark, str(odd_dump))).count("ReadSchema") == 3
 
 
+def test_the_content_of_finished_uploads_is_never_shuffled(unbroadcast):
+    files = unbroadcast.range(5000).selectExpr("concat(id, '.db') AS upload", "binary(string(id)) AS file_bytes")
+    chosen = files.where("upload LIKE '%77.db'").select("upload")
+    few, many = rows_of_uploads(files, chosen), rows_of_uploads(files, chosen, most_broadcast=10)
+    assert "hashpartitioning" not in plan_of(few)
+    assert re.search(r"Exchange \(\d+\)\n.*BroadcastHashJoin LeftSemi", plan_of(many))
+    assert rows_of(few) == rows_of(many) == rows_of(files.where("upload LIKE '%77.db'"))
+
+
 def test_joins_split_an_account_with_a_third_of_the_rows(unbroadcast):
     records = unbroadcast.range(90_000, numPartitions=8).selectExpr(
         "string(if(id % 3 = 0, 0, id % 3000)) AS user_id", "'LOCATION' AS sensor", "timestamp_seconds(hash(id)) AS ts"

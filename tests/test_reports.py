@@ -86,7 +86,7 @@ def test_the_report_of_a_participant_with_two_phones_under_another_protocol(spar
 
 
 def test_shared_codes_and_accounts_count_once_for_a_participant_with_very_many_codes(spark):
-    codes = spark.range(40_000).selectExpr("string(id div 2) AS object_id", "concat('MC_1001_', id % 20000) AS nickname")
+    codes = spark.range(40_000).selectExpr("string(id div 2) AS object_id", "'MC_1001_' || id % 20000 AS nickname")
     times = "explode(array(timestamp_ntz'2024-01-01 09:00', timestamp_ntz'2024-01-02 09:00')) AS datestamp"
     surveys = codes.select("nickname").distinct().selectExpr("nickname AS participantcode", times)
     daily = coverage.daily_counts(records_frame(spark, sensed("7", "SCREEN", 2, 9)))

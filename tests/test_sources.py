@@ -15,10 +15,11 @@ from pyspark.errors import AnalysisException, ParseException, PySparkException
 from sensemill import StudyStore, open_study
 from sensemill.ingest.conform import append_conformed
 from sensemill.ingest.exports import load_coaching_exports, load_survey_exports
-from sensemill.plans import timelines
+from sensemill.plans import tables, timelines
+from sensemill.schemas import SENSOR_SCHEMAS
 from sensemill.sources import csv_files, uploads
 from sensemill.sources.jdbc import SqlDatabase
-from tests.builders import files_frame, sqlite_file, write_files
+from tests.builders import files_frame, frame, sqlite_file, surveys_frame, write_files
 from tests.support import in_order, rows_of, utc
 
 ANDROID_COLUMNS = "timestamp, data_type, data"
@@ -151,7 +152,8 @@ def test_size_layout_and_line_endings_do_not_change_what_a_file_means(spark, tmp
     session.conf.set("spark.sql.files.maxPartitionBytes", str(block_bytes))
 
     def read(name: str, records: list[str]) -> list[tuple]:
-        return csv_files.read_export(session, laid_out(tmp_path / name, layout, records, line_end), {"n": "int"}).collect()
+        path = laid_out(tmp_path / name, layout, records, line_end)
+        return csv_files.read_export(session, path, {"n": "int"}).collect()
 
     good = ['my 5" phone,1', '"a\r\nb",2', '"a\n""\n,""b\r",3', "\ufeffx,4", '"",5']
     assert read("good", good) == [('my 5" phone', 1), ("a\r\nb", 2), ('a\n"\n,"b\r', 3), ("\ufeffx", 4), (None, 5)]
@@ -245,6 +247,21 @@ def test_published_rows_come_back_unchanged(spark):
     assert rows_of(database.read(spark, "location")) == in_order((*row, '{"k":1}') for row in rows * 2)
 
 
+def test_publishing_fits_declared_tables_and_doubles_no_snapshot(spark, store):
+    database = SqlDatabase("jdbc:derby:memory:declared;create=true", connections=2)
+    spark.createDataFrame([], SENSOR_SCHEMAS["SCREEN"]).write.jdbc(database.url, "screen")
+    append_conformed(store, "screen", spark.range(1, 4).selectExpr("'a' AS user_id", "id * 1e6 AS timestamp"))
+    append_conformed(store, "device_info", spark.range(1).selectExpr("'a' AS user_id"))
+    store.replace("ema", surveys_frame(spark, [("MC_1001", "2024-01-01 09:00:00"), ("MC_1001", None)]))
+    store.replace("coach_accounts", frame(spark, "coach_accounts", [{"object_id": "a", "nickname": "MC_1001"}]))
+    for _ in range(2):
+        counts = tables.publish_to_sql_database(spark, store.root.path, database)
+    expected = [("coach_accounts", 1, 1), ("device_info", 1, 2), ("ema", 2, 2), ("overview", 1, 1), ("screen", 3, 6)]
+    assert rows_of(counts, "table_name", "n_sent", "n_rows") == expected
+    screen = database.read(spark, "screen")
+    assert screen.columns == SENSOR_SCHEMAS["SCREEN"].names and screen.rdd.getNumPartitions() == 2
+
+
 def test_a_table_of_another_database_is_taken_over_in_parallel(spark, store):
     database = SqlDatabase("jdbc:derby:memory:earlier;create=true", connections=4)
     rows = spark.range(1, 100).selectExpr(

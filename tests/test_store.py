@@ -37,8 +37,9 @@ def test_appends_add_up_and_a_named_batch_counts_once(spark, store):
     store.append("t", numbers(spark, 1, 2))
     store.create("t", store.schema("t"))
     assert rows_of(StudyStore(spark, store.root.path).read("T")) == [(1,), (1,), (2,)]
-    assert rows_of(store.read("t", "first")) == [(1,)]
-    assert rows_of(store.read_since("t", 1)) == [(1,), (2,)]
+    store.append("t", numbers(spark, 3), batch="last")
+    assert rows_of(store.read_from("t", "last")) == [(3,)]
+    assert rows_of(store.read_between("t", 1, 2)) == [(1,), (2,)]
 
 
 def test_a_table_can_be_replaced_from_its_own_rows(spark, store):
@@ -47,7 +48,7 @@ def test_a_table_can_be_replaced_from_its_own_rows(spark, store):
     store.replace("t", before.selectExpr("string(n * 10) AS text"))
     assert rows_of(store.read("t")) == [("10",), ("20",)]
     assert rows_of(before) == [(1,), (2,)]
-    assert store.read_since("t", 1) is None
+    assert store.read_between("t", 1, 2) is None
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, store):
@@ -89,8 +90,9 @@ def test_tables_stay_whole_when_unused_folders_are_cleared(spark, store):
 
     for batch, values in {"a": (1, 2), "b": (3,), "c": (5,)}.items():
         store.replace_partitions("t", by_parity(*values), "part", batch)
-    (unused,) = store.unused_folders()
-    shutil.rmtree(unused.removeprefix("file:"))
+    assert len(store.unused_folders()) == 2
+    for unused in store.unused_folders():
+        shutil.rmtree(unused.removeprefix("file:"))
     assert not store.replace_partitions("t", by_parity(3), "part", "b")
     assert rows_of(store.read("t"), "n") == [(2,), (5,)]
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from datetime import date
 from pathlib import Path
 from random import Random
@@ -12,13 +13,26 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sensemill import schemas
+from sensemill.ingest.conform import append_records
+from sensemill.maintenance.compaction import compact_store
 from sensemill.operators.envelope import combine_logs
 from sensemill.operators.surveys import stack_versions
 from sensemill.schemas import DUMP_SCHEMAS, LEDGER
 from sensemill.streaming import coverage, events, surveys
 from sensemill.streaming.runner import parquet_stream
-from sensemill.streaming.uploads import ingest_arriving_uploads
-from tests.builders import android_event, arrow_table, enrolled_frame, ios_event, record, write_files
+from sensemill.streaming.uploads import ingest_arriving_uploads, keep_live_coverage
+from tests.builders import (
+    ENVELOPE_EPOCH,
+    android_event,
+    arrow_table,
+    enrolled_frame,
+    ios_event,
+    record,
+    records_frame,
+    uploads_of,
+    write_files,
+)
 from tests.ingest_support import FEW, FILES, FaultyStore, assert_ingested, versions
 from tests.odd_study import odd_records
 from tests.support import assert_same_rows, rows_of, utc
@@ -68,14 +82,14 @@ def test_daily_yield_survives_a_stop_between_its_two_tables(store, inbox):
         (sensor, day, len(own), len({r["user_id"] for r in own}), sum((r["loaded_on"] - day).days > 1 for r in own))
         for (sensor, day), own in groups.items()
     ]
-    assert_same_rows(rows_of(store.read(coverage.DAILY_YIELD)), expected)
+    assert_same_rows(rows_of(store.read(schemas.DAILY_YIELD)), expected)
 
 
 def test_a_late_day_joins_two_runs(store, inbox):
     def runs_after(rows: list[dict]) -> list[tuple]:
         inbox.deliver("sensor_records", rows)
         coverage.keep_sensed_runs(inbox.stream("sensor_records"), store).awaitTermination()
-        runs = rows_of(store.read(coverage.SENSED_RUNS))
+        runs = rows_of(store.read(schemas.SENSED_RUNS).drop("bucket"))
         return [(account, first.day, last.day, n) for account, first, last, n in runs]
 
     early = screens("a", "01 12:00", "02 23:30", "05 12:00") + screens("b", "01 12:00")
@@ -83,7 +97,7 @@ def test_a_late_day_joins_two_runs(store, inbox):
     assert runs_after([*early, record("a", "SMS", "2024-01-04")]) == apart
     joined = [("a", 1, 3, 4), ("a", 5, 5, 1), ("b", 1, 1, 1)]
     assert runs_after(screens("a", "02 12:00", "01 12:00")) == joined
-    store.drop(coverage.SENSED_RUNS)
+    store.drop(schemas.SENSED_RUNS)
     assert runs_after([]) == joined
 
 
@@ -91,7 +105,7 @@ def test_late_rows_withdraw_and_split_silences(store, inbox):
     def gaps_after(rows: list[dict]) -> list[tuple]:
         inbox.deliver("sensor_records", rows)
         coverage.keep_silence_gaps(inbox.stream("sensor_records"), store).awaitTermination()
-        return rows_of(store.read(coverage.SILENCE_GAPS))
+        return rows_of(store.read(schemas.SILENCE_GAPS).drop("bucket"))
 
     assert gaps_after(screens("a", "01 00:00", "03 00:00", "07 00:00") + screens("b", "06 00:00")) == [
         ("a", utc("2024-01-01"), utc("2024-01-03")),
@@ -112,7 +126,7 @@ def test_a_late_survey_moves_the_study_start(spark, store, inbox):
         inbox.deliver(table, rows)
         stream = stack_versions({name: inbox.stream(name) for name in ("ema_old", "ema_new")})
         surveys.keep_survey_progress(stream, enrolled, store).awaitTermination()
-        return rows_of(store.read(surveys.SURVEY_PROGRESS), "part_code_harm", "n_surveys", "start_date", "n_in_window")
+        return rows_of(store.read(schemas.SURVEY_PROGRESS), "part_code_harm", "n_surveys", "start_date", "n_in_window")
 
     answers = [("MC_1001_b", day) for day in ("01-05", "01-10", "02-06")]
     assert progress_after("ema_old", *answers, ("unknown", "01-01")) == [("MC_1001", 3, date(2024, 1, 10), 2)]
@@ -139,7 +153,7 @@ def test_each_event_passes_once_even_if_a_stored_batch_is_replayed(store, inbox,
     inbox.deliver("ios_events", [event | {"upload": "again.db", "device_id": "other"} for event in first])
     inbox.deliver("android_events", [android_event(1, b"\xff")])
     run()
-    assert rows_of(store.read(events.DISTINCT_EVENTS), "platform", "event_id", "event_data") == [
+    assert rows_of(store.read(schemas.DISTINCT_EVENTS), "platform", "event_id", "event_data") == [
         ("android", 1, b"\xff"),
         ("ios", None, None),
         ("ios", None, b""),
@@ -162,3 +176,96 @@ def test_arriving_uploads_are_ingested_once(store, tmp_path):
     before = versions(store)
     ingest_arriving_uploads(store, str(raw), FEW).awaitTermination()
     assert versions(store) == before
+
+
+def test_a_round_with_nothing_but_an_easily_overlooked_file_ingests_it(store, tmp_path):
+    whole = uploads_of([android_event(136, "{}", upload=f"phone/x/{name}_x.dbr") for name in ("1", "_2")])
+    rounds = [{"phone/x/1_x.dbr": whole["phone/x/1_x.dbr"][:300]}, *({path: whole[path]} for path in whole)]
+    files: dict[str, bytes] = {}
+    for delivery in [*rounds, {"phone/y/3_y.dbr": b""}]:
+        files |= delivery
+        ingest_arriving_uploads(store, write_files(tmp_path / "raw", delivery), ["SCREEN"]).awaitTermination()
+        assert_ingested(store, files, ("SCREEN",))
+
+
+def test_a_stream_that_keeps_running_refreshes_after_every_round(store, tmp_path):
+    raw, rounds = write_files(tmp_path / "raw", uploads_of([android_event(136, "{}")])), threading.Semaphore(0)
+    query = ingest_arriving_uploads(store, raw, ["SCREEN"], "1 second", afterwards=[lambda _: rounds.release()])
+    try:
+        assert rounds.acquire(timeout=120) and rounds.acquire(timeout=120)
+    finally:
+        query.stop()
+    assert store.read("screen").count() == 1
+
+
+def test_a_batch_for_one_account_leaves_most_files_untouched(spark, store, inbox):
+    accounts = [f"MC_{number}" for number in range(1000, 1100)]
+    enrolled = enrolled_frame(spark, zip(accounts, accounts))
+    tables = [schemas.SENSED_RUNS, schemas.SILENCE_GAPS, schemas.ACTIVE_SPELLS]
+    tables += [schemas.SURVEY_PROGRESS, schemas.SURVEY_DAYS]
+
+    def files_after(owners: list[str], *days: str) -> dict[str, set[str]]:
+        inbox.deliver("sensor_records", [row for owner in owners for row in screens(owner, *days)])
+        inbox.deliver("ema_old", [{"participantcode": owner} for owner in owners])
+        queries = [
+            coverage.keep_sensed_runs(inbox.stream("sensor_records"), store),
+            coverage.keep_silence_gaps(inbox.stream("sensor_records"), store),
+            surveys.keep_survey_progress(stack_versions({"old": inbox.stream("ema_old")}), enrolled, store),
+        ]
+        for query in queries:
+            query.awaitTermination()
+        return {table: set(store.read(table).inputFiles()) for table in tables}
+
+    before, after = files_after(accounts, "01", "05"), files_after(accounts[:1], "03")
+    assert all(len(before[table]) > 10 and len(before[table] - after[table]) == 1 for table in tables)
+
+
+def test_a_code_appears_once_it_is_enrolled_and_goes_when_it_is_withdrawn(spark, store, inbox):
+    def listed_after(answering: list[str], enrolled: list[str]) -> list[tuple]:
+        inbox.deliver("ema_old", [{"participantcode": code} for code in answering])
+        stream = stack_versions({"old": inbox.stream("ema_old")})
+        surveys.keep_survey_progress(stream, enrolled_frame(spark, zip(enrolled, enrolled)), store).awaitTermination()
+        return rows_of(store.read(schemas.SURVEY_PROGRESS), "participantcode")
+
+    assert listed_after(["early", "late"], ["early"]) == [("early",)]
+    assert listed_after(["stranger"], ["late"]) == [("late",)]
+
+
+def test_live_tables_follow_the_uploads_through_a_stop(store, tmp_path):
+    def deliver(arrival_day: int, *days: int) -> str:
+        path = f"phone/bo/{arrival_day}_bo.dbr"
+        log = [android_event(136, "{}", upload=path, event_time=ENVELOPE_EPOCH + (day - 1) * 86_400) for day in days]
+        raw = write_files(tmp_path / "raw", uploads_of(log))
+        os.utime(f"{raw}/{path}", (0, ENVELOPE_EPOCH + (arrival_day - 1) * 86_400))
+        return raw
+
+    keep_live_coverage(store, deliver(4, 1, 4)).awaitTermination()
+    assert rows_of(store.read(schemas.SILENCE_GAPS), "resumed_at") == [(utc("2024-01-04 10:00"),)]
+    with pytest.raises(StreamingQueryException):
+        keep_live_coverage(FaultyStore(store, schemas.LAST_HEARD, OSError), deliver(5, 2, 4)).awaitTermination()
+    raw = deliver(6, 3)
+    keep_live_coverage(store, raw).awaitTermination()
+    assert rows_of(store.read(schemas.DAILY_YIELD).selectExpr("day(day)", "n_rows", "n_accounts", "n_late")) == [
+        (1, 1, 1, 1),
+        (2, 1, 1, 1),
+        (3, 1, 1, 1),
+        (4, 2, 1, 0),
+    ]
+    assert rows_of(store.read(schemas.SENSED_RUNS).drop("bucket")) == [("bo", date(2024, 1, 1), date(2024, 1, 4), 5)]
+    assert store.read(schemas.SILENCE_GAPS).isEmpty() and len(store.batches(schemas.SILENCE_GAPS)) == 3
+    before = versions(store)
+    keep_live_coverage(store, raw).awaitTermination()
+    assert versions(store) == before
+
+
+def test_live_tables_go_on_after_a_compaction_and_start_over_after_a_rewrite(spark, store):
+    def rows_after(*days: str) -> list[tuple]:
+        append_records(store, records_frame(spark, screens("a", *days)))
+        coverage.refresh_live_coverage(store)
+        return rows_of(store.read(schemas.SENSED_RUNS), "n_rows")
+
+    assert rows_after("01", "02") == [(2,)]
+    compact_store(store)
+    assert rows_after("03") == [(3,)] and len(store.batches(schemas.SENSED_RUNS)) == 2
+    store.drop("screen")
+    assert rows_after("09") == [(1,)]

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
-from sensemill.plans import analyses, coverage, events, identity, reports
+from sensemill.plans import analyses, coverage, events, identity, reports, tables, timelines
+from sensemill.sources.dataset import current_export
 from tests.builders import ENVELOPE_EPOCH, android_event, ios_event, record, split_logs, write_dump
 from tests.support import assert_same_rows, rows_of, utc
 
@@ -90,11 +91,13 @@ def test_a_day_of_steps_unlocks_and_travel(run):
     steps = [row("STEPS", time, steps=n) for time, n in (("05 08:00", 10), ("05 08:00", 30), ("05 09:00", 5))]
     states = [("08:00", False), ("08:01", False), ("08:03", False), ("08:03", True), ("23:59", False), ("10:00", None)]
     screen = [row("SCREEN", f"05 {time}", lockstate=state) for time, state in states]
-    fixes = [fix("05 08:00", "47", accuracy=0), fix("05 09:00", "60", accuracy=100.5), fix("05 10:00", "48", accuracy=100)]
+    route = [("08:00", "47", 0), ("09:00", "60", 100.5), ("10:00", "48", 100)]
+    fixes = [fix(f"05 {time}", latitude, accuracy=accuracy) for time, latitude, accuracy in route]
     next_day = [row("SCREEN", "06 00:00", lockstate=True), fix("06 00:00", "50", accuracy=1)]
     found = run(analyses.daily_behavior_features, records=(steps + screen + fixes + next_day) * 2)
     one_degree = 6371 * math.pi / 180
-    assert_same_rows(found, [("a", date(2024, 1, 5), 35, 2, 180.0, one_degree), ("a", date(2024, 1, 6), 0, 0, 0.0, 0.0)])
+    expected = [("a", date(2024, 1, 5), 35, 2, 180.0, one_degree), ("a", date(2024, 1, 6), 0, 0, 0.0, 0.0)]
+    assert_same_rows(found, expected)
 
 
 def test_a_dump_that_is_sent_twice_counts_once(run):
@@ -204,3 +207,44 @@ def test_the_drop_out_curve_and_the_charts_of_a_small_cohort(run):
         "missed_pct_4": [0, 0, 1, 2],
         "sensed_days": [1, 0, 1, 0, 1],
     }
+
+
+def test_conflicting_discharge_dates_are_not_guessed(spark, tmp_path):
+    stated = {"a": ["30.12.2023"] * 2, "b": ["3.1.2024", "03.01.2024", " 4.1.2024"], "c": ["1.1.2024", "2.1.2024"]}
+    variables = [
+        {"participant": f"ObjectId({account})", "var_name": "$endOfRehaDay", "var_value": value}
+        for account, values in stated.items()
+        for value in values
+    ]
+    enrolled = [(account, "MC_1001") for account in "abcd"] + [("a", "MC_2002"), ("a", "tester")]
+    accounts = [{"object_id": account, "nickname": code} for account, code in enrolled]
+    surveys = [{"participantcode": "MC_1001", "datestamp": "2024-01-02 09:00:00"}] * 2
+    dump = write_dump(tmp_path, coach_variables=variables, coach_accounts=accounts, ema_new=surveys)
+    assert rows_of(identity.study_start_vs_discharge(spark, str(dump)).drop("part_code_harm", "start_date")) == [
+        ("a", "MC_1001", 1, date(2023, 12, 30), 3),
+        ("a", "MC_2002", 1, date(2023, 12, 30), None),
+        ("b", "MC_1001", 1, date(2024, 1, 3), -1),
+        ("c", "MC_1001", 2, None, None),
+        ("d", "MC_1001", 0, None, None),
+    ]
+
+
+def test_an_export_holds_the_study_windows_and_replaces_the_one_before(spark, run, tmp_path):
+    output = str(tmp_path / "dataset")
+    edges = [fix(time) for time in ("01 23:59", "02 00:00", "29 23:59", "30 00:00")]
+    study = {"records": [*edges, fix("02 08:00", account="b")], "answers": started_on_the_second("MC_1001", "tester")}
+
+    def export(*enrolled: tuple[str, str]) -> list[tuple]:
+        shown = ("sensor", "day_index", "n_rows", "last_time")
+        return run(tables.export_study_dataset, *shown, enrolled=enrolled, output=output, **study)
+
+    survey = ("EMA", 1, 1, datetime(2024, 1, 2, 9))
+    assert export(("a", "MC_1001"), ("b", "MC_1001"), ("a", "tester")) == [
+        survey,
+        ("LOCATION", 1, 2, datetime(2024, 1, 2, 8)),
+        ("LOCATION", 28, 1, datetime(2024, 1, 29, 23, 59)),
+    ]
+    assert export(("b", "MC_1001")) == [survey, ("LOCATION", 1, 1, datetime(2024, 1, 2, 8))]
+    assert [path.name for path in (tmp_path / "dataset").iterdir()] == ["export-000002"]
+    timeline = timelines.event_timeline(spark, current_export(spark, output))
+    assert rows_of(timeline, "user_id", "nickname", "timestamp") == [("b", "MC_1001", utc("2024-01-02 07:00"))]
