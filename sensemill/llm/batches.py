@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 SLICE_BYTES = 1 << 20
 
@@ -28,7 +29,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
             yield batch[run]
 
 
-def text_function(prepare: Callable[[], Callable[[pa.Array], pa.Array]], result: str) -> Callable[..., Column]:
+def text_function(prepare: Callable[[], Callable[[pa.Array], pa.Array]], result: pa.DataType) -> Callable[..., Column]:
     """A column function of texts. Each task calls ``prepare`` once for the function that it applies to slices."""
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -36,7 +37,7 @@ def text_function(prepare: Callable[[], Callable[[pa.Array], pa.Array]], result:
         for texts in batches:
             yield pa.concat_arrays([compute(texts[run]) for run in _runs_of_texts(texts, SLICE_BYTES)])
 
-    return F.arrow_udf(over_texts, result)
+    return F.arrow_udf(over_texts, from_arrow_type(result))
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

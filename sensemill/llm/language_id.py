@@ -41,6 +41,7 @@ FEATURE_BITS = 14
 MAX_MACHINES = 2000
 
 _PREDICTION = pa.struct([("lang", pa.string()), ("family", pa.string()), ("score", pa.float64())])
+_ENTRY = np.dtype([("index", "<u2"), ("value", "<f4")])
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 _ONE_TO_FOUR_BYTES = np.uint32([[0xFF], [0xFFFF], [0xFFFFFF], [0xFFFFFFFF]])
 # How sharply a margin turns into confidence: the margin of 1 that training aims for gives 0.98.
@@ -81,8 +82,7 @@ class LanguageIdentifier:
 
     def _prediction(self, spark: SparkSession) -> Column:
         shared = spark.sparkContext.broadcast((self.families, self.machines))
-        predict = text_function(lambda: _predictor(*shared.value), "struct<lang: string, family: string, score: double>")
-        return predict(_text_with_letters())
+        return text_function(lambda: _predictor(*shared.value), _PREDICTION)(_text_with_letters())
 
 
 def train_language_identifier(
@@ -144,7 +144,7 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
     # Thinning to about twice the sample first keeps all other texts out of the shuffle.
     shares = examples.groupBy("lang").agg(((2 * size + 50) / F.approx_count_distinct("draw")).alias("share"))
     thinned = examples.join(stored(shares, "language-shares"), "lang").where("draw <= share").distinct()
-    described = thinned.select("lang", "draw", text_function(lambda: _sparse_features, "binary")("text").alias("features"))
+    described = thinned.withColumn("features", text_function(lambda: _sparse_features, pa.binary())("text"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "features"))
     return described.select("lang", "features", rank.alias("rank")).where(F.col("rank") <= size)
 
@@ -159,9 +159,6 @@ def _features(text: bytes) -> np.ndarray:
     return np.sqrt(counts.astype(np.float32) / grams.size)
 
 
-_ENTRY = np.dtype([("index", "<u2"), ("value", "<f4")])
-
-
 def _sparse_features(texts: pa.Array) -> pa.Array:
     """Each text's features that are not zero, as packed entries."""
     rows = []

@@ -19,7 +19,6 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from sensemill.llm.batches import text_function
 from sensemill.llm.license_templates import TEMPLATES
@@ -63,7 +62,7 @@ def scan_licenses(
     """
     if not 0 <= max_difference < 1 or not templates or not all(_Template.parse(*pair, 0).fixed for pair in templates):
         raise ValueError("Give a max_difference in [0, 1) and templates that each have a fixed word")
-    scan = text_function(lambda: LicenseScanner(templates, max_difference).scan, from_arrow_type(_FINDINGS).simpleString())
+    scan = text_function(lambda: LicenseScanner(templates, max_difference).scan, _FINDINGS)
     return docs.select("doc_id", scan(F.make_valid_utf8("text")).alias("findings")).selectExpr(
         "doc_id",
         "sort_array(array_distinct(filter(findings, finding -> finding.is_exact).license)) AS licenses",
@@ -140,7 +139,7 @@ class LicenseScanner:
     def scan(self, texts: pa.Array) -> pa.Array:
         """The findings of each text."""
         has_cue = pc.match_substring_regex(texts, self._any_cue, ignore_case=True).to_pylist()
-        return pa.array([self._findings(texts[row].as_py()) if cue else [] for row, cue in enumerate(has_cue)], _FINDINGS)
+        return pa.array([self._findings(text.as_py()) if cue else [] for text, cue in zip(texts, has_cue)], _FINDINGS)
 
     def savings(self, words: Sequence[str]) -> list[int]:
         """By how many bytes each template, as a dictionary, shrinks the compressed words."""

@@ -15,7 +15,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensemill.llm.tables import one_row_per_id, stored
+from sensemill.llm.tables import one_row_per_id, over_lines, stored
 from sensemill.operators.combine import join_lookup
 
 _WORDS = r"array_remove(split({line}, '[\\x20\\x09-\\x0D]'), '')"
@@ -92,7 +92,8 @@ def _first_occurrences(docs: DataFrame, tokens: str, min_tokens: int) -> DataFra
         docs.select("doc_id", F.posexplode(F.split("doc.text", "\n")).alias("number", "line"))
         .where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
         .withColumn("tokens", F.expr(tokens.format(line="line")))
-        .selectExpr("unhex(md5(concat_ws(' ', tokens))) AS digest", f"struct(doc_id, number, {halves} AS halves) AS line")
+        .withColumn("digest", F.expr("unhex(md5(concat_ws(' ', tokens)))"))
+        .selectExpr("digest", f"struct(doc_id, number, {halves} AS halves) AS line")
         .groupBy("digest")
         .agg(F.min("line").alias("line"))
         .selectExpr("struct(line.doc_id, line.number) AS place", "line.halves")
@@ -104,7 +105,7 @@ def _suspects(originals: DataFrame, docs: DataFrame, tokens: str) -> DataFrame:
     sharing = _with_shared(originals.select("place", F.explode("halves").alias("half")), "half")
     wanted = stored(sharing.groupBy("place.doc_id").agg(F.collect_set("place").alias("places")), "wanted")
     cut = f"transform(places, place -> struct(place, {tokens.format(line='lines[place.number]')} AS tokens))"
-    return docs.join(wanted, "doc_id").selectExpr(rf"inline(transform(array(split(doc.text, '\n')), lines -> {cut})[0])")
+    return docs.join(wanted, "doc_id").selectExpr(f"inline({over_lines('doc.text', cut)})")
 
 
 def _variants(lines: DataFrame) -> DataFrame:

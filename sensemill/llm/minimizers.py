@@ -55,9 +55,10 @@ def cut_pieces(batches: Iterable[pa.RecordBatch], window: int, anchor: int) -> I
     for batch in text_slices(batches):
         data, offsets = raw_bytes(batch["text"])
         ends = np.maximum(offsets[1:] - window + 1, offsets[:-1])
-        found = [pieces_from(first, data, offsets, ends) for first in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE)]
-        if not found:
+        if len(data) < window:
             continue
+        firsts = range(0, len(data) - window + 1, _WINDOWS_AT_ONCE)
+        found = (pieces_from(first, data, offsets, ends) for first in firsts)
         rows, starts, stops, buckets, anchors = map(np.concatenate, zip(*found))
         contents = map(memoryview(data).__getitem__, map(slice, starts.tolist(), stops.tolist()))
         yield pa.record_batch(

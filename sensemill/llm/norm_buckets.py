@@ -70,9 +70,9 @@ def _search_bucket(queries: Vectors, floors: np.ndarray, bucket: Vectors) -> Ite
     with np.errstate(divide="ignore", invalid="ignore"):
         least_lengths = np.where(floors > 0, floors / queries.lengths * (1 - _SLACK), 0)
         least_cosines = np.where(floors > 0, least_lengths / bucket.lengths[0], -1)
-    is_narrow = least_cosines >= COORDINATE_PRUNING_FROM
+    is_narrow, is_in_reach = least_cosines >= COORDINATE_PRUNING_FROM, least_cosines <= 1
     by_length = _prune_by_length(queries, np.flatnonzero(~is_narrow), least_lengths, bucket)
-    by_coordinate = _prune_by_coordinate(queries, np.flatnonzero(is_narrow & (least_cosines <= 1)), least_cosines, bucket)
+    by_coordinate = _prune_by_coordinate(queries, np.flatnonzero(is_narrow & is_in_reach), least_cosines, bucket)
     for candidates in (by_length, by_coordinate):
         for rows, ids, scores in candidates:
             is_high = scores >= floors[rows]

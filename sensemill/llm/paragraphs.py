@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sensemill.llm.batches import lists_of, ranges, split_words, text_slices
 from sensemill.llm.links import Comparison, verified_links, with_components
 from sensemill.llm.minhash import Banding, are_similar, band_keys, tune_bands
-from sensemill.llm.tables import stored, texts_of
+from sensemill.llm.tables import over_lines, stored, texts_of
 from sensemill.operators.combine import join_lookup
 
 # A paragraph weighs at least this many words in a pack, which bounds the number of members as well as their text.
@@ -44,7 +44,7 @@ def remove_repeated_paragraphs(docs: DataFrame, **options: float) -> DataFrame:
         F.sum("n_words").alias("n_words"),
     )
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed.paragraph), number -> lines[number])"
-    remaining = rf"array_join(transform(array(split(text, '\n')), lines -> {kept})[0], '\n')"
+    remaining = over_lines("text", rf"array_join({kept}, '\n')")
     return texts.join(stored(removals, "removals"), "doc_id", "left").selectExpr(
         "doc_id",
         f"if(removed IS NULL, text, {remaining}) AS text",
@@ -121,14 +121,13 @@ def _texts_of_nodes(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """Cut the paragraphs of the nodes out of their documents, as ``node``, ``n_words`` and ``value``."""
     wanted = nodes.groupBy("doc_id").agg(F.collect_list(F.struct("node", "n_words", "paragraph")).alias("wanted"))
     cut = "transform(wanted, w -> struct(w.node, w.n_words, binary(lines[w.paragraph]) AS value))"
-    return texts.join(stored(wanted, "wanted"), "doc_id").selectExpr(
-        rf"inline(transform(array(split(text, '\n')), lines -> {cut})[0])"
-    )
+    return texts.join(stored(wanted, "wanted"), "doc_id").selectExpr(f"inline({over_lines('text', cut)})")
 
 
 def _links_to_leaders(members: DataFrame, candidates: DataFrame, compare: Comparison) -> DataFrame:
     tiles = members.where("node != leader").selectExpr("leader AS one", "node AS other").distinct()
-    return verified_links(candidates.selectExpr("node AS pack", "array(struct(node, value)) AS members"), tiles, compare)
+    packs_of_one = candidates.selectExpr("node AS pack", "array(struct(node, value)) AS members")
+    return verified_links(packs_of_one, tiles, compare)
 
 
 def _links_across_components(
@@ -141,8 +140,8 @@ def _links_across_components(
     )
     unsettled = (
         join_lookup(members, largest.where("components > 1"), ["bucket"])
-        .join(candidates.select("node", "n_words"), "node")
-        .selectExpr("bucket", "component = largest AS is_inside", "node", f"greatest(n_words, {_LEAST_WEIGHT}) AS weight")
+        .join(candidates.selectExpr("node", f"greatest(n_words, {_LEAST_WEIGHT}) AS weight"), "node")
+        .selectExpr("bucket", "component = largest AS is_inside", "node", "weight")
     )
     unsettled = stored(unsettled, "unsettled")
     sides = unsettled.groupBy("bucket", "is_inside").agg(F.ceil(F.sum("weight") / pack_words).alias("packs"))

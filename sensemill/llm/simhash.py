@@ -31,7 +31,7 @@ def simhash(text: Column | str, shingle_words: int = 4) -> Column:
     Shingles are joined by spaces, with A to Z in lower case, and count as often as they occur. A text with too few
     words is one shingle. A null or blank text has the fingerprint zero.
     """
-    return text_function(lambda: partial(_fingerprints, shingle_words=shingle_words), "long")(text)
+    return text_function(lambda: partial(_fingerprints, shingle_words=shingle_words), pa.int64())(text)
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:

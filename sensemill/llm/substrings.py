@@ -126,12 +126,13 @@ def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = data[np.repeat(np.arange(len(runs)) % 2 == 0, runs)]
         spans_per_text = np.bincount(rows, minlength=len(batch))
         kept_offsets = (offsets - offsets_of(stops - starts)[offsets_of(spans_per_text)]).astype(np.int32)
+        buffers = [None, pa.py_buffer(kept_offsets), pa.py_buffer(kept)]
         spans = pa.StructArray.from_arrays([starts - offsets[rows], stops - offsets[rows]], ["start", "stop"])
         yield pa.record_batch(
             {
                 "doc_id": batch["id"],
                 "n_bytes": np.diff(offsets),
                 "spans": lists_of(spans, spans_per_text),
-                "kept": pa.Array.from_buffers(pa.binary(), len(batch), [None, *map(pa.py_buffer, (kept_offsets, kept))]),
+                "kept": pa.Array.from_buffers(pa.binary(), len(batch), buffers),
             }
         )

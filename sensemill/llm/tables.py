@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensemill.functions.expressions import let
 from sensemill.session import scratch_folder, session_settings
 from sensemill.sources.filesystem import literal_path
 
@@ -45,6 +46,11 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def over_lines(text: str, expression: str) -> str:
+    """A SQL expression in which ``lines`` stands for the lines of a text, split only once."""
+    return let("lines", rf"split({text}, '\n')", expression)
+
+
 def numbered(rows: DataFrame, *order: Column | str) -> tuple[DataFrame, int]:
     """Add each row's ``position`` in a total order, from 0, and count the rows.
 

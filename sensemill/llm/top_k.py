@@ -55,12 +55,13 @@ def top_inner_products(
 
     def search(floored: DataFrame, first_shard: int, last_shard: int) -> DataFrame:
         asking = floored.withColumn("shard", _each_of(first_shard, last_shard))
-        asked = vectors.where(F.col("shard").between(first_shard, last_shard)).withColumn("block", _each_of(0, blocks - 1))
+        shards = vectors.where(F.col("shard").between(first_shard, last_shard))
+        asked = shards.withColumn("block", _each_of(0, blocks - 1))
         cells = asking.groupBy("block", "shard").cogroup(asked.groupBy("block", "shard"))
         return cells.applyInArrow(search_cell, "query_id long, vec_id long, score long")
 
     found = stored(search(queries.withColumn("floor", F.lit(None).cast("long")), 0, 0), "first-results")
-    floors = found.groupBy(F.col("query_id").alias("vec_id")).agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
+    floors = found.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score"))).toDF("vec_id", "floor")
     floored = stored(queries.join(floors, "vec_id", "left"), "floors")
     if last_shard := _last_useful_shard(floored, vectors):
         found = found.unionByName(search(floored, 1, last_shard))

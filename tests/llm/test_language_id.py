@@ -61,7 +61,8 @@ def test_a_text_in_no_learnt_language_is_rejected(spark, identifier):
 
 def test_one_language_or_none(spark):
     docs = documents(spark, ["word", "1"], ["en", None], spoiled=False)
-    assert rows_of(train_language_identifier(docs).identify(docs)) == [(0, "en", 1.0, "germanic"), (1, "und", 0.0, None)]
+    english_only = train_language_identifier(docs)
+    assert rows_of(english_only.identify(docs)) == [(0, "en", 1.0, "germanic"), (1, "und", 0.0, None)]
     untaught = train_language_identifier(documents(spark, []))
     assert rows_of(untaught.identify(docs), "lang_pred") == [("und",), ("und",)]
     assert rows_of(untaught.keep_identified(docs), "doc_id") == [(0,)]

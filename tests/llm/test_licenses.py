@@ -47,8 +47,8 @@ def test_the_quoted_template_saves_most(scanner):
 
 def test_changed_wording_is_reported_word_for_word(scanner):
     # These changes to the license are made up.
-    changed = FULL_TEXTS["MIT"].replace("free of charge", "for ten euros").replace("shall be included", "shall not be included")
-    (finding,) = findings(scanner, changed.replace("sublicense, ", ""))
+    changed = FULL_TEXTS["MIT"].replace("free of charge", "for ten euros").replace("sublicense, ", "")
+    (finding,) = findings(scanner, changed.replace("shall be included", "shall not be included"))
     differences = [tuple(difference.values()) for difference in finding["differences"]]
     assert finding["license"] == "MIT" and not finding["is_exact"]
     assert differences == [("free of charge", "for ten euros"), ("sublicense", ""), ("", "not")]
@@ -58,13 +58,15 @@ def test_any_changes_within_the_budget_are_still_found(scanner):
     rng = random.Random(18)
     for _ in range(20):
         changed = edited(rng, " ".join(re.findall(r"\w+", FULL_TEXTS["Apache-2.0"])), 8)
-        assert [own["license"] for own in findings(scanner, changed) if own["stop"] - own["start"] > 400] == ["Apache-2.0"]
+        whole_texts = [own["license"] for own in findings(scanner, changed) if own["stop"] - own["start"] > 400]
+        assert whole_texts == ["Apache-2.0"]
 
 
 def test_a_holder_may_be_named(scanner):
     # The holder is made up.
-    named = FULL_TEXTS["BSD-3-Clause"].replace("the copyright holder", "Example Widgets and Gadgets Ltd.").replace("2.", "*")
-    assert [(own["license"], own["is_exact"]) for own in findings(scanner, named)] == [("BSD-3-Clause", True)]
+    named = FULL_TEXTS["BSD-3-Clause"].replace("the copyright holder", "Example Widgets and Gadgets Ltd.")
+    (finding,) = findings(scanner, named.replace("2.", "*"))
+    assert (finding["license"], finding["is_exact"]) == ("BSD-3-Clause", True)
 
 
 def test_each_of_many_adjacent_licenses_is_found(scanner):
@@ -81,6 +83,7 @@ def test_every_row_gets_a_result(spark):
     texts += [*odd_texts(), odd_texts()[-1] + " Licensed under CC BY-NC 4.0."]
     both = (["LicenseRef-All-Rights-Reserved", "MIT"], False)
     expected = [(None, *both), (0, *both), (0, *both), (1, [], False), (1, [], True)]
-    expected += [(doc_id, [], False) for doc_id in range(2, len(texts) - 1)] + [(len(texts) - 1, ["CC-BY-NC-4.0"], False)]
+    expected += [(doc_id, [], False) for doc_id in range(2, len(texts) - 1)]
+    expected += [(len(texts) - 1, ["CC-BY-NC-4.0"], False)]
     assert rows_of(scan_licenses(documents(spark, texts)).drop("findings")) == expected
     assert scan_licenses(documents(spark, [])).isEmpty()

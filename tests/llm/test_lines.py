@@ -34,7 +34,8 @@ def test_removals_are_those_of_comparing_all_pairs(spark, unit, max_edits):
     rng = random.Random(10)
     originals = [prose(rng, words) for words in (4, 5, 6, 7, 8, 9, 12)]
     pool = [edited(rng, line, rng.randint(0, 2)) for line in originals * 15]
-    pool += [" ".join(rng.choices(["a", "b", "\U0001f600", "ab"], [6, 2, 1, 1], k=rng.randint(1, 9))) for _ in range(150)]
+    few_words = ["a", "b", "\U0001f600", "ab"]
+    pool += [" ".join(rng.choices(few_words, [6, 2, 1, 1], k=rng.randint(1, 9))) for _ in range(150)]
     pool += ["", "  ", " " + originals[-1].replace(" ", "\t ") + "\r"] * 3
     rng.shuffle(pool)
     texts = ["\n".join(pool[start : start + 4]) for start in range(0, len(pool), 4)] + odd_texts(50)

@@ -24,7 +24,8 @@ def signed(value: int) -> int:
 
 def brute_force(values: list[int], distance: int) -> list[tuple]:
     pairs = combinations(range(len(values)), 2)
-    groups = components(range(len(values)), ((a, b) for a, b in pairs if (values[a] ^ values[b]).bit_count() <= distance))
+    links = ((a, b) for a, b in pairs if (values[a] ^ values[b]).bit_count() <= distance)
+    groups = components(range(len(values)), links)
     return [(doc_id, signed(value), groups[doc_id]) for doc_id, value in enumerate(values)]
 
 
