@@ -15,7 +15,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensemill.llm.tables import one_row_per_id, over_lines, stored
+from sensemill.llm.tables import merge_side, one_row_per_id, over_lines, stored
 from sensemill.operators.combine import join_lookup
 
 _WORDS = r"array_remove(split({line}, '[\\x20\\x09-\\x0D]'), '')"
@@ -58,13 +58,13 @@ def _deduplicate(docs: DataFrame, unit: str, max_edits: int, min_tokens: int) ->
     originals = stored(_first_occurrences(docs, _TOKENS[unit], min_tokens), "first-lines")
     if max_edits:
         suspects = stored(_suspects(originals, docs, _TOKENS[unit]), "suspect-lines")
-        originals = originals.join(stored(_near_repeats(suspects), "near-repeats"), "place", "left_anti")
+        originals = originals.join(merge_side(_near_repeats(suspects), "near-repeats"), "place", "left_anti")
     kept = originals.groupBy("place.doc_id").agg(F.collect_list("place.number").alias("originals"))
 
     has_word = r"RLIKE '[^\\x20\\x09-\\x0D]'"
     blanks = f"filter(sequence(0, size(lines) - 1), number -> lines[number] NOT {has_word})"
     return (
-        docs.join(stored(kept, "kept-lines"), "doc_id", "left")
+        docs.join(merge_side(kept, "kept-lines"), "doc_id", "left")
         .withColumn("lines", F.split("doc.text", "\n"))
         .withColumn("kept", F.expr(f"sort_array(concat(coalesce(originals, array()), {blanks}))"))
         .selectExpr(
@@ -103,7 +103,7 @@ def _first_occurrences(docs: DataFrame, tokens: str, min_tokens: int) -> DataFra
 def _suspects(originals: DataFrame, docs: DataFrame, tokens: str) -> DataFrame:
     """The ``place`` and ``tokens`` of the lines that share a half with another line."""
     sharing = _with_shared(originals.select("place", F.explode("halves").alias("half")), "half")
-    wanted = stored(sharing.groupBy("place.doc_id").agg(F.collect_set("place").alias("places")), "wanted")
+    wanted = merge_side(sharing.groupBy("place.doc_id").agg(F.collect_set("place").alias("places")), "wanted")
     cut = f"transform(places, place -> struct(place, {tokens.format(line='lines[place.number]')} AS tokens))"
     return docs.join(wanted, "doc_id").selectExpr(f"inline({over_lines('doc.text', cut)})")
 
@@ -162,5 +162,5 @@ def _near_repeats(suspects: DataFrame) -> DataFrame:
 
 def _with_shared(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs more than once."""
-    shared = stored(rows.groupBy(key).count().where("count > 1").select(key), "shared-keys")
+    shared = merge_side(rows.groupBy(key).count().where("count > 1").select(key), "shared-keys")
     return rows.join(shared, key, "left_semi")

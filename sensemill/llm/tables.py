@@ -19,7 +19,7 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to the shared scratch space and read them back.
 
     The table outlives any executor, so the shuffle files behind it are freed at once. Unlike a checkpoint it can be
-    read by column, and Spark knows its true size when it decides whether a join may broadcast it.
+    read by column, and Spark knows the size of its files when it decides whether a join may broadcast it.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
@@ -28,6 +28,14 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(literal_path(folder))
 
 
+def merge_side(rows: DataFrame, purpose: str) -> DataFrame:
+    """:func:`stored` rows that grow in step with the corpus, and are therefore always joined by sorting and merging.
+
+    Such a table is never small in earnest, and its lists take many times more memory than their files suggest.
+    """
+    return stored(rows, purpose).hint("merge")
+
+
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out rows without an id, and of rows that share one keep that with the greatest content.
 
