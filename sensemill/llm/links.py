@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sensemill.llm.tables import stored
+from sensemill.llm.tables import merge_side, stored
 from sensemill.operators.component_tasks import collapse
 from sensemill.operators.components import connected_components
 
@@ -39,7 +39,9 @@ def verified_links(packs: DataFrame, tiles: DataFrame, compare: Comparison) -> D
 
 def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to each row the ``component`` of its ``node``: the least node that the links lead to, or itself."""
-    labelled = nodes.join(stored(connected_components(links), "components"), "node", "left")
+    # Links are few beside the texts that they came from. Full tasks collapse far more of them before the first step.
+    in_full_tasks = links.coalesce(links.count() // _LINKS_AT_ONCE + 1)
+    labelled = nodes.join(merge_side(connected_components(in_full_tasks), "components"), "node", "left")
     return labelled.selectExpr("* EXCEPT (component)", "coalesce(component, node) AS component")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sensemill.llm.batches import lists_of, ranges, split_words, text_slices
 from sensemill.llm.links import Comparison, verified_links, with_components
 from sensemill.llm.minhash import Banding, are_similar, band_keys, tune_bands
-from sensemill.llm.tables import over_lines, stored, texts_of
+from sensemill.llm.tables import merge_side, over_lines, stored, texts_of
 from sensemill.operators.combine import join_lookup
 
 # A paragraph weighs at least this many words in a pack, which bounds the number of members as well as their text.
@@ -45,7 +45,7 @@ def remove_repeated_paragraphs(docs: DataFrame, **options: float) -> DataFrame:
     )
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed.paragraph), number -> lines[number])"
     remaining = over_lines("text", rf"array_join({kept}, '\n')")
-    return texts.join(stored(removals, "removals"), "doc_id", "left").selectExpr(
+    return texts.join(merge_side(removals, "removals"), "doc_id", "left").selectExpr(
         "doc_id",
         f"if(removed IS NULL, text, {remaining}) AS text",
         "bigint(coalesce(array_size(removed), 0)) AS n_removed",
@@ -104,7 +104,7 @@ def repeated_paragraphs(
     )
     keepers = join_lookup(clustered, earliest.where("occurrences > 1"), ["component"]).select("digest", "kept")
     return (
-        paragraphs.join(stored(keepers, "keepers"), "digest")
+        paragraphs.join(merge_side(keepers, "keepers"), "digest")
         .where("struct(doc_id, paragraph) != kept")
         .selectExpr("doc_id", "paragraph", "n_words", "kept.doc_id AS kept_doc_id", "kept.paragraph AS kept_paragraph")
     )
@@ -114,14 +114,14 @@ def _colliding(nodes: DataFrame) -> DataFrame:
     """The members of each ``bucket`` that has several, with its ``size`` and its first node as ``leader``."""
     entries = nodes.select(F.explode("buckets").alias("bucket"), "node")
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("leader"))
-    return entries.join(stored(buckets.where("size > 1"), "buckets"), "bucket")
+    return entries.join(merge_side(buckets.where("size > 1"), "buckets"), "bucket")
 
 
 def _texts_of_nodes(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """Cut the paragraphs of the nodes out of their documents, as ``node``, ``n_words`` and ``value``."""
     wanted = nodes.groupBy("doc_id").agg(F.collect_list(F.struct("node", "n_words", "paragraph")).alias("wanted"))
     cut = "transform(wanted, w -> struct(w.node, w.n_words, binary(lines[w.paragraph]) AS value))"
-    return texts.join(stored(wanted, "wanted"), "doc_id").selectExpr(f"inline({over_lines('text', cut)})")
+    return texts.join(merge_side(wanted, "wanted"), "doc_id").selectExpr(f"inline({over_lines('text', cut)})")
 
 
 def _links_to_leaders(members: DataFrame, candidates: DataFrame, compare: Comparison) -> DataFrame:
