@@ -75,5 +75,14 @@ def lists_of(values: pa.Array | np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), values)
 
 
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values."""
+    reached = 1
+    while step := min(reached, width - reached):
+        values = np.minimum(values[:-step], values[step:])
+        reached += step
+    return values
+
+
 def _runs_of_texts(texts: pa.Array, limit: int) -> Iterator[slice]:
     return runs_of_size(pc.binary_length(texts).fill_null(0).to_numpy(), limit)

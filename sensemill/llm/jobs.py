@@ -15,7 +15,7 @@ from sensemill.llm.language_model import train_language_model
 from sensemill.llm.licenses import scan_licenses
 from sensemill.llm.lines import deduplicate_lines
 from sensemill.llm.mixing import cycled_weights, mix_sources
-from sensemill.llm.paragraphs import remove_repeated_paragraphs
+from sensemill.llm.paragraphs import remove_repeated_passages
 from sensemill.llm.simhash import simhash_groups
 from sensemill.llm.substrings import remove_repeated_substrings
 from sensemill.llm.top_k import quantize, top_inner_products
@@ -56,8 +56,8 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def paragraph_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Remove from every document the paragraphs that nearly repeat an earlier one."""
-    return remove_repeated_paragraphs(read_table(spark, folder, "documents"), shingle_words=5, threshold=0.8)
+    """Remove from every document the paragraphs, and the passages within them, that repeat earlier ones."""
+    return remove_repeated_passages(read_table(spark, folder, "documents"), shingle_words=5, threshold=0.8)
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:

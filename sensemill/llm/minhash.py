@@ -1,9 +1,10 @@
-"""MinHash band keys and exact Jaccard similarity of word shingles, inside a task."""
+"""MinHash keys of word shingles, and exact comparisons of the shingles themselves, inside a task."""
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 from itertools import count
 from typing import NamedTuple
 
@@ -11,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from sensemill.llm.batches import offsets_of, ranges
+from sensemill.llm.batches import offsets_of, ranges, sliding_minimum
 
 _SHINGLES_AT_ONCE = 2048
 
@@ -38,23 +39,55 @@ def tune_bands(threshold: float, recall: float, max_hashes: int) -> Banding:
     raise ValueError(f"{max_hashes} hashes cannot reach a recall of {recall} at a similarity of {threshold}")
 
 
-def band_keys(words: pa.Array, counts: np.ndarray, shingle_words: int, banding: Banding) -> np.ndarray:
-    """A row of band keys for each text, given all words end to end. Every text must have a whole shingle."""
-    encoded = words.cast(pa.large_binary()).dictionary_encode()
-    distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-    word_hashes = distinct[encoded.indices.to_numpy()]
-    shingles = counts - shingle_words + 1
-    firsts, offsets = ranges(offsets_of(counts)[:-1], shingles), offsets_of(shingles)[:-1]
-    hashes = np.zeros(len(firsts), np.uint64)
-    for position in range(shingle_words):
-        hashes = _mix(hashes ^ word_hashes[firsts + position])
-
-    # Multiplying by an odd number permutes the hashes.
-    multipliers = _mix(_mix(np.arange(1, math.prod(banding) + 1, dtype=np.uint64))).reshape(banding) | 1
-    keys = np.zeros((len(counts), banding.bands), np.uint64)
-    for (band, _), multiplier in np.ndenumerate(multipliers):
-        keys[:, band] = _mix(keys[:, band] ^ np.minimum.reduceat(hashes * multiplier, offsets))
-    return keys.view(np.int64)
+class Shingles(NamedTuple):
+    """The hashes of the shingles of some texts, end to end, and the number of them in each text."""
+
+    hashes: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, words: pa.Array, counts: np.ndarray, shingle_words: int) -> Shingles:
+        """From all words end to end and their number in each text. Every text must have a whole shingle."""
+        encoded = words.cast(pa.large_binary()).dictionary_encode()
+        distinct = map(xxhash.xxh3_64_intdigest, encoded.dictionary.to_numpy(zero_copy_only=False))
+        word_hashes = np.fromiter(distinct, np.uint64)[encoded.indices.to_numpy()]
+        shingles = counts - shingle_words + 1
+        firsts = ranges(offsets_of(counts)[:-1], shingles)
+        hashes = np.zeros(len(firsts), np.uint64)
+        for position in range(shingle_words):
+            hashes = _mix(hashes ^ word_hashes[firsts + position])
+        return cls(hashes, shingles)
+
+    def band_keys(self, banding: Banding) -> np.ndarray:
+        """A row of band keys for each text."""
+        offsets, keys = offsets_of(self.counts)[:-1], np.zeros((len(self.counts), banding.bands), np.uint64)
+        # Multiplying by an odd number permutes the hashes.
+        multipliers = _mix(_mix(np.arange(1, math.prod(banding) + 1, dtype=np.uint64))).reshape(banding) | 1
+        for (band, _), multiplier in np.ndenumerate(multipliers):
+            keys[:, band] = _mix(keys[:, band] ^ np.minimum.reduceat(self.hashes * multiplier, offsets))
+        return keys.view(np.int64)
+
+    def local_keys(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """A key for each run of ``width`` shingles that begins or ends with its minimum, and their number per text.
+
+        The choice depends on the run alone, and any ``2 * width - 2`` shingles hold such a run (Edgar, "Syncmers Are
+        More Sensitive than Minimizers", 2021). Every text must have a whole run.
+        """
+        least, runs = sliding_minimum(self.hashes, width), self.counts - width + 1
+        firsts = ranges(offsets_of(self.counts)[:-1], runs)
+        chosen = firsts[((least == self.hashes[: len(least)]) | (least == self.hashes[width - 1 :]))[firsts]]
+        sums = np.cumsum(np.insert(self.hashes, 0, 0))
+        keys = sums[chosen + width] - sums[chosen]
+        return keys.view(np.int64), np.diff(chosen.searchsorted(offsets_of(self.counts)))
+
+
+def shared_stretches(text: bytes, other: bytes, shingle_words: int, min_words: int) -> np.ndarray:
+    """The first word and length of each maximal stretch of ``min_words`` or more whose shingles the other text has."""
+    known = set(_shingles(other, shingle_words))
+    is_shared = np.fromiter(map(known.__contains__, _shingles(text, shingle_words)), bool)
+    starts, stops = np.flatnonzero(np.diff(is_shared, prepend=False, append=False)).reshape(-1, 2).T
+    lengths = stops - starts + shingle_words - 1
+    return np.column_stack([starts, lengths])[lengths >= min_words]
 
 
 def are_similar(some: pa.Array, others: pa.Array, shingle_words: int, threshold: float) -> np.ndarray:
@@ -64,8 +97,7 @@ def are_similar(some: pa.Array, others: pa.Array, shingle_words: int, threshold:
     def shingles_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         sizes, shingles = [], []
         for text in texts.to_pylist():
-            words = text.lower().split()
-            own = set(map(numbers.__getitem__, zip(*(words[position:] for position in range(shingle_words)))))
+            own = set(map(numbers.__getitem__, _shingles(text, shingle_words)))
             sizes.append(len(own))
             shingles.extend(own)
         return np.array(sizes), np.array(shingles)
@@ -88,6 +120,11 @@ def are_similar(some: pa.Array, others: pa.Array, shingle_words: int, threshold:
     return shared / (sizes[:, None] + other_sizes - shared) >= threshold
 
 
+def _shingles(text: bytes, shingle_words: int) -> Iterator[tuple[bytes, ...]]:
+    words = text.lower().split()
+    return zip(*(words[position:] for position in range(shingle_words)))
+
+
 def _mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one. The factor is 2**64 divided by the golden ratio."""
     values = values * np.uint64(0x9E3779B97F4A7C15)

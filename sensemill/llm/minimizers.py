@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from sensemill.llm.batches import raw_bytes, text_slices
+from sensemill.llm.batches import raw_bytes, sliding_minimum, text_slices
 
 PIECE_COLUMNS = "id long, start int, size int, bucket long, anchors int, digest binary"
 
@@ -37,7 +37,7 @@ def cut_pieces(batches: Iterable[pa.RecordBatch], window: int, anchor: int) -> I
         np.cumsum(chunk * powers[1 : len(chunk) + 1], out=sums[1:])
         hashes = (sums[anchor:] - sums[:-anchor]) * inverses[: len(sums) - anchor]
         # With its position in the low bits, the least hash also tells where it is.
-        least = _sliding_minimum(hashes & ~position_mask | positions[: len(hashes)], window - anchor + 1)
+        least = sliding_minimum(hashes & ~position_mask | positions[: len(hashes)], window - anchor + 1)
 
         borders = np.concatenate([[first], offsets, ends, first + 1 + np.flatnonzero(least[1:] != least[:-1])])
         starts = np.unique(borders[(borders >= first) & (borders < first + len(least))])
@@ -71,11 +71,3 @@ def cut_pieces(batches: Iterable[pa.RecordBatch], window: int, anchor: int) -> I
                 "digest": pa.array(map(xxhash.xxh3_128_digest, contents), pa.binary()),
             }
         )
-
-
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    reached = 1
-    while step := min(reached, width - reached):
-        values = np.minimum(values[:-step], values[step:])
-        reached += step
-    return values

@@ -1,15 +1,21 @@
 """Removing passages that recur, exactly or nearly, by MinHash banding of paragraphs.
 
 Equal paragraphs are first reduced to one. Those that share a band key form a bucket, and each is verified against the
-bucket's first member, which settles a group of close copies in linear work. A bucket that then still spans several
+bucket's earliest member, which settles a group of close copies in linear work. A bucket that then still spans several
 components is compared in tiles, leaving out only the pairs within its largest component. The clusters are therefore
 exactly those that verifying every colliding pair would give.
+
+A passage that is pasted into the middle of a long paragraph hardly moves that paragraph's minimum hashes. Paragraphs
+therefore also collide on local minima, and such a pair loses only the stretch whose shingles it is found to share.
 """
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -20,41 +26,36 @@ from pyspark.sql import functions as F
 
 from sensemill.llm.batches import lists_of, ranges, split_words, text_slices
 from sensemill.llm.links import Comparison, verified_links, with_components
-from sensemill.llm.minhash import Banding, are_similar, band_keys, tune_bands
-from sensemill.llm.tables import merge_side, over_lines, stored, texts_of
+from sensemill.llm.minhash import Banding, Shingles, are_similar, shared_stretches, tune_bands
+from sensemill.llm.tables import WORD, merge_side, over_lines, stored, texts_of
 from sensemill.operators.combine import join_lookup
 
+_PASSAGE = ("paragraph", "first_word", "n_words", "earlier_doc_id", "earlier_paragraph")
+# The last bit of a bucket tells the two kinds of keys apart.
+_IS_LOCAL = "bucket & 1 = 1"
 # A paragraph weighs at least this many words in a pack, which bounds the number of members as well as their text.
 _LEAST_WEIGHT = 128
 
 
-def remove_repeated_paragraphs(docs: DataFrame, **options: float) -> DataFrame:
-    """Cut the :func:`repeated_paragraphs` out of the documents; ``options`` are passed on to it.
+def remove_repeated_passages(docs: DataFrame, **options: float) -> DataFrame:
+    """Cut the :func:`repeated_passages` out of the documents; ``options`` are passed on to it.
 
-    A text that loses nothing, null included, comes back unchanged, and one that loses everything becomes empty.
+    A paragraph that loses all its words goes with its line break. A text that loses nothing, null included, comes back
+    unchanged, and one that loses everything becomes empty.
 
     Returns:
-        Per document: ``doc_id``; the remaining ``text``; ``n_removed`` paragraphs with ``n_words_removed``; and
-        ``removed``, the number of each such ``paragraph`` with the place of the one that stays for it.
+        Per document: ``doc_id``, the remaining ``text``, ``n_words_removed`` and the list of ``removed`` passages.
     """
     texts = texts_of(docs)
-    per_doc = repeated_paragraphs(texts, **options).groupBy("doc_id")
-    removals = per_doc.agg(
-        F.sort_array(F.collect_list(F.struct("paragraph", "kept_doc_id", "kept_paragraph"))).alias("removed"),
-        F.sum("n_words").alias("n_words"),
-    )
-    kept = "transform(array_except(sequence(0, size(lines) - 1), removed.paragraph), number -> lines[number])"
-    remaining = over_lines("text", rf"array_join({kept}, '\n')")
-    return texts.join(merge_side(removals, "removals"), "doc_id", "left").selectExpr(
-        "doc_id",
-        f"if(removed IS NULL, text, {remaining}) AS text",
-        "bigint(coalesce(array_size(removed), 0)) AS n_removed",
-        "coalesce(n_words, 0) AS n_words_removed",
-        "coalesce(removed, array()) AS removed",
+    per_doc = repeated_passages(texts, **options).groupBy("doc_id")
+    removals = per_doc.agg(F.sort_array(F.collect_list(F.struct(*_PASSAGE))).alias("removed"))
+    marked = texts.join(merge_side(removals, "removals"), "doc_id", "left").selectExpr(
+        "doc_id", "make_valid_utf8(text) AS text", "0L AS n_words_removed", "coalesce(removed, array()) AS removed"
     )
+    return marked.mapInArrow(_cut_out, marked.schema)
 
 
-def repeated_paragraphs(
+def repeated_passages(
     docs: DataFrame,
     threshold: float = 0.8,
     shingle_words: int = 5,
@@ -63,7 +64,11 @@ def repeated_paragraphs(
     max_hashes: int = 64,
     pack_words: int = 131_072,
 ) -> DataFrame:
-    """Cluster similar paragraphs, within and across documents, and list all but the earliest of each cluster.
+    """List the passages that repeat an earlier one, in the same document or another.
+
+    These are all but the earliest paragraph of each cluster of similar ones and, within the paragraphs that stay, the
+    stretches shared with an earlier paragraph. A shared stretch of ``2 * min_words - shingle_words - 1`` words is always
+    found, and a shorter one often. Stretches may overlap.
 
     A paragraph is a line. White space and the case of A to Z do not count. Order is by ``doc_id``, then by position.
     A null text has no paragraphs. Rows without an id are left out, and of rows that share one the greatest text counts.
@@ -72,83 +77,81 @@ def repeated_paragraphs(
         docs: The documents.
         threshold: The least Jaccard similarity of two linked paragraphs' shingles.
         shingle_words: The words of a shingle.
-        min_words: The least words of a passage. Shorter lines, such as headings, recur by chance and stay.
+        min_words: The least words of a passage. Shorter ones, such as headings, recur by chance and stay.
         recall: The least chance that a pair right at the threshold collides. Closer pairs do so more surely.
         max_hashes: The most minimum hashes per paragraph.
         pack_words: About the most words in a pack. The result does not depend on it.
 
     Returns:
-        ``doc_id``, ``paragraph`` (from 0), ``n_words``, ``kept_doc_id`` and ``kept_paragraph``.
+        ``doc_id``, ``paragraph`` and ``first_word`` (both from 0), ``n_words``, and where the passage occurred before:
+        ``earlier_doc_id`` and ``earlier_paragraph``.
     """
     if not 1 <= shingle_words <= min_words:
         raise ValueError("shingle_words must lie between 1 and min_words")
     texts, banding = texts_of(docs), tune_bands(threshold, recall, max_hashes)
     sketch = partial(_sketch, shingle_words=shingle_words, min_words=min_words, banding=banding)
-    columns = "doc_id long, paragraph int, n_words long, digest binary, buckets array<long>"
+    columns = "doc_id long, paragraph int, n_words int, digest binary, bands array<long>, minima array<long>"
     paragraphs = stored(texts.mapInArrow(sketch, columns), "paragraphs")
-    firsts = paragraphs.groupBy("digest").agg(
-        F.min(F.struct("doc_id", "paragraph", "n_words", "buckets")).alias("first"), F.count("*").alias("copies")
-    )
-    nodes = stored(firsts.select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "first.*"), "nodes")
-
+    nodes = stored(_distinct_in_order(paragraphs), "nodes")
     members = stored(_colliding(nodes), "collisions")
-    candidates = stored(_texts_of_nodes(nodes.join(members.select("node").distinct(), "node"), texts), "candidates")
-    compare = partial(are_similar, shingle_words=shingle_words, threshold=threshold)
-    links = _links_to_leaders(members, candidates, compare)
-    followers = with_components(members.where("size > 2 AND node != leader"), links)
-    links = links.unionByName(_links_across_components(stored(followers, "followers"), candidates, compare, pack_words))
+    candidates = stored(_with_texts(nodes.join(members.select("node").distinct(), "node"), texts), "candidates")
 
+    compare = partial(are_similar, shingle_words=shingle_words, threshold=threshold)
+    banded = members.where(f"NOT ({_IS_LOCAL}) AND node != leader")
+    links = _links_to_leaders(banded, candidates, compare)
+    links = links.unionByName(_links_across_components(banded, candidates, links, compare, pack_words))
     clustered = stored(with_components(nodes.drop("buckets"), links), "clusters")
-    earliest = clustered.groupBy("component").agg(
-        F.min(F.struct("doc_id", "paragraph")).alias("kept"), F.sum("copies").alias("occurrences")
-    )
-    keepers = join_lookup(clustered, earliest.where("occurrences > 1"), ["component"]).select("digest", "kept")
-    return (
-        paragraphs.join(merge_side(keepers, "keepers"), "digest")
-        .where("struct(doc_id, paragraph) != kept")
-        .selectExpr("doc_id", "paragraph", "n_words", "kept.doc_id AS kept_doc_id", "kept.paragraph AS kept_paragraph")
-    )
+
+    staying = members.where(f"{_IS_LOCAL} AND node != leader").join(clustered.where("node = component"), "node")
+    stretches = _stretches(staying.select("node", "leader").distinct(), candidates, shingle_words, min_words)
+    return _whole_paragraphs(paragraphs, clustered).unionByName(stretches)
+
+
+def _distinct_in_order(paragraphs: DataFrame) -> DataFrame:
+    """Each paragraph's first occurrence as a ``node``, numbered so that an earlier one has a lesser number."""
+    buckets = F.concat("bands", F.array_distinct("minima")).alias("buckets")
+    first = F.min(F.struct("doc_id", "paragraph", "n_words", buckets))
+    distinct = paragraphs.groupBy("digest").agg(first.alias("first"), F.count("*").alias("copies"))
+    ordered = distinct.select("digest", "copies", "first.*").orderBy("doc_id", "paragraph")
+    return ordered.withColumn("node", F.monotonically_increasing_id())
 
 
 def _colliding(nodes: DataFrame) -> DataFrame:
-    """The members of each ``bucket`` that has several, with its ``size`` and its first node as ``leader``."""
+    """The members of each ``bucket`` that has several, with its ``size`` and its earliest node as ``leader``."""
     entries = nodes.select(F.explode("buckets").alias("bucket"), "node")
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("leader"))
     return entries.join(merge_side(buckets.where("size > 1"), "buckets"), "bucket")
 
 
-def _texts_of_nodes(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Cut the paragraphs of the nodes out of their documents, as ``node``, ``n_words`` and ``value``."""
+def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Cut the paragraphs of the nodes out of their documents, as their ``value``."""
     wanted = nodes.groupBy("doc_id").agg(F.collect_list(F.struct("node", "n_words", "paragraph")).alias("wanted"))
-    cut = "transform(wanted, w -> struct(w.node, w.n_words, binary(lines[w.paragraph]) AS value))"
-    return texts.join(merge_side(wanted, "wanted"), "doc_id").selectExpr(f"inline({over_lines('text', cut)})")
+    cut = "transform(wanted, w -> struct(w.node, w.n_words, w.paragraph, binary(lines[w.paragraph]) AS value))"
+    return texts.join(merge_side(wanted, "wanted"), "doc_id").selectExpr("doc_id", f"inline({over_lines('text', cut)})")
 
 
 def _links_to_leaders(members: DataFrame, candidates: DataFrame, compare: Comparison) -> DataFrame:
-    tiles = members.where("node != leader").selectExpr("leader AS one", "node AS other").distinct()
+    tiles = members.selectExpr("leader AS one", "node AS other").distinct()
     packs_of_one = candidates.selectExpr("node AS pack", "array(struct(node, value)) AS members")
     return verified_links(packs_of_one, tiles, compare)
 
 
 def _links_across_components(
-    members: DataFrame, candidates: DataFrame, compare: Comparison, pack_words: int
+    members: DataFrame, candidates: DataFrame, links: DataFrame, compare: Comparison, pack_words: int
 ) -> DataFrame:
-    """Compare the members outside each bucket's largest component with all its members."""
-    components = members.groupBy("bucket", "component").count()
-    largest = components.groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("components")
+    """Compare the members outside each bucket's largest component, by the links so far, with all its members."""
+    weights = with_components(candidates.selectExpr("node", f"greatest(n_words, {_LEAST_WEIGHT}) AS weight"), links)
+    members = stored(members.where("size > 2").join(weights, "node"), "followers")
+    components = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
+    buckets = components.groupBy("bucket").agg(
+        F.max(F.struct("weight", "component")).alias("largest"), F.sum("weight").alias("total")
     )
-    unsettled = (
-        join_lookup(members, largest.where("components > 1"), ["bucket"])
-        .join(candidates.selectExpr("node", f"greatest(n_words, {_LEAST_WEIGHT}) AS weight"), "node")
-        .selectExpr("bucket", "component = largest AS is_inside", "node", "weight")
-    )
-    unsettled = stored(unsettled, "unsettled")
-    sides = unsettled.groupBy("bucket", "is_inside").agg(F.ceil(F.sum("weight") / pack_words).alias("packs"))
+    side_weight = F.expr("if(is_inside, largest.weight, total - largest.weight)")
     packs = (
-        join_lookup(unsettled, sides, ["bucket", "is_inside"])
-        .join(candidates, "node")
-        .groupBy("bucket", "is_inside", F.pmod(F.xxhash64("node"), "packs").alias("salt"))
+        join_lookup(members, buckets.where("largest.weight < total"), ["bucket"])
+        .withColumn("is_inside", F.expr("component = largest.component"))
+        .join(candidates.select("node", "value"), "node")
+        .groupBy("bucket", "is_inside", F.pmod(F.xxhash64("node"), F.ceil(side_weight / pack_words)).alias("salt"))
         .agg(F.collect_list(F.struct("node", "value")).alias("members"))
     )
     packs = stored(packs.withColumn("pack", F.monotonically_increasing_id()), "packs")
@@ -157,6 +160,36 @@ def _links_across_components(
     return verified_links(packs, tiles, compare)
 
 
+def _whole_paragraphs(paragraphs: DataFrame, clustered: DataFrame) -> DataFrame:
+    """All occurrences of each cluster's paragraphs but the earliest."""
+    earliest = clustered.selectExpr("node AS component", "doc_id AS earlier_doc_id", "paragraph AS earlier_paragraph")
+    repeated = clustered.where("copies > 1 OR node != component").select("digest", "component")
+    return (
+        paragraphs.join(repeated.join(earliest.hint("merge"), "component"), "digest")
+        .where("doc_id != earlier_doc_id OR paragraph != earlier_paragraph")
+        .withColumn("first_word", F.lit(0))
+        .select("doc_id", *_PASSAGE)
+    )
+
+
+def _stretches(pairs: DataFrame, candidates: DataFrame, shingle_words: int, min_words: int) -> DataFrame:
+    """What the paragraph of each ``node`` shares with that of its ``leader``."""
+    places = ["doc_id", "paragraph", "earlier_doc_id", "earlier_paragraph"]
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = zip(batch["value"], batch["earlier_value"])
+            found = [shared_stretches(own.as_py(), other.as_py(), shingle_words, min_words) for own, other in texts]
+            firsts, counts = np.concatenate(found).astype(np.int32).T
+            rows = batch.select(places).take(np.arange(len(batch)).repeat(list(map(len, found))))
+            yield rows.append_column("first_word", pa.array(firsts)).append_column("n_words", pa.array(counts))
+
+    own = candidates.select("node", "doc_id", "paragraph", "value")
+    earlier = own.toDF("leader", "earlier_doc_id", "earlier_paragraph", "earlier_value")
+    columns = "doc_id long, paragraph int, earlier_doc_id long, earlier_paragraph int, first_word int, n_words int"
+    return pairs.join(own, "node").join(earlier, "leader").mapInArrow(compare, columns)
+
+
 def _sketch(
     batches: Iterable[pa.RecordBatch], shingle_words: int, min_words: int, banding: Banding
 ) -> Iterator[pa.RecordBatch]:
@@ -167,15 +200,41 @@ def _sketch(
         chosen = np.flatnonzero(counts >= min_words)
         if not len(chosen):
             continue
-        passages = lists_of(words, counts).take(chosen)
-        plain = pc.binary_join(passages, pa.scalar(" ", words.type)).cast(pa.large_binary())
-        keys = band_keys(passages.flatten(), counts[chosen], shingle_words, banding)
+        paragraphs = lists_of(words, counts).take(chosen)
+        plain = pc.binary_join(paragraphs, pa.scalar(" ", words.type)).cast(pa.large_binary())
+        shingles = Shingles.of(paragraphs.flatten(), counts[chosen], shingle_words)
+        minima, minima_counts = shingles.local_keys(min_words - shingle_words + 1)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].to_numpy().repeat(per_doc)[chosen],
                 "paragraph": ranges(np.zeros_like(per_doc), per_doc)[chosen].astype(np.int32),
-                "n_words": counts[chosen],
+                "n_words": counts[chosen].astype(np.int32),
                 "digest": pa.array(map(xxhash.xxh3_128_digest, plain.to_numpy(zero_copy_only=False)), pa.binary()),
-                "buckets": lists_of(keys.ravel(), np.full(len(chosen), banding.bands)),
+                "bands": lists_of(shingles.band_keys(banding).ravel() & ~1, np.full(len(chosen), banding.bands)),
+                "minima": lists_of(minima | 1, minima_counts),
             }
         )
+
+
+def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        texts, n_words = zip(*map(_without, batch["text"].to_pylist(), batch["removed"].to_pylist()))
+        yield pa.record_batch([batch["doc_id"], texts, n_words, batch["removed"]], schema=batch.schema)
+
+
+def _without(text: str | None, passages: list[dict]) -> tuple[str | None, int]:
+    """A text without the passages, and the number of words that it lost."""
+    if not passages:
+        return text, 0
+    per_line = defaultdict(list)
+    for passage in passages:
+        per_line[passage["paragraph"]].append(slice(passage["first_word"], passage["first_word"] + passage["n_words"]))
+    lines, n_lost = text.split("\n"), 0
+    for number, cuts in per_line.items():
+        spaced_words = re.findall(rf"(?:^\s+)?{WORD}\s*", lines[number], re.ASCII)
+        stays = np.ones(len(spaced_words), bool)
+        for cut in cuts:
+            stays[cut] = False
+        lines[number] = "".join(compress(spaced_words, stays)) or None
+        n_lost += int((~stays).sum())
+    return "\n".join(line for line in lines if line is not None), n_lost

@@ -7,30 +7,15 @@ import pyarrow as pa
 import pytest
 
 from sensemill.llm.batches import split_words
-from sensemill.llm.minhash import Banding, are_similar, band_keys, tune_bands
-from sensemill.llm.paragraphs import remove_repeated_paragraphs
+from sensemill.llm.minhash import Banding, Shingles, are_similar, tune_bands
+from sensemill.llm.paragraphs import remove_repeated_passages, repeated_passages
 from tests.llm.corpus import components, documents, edited, odd_texts, prose, words_of
 from tests.support import rows_of
 
 
-def shingles(text: str) -> set[tuple]:
+def shingles(text: str, size: int = 5) -> set[tuple]:
     words = words_of(text)
-    return {tuple(words[start : start + 5]) for start in range(len(words) - 4)}
-
-
-def brute_force(texts: list[str | None]) -> list[tuple]:
-    lines = {(doc, n): line for doc, text in enumerate(texts) for n, line in enumerate((text or "").split("\n"))}
-    sets = {place: shingles(line) for place, line in lines.items() if len(words_of(line)) >= 20}
-    links = ((a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]))
-    keepers = {place: first for place, first in components(sets, links).items() if place != first}
-    rows = []
-    for doc_id, text in enumerate(texts):
-        own = [place for place in lines if place[0] == doc_id]
-        gone = [place for place in own if place in keepers]
-        left = text and "\n".join(lines[place] for place in own if place not in keepers)
-        removed = [dict(zip(("paragraph", "kept_doc_id", "kept_paragraph"), (p[1], *keepers[p]))) for p in gone]
-        rows.append((doc_id, left, len(gone), sum(len(words_of(lines[place])) for place in gone), removed))
-    return rows
+    return {tuple(words[start : start + size]) for start in range(len(words) - size + 1)}
 
 
 def test_removals_are_those_of_comparing_all_pairs(spark):
@@ -38,12 +23,42 @@ def test_removals_are_those_of_comparing_all_pairs(spark):
     common, chain = prose(rng, 100), [prose(rng, 70)]
     for _ in range(15):
         chain.append(edited(rng, chain[-1], 1))
-    lines = [edited(rng, common, rng.randint(0, 5)) for _ in range(120)] + chain + [prose(rng, 30) for _ in range(30)]
-    lines += [edited(rng, line, 1) for line in lines[:40]] + ["", "Short heading", prose(rng, 19), prose(rng, 20)] * 3
-    rng.shuffle(lines)
-    texts = ["\n".join(lines[start : start + 3]) for start in range(0, len(lines), 3)] + odd_texts(5000)
+    pool = [edited(rng, common, rng.randint(0, 5)) for _ in range(120)] + chain + [prose(rng, 30) for _ in range(30)]
+    pool += [edited(rng, line, 1) for line in pool[:40]] + ["", "Short heading", prose(rng, 19), prose(rng, 20)] * 3
+    rng.shuffle(pool)
+    texts = ["\n".join(pool[start : start + 3]) for start in range(0, len(pool), 3)] + odd_texts(5000)
     texts += [edited(rng, texts[-1], 20), common.replace("k", "K").replace(" ", " \t") + "\r\n"]
-    assert rows_of(remove_repeated_paragraphs(documents(spark, texts), pack_words=1000)) == brute_force(texts)
+    found = rows_of(repeated_passages(documents(spark, texts), pack_words=1000))
+
+    lines = {(doc, n): line for doc, text in enumerate(texts) for n, line in enumerate((text or "").split("\n"))}
+    sets = {place: shingles(line) for place, line in lines.items() if len(words_of(line)) >= 20}
+    links = ((a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]))
+    copies = {place: first for place, first in components(sets, links).items() if place != first}
+    whole = [(*place, 0, len(words_of(lines[place])), *first) for place, first in copies.items()]
+    assert [row for row in found if row[:2] in copies] == whole
+
+    stretches = [row for row in found if row[:2] not in copies]
+    for doc_id, paragraph, first, count, *earlier in stretches:
+        stretch = " ".join(words_of(lines[doc_id, paragraph])[first : first + count])
+        assert count >= 20 and earlier < [doc_id, paragraph] and shingles(stretch) <= sets[tuple(earlier)]
+    long_runs = {place: shingles(lines[place], 34) for place in sets}
+    sharing = {b for a, b in combinations(sets, 2) if b not in copies and long_runs[a] & long_runs[b]}
+    assert sharing and sharing <= {row[:2] for row in stretches}
+
+
+def test_a_passage_goes_wherever_it_was_pasted_and_the_text_around_it_stays(spark):
+    rng = random.Random(21)
+    passage, paragraph, own = prose(rng, 34), prose(rng, 80), [prose(rng, 150) for _ in range(4)]
+    first = f"{own[0]} a {passage} b {own[1]}\n{paragraph}"
+    changed = {
+        f" {own[2]}\tc {passage} d  {own[3]}\r\n\nend": (f" {own[2]}\tc d  {own[3]}\r\n\nend", 34),
+        f"title\n{paragraph} more\n{passage}\nend": ("title\nend", 81 + 34),
+        paragraph: ("", 80),
+    }
+    texts = [first, *changed, *odd_texts()]
+    result = rows_of(remove_repeated_passages(documents(spark, texts)))
+    assert [row[:3] for row in result] == [(n, *changed.get(text, (text, 0))) for n, text in enumerate(texts)]
+    assert [tuple(removed.values()) for removed in result[1][3]] == [(0, 151, 34, 0, 0)]
 
 
 def test_bands_are_tuned_to_the_recall_and_reach_it():
@@ -53,7 +68,7 @@ def test_bands_are_tuned_to_the_recall_and_reach_it():
     # Each pair has 45 shingles on either side and shares 40, which is just the threshold.
     passages = [prose(rng, 54).split() for _ in range(3000)]
     some, others = (
-        band_keys(*split_words(pa.array([" ".join(words[part]) for words in passages])), 5, banding)
+        Shingles.of(*split_words(pa.array([" ".join(words[part]) for words in passages])), 5).band_keys(banding)
         for part in (slice(0, 49), slice(5, 54))
     )
     assert (some == others).mean() == pytest.approx(0.8**4, abs=0.015)
@@ -73,4 +88,4 @@ def test_the_threshold_itself_links():
 
 
 def test_no_documents(spark):
-    assert remove_repeated_paragraphs(documents(spark, [])).isEmpty()
+    assert remove_repeated_passages(documents(spark, [])).isEmpty()
