@@ -1,11 +1,12 @@
-"""Removing lines that repeat an earlier line up to one edit, by a deletion-neighbourhood join in plain Spark SQL.
+"""Removing lines that repeat an earlier line up to a few edits, by a deletion-neighbourhood join in plain Spark SQL.
 
-Two lines are one edit apart just if deleting a token makes one the other, or deleting the same position makes them
-equal (Bocek, Hunt and Stiller, "Fast Similarity Search in Large Dictionaries", 2007). Each variant is joined only to
-the earliest line that has it, so a line with a million near copies gives a million candidates and not their square.
+Lines within ``k`` edits become equal when each loses at most ``k`` tokens, and the gaps that this leaves tell the cost:
+a gap that both have is one replacement, any other an insertion or a deletion (Bocek, Hunt and Stiller, "Fast Similarity
+Search in Large Dictionaries", 2007). Each variant is joined only to the earliest line that reaches it at each cost, so
+a line with a million near copies gives a million candidates and not their square.
 
-Two steps keep the variants few without losing a match. Equal lines are reduced to their first occurrence. And since an
-edit leaves one half of a line intact, a line that shares neither half with another has no neighbour to look for.
+Two steps keep the variants few without losing a match. Equal lines are reduced to their first occurrence. And since
+``k`` edits leave one of ``k + 1`` segments intact, a line that shares no segment with another has no neighbour.
 """
 
 from __future__ import annotations
@@ -15,17 +16,19 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensemill.functions.expressions import columns, let
 from sensemill.llm.tables import merge_side, one_row_per_id, over_lines, stored
 from sensemill.operators.combine import join_lookup
 
 _WORDS = r"array_remove(split({line}, '[\\x20\\x09-\\x0D]'), '')"
 _TOKENS = {"word": _WORDS, "character": f"array_remove(split(array_join({_WORDS}, ' '), ''), '')"}
+_HAS_WORD = r"RLIKE '[^\\x20\\x09-\\x0D]'"
 
 
 def deduplicate_lines(
     docs: DataFrame, unit: Literal["word", "character"] = "word", max_edits: int = 1, min_tokens: int = 5
 ) -> DataFrame:
-    """Remove every line that equals an earlier line or is within one edit of it, whether that line stays or not.
+    """Remove every line that is within ``max_edits`` of an earlier line, whether that line stays or not.
 
     Order is by ``doc_id``, then by position. The amount and kind of white space between words do not count. Blank lines
     always stay, and a text that loses nothing, null included, comes back unchanged. Rows without an id are left out,
@@ -34,8 +37,9 @@ def deduplicate_lines(
     Args:
         docs: The documents.
         unit: What an edit inserts, deletes or replaces.
-        max_edits: 1, or 0 to remove exact repeats only.
-        min_tokens: A line with fewer tokens matches only its exact copies, as one edit makes it a different line.
+        max_edits: The edit bound; 0 removes exact repeats only. A line of ``n`` tokens that shares a segment with
+            another has about ``n ** max_edits`` variants, so a bound above 1 suits short lines.
+        min_tokens: A line with fewer tokens matches only its exact copies, as an edit makes it a different line.
 
     Returns:
         Per document: ``doc_id``, the remaining ``text``, the ``n_lines`` that it had and ``n_removed``.
@@ -52,17 +56,16 @@ def drop_repeated_lines(
 
 
 def _deduplicate(docs: DataFrame, unit: str, max_edits: int, min_tokens: int) -> DataFrame:
-    if unit not in _TOKENS or max_edits not in (0, 1):
-        raise ValueError("unit must be 'word' or 'character', and max_edits 0 or 1")
+    if unit not in _TOKENS or not 0 <= max_edits < min_tokens:
+        raise ValueError("unit must be 'word' or 'character', and max_edits at least 0 and below min_tokens")
     docs = one_row_per_id(docs).selectExpr("doc_id", "struct(*) AS doc")
-    originals = stored(_first_occurrences(docs, _TOKENS[unit], min_tokens), "first-lines")
+    originals = stored(_first_occurrences(docs, _TOKENS[unit], _segments(max_edits, min_tokens)), "first-lines")
     if max_edits:
         suspects = stored(_suspects(originals, docs, _TOKENS[unit]), "suspect-lines")
-        originals = originals.join(merge_side(_near_repeats(suspects), "near-repeats"), "place", "left_anti")
+        originals = originals.join(merge_side(_near_repeats(suspects, max_edits), "near-repeats"), "place", "left_anti")
     kept = originals.groupBy("place.doc_id").agg(F.collect_list("place.number").alias("originals"))
 
-    has_word = r"RLIKE '[^\\x20\\x09-\\x0D]'"
-    blanks = f"filter(sequence(0, size(lines) - 1), number -> lines[number] NOT {has_word})"
+    blanks = f"filter(sequence(0, size(lines) - 1), number -> lines[number] NOT {_HAS_WORD})"
     return (
         docs.join(merge_side(kept, "kept-lines"), "doc_id", "left")
         .withColumn("lines", F.split("doc.text", "\n"))
@@ -74,90 +77,112 @@ def _deduplicate(docs: DataFrame, unit: str, max_edits: int, min_tokens: int) ->
             "bigint(coalesce(array_size(lines), 0)) AS n_lines",
             "bigint(coalesce(array_size(lines) - array_size(kept), 0)) AS n_removed",
             "originals IS NOT NULL AS keeps_words",
-            f"coalesce(doc.text {has_word}, false) AS had_words",
+            f"coalesce(doc.text {_HAS_WORD}, false) AS had_words",
         )
     )
 
 
-def _first_occurrences(docs: DataFrame, tokens: str, min_tokens: int) -> DataFrame:
-    """The ``place`` of each distinct line, and the hashes of its ``halves``.
+def _segments(max_edits: int, min_tokens: int) -> str:
+    """Hashes of ``tokens``, of which two lines within the bound share at least one.
 
-    Lines one edit apart agree in half of the shorter one's tokens, at the start or at the end. A line may be the
-    shorter or the longer of the two, so it offers halves for both cases.
+    The shorter line is cut into equal segments. The longer one offers each segment at every shift that the edits before
+    and after it allow (Li et al., "Pass-Join", 2011). Every line is prepared to be either of the two.
     """
-    sizes = "array_distinct(array(size(tokens) div 2, (size(tokens) - 1) div 2))"
-    ends = "array(xxhash64(0, slice(tokens, 1, half)), xxhash64(1, slice(tokens, size(tokens) - half + 1, half)))"
-    halves = f"if(size(tokens) >= {min_tokens}, flatten(transform({sizes}, half -> {ends})), array())"
+    parts, keys = max_edits + 1, []
+    for surplus in range(parts):
+        length = f"(size(tokens) - {surplus})"
+        for part in range(parts):
+            start, stop = (f"int({length} * {border}L div {parts})" for border in (part, part + 1))
+            for shift in range(max(-part, surplus - max_edits + part), min(part, surplus + max_edits - part) + 1):
+                segment = f"slice(tokens, {start} + {shift + 1}, {stop} - {start})"
+                keys.append(f"if({length} >= {min_tokens}, xxhash64({length}, {part}, {segment}), NULL)")
+    return f"array_distinct(array_compact(array({', '.join(keys)})))"
+
+
+def _first_occurrences(docs: DataFrame, tokens: str, segments: str) -> DataFrame:
+    """The ``place`` and ``segments`` of each distinct line."""
     return (
         docs.select("doc_id", F.posexplode(F.split("doc.text", "\n")).alias("number", "line"))
-        .where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
+        .where(f"line {_HAS_WORD}")
         .withColumn("tokens", F.expr(tokens.format(line="line")))
         .withColumn("digest", F.expr("unhex(md5(concat_ws(' ', tokens)))"))
-        .selectExpr("digest", f"struct(doc_id, number, {halves} AS halves) AS line")
+        .selectExpr("digest", f"struct(doc_id, number, {segments} AS segments) AS line")
         .groupBy("digest")
         .agg(F.min("line").alias("line"))
-        .selectExpr("struct(line.doc_id, line.number) AS place", "line.halves")
+        .selectExpr("struct(line.doc_id, line.number) AS place", "line.segments")
     )
 
 
 def _suspects(originals: DataFrame, docs: DataFrame, tokens: str) -> DataFrame:
-    """The ``place`` and ``tokens`` of the lines that share a half with another line."""
-    sharing = _with_shared(originals.select("place", F.explode("halves").alias("half")), "half")
+    """The ``place`` and ``tokens`` of the lines that share a segment with another line."""
+    sharing = _with_shared(originals.select("place", F.explode("segments").alias("segment")), "segment")
     wanted = merge_side(sharing.groupBy("place.doc_id").agg(F.collect_set("place").alias("places")), "wanted")
     cut = f"transform(places, place -> struct(place, {tokens.format(line='lines[place.number]')} AS tokens))"
     return docs.join(wanted, "doc_id").selectExpr(f"inline({over_lines('doc.text', cut)})")
 
 
-def _variants(lines: DataFrame) -> DataFrame:
-    """The hash of each line as it is (``gap`` -1) and with each one ``gap`` deleted.
+def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
+    """The hash of every ``variant`` of each line that lacks up to ``max_edits`` tokens, and where it has its ``gaps``.
 
-    A sequence hashes to the exclusive or of its tokens' hashes, each seeded with its position. A deletion moves the
-    later tokens up by one, so a variant is the hash with all tokens moved up, less the deleted token, with the tokens
-    before it moved back. Those corrections are prefix sums, found by doubling, so no line takes quadratic time.
+    A sequence hashes to the exclusive or of its tokens' hashes, each seeded with its position. Tokens are deleted from
+    left to right, and each deletion changes the hash by a number that is worked out for all positions at once.
     """
-    doubling = "(sums, level) -> transform(sums, (sum, i) -> sum ^ coalesce(get(sums, i - shiftleft(1, level)), 0L))"
-    corrections = "transform(moved, (hash, i) -> hash ^ xxhash64(i, tokens[i]))"
-    return (
-        lines.selectExpr("place", "tokens", "transform(tokens, (token, i) -> xxhash64(i - 1, token)) AS moved")
-        .selectExpr(
-            "place",
-            "moved",
-            "aggregate(moved, 0L, (sum, hash) -> sum ^ hash) AS all_moved",
-            f"aggregate(sequence(0, int(log2(size(moved)))), {corrections}, {doubling}) AS sums",
-        )
-        .selectExpr(
-            "place",
-            "posexplode_outer(array_prepend("
-            "transform(moved, (hash, i) -> all_moved ^ hash ^ coalesce(get(sums, i - 1), 0L)),"
-            "all_moved ^ element_at(sums, -1))) AS (position, variant)",
-        )
-        .selectExpr("place", "position - 1 AS gap", "variant")
+    changes = {f"changes_{deleted}": _hash_changes(deleted) for deleted in range(max_edits)}
+    whole = "aggregate(transform(tokens, (token, i) -> xxhash64(i, token)), 0L, (sum, hash) -> sum ^ hash)"
+    variants = lines.withColumns(columns(variant=whole, gaps="cast(array() AS array<int>)", passed="0", **changes))
+    for deleted, own in enumerate(changes):
+        # The first choice is to delete nothing further.
+        choices = f"array_prepend(if(size(gaps) = {deleted}, slice({own}, passed + 1, size({own})), array()), 0L)"
+        gaps = f"if(step = 0, gaps, array_append(gaps, passed + step - {deleted + 1}))"
+        chosen = variants.selectExpr("*", f"posexplode_outer({choices}) AS (step, change)")
+        after = columns(variant="variant ^ change", gaps=gaps, passed="passed + step")
+        variants = chosen.withColumns(after).drop("step", "change")
+    return variants.select("place", "variant", "gaps")
+
+
+def _hash_changes(deleted: int) -> str:
+    """What deleting each token does to the hash of ``tokens``, if so many were deleted before it.
+
+    The token's own hash goes, and every later token moves up by one. The moves are summed from the right by doubling,
+    so no line takes quadratic time.
+    """
+    moves = f"transform(tokens, (token, i) -> xxhash64(i - {deleted}, token) ^ xxhash64(i - {deleted + 1}, token))"
+    doubling = "(sums, level) -> transform(sums, (sum, i) -> sum ^ coalesce(get(sums, i + shiftleft(1, level)), 0L))"
+    from_each_on = f"aggregate(sequence(0, int(log2(size(tokens)))), {moves}, {doubling})"
+    return f"transform({from_each_on}, (sum, i) -> sum ^ xxhash64(i - {deleted + 1}, tokens[i]))"
+
+
+def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
+    """The ``place`` of each line that is within the bound of an earlier one."""
+    variants = stored(_with_shared(stored(_variants(suspects, max_edits), "variants"), "variant"), "shared-variants")
+    # Any subset of a variant's gaps may be the ones that the other line has too.
+    readings = variants.selectExpr("*", "explode(sequence(0, shiftleft(1, size(gaps)) - 1)) AS subset").selectExpr(
+        "place", "variant", "size(gaps) AS n_gaps", "filter(gaps, (gap, i) -> getbit(subset, i) = 1) AS replaced"
     )
+    earliest = readings.groupBy("variant", "replaced", F.col("n_gaps").alias("other_gaps"))
+    candidates = (
+        join_lookup(readings, earliest.agg(F.min("place").alias("earlier")), ["variant", "replaced"])
+        .where(f"earlier < place AND n_gaps + other_gaps - size(replaced) <= {max_edits}")
+        .select("place", "earlier")
+        .distinct()
+    )
+    compared = candidates.join(suspects.toDF("earlier", "others"), "earlier").join(suspects, "place")
+    return compared.where(_is_within(max_edits)).select("place")
 
 
-def _near_repeats(suspects: DataFrame) -> DataFrame:
-    """The ``place`` of each line that is one edit from an earlier one."""
-    variants = stored(_with_shared(stored(_variants(suspects), "variants"), "variant"), "shared-variants")
-    whole, shortened = variants.where("gap < 0"), variants.where("gap >= 0")
-
-    def after_earliest(later: DataFrame, earlier: DataFrame, *keys: str) -> DataFrame:
-        earliest = earlier.groupBy(*keys).agg(F.min("place").alias("earlier"))
-        return join_lookup(later, earliest, keys).where("earlier < place").select("place", "earlier")
-
-    replaced = after_earliest(shortened, shortened, "variant", "gap")
-    inserted, deleted = after_earliest(shortened, whole, "variant"), after_earliest(whole, shortened, "variant")
-    candidates = replaced.union(inserted).union(deleted).distinct()
-
-    def agreeing(some: str, others: str) -> str:
-        return f"array_position(array_append(zip_with({some}, {others}, (a, b) -> a <=> b), false), false) - 1"
+def _is_within(max_edits: int) -> str:
+    """Whether the edit distance of ``tokens`` and ``others`` is within the bound, in time linear in their length.
 
-    untouched = f"{agreeing('tokens', 'others')} + {agreeing('reverse(tokens)', 'reverse(others)')}"
-    return (
-        candidates.join(suspects.toDF("earlier", "others"), "earlier")
-        .join(suspects, "place")
-        .where(f"greatest(size(tokens), size(others)) - ({untouched}) <= 1")
-        .select("place")
-    )
+    Each round notes how far along every diagonal of the distance table one more edit gets (Ukkonen, 1985).
+    """
+    diagonals = f"sequence({-max_edits}, {max_edits})"
+    rests = "slice(tokens, row + 1, size(tokens)), slice(others, row + diagonal + 1, size(others))"
+    agreeing = f"int(array_position(array_append(zip_with({rests}, (a, b) -> a <=> b), false), false)) - 1"
+    furthest = let("row", "greatest(rows[d] + 1, get(rows, d - 1), get(rows, d + 1) + 1)", f"row + {agreeing}")
+    start = f"transform({diagonals}, diagonal -> if(diagonal = 0, -1, NULL))"
+    one_more = f"transform({diagonals}, (diagonal, d) -> if(abs(diagonal) <= edits, {furthest}, NULL))"
+    reached = f"aggregate(sequence(0, {max_edits}), {start}, (rows, edits) -> {one_more})"
+    return f"get({reached}, size(others) - size(tokens) + {max_edits}) >= size(tokens)"
 
 
 def _with_shared(rows: DataFrame, key: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from sensemill.llm import lines
 from sensemill.llm.lines import deduplicate_lines, drop_repeated_lines
 from tests.llm.corpus import documents, edited, last_row_of_distances, odd_texts, prose
-from tests.support import rows_of
+from tests.support import in_order, rows_of
 
 
 def brute_force(texts: list[str | None], unit: str, max_edits: int) -> list[tuple]:
@@ -29,11 +29,11 @@ def brute_force(texts: list[str | None], unit: str, max_edits: int) -> list[tupl
     return rows
 
 
-@pytest.mark.parametrize("unit, max_edits", [("word", 1), ("character", 1), ("word", 0)])
+@pytest.mark.parametrize("unit, max_edits", [("word", 1), ("character", 1), ("word", 0), ("word", 2), ("word", 3)])
 def test_removals_are_those_of_comparing_all_pairs(spark, unit, max_edits):
     rng = random.Random(10)
     originals = [prose(rng, words) for words in (4, 5, 6, 7, 8, 9, 12)]
-    pool = [edited(rng, line, rng.randint(0, 2)) for line in originals * 15]
+    pool = [edited(rng, line, rng.randint(0, max_edits + 1)) for line in originals * 15]
     few_words = ["a", "b", "\U0001f600", "ab"]
     pool += [" ".join(rng.choices(few_words, [6, 2, 1, 1], k=rng.randint(1, 9))) for _ in range(150)]
     pool += ["", "  ", " " + originals[-1].replace(" ", "\t ") + "\r"] * 3
@@ -42,6 +42,15 @@ def test_removals_are_those_of_comparing_all_pairs(spark, unit, max_edits):
     assert rows_of(deduplicate_lines(documents(spark, texts), unit, max_edits)) == brute_force(texts, unit, max_edits)
 
 
+@pytest.mark.parametrize("max_edits", [1, 3])
+def test_verification_is_the_textbook_edit_distance(spark, max_edits):
+    rng = random.Random(22)
+    pairs = [tuple(rng.choices("aab", k=rng.randint(1, 8)) for _ in range(2)) for _ in range(2000)]
+    table = spark.createDataFrame(pairs, "tokens array<string>, others array<string>")
+    close = [pair for pair in pairs if last_row_of_distances(*pair, anywhere=False)[-1] <= max_edits]
+    assert rows_of(table.where(lines._is_within(max_edits))) == in_order(close)
+
+
 def test_very_long_lines_and_texts_in_plain_sql(spark, monkeypatch):
     plans, store = [], lines.stored
 
