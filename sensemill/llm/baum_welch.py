@@ -14,7 +14,7 @@ import numpy as np
 
 from sensemill.llm.batches import offsets_of, ranges, runs_of_size
 
-TOKENS_AT_ONCE = 1 << 19
+TOKENS_AT_ONCE = 1 << 18
 
 
 class Parameters(NamedTuple):

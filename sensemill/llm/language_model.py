@@ -28,7 +28,7 @@ from sensemill.llm.tables import stored, texts_of
 ENDINGS = 256
 END = ENDINGS
 LONGEST_COMMON_WORD_BYTES = 64
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
