@@ -75,12 +75,12 @@ def _repeats(texts: DataFrame, min_bytes: int, anchors: Sequence[int], block_byt
         return _repeats_in_block(table, min_bytes)
 
     by_block = _with_contents(wanted.withColumn("block", block), texts, "piece", "copies", "block").groupBy("block")
-    found = by_block.applyInArrow(sort_block, "id long, start int, stop int")
+    found = stored(by_block.applyInArrow(sort_block, "id long, start int, stop int"), "repeats-in-pieces")
     if not crowded.isEmpty():
         again = _with_contents(wanted.where("is_crowded"), texts, "piece").toDF("id", "text")
-        found = found.unionByName(_repeats(stored(again, "crowded-pieces"), min_bytes, longer_anchors, block_bytes))
-    found = stored(found.toDF("piece", "low", "high"), "repeats-in-pieces")
-    per_digest = found.join(distinct.select("piece", "digest"), "piece")
+        further = _repeats(stored(again, "crowded-pieces"), min_bytes, longer_anchors, block_bytes)
+        found = found.unionByName(stored(further, "repeats-in-pieces"))
+    per_digest = found.toDF("piece", "low", "high").join(distinct.select("piece", "digest"), "piece")
     return pieces.join(per_digest, "digest").selectExpr("id", "start + low AS start", "start + high AS stop")
 
 
