@@ -10,10 +10,10 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from sensemill.llm import jobs
+from sensemill.llm import jobs, jobs_sql
 from tests.llm import test_simhash, test_substrings, test_top_k
 from tests.llm.corpus import words_of
-from tests.support import rows_of
+from tests.support import assert_matches_sql, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +55,9 @@ def test_best_matches(spark, folder):
     embeddings = pq.read_table(f"{folder}/embeddings.parquet").to_pylist()
     vectors = {row["vec_id"]: [math.floor(256 * x) for x in row["embedding"]] for row in embeddings}
     queries = {vec_id: vector for vec_id, vector in vectors.items() if vec_id % 50 == 0}
-    assert rows_of(jobs.exact_top_k(spark, folder)) == test_top_k.brute_force(queries, vectors, 5)
+    found = jobs.exact_top_k(spark, folder)
+    assert rows_of(found) == test_top_k.brute_force(queries, vectors, 5)
+    assert assert_matches_sql(found, jobs_sql.EXACT_TOP_K, folder)
 
 
 def test_near_duplicates(spark, folder, docs):
