@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensemill.functions.expressions import let
-from sensemill.session import scratch_folder, session_settings
-from sensemill.sources.filesystem import literal_path
+from sensemill.session import scratch_root, session_settings
+from sensemill.sources.filesystem import Folder, literal_path
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_SCRATCH_PREFIX = "corpus-"
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -22,9 +25,9 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     read by column, and Spark knows the size of its files when it decides whether a join may broadcast it.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
+    folder = Folder(spark, scratch_root(spark)).make_folder(f"{_SCRATCH_PREFIX}{purpose}-{uuid.uuid4().hex}")
     with session_settings(spark, _FREE_SHUFFLE_FILES):
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, "append")
     return spark.read.schema(rows.schema).parquet(literal_path(folder))
 
 
@@ -36,6 +39,12 @@ def merge_side(rows: DataFrame, purpose: str) -> DataFrame:
     return stored(rows, purpose).hint("merge")
 
 
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove the tables that this run has :func:`stored`. Results rest on them, so write those out first."""
+    root = Folder(spark, scratch_root(spark))
+    root.remove_own(root / name for name in root.glob(f"{_SCRATCH_PREFIX}*"))
+
+
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out rows without an id, and of rows that share one keep that with the greatest content.
 
