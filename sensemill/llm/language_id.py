@@ -44,6 +44,7 @@ _PREDICTION = pa.struct([("lang", pa.string()), ("family", pa.string()), ("score
 _ENTRY = np.dtype([("index", "<u2"), ("value", "<f4")])
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 _ONE_TO_FOUR_BYTES = np.uint32([[0xFF], [0xFFFF], [0xFFFFFF], [0xFFFFFFFF]])
+_WINDOWS_AT_ONCE = 1 << 18
 # How sharply a margin turns into confidence: the margin of 1 that training aims for gives 0.98.
 _STEEPNESS = 4.0
 
@@ -153,10 +154,13 @@ def _features(text: bytes) -> np.ndarray:
     """The square roots of the shares of hashed n-grams, a vector of length one for a text of any size."""
     words = text.decode(errors="replace").lower().encode().translate(_LETTERS_ONLY).split()
     letters = b" ".join([b"", *words, b"\0\0\0"])
-    grams = np.ndarray(len(letters) - 3, "<u4", letters, strides=(1,)).astype(np.uint32) & _ONE_TO_FOUR_BYTES
-    # Multiplicative hashing; the factor is 2**32 divided by the golden ratio.
-    counts = np.bincount((grams * np.uint32(0x9E3779B9) >> 32 - FEATURE_BITS).ravel(), minlength=1 << FEATURE_BITS)
-    return np.sqrt(counts.astype(np.float32) / grams.size)
+    windows, counts = np.ndarray(len(letters) - 3, "<u4", letters, strides=(1,)), np.float32(0)
+    for start in range(0, len(windows), _WINDOWS_AT_ONCE):
+        grams = windows[start : start + _WINDOWS_AT_ONCE].astype(np.uint32) & _ONE_TO_FOUR_BYTES
+        # Multiplicative hashing; the factor is 2**32 divided by the golden ratio.
+        features = (grams * np.uint32(0x9E3779B9) >> 32 - FEATURE_BITS).ravel()
+        counts = counts + np.bincount(features, minlength=1 << FEATURE_BITS).astype(np.float32)
+    return np.sqrt(counts / (len(windows) * len(_ONE_TO_FOUR_BYTES)))
 
 
 def _sparse_features(texts: pa.Array) -> pa.Array:
