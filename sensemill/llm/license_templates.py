@@ -72,7 +72,7 @@ distributed with this file, You can obtain one at <http>://mozilla.org/MPL/2.0/.
 """
 
 # Identifier, name and version of the GNU licenses.
-_GNU_LICENSES = (
+_GNU = (
     ("GPL-2.0", "General Public License", "2"),
     ("GPL-3.0", "General Public License", "3"),
     ("LGPL-2.1", "Lesser General Public License", "2.1"),
@@ -99,7 +99,8 @@ _NAMES = (
     ("Apache-2.0", "the Apache License, <Version> 2.0"),
     ("MPL-2.0", "the Mozilla Public License, <version> 2.0"),
     ("CC0-1.0", "CC0 1.0"),
-    *((f"{key}-only", f"the GNU {name}, <version> {version}") for key, name, version in _GNU_LICENSES),
+    *((f"{key}-only", f"the GNU {name}, <version> {version}") for key, name, version in _GNU),
+    *((f"{key}-or-later", f"the GNU {name}, <version> {version} or <any> later") for key, name, version in _GNU),
     *((f"CC-{key}-4.0", f"CC {key} 4.0") for key in _CREATIVE_COMMONS),
     *((f"CC-{key}-4.0", f"<a> Creative Commons {name} 4.0") for key, name in _CREATIVE_COMMONS.items()),
 )
@@ -113,6 +114,7 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("MPL-2.0", _MOZILLA_HEADER),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
-    *((f"{key}-or-later", _GNU_HEADER.format(name=name, version=version)) for key, name, version in _GNU_LICENSES),
+    *((f"{key}-or-later", _GNU_HEADER.format(name=name, version=version)) for key, name, version in _GNU),
     *((key, f"<Licensed> under {name}") for key, name in _NAMES),
+    *((key, f"SPDX-License-Identifier: {key}") for key in dict(_NAMES)),
 )
