@@ -23,7 +23,7 @@ def daily_communication(spark: SparkSession, folder: str) -> DataFrame:
 
 def harmonize_call_types(spark: SparkSession, folder: str) -> DataFrame:
     """The call log with both platforms' call types in one vocabulary."""
-    return behavior.harmonize_call_types(open_study(spark, folder).table("call_log"))
+    return behavior.harmonize_call_types(open_study(spark, folder).table("call_log").drop("loaded_on"))
 
 
 def survey_context_features(spark: SparkSession, folder: str) -> DataFrame:
