@@ -22,6 +22,7 @@ from sensemill.sources.task_files import FileSystems
 cloudpickle.register_pickle_by_value(csv_tasks)
 cloudpickle.register_pickle_by_value(task_files)
 
+_CHUNK_BYTES = 16 << 20
 _COMPRESSED = (".gz", ".bz2", ".lz4", ".zst")
 _PROBE = "first_record long, ends_open boolean, first_record_if_open long, ends_open_if_open boolean"
 
@@ -41,7 +42,7 @@ def read_csv(spark: SparkSession, path: str, keep_empty_text: bool = False) -> D
     tasks = max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // block_bytes)
 
     def read(systems: FileSystems, span: Span) -> Iterator[pa.RecordBatch]:
-        return read_span(systems, span, header, keep_empty_text, block_bytes)
+        return read_span(systems, span, header, keep_empty_text, min(block_bytes, _CHUNK_BYTES))
 
     rows = _map_spans(spark, spans, read, ", ".join(f"`{n}` string" for n in range(len(header))), tasks)
     # A name that is missing or repeated is told apart by its position.

@@ -53,11 +53,9 @@ def probe_block(systems: FileSystems, block: Span) -> dict[str, int | bool | Non
     """
     system, location = systems.resolve(block.path)
     with io.BufferedReader(system.open_input_file(location)) as file:
-        if block.start:
-            file.seek(block.start - 1)
-            file.readline()
-        start = file.tell()
-        data = file.read(block.stop - start - 1) + file.readline() if start < block.stop else b""
+        start, stop = _line_from(file, block.start), _line_from(file, block.stop)
+        file.seek(start)
+        data = file.read(stop - start)
     data = data if start else data.removeprefix(BOM_UTF8)
     rest = _REST_OF_RECORD.match(data)
     return {
@@ -84,16 +82,22 @@ def read_span(
         rows_to_skip = 0 if len(table) else rows_to_skip
 
 
+def _line_from(file: io.BufferedReader, offset: int) -> int:
+    """Where the first line at or after an offset begins."""
+    if offset:
+        file.seek(offset - 1)
+        offset += len(file.readline()) - 1
+    return offset
+
+
 def _chunks_of_records(systems: FileSystems, span: Span, chunk_bytes: int) -> Iterator[bytes]:
-    """A span that was cut to size is one chunk. A whole file may be compressed, and is cut as it is read."""
+    """A span's bytes, cut between records. A whole file may be compressed."""
     system, location = systems.resolve(span.path)
-    if span.stop is not None:
-        with system.open_input_file(location) as file:
-            data = file.read_at(span.stop - span.start, span.start)
-        yield data if span.start else data.removeprefix(BOM_UTF8)
-        return
-    with system.open_input_stream(location) as stream:
-        data = stream.read(chunk_bytes).removeprefix(BOM_UTF8)
+    is_whole = span.stop is None
+    with system.open_input_stream(location) if is_whole else system.open_input_file(location) as file:
+        stream = file if is_whole else file.get_stream(span.start, span.stop - span.start)
+        data = b"" if span.start else stream.read(len(BOM_UTF8)).removeprefix(BOM_UTF8)
+        data += stream.read(chunk_bytes)
         while more := stream.read(chunk_bytes):
             cut = _WHOLE_RECORDS.match(data).end()
             yield data[:cut]
