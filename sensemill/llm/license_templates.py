@@ -111,6 +111,7 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("BSD-2-Clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
     ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER),
     ("Apache-2.0", _APACHE_HEADER),
+    ("Apache-2.0", "Apache License, Version 2.0, January 2004"),
     ("MPL-2.0", _MOZILLA_HEADER),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
