@@ -54,9 +54,23 @@ def _links(batches: Iterable[pa.RecordBatch], compare: Comparison) -> Iterator[p
         ends, held = [], 0
         for row, (one, other) in enumerate(zip(*batch.columns), start=1):
             (nodes, values), (other_nodes, other_values) = one.values.flatten(), other.values.flatten()
-            here, there = np.nonzero(compare(values, other_values))
+            here, there = _thinned(compare(values, other_values))
             ends.append((nodes.to_numpy()[here], other_nodes.to_numpy()[there]))
             held += len(here)
             if held >= _LINKS_AT_ONCE or row == len(batch):
                 yield pa.record_batch([np.concatenate(end) for end in zip(*ends)], ["one", "other"])
                 ends, held = [], 0
+
+
+def _thinned(is_linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of edges that connect just what the links connect, and are far fewer where those are dense.
+
+    Each member keeps the link to its first partner. Any other link is handed to the first partners of its two ends.
+    """
+    here, there = np.nonzero(is_linked)
+    if len(here) <= sum(is_linked.shape):
+        return here, there
+    first_there, first_here = is_linked.argmax(axis=1)[here], is_linked.argmax(axis=0)[there]
+    edges = np.zeros_like(is_linked)
+    edges[here, first_there] = edges[first_here, there] = edges[first_here, first_there] = True
+    return np.nonzero(edges)

@@ -67,8 +67,8 @@ def repeated_passages(
     """List the passages that repeat an earlier one, in the same document or another.
 
     These are all but the earliest paragraph of each cluster of similar ones and, within the paragraphs that stay, the
-    stretches shared with an earlier paragraph. A shared stretch of ``2 * min_words - shingle_words - 1`` words is always
-    found, and a shorter one often. Stretches may overlap.
+    stretches shared with an earlier paragraph. A shared stretch of ``2 * min_words - shingle_words - 1`` words is
+    always found, and a shorter one often. Stretches may overlap.
 
     A paragraph is a line. White space and the case of A to Z do not count. Order is by ``doc_id``, then by position.
     A null text has no paragraphs. Rows without an id are left out, and of rows that share one the greatest text counts.
