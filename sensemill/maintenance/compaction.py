@@ -59,7 +59,7 @@ def _compact_table(store: StudyStore, table: str, file_bytes: int) -> Compaction
         if fewest < sum(files.count for files in partition):
             folders += [files.folder for files in partition]
             needed += fewest
-    store.compact(table, folders, needed)
+    store.replace_folders(table, folders, store.read(table, folders).coalesce(needed or 1), are_same_rows=True)
     left_behind = store.root.remove_own(store.unused_folders(table))
     counts = (sum(files.count for files in listing) for listing in (before, _files_of(store, table)))
     return Compaction(table, *counts, left_behind)

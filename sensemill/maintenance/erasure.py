@@ -27,6 +27,8 @@ from sensemill.streaming.coverage import refresh_live_coverage
 # Other tables' rows are found through these, so they go last. A rerun then still finds what a stopped run left.
 _DIRECTORIES = (schemas.RAW_EVENTS, schemas.ACCOUNTS)
 
+_WRITE = "regexp_extract(input_file_name(), '.*/(_write=[^/]+)/')"
+
 
 class Erasure(NamedTuple):
     """The outcome of an erasure.
@@ -42,10 +44,10 @@ class Erasure(NamedTuple):
 
 
 def erase_accounts(store: StudyStore, accounts: DataFrame | Iterable[str]) -> Erasure:
-    """Rewrite every table that has rows of the accounts without them, and record the losses in the table ``erasures``.
+    """Take the accounts' rows out of every table, and record the losses in the table ``erasures``.
 
-    Surveys go if all accounts enrolled under their code do. Rows without an account stay. Running it again completes an
-    erasure that stopped midway, and otherwise changes nothing.
+    Surveys go if all accounts enrolled under their code do. Rows without an account stay. Only the folders that hold
+    an erased row are rewritten. Running it again completes an erasure that stopped midway, and else changes nothing.
 
     Args:
         accounts: A column ``user_id`` or, if they are few, the accounts themselves.
@@ -54,26 +56,32 @@ def erase_accounts(store: StudyStore, accounts: DataFrame | Iterable[str]) -> Er
         accounts = store.spark.createDataFrame([(account,) for account in accounts], "user_id string")
     unwrapped = accounts.selectExpr(f"{unwrap_account('user_id')} AS user_id")
     listed = materialize_lookup(unwrapped.where("user_id <> ''").distinct())
-    marked = {table: rows for table in store.tables() if (rows := _mark(store, table, listed)) is not None}
-    if not marked:
+    doomed = {table: found for table in store.tables() if (found := _doomed_keys(store, table, listed))}
+    if not doomed:
         raise ValueError(f"{store.root.path} has no table with accounts")
 
+    def marked(table: str, folders: list[str] | None = None) -> DataFrame:
+        key, keys = doomed[table]
+        rows = store.read(table, folders).selectExpr(f"{key} AS owner", f"{_WRITE} AS write", "struct(*) AS row")
+        return rows.join(keys.toDF("erased"), F.expr("owner = erased"), "left")
+
     def count(table: str) -> DataFrame:
-        totals = marked[table].agg(*named(n_before="count(*)", n_erased="count(erased)"))
+        writes = "collect_set(write) FILTER (WHERE erased IS NOT NULL)"
+        totals = marked(table).agg(*named(n_before="count(*)", n_erased="count(erased)", writes=writes))
         return totals.selectExpr(f"'{table}' AS table_name", f"{store.version(table)} AS version", "*")
 
     def rewrite(table: str) -> None:
-        remaining, column = marked[table].where("erased IS NULL").select("kept.*"), store.partition_column(table)
-        store.replace(table, remaining.hint("rebalance", column) if column else remaining, partition_by=column)
+        folders = [folder for folder in store.folders(table) if folder.split("/")[1] in affected[table]]
+        store.replace_folders(table, folders, marked(table, folders).where("erased IS NULL").select("row.*"))
 
-    losses = materialize(stack(map(count, marked)))
-    affected = [table for (table,) in losses.where("n_erased > 0").select("table_name").collect()]
+    losses = materialize(stack(map(count, doomed)))
+    affected = {row.table_name: set(row.writes) for row in losses.where("n_erased > 0").collect()}
     if affected:
-        _record(store, losses.where("n_erased > 0"))
+        _record(store, losses.where("n_erased > 0").drop("writes"))
     for goes_last in (False, True):
         side_by_side(store.spark, rewrite, [table for table in affected if (table in _DIRECTORIES) == goes_last])
     _rebuild_totals(store)
-    return Erasure(losses.drop("version"), store.root.remove_own(store.unused_folders()))
+    return Erasure(losses.drop("version", "writes"), store.root.remove_own(store.unused_folders()))
 
 
 def accounts_without_participant(store: StudyStore) -> DataFrame:
@@ -85,22 +93,19 @@ def accounts_without_participant(store: StudyStore) -> DataFrame:
     return stack(owners).where("user_id <> ''").distinct().join(members, "user_id", "left_anti")
 
 
-def _mark(store: StudyStore, table: str, listed: DataFrame) -> DataFrame | None:
-    """Each row as ``kept``, with a key in ``erased`` if it is to go; ``None`` if the table names no account."""
+def _doomed_keys(store: StudyStore, table: str, listed: DataFrame) -> tuple[str, DataFrame] | None:
+    """A key of the table's rows and its distinct values that are to go, or ``None`` if the table names no account."""
     rows, event = store.read(table), "struct(platform, upload, row_no)"
     if account := account_of(table, rows):
-        key, doomed = account, listed
-    elif "participantcode" in rows.columns and store.exists(schemas.ACCOUNTS):
+        return account, listed
+    if "participantcode" in rows.columns and store.exists(schemas.ACCOUNTS):
         enrolled = StoredStudy(store).enrolments().where("part_code <> ''")
         still_used = enrolled.join(listed, "user_id", "left_anti").select("part_code")
-        key, doomed = "participantcode", enrolled.select("part_code").subtract(still_used)
-    elif table == schemas.REJECTED_EVENTS and store.exists(schemas.RAW_EVENTS):
+        return "participantcode", enrolled.select("part_code").subtract(still_used)
+    if table == schemas.REJECTED_EVENTS and store.exists(schemas.RAW_EVENTS):
         rejected = store.read(schemas.RAW_EVENTS).where("reason IS NOT NULL").join(listed, "user_id")
-        key, doomed = event, rejected.selectExpr(event).distinct()
-    else:
-        return None
-    keyed = rows.selectExpr(f"{key} AS owner", "struct(*) AS kept")
-    return keyed.join(doomed.toDF("erased"), F.expr("owner = erased"), "left")
+        return event, rejected.selectExpr(event).distinct()
+    return None
 
 
 def _record(store: StudyStore, losses: DataFrame) -> None:

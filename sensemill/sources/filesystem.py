@@ -53,10 +53,11 @@ class Folder:
         return self / name
 
     def remove_own(self, paths: Iterable[str]) -> list[str]:
-        """Remove those folders that this run made, or wrote into one that it made. Return the others, untouched."""
+        """Remove those folders that this run made, or partitions of them, and return the others, untouched."""
         others = []
         for path in paths:
-            is_own = path in _made_in_this_run or path.rsplit("/", 1)[0] in _made_in_this_run
+            parent, name = path.rsplit("/", 1)
+            is_own = path in _made_in_this_run or parent in _made_in_this_run and "=" in name
             if is_own and self._system.delete(self._hadoop_path(path), True):
                 _made_in_this_run.discard(path)
             else:

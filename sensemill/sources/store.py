@@ -7,7 +7,7 @@ the table's schema, is in ``<root>/<table>/_finished``. Three things follow:
 * A named batch is written once, however often it is delivered.
 * No file is ever overwritten. :meth:`StudyStore.unused_folders` lists what a retention job may clear.
 
-A compaction opens a new folder of notes with one that sums up the earlier ones. A table takes one writer at a time.
+Maintenance opens a new folder of notes with a summary of the earlier ones. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ CONFIG_FILE = "study.json"
 
 _NOTES = "_finished"
 _CREATE, _APPEND, _REPLACE, _REPLACE_PARTITIONS, _DROP = "create", "append", "replace", "partitions", "drop"
-_COMPACT = "compact"
+_SUMMARY = "summary"
 
 
 class _Write(NamedTuple):
@@ -109,10 +109,10 @@ class StudyStore:
         """A number that rises with every change to the rows, also across a drop. It is 0 without a table."""
         return max((write.number for write in self._history(table)), default=0)
 
-    def read(self, table: str) -> DataFrame:
-        """The table's rows as of now."""
+    def read(self, table: str, folders: Collection[str] | None = None) -> DataFrame:
+        """The table's rows as of now, or only those in some of its :meth:`folders`."""
         history = self._existing_history(table)
-        return self._read_folders(history, self._folders(history))
+        return self._read_folders(history, self._folders(history) if folders is None else list(folders))
 
     def read_from(self, table: str, batch: str) -> DataFrame:
         """The rows of a batch and all that were appended after it or, if the table was rewritten since, all rows."""
@@ -133,10 +133,6 @@ class StudyStore:
         written = self._folders(self._existing_history(table))
         return [leaf for folder in written for leaf in self.root.glob(f"{folder}/*=*") or [folder]]
 
-    def partition_column(self, table: str) -> str | None:
-        """The column by which the table's files are laid out, if there is one."""
-        return next((path.split("/")[2].split("=")[0] for path in self.folders(table) if path.count("/") == 2), None)
-
     def create(self, table: str, schema: StructType) -> None:
         """Create an empty table. An existing one is left alone."""
         if not self.exists(table):
@@ -163,17 +159,21 @@ class StudyStore:
         """Replace, all at once, the partitions that occur in the rows and ``also`` these. No other is rewritten."""
         return self._write(table, rows, _REPLACE_PARTITIONS, batch, partition_by, also)
 
-    def compact(self, table: str, folders: Collection[str], files: int) -> None:
-        """Rewrite some of the table's :meth:`folders` as about so many files. Its rows, version and batches stay."""
+    def replace_folders(
+        self, table: str, folders: Collection[str], rows: DataFrame, are_same_rows: bool = False
+    ) -> None:
+        """Put rows in the place of some of the table's :meth:`folders`, and sum up its history.
+
+        Args:
+            are_same_rows: Whether they are just the rows of those folders. The table then keeps its version.
+        """
         history = self._existing_history(table)
         last, kept = history[-1], sorted(set(self.folders(table)).difference(folders))
         notes = f"{_NOTES}-{int(last.notes.partition('-')[2] or 0) + 1:06d}"
-        write = _Write(last.table, notes, last.number, _COMPACT, "", uuid.uuid4().hex[:8])
-        target = self.root.make_folder(write.folder)
+        write = _Write(last.table, notes, last.number + (not are_same_rows), _SUMMARY, "", uuid.uuid4().hex[:8])
+        target, column = self.root.make_folder(write.folder), _partition_column(folders)
         if folders:
-            rows, column = self._read_folders(history, list(folders)), self.partition_column(table)
-            merged = rows.hint("rebalance", column) if column else rows.coalesce(files)
-            merged.write.parquet(target, "append", column)
+            (rows.hint("rebalance", column) if column else rows).write.parquet(target, "append", column)
         self._finish(write, self._schema_of(history), batches=self._batches(history), kept=kept)
 
     def drop(self, table: str | None) -> None:
@@ -239,7 +239,7 @@ class StudyStore:
         self.root.create_text(write.note, json.dumps(schema.jsonValue() | summary))
 
     def _finished_writes(self, table: str) -> list[_Write]:
-        """The writes from the last compaction on. One that died leaves a folder without notes, which is passed over."""
+        """The writes from the last summary on. One that died leaves a folder without notes, which is passed over."""
         for folder in reversed(self.root.glob(f"{table}/{_NOTES}*")):
             if notes := self.root.glob(f"{folder}/[0-9]*"):
                 return [_Write.from_note(path) for path in notes]
@@ -260,9 +260,9 @@ class StudyStore:
         return StructType.fromJson(json.loads(self.root.read_text(history[-1].note)))
 
     def _summed_up(self, history: list[_Write], what: str) -> list[str]:
-        """What a compaction at the start of a history recorded about the writes before it."""
-        is_compacted = history and history[0].mode == _COMPACT
-        return json.loads(self.root.read_text(history[0].note))[what] if is_compacted else []
+        """What a summary at the start of a history says about the writes before it."""
+        has_summary = history and history[0].mode == _SUMMARY
+        return json.loads(self.root.read_text(history[0].note))[what] if has_summary else []
 
     def _batches(self, history: list[_Write]) -> list[str]:
         return self._summed_up(history, "batches") + [write.batch for write in history if write.batch]
@@ -288,6 +288,10 @@ def _appended_since(history: list[_Write], version: int) -> list[_Write] | None:
     return None if history[0].number > version or any(write.mode != _APPEND for write in later) else later
 
 
+def _partition_column(folders: Iterable[str]) -> str | None:
+    return next((path.split("/")[2].split("=")[0] for path in folders if path.count("/") == 2), None)
+
+
 def new_batch_name() -> str:
     """A batch name that no earlier batch has."""
     return f"b{uuid.uuid4().hex[:16]}"

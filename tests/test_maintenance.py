@@ -112,6 +112,15 @@ def test_a_stopped_erasure_is_completed_and_leaves_no_row_in_any_file(filled, tm
     assert rows_of(filled.read("screen"), "user_id") == rows_of(filled.read("device_info"), "user_id") == [("stays",)]
 
 
+def test_an_erasure_leaves_folders_without_the_account_as_they_are(spark, store):
+    store.append("t", spark.range(1).selectExpr("'stays' AS user_id"))
+    untouched = set(store.read("t").inputFiles())
+    store.append("t", spark.range(1).selectExpr("explode(array('stays', 'leaver')) AS user_id"), batch="second")
+    erase_accounts(store, ["leaver"])
+    assert rows_of(store.read("t")) == [("stays",), ("stays",)] and untouched < set(store.read("t").inputFiles())
+    assert store.batches("t") == ["second"] and store.read_between("t", 2, 3) is None
+
+
 def test_an_erasure_names_every_older_folder_that_still_holds_a_row(filled, tmp_path, monkeypatch):
     begin_another_run(monkeypatch)
     losses, left_behind = erase_accounts(filled, ["leaver"])
