@@ -1,15 +1,15 @@
 """The upload folder as a source for Structured Streaming. This module is sent along with the tasks.
 
-Executors share the listing out by account folder, and an offset is only the time of a listing. So no process holds
-all paths and the checkpoint does not grow with them. What is new is decided by a join with the ledger.
+The account folders are dealt to tasks, which list them, and an offset is only the time of a listing. So no process
+holds all uploads' paths and the checkpoint does not grow with them. A join with the ledger decides what is new.
 """
 
 from __future__ import annotations
 
 import time
-import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
@@ -39,11 +39,10 @@ class _Listings(DataSourceStreamReader):
         return {"listed_at": time.time_ns()}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(task) for task in range(self._tasks)]
+        top = pa.record_batch({"path": [self._folder], "is_folder": [True]})
+        accounts = pa.concat_batches(list(expand_folders([top], recursive=False)))
+        shares = (np.arange(task, len(accounts), self._tasks) for task in range(self._tasks))
+        return [InputPartition(accounts.take(share)) for share in shares]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        top = pa.record_batch({"path": [self._folder], "is_folder": [True]})
-        for accounts in expand_folders([top], recursive=False):
-            tasks = (zlib.crc32(path.encode()) % self._tasks for path in accounts["path"].to_pylist())
-            is_own = pa.array([task == partition.value for task in tasks], pa.bool_())
-            yield from expand_folders([accounts.filter(is_own)], recursive=True)
+        return expand_folders([partition.value], recursive=True)

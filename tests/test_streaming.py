@@ -19,6 +19,7 @@ from sensemill.maintenance.compaction import compact_store
 from sensemill.operators.envelope import combine_logs
 from sensemill.operators.surveys import stack_versions
 from sensemill.schemas import DUMP_SCHEMAS, LEDGER
+from sensemill.session import session_settings
 from sensemill.streaming import coverage, events, surveys
 from sensemill.streaming.runner import parquet_stream
 from sensemill.streaming.uploads import ingest_arriving_uploads, keep_live_coverage
@@ -161,6 +162,15 @@ def test_each_event_passes_once_even_if_a_stored_batch_is_replayed(store, inbox,
     ]
 
 
+def test_the_state_of_distinct_events_follows_the_shuffle_setting(spark, store, inbox):
+    inbox.deliver("ios_events", [ios_event(1, "x")])
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        log = combine_logs(inbox.stream("ios_events"), inbox.stream("android_events"))
+        query = events.keep_distinct_events(log, store)
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
+
+
 def test_arriving_uploads_are_ingested_once(store, tmp_path):
     raw, paths = tmp_path / "raw data", sorted(FILES)
     assert any("/_" in path for path in paths)
