@@ -75,7 +75,7 @@ def _refresh(options: Namespace) -> None:
 
 
 def _watch(options: Namespace) -> None:
-    """Ingest the uploads that arrive in a raw study folder, and refresh the daily summary after every round."""
+    """Ingest the uploads that arrive in a raw study folder, and refresh the daily summary after every trigger."""
     store, afterwards = _store_with_config(options), [refresh_daily_summary, *[refresh_live_coverage] * options.live]
     ingest_arriving_uploads(store, options.raw, options.sensors, options.every, afterwards).awaitTermination()
 

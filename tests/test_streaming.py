@@ -188,21 +188,21 @@ def test_arriving_uploads_are_ingested_once(store, tmp_path):
     assert versions(store) == before
 
 
-def test_a_round_with_nothing_but_an_easily_overlooked_file_ingests_it(store, tmp_path):
+def test_a_delivery_with_nothing_but_an_easily_overlooked_file_ingests_it(store, tmp_path):
     whole = uploads_of([android_event(136, "{}", upload=f"phone/x/{name}_x.dbr") for name in ("1", "_2")])
-    rounds = [{"phone/x/1_x.dbr": whole["phone/x/1_x.dbr"][:300]}, *({path: whole[path]} for path in whole)]
+    deliveries = [{"phone/x/1_x.dbr": whole["phone/x/1_x.dbr"][:300]}, *({path: whole[path]} for path in whole)]
     files: dict[str, bytes] = {}
-    for delivery in [*rounds, {"phone/y/3_y.dbr": b""}]:
+    for delivery in [*deliveries, {"phone/y/3_y.dbr": b""}]:
         files |= delivery
         ingest_arriving_uploads(store, write_files(tmp_path / "raw", delivery), ["SCREEN"]).awaitTermination()
         assert_ingested(store, files, ("SCREEN",))
 
 
-def test_a_stream_that_keeps_running_refreshes_after_every_round(store, tmp_path):
-    raw, rounds = write_files(tmp_path / "raw", uploads_of([android_event(136, "{}")])), threading.Semaphore(0)
-    query = ingest_arriving_uploads(store, raw, ["SCREEN"], "1 second", afterwards=[lambda _: rounds.release()])
+def test_a_stream_that_keeps_running_refreshes_after_every_trigger(store, tmp_path):
+    raw, refreshed = write_files(tmp_path / "raw", uploads_of([android_event(136, "{}")])), threading.Semaphore(0)
+    query = ingest_arriving_uploads(store, raw, ["SCREEN"], "1 second", afterwards=[lambda _: refreshed.release()])
     try:
-        assert rounds.acquire(timeout=120) and rounds.acquire(timeout=120)
+        assert refreshed.acquire(timeout=120) and refreshed.acquire(timeout=120)
     finally:
         query.stop()
     assert store.read("screen").count() == 1
