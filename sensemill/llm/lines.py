@@ -173,7 +173,7 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
 def _is_within(max_edits: int) -> str:
     """Whether the edit distance of ``tokens`` and ``others`` is within the bound, in time linear in their length.
 
-    Each round notes how far along every diagonal of the distance table one more edit gets (Ukkonen, 1985).
+    Each step notes how far along every diagonal of the distance table one more edit gets (Ukkonen, 1985).
     """
     diagonals = f"sequence({-max_edits}, {max_edits})"
     rests = "slice(tokens, row + 1, size(tokens)), slice(others, row + diagonal + 1, size(others))"

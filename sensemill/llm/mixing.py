@@ -90,7 +90,7 @@ def prose_share(text: Column) -> Column:
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Deal the weights of ``cycle`` round and round to the sources in code point order, with null last."""
+    """Deal the weights of ``cycle``, over and over, to the sources in code point order, with null last."""
     sources, _ = numbered(one_row_per_id(docs).select("source").distinct(), F.asc_nulls_last("source"))
     weight = F.lit([float(weight) for weight in cycle])[(F.col("position") % len(cycle)).cast("int")]
     return sources.select("source", weight.alias("weight"))
