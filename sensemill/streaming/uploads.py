@@ -24,8 +24,8 @@ def ingest_arriving_uploads(
 ) -> StreamingQuery:
     """Ingest the files under ``<raw_folder>/phone`` that are new, or have become readable, since the last trigger.
 
-    Each trigger lists the folder once and is then an ordinary ingest, so a replayed batch doubles nothing, and streaming
-    and batch runs can take turns on one store.
+    Each trigger lists the folder once and is then an ordinary ingest, so a replayed batch doubles nothing, and
+    streaming and batch runs can take turns on one store.
 
     Args:
         afterwards: What to bring up to date after every trigger, such as the daily summary.
