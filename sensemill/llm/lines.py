@@ -11,20 +11,39 @@ Two steps keep the variants few without losing a match. Equal lines are reduced
 
 from __future__ import annotations
 
-from typing import Literal
+from itertools import product
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensemill.functions.expressions import columns, let
+from sensemill.functions.expressions import columns, let, literal
 from sensemill.llm.tables import merge_side, one_row_per_id, over_lines, stored
 from sensemill.operators.combine import join_lookup
 
-_WORDS = r"array_remove(split({line}, '[\\x20\\x09-\\x0D]'), '')"
-_TOKENS = {"word": _WORDS, "character": f"array_remove(split(array_join({_WORDS}, ' '), ''), '')"}
 _HAS_WORD = r"RLIKE '[^\\x20\\x09-\\x0D]'"
 
 
+class _Unit(NamedTuple):
+    """SQL for the tokens of a line with single spaces. Most lines are only counted and cut, which needs no array."""
+
+    tokens: str
+    count: str
+    first: str
+    last: str
+
+
+_UNITS = {
+    "word": _Unit(
+        tokens="split({line}, ' ')",
+        count="octet_length({line}) - octet_length(replace({line}, ' ')) + 1",
+        first="substring_index({line}, ' ', {n})",
+        last="substring_index({line}, ' ', -({n}))",
+    ),
+    "character": _Unit("split({line}, '')", "length({line})", "left({line}, {n})", "right({line}, {n})"),
+}
+
+
 def deduplicate_lines(
     docs: DataFrame, unit: Literal["word", "character"] = "word", max_edits: int = 1, min_tokens: int = 5
 ) -> DataFrame:
@@ -56,12 +75,12 @@ def drop_repeated_lines(
 
 
 def _deduplicate(docs: DataFrame, unit: str, max_edits: int, min_tokens: int) -> DataFrame:
-    if unit not in _TOKENS or not 0 <= max_edits < min_tokens:
+    if unit not in _UNITS or not 0 <= max_edits < min_tokens:
         raise ValueError("unit must be 'word' or 'character', and max_edits at least 0 and below min_tokens")
     docs = one_row_per_id(docs).selectExpr("doc_id", "struct(*) AS doc")
-    originals = stored(_first_occurrences(docs, _TOKENS[unit], _segments(max_edits, min_tokens)), "first-lines")
+    originals = stored(_first_occurrences(docs, _UNITS[unit], max_edits, min_tokens), "first-lines")
     if max_edits:
-        suspects = stored(_suspects(originals, docs, _TOKENS[unit]), "suspect-lines")
+        suspects = stored(_suspects(originals, docs, _UNITS[unit]), "suspect-lines")
         originals = originals.join(merge_side(_near_repeats(suspects, max_edits), "near-repeats"), "place", "left_anti")
     kept = originals.groupBy("place.doc_id").agg(F.collect_list("place.number").alias("originals"))
 
@@ -82,42 +101,50 @@ def _deduplicate(docs: DataFrame, unit: str, max_edits: int, min_tokens: int) ->
     )
 
 
-def _segments(max_edits: int, min_tokens: int) -> str:
-    """Hashes of ``tokens``, of which two lines within the bound share at least one.
+def _single_spaced(line: str) -> str:
+    """A line with one space between its words and none around them. Searching first spares most lines the pattern."""
+    is_untidy = " OR ".join(f"contains({line}, {literal(space)})" for space in ("  ", "\t", "\v", "\f", "\r"))
+    return rf"trim(if({is_untidy}, regexp_replace({line}, '[\\x20\\x09-\\x0D]+', ' '), {line}))"
+
+
+def _segments(unit: _Unit, max_edits: int, min_tokens: int) -> str:
+    """Hashes of a ``line`` with ``n_tokens``, of which two lines within the bound share at least one.
 
     The shorter line is cut into equal segments. The longer one offers each segment at every shift that the edits before
     and after it allow (Li et al., "Pass-Join", 2011). Every line is prepared to be either of the two.
     """
     parts, keys = max_edits + 1, []
-    for surplus in range(parts):
-        length = f"(size(tokens) - {surplus})"
-        for part in range(parts):
-            start, stop = (f"int({length} * {border}L div {parts})" for border in (part, part + 1))
-            for shift in range(max(-part, surplus - max_edits + part), min(part, surplus + max_edits - part) + 1):
-                segment = f"slice(tokens, {start} + {shift + 1}, {stop} - {start})"
-                keys.append(f"if({length} >= {min_tokens}, xxhash64({length}, {part}, {segment}), NULL)")
+    for surplus, part in product(range(parts), repeat=2):
+        length = f"(n_tokens - {surplus})"
+        start, stop = (f"int({length} * {border}L div {parts})" for border in (part, part + 1))
+        for shift in range(max(-part, surplus - max_edits + part), min(part, surplus + max_edits - part) + 1):
+            up_to_stop = "line" if part == max_edits else unit.first.format(line="line", n=f"{stop} + {shift}")
+            segment = unit.last.format(line=up_to_stop, n=f"{stop} - {start}") if part else up_to_stop
+            keys.append(f"if({length} >= {min_tokens}, xxhash64({length}, {part}, {segment}), NULL)")
     return f"array_distinct(array_compact(array({', '.join(keys)})))"
 
 
-def _first_occurrences(docs: DataFrame, tokens: str, segments: str) -> DataFrame:
+def _first_occurrences(docs: DataFrame, unit: _Unit, max_edits: int, min_tokens: int) -> DataFrame:
     """The ``place`` and ``segments`` of each distinct line."""
+    occurrence = f"struct(doc_id, number, {_segments(unit, max_edits, min_tokens)} AS segments)"
+    lines = rf"transform(split(doc.text, '\n'), line -> {_single_spaced('line')})"
     return (
-        docs.select("doc_id", F.posexplode(F.split("doc.text", "\n")).alias("number", "line"))
-        .where(f"line {_HAS_WORD}")
-        .withColumn("tokens", F.expr(tokens.format(line="line")))
-        .withColumn("digest", F.expr("unhex(md5(concat_ws(' ', tokens)))"))
-        .selectExpr("digest", f"struct(doc_id, number, {segments} AS segments) AS line")
+        docs.selectExpr("doc_id", f"posexplode_outer({lines}) AS (number, line)")
+        .where("line != ''")
+        .withColumns(columns(n_tokens=unit.count.format(line="line")))
+        .selectExpr("unhex(md5(line)) AS digest", f"{occurrence} AS occurrence")
         .groupBy("digest")
-        .agg(F.min("line").alias("line"))
-        .selectExpr("struct(line.doc_id, line.number) AS place", "line.segments")
+        .agg(F.min("occurrence").alias("first"))
+        .selectExpr("struct(first.doc_id, first.number) AS place", "first.segments")
     )
 
 
-def _suspects(originals: DataFrame, docs: DataFrame, tokens: str) -> DataFrame:
+def _suspects(originals: DataFrame, docs: DataFrame, unit: _Unit) -> DataFrame:
     """The ``place`` and ``tokens`` of the lines that share a segment with another line."""
     sharing = _with_shared(originals.select("place", F.explode("segments").alias("segment")), "segment")
     wanted = merge_side(sharing.groupBy("place.doc_id").agg(F.collect_set("place").alias("places")), "wanted")
-    cut = f"transform(places, place -> struct(place, {tokens.format(line='lines[place.number]')} AS tokens))"
+    tokens = unit.tokens.format(line=_single_spaced("lines[place.number]"))
+    cut = f"transform(places, place -> struct(place, {tokens} AS tokens))"
     return docs.join(wanted, "doc_id").selectExpr(f"inline({over_lines('doc.text', cut)})")
 
 
