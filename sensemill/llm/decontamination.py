@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensemill.llm.batches import text_slices
-from sensemill.llm.tables import one_row_per_id, stored, texts_of
+from sensemill.llm.tables import WORD, one_row_per_id, over_lines, stored, texts_of
 
 _MATCH_COLUMNS = ("doc_id", "item_id", "distance", "item_words", "stop_word")
 _ALPHANUMERIC_ONLY = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
@@ -94,6 +94,18 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
     return docs.join(leaks, docs["doc_id"] == leaks["doc_id"], "left_anti")
 
 
+def with_remnants(benchmark: DataFrame, min_words: int = 10) -> DataFrame:
+    """The items and, under the same ids, what line dedup may leave of those that span lines.
+
+    An item's inner lines are equal wherever it was pasted, and so are removed as repeats, while its outer ones run on
+    into the text around it and stay. Each line, and the first joined to the last, counts if it has ``min_words`` words.
+    """
+    outer_lines = "concat_ws(' ', lines[0], element_at(lines, -1))"
+    remnants = over_lines("text", f"if(size(lines) > 1, array_append(lines, {outer_lines}), NULL)")
+    parts = benchmark.selectExpr("item_id", f"explode({remnants}) AS text")
+    return benchmark.select("item_id", "text").union(parts.where(F.regexp_count("text", F.lit(WORD)) >= min_words))
+
+
 def closest_passage(pattern: Sequence, text: Sequence) -> tuple[int, int]:
     """The least edit distance between the pattern and any passage of the text, and where the first such one stops."""
     positions: dict = {}

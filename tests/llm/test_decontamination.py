@@ -4,7 +4,13 @@ import random
 
 import pytest
 
-from sensemill.llm.decontamination import closest_passage, contamination_report, drop_contaminated, find_benchmark_items
+from sensemill.llm.decontamination import (
+    closest_passage,
+    contamination_report,
+    drop_contaminated,
+    find_benchmark_items,
+    with_remnants,
+)
 from tests.llm.corpus import documents, edited, last_row_of_distances, odd_texts, prose
 from tests.support import rows_of
 
@@ -54,6 +60,14 @@ def test_spelling_and_odd_rows(spark):
     assert rows_of(clean, "doc_id", "text") == [pair for pair in enumerate(texts) if pair[0] not in leaks]
 
 
+def test_an_item_is_still_found_when_line_dedup_took_its_inner_lines(spark):
+    rng = random.Random(23)
+    first, inner, last = (prose(rng, words) for words in (6, 30, 5))
+    benchmark = spark.createDataFrame([(1, f"{first}\n{inner}\n{last}"), (2, None)], ITEM_COLUMNS)
+    docs = documents(spark, [f"before {first}\n{last} after", inner, f"before {first} after"], spoiled=False)
+    assert rows_of(drop_contaminated(docs, with_remnants(benchmark)), "doc_id") == [(2,)]
+
+
 def test_no_documents_or_no_items(spark):
     benchmark = spark.createDataFrame([(1, "a b c d e")], ITEM_COLUMNS)
     assert contamination_report(documents(spark, []), benchmark).isEmpty()
