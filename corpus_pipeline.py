@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensemill.llm.decontamination import drop_contaminated
+from sensemill.llm.decontamination import drop_contaminated, with_remnants
 from sensemill.llm.jobs import SOURCE_WEIGHTS, read_table
 from sensemill.llm.language_id import train_language_identifier
 from sensemill.llm.lines import drop_repeated_lines
@@ -35,8 +35,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item. Null and empty texts contain none."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that contain a benchmark item, or what line dedup left of one. Null and empty texts stay."""
+    return drop_contaminated(docs, with_remnants(read_table(spark, sf_dir, "benchmark")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
