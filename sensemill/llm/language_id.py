@@ -71,7 +71,7 @@ class LanguageIdentifier:
         predicted = docs.select("doc_id", self._prediction(docs.sparkSession).alias("prediction"))
         return predicted.selectExpr("doc_id", "prediction.lang AS lang_pred", "prediction.score", "prediction.family")
 
-    def keep_identified(self, docs: DataFrame, min_score: float = 0.3) -> DataFrame:
+    def keep_identified(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
         """Keep, with all their columns, the rows that are assigned a language with at least this confidence.
 
         An identifier that learnt no language has no grounds to doubt a text, and rejects only those without a letter.
