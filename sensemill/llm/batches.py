@@ -51,6 +51,21 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(is_word), counts * is_word[offsets_of(counts)[:-1]]
 
 
+def split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The :func:`split_words` of all lines, the number of them in each line, and the number of lines in each text."""
+    lines = pc.split_pattern(texts.fill_null(""), "\n")
+    return *split_words(lines.flatten()), pc.list_value_length(lines).to_numpy()
+
+
+def passages_of(words: pa.Array, firsts: np.ndarray, counts: np.ndarray) -> Iterator[bytes]:
+    """``counts[i]`` words from each ``firsts[i]``, joined by spaces."""
+    # With all words joined by spaces, every passage is a slice of one string.
+    joined = raw_bytes(pc.binary_join(lists_of(words, [len(words)]), pa.scalar(" ", words.type)))[0].tobytes()
+    word_starts = offsets_of(pc.binary_length(words).to_numpy() + 1)
+    starts, stops = word_starts[firsts], word_starts[firsts + counts] - 1
+    return map(joined.__getitem__, map(slice, memoryview(starts), memoryview(stops)))
+
+
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings end to end, and the offsets between them. Null has none."""
     values = values.cast(pa.large_binary()).fill_null(b"")

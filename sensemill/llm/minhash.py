@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from sensemill.llm.batches import offsets_of, ranges, sliding_minimum
+from sensemill.llm.batches import offsets_of, passages_of, ranges, sliding_minimum
 
 _SHINGLES_AT_ONCE = 2048
 
@@ -67,20 +67,29 @@ class Shingles(NamedTuple):
             keys[:, band] = _mix(keys[:, band] ^ np.minimum.reduceat(self.hashes * multiplier, offsets))
         return keys.view(np.int64)
 
-    def local_keys(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """A key for each run of ``width`` shingles that begins or ends with its minimum, and their number per text.
+    def local_runs(self, width: int) -> np.ndarray:
+        """The first shingle of each run of ``width`` shingles that begins or ends with its minimum.
 
         The choice depends on the run alone, and any ``2 * width - 2`` shingles hold such a run (Edgar, "Syncmers Are
         More Sensitive than Minimizers", 2021). Every text must have a whole run.
         """
         least, runs = sliding_minimum(self.hashes, width), self.counts - width + 1
         firsts = ranges(offsets_of(self.counts)[:-1], runs)
-        chosen = firsts[((least == self.hashes[: len(least)]) | (least == self.hashes[width - 1 :]))[firsts]]
+        return firsts[((least == self.hashes[: len(least)]) | (least == self.hashes[width - 1 :]))[firsts]]
+
+    def local_keys(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """A key for each of the :meth:`local_runs`, and their number per text."""
+        chosen = self.local_runs(width)
         sums = np.cumsum(np.insert(self.hashes, 0, 0))
         keys = sums[chosen + width] - sums[chosen]
         return keys.view(np.int64), np.diff(chosen.searchsorted(offsets_of(self.counts)))
 
 
+def passage_digests(words: pa.Array, firsts: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """The 128-bit digest of ``counts[i]`` words from each ``firsts[i]``."""
+    return pa.array(map(xxhash.xxh3_128_digest, passages_of(words, firsts, counts)), pa.binary())
+
+
 def shared_stretches(text: bytes, other: bytes, shingle_words: int, min_words: int) -> np.ndarray:
     """The first word and length of each maximal stretch of ``min_words`` or more whose shingles the other text has."""
     known = set(_shingles(other, shingle_words))

@@ -7,40 +7,41 @@ exactly those that verifying every colliding pair would give.
 
 A passage that is pasted into the middle of a long paragraph hardly moves that paragraph's minimum hashes. Paragraphs
 therefore also collide on local minima, and such a pair loses only the stretch whose shingles it is found to share.
+What repeats across the borders of paragraphs is added by :mod:`~sensemill.llm.bridges`.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import compress
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensemill.llm.batches import lists_of, ranges, split_words, text_slices
+from sensemill.llm.batches import lists_of, offsets_of, ranges, split_lines, text_slices
+from sensemill.llm.bridges import repeated_bridges
 from sensemill.llm.links import Comparison, verified_links, with_components
-from sensemill.llm.minhash import Banding, Shingles, are_similar, shared_stretches, tune_bands
-from sensemill.llm.tables import WORD, merge_side, over_lines, stored, texts_of
+from sensemill.llm.minhash import Banding, Shingles, are_similar, passage_digests, shared_stretches, tune_bands
+from sensemill.llm.tables import merge_side, over_lines, stored, texts_of
 from sensemill.operators.combine import join_lookup
 
 _PASSAGE = ("paragraph", "first_word", "n_words", "earlier_doc_id", "earlier_paragraph")
+_SKETCH = "doc_id long, paragraph int, n_lines int, n_words int, digest binary, bands array<long>, minima array<long>"
 # The last bit of a bucket tells the two kinds of keys apart.
 _IS_LOCAL = "bucket & 1 = 1"
 # A paragraph weighs at least this many words in a pack, which bounds the number of members as well as their text.
 _LEAST_WEIGHT = 128
+_SPACED_WORD = re.compile(rb"(?:^\s+)?\S+\s*")
 
 
 def remove_repeated_passages(docs: DataFrame, **options: float) -> DataFrame:
     """Cut the :func:`repeated_passages` out of the documents; ``options`` are passed on to it.
 
-    A paragraph that loses all its words goes with its line break. A text that loses nothing, null included, comes back
+    A line that loses all its words goes with its line break. A text that loses nothing, null included, comes back
     unchanged, and one that loses everything becomes empty.
 
     Returns:
@@ -66,12 +67,14 @@ def repeated_passages(
 ) -> DataFrame:
     """List the passages that repeat an earlier one, in the same document or another.
 
-    These are all but the earliest paragraph of each cluster of similar ones and, within the paragraphs that stay, the
-    stretches shared with an earlier paragraph. A shared stretch of ``2 * min_words - shingle_words - 1`` words is
-    always found, and a shorter one often. Stretches may overlap.
+    These are all but the earliest paragraph of each cluster of similar ones; within the paragraphs that stay, the
+    stretches shared with an earlier paragraph; and windows of ``min_words`` words that repeat across a line break.
+    A repeat of ``2 * min_words - shingle_words - 1`` words is always found if it lies within a paragraph or keeps its
+    line breaks, and a shorter one often. Across paragraphs, a few words at its ends may stay. Passages may overlap.
 
-    A paragraph is a line. White space and the case of A to Z do not count. Order is by ``doc_id``, then by position.
-    A null text has no paragraphs. Rows without an id are left out, and of rows that share one the greatest text counts.
+    A paragraph is a line of ``min_words`` words or more, or a run of shorter lines that are not blank, as in wrapped
+    text or a list. White space and the case of A to Z do not count. Order is by ``doc_id``, then by position. A null
+    text has no paragraphs. Rows without an id are left out, and of rows that share one the greatest text counts.
 
     Args:
         docs: The documents.
@@ -83,15 +86,14 @@ def repeated_passages(
         pack_words: About the most words in a pack. The result does not depend on it.
 
     Returns:
-        ``doc_id``, ``paragraph`` and ``first_word`` (both from 0), ``n_words``, and where the passage occurred before:
-        ``earlier_doc_id`` and ``earlier_paragraph``.
+        ``doc_id``; ``paragraph``, the number of a line, and ``first_word``, counted from the start of that line (both
+        from 0); ``n_words``; and where the passage occurred before: ``earlier_doc_id`` and ``earlier_paragraph``.
     """
     if not 1 <= shingle_words <= min_words:
         raise ValueError("shingle_words must lie between 1 and min_words")
     texts, banding = texts_of(docs), tune_bands(threshold, recall, max_hashes)
     sketch = partial(_sketch, shingle_words=shingle_words, min_words=min_words, banding=banding)
-    columns = "doc_id long, paragraph int, n_words int, digest binary, bands array<long>, minima array<long>"
-    paragraphs = stored(texts.mapInArrow(sketch, columns), "paragraphs")
+    paragraphs = stored(texts.mapInArrow(sketch, _SKETCH), "paragraphs")
     nodes = stored(_distinct_in_order(paragraphs), "nodes")
     members = stored(_colliding(nodes), "collisions")
     candidates = stored(_with_texts(nodes.join(members.select("node").distinct(), "node"), texts), "candidates")
@@ -104,13 +106,14 @@ def repeated_passages(
 
     staying = members.where(f"{_IS_LOCAL} AND node != leader").join(clustered.where("node = component"), "node")
     stretches = _stretches(staying.select("node", "leader").distinct(), candidates, shingle_words, min_words)
-    return _whole_paragraphs(paragraphs, clustered).unionByName(stretches)
+    bridges = repeated_bridges(texts, shingle_words, min_words)
+    return _whole_paragraphs(paragraphs, clustered).unionByName(stretches).unionByName(bridges)
 
 
 def _distinct_in_order(paragraphs: DataFrame) -> DataFrame:
     """Each paragraph's first occurrence as a ``node``, numbered so that an earlier one has a lesser number."""
     buckets = F.concat("bands", F.array_distinct("minima")).alias("buckets")
-    first = F.min(F.struct("doc_id", "paragraph", "n_words", buckets))
+    first = F.min(F.struct("doc_id", "paragraph", "n_lines", "n_words", buckets))
     distinct = paragraphs.groupBy("digest").agg(first.alias("first"), F.count("*").alias("copies"))
     ordered = distinct.select("digest", "copies", "first.*").orderBy("doc_id", "paragraph")
     return ordered.withColumn("node", F.monotonically_increasing_id())
@@ -125,8 +128,10 @@ def _colliding(nodes: DataFrame) -> DataFrame:
 
 def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """Cut the paragraphs of the nodes out of their documents, as their ``value``."""
-    wanted = nodes.groupBy("doc_id").agg(F.collect_list(F.struct("node", "n_words", "paragraph")).alias("wanted"))
-    cut = "transform(wanted, w -> struct(w.node, w.n_words, w.paragraph, binary(lines[w.paragraph]) AS value))"
+    extent = F.struct("node", "n_words", "paragraph", "n_lines")
+    wanted = nodes.groupBy("doc_id").agg(F.collect_list(extent).alias("wanted"))
+    value = "binary(array_join(transform(sequence(0, w.n_lines - 1), n -> lines[w.paragraph + n]), ' '))"
+    cut = f"transform(wanted, w -> struct(w.node, w.n_words, w.paragraph, {value} AS value))"
     return texts.join(merge_side(wanted, "wanted"), "doc_id").selectExpr("doc_id", f"inline({over_lines('text', cut)})")
 
 
@@ -194,23 +199,24 @@ def _sketch(
     batches: Iterable[pa.RecordBatch], shingle_words: int, min_words: int, banding: Banding
 ) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        lines = pc.split_pattern(batch["text"].fill_null(""), "\n")
-        per_doc = pc.list_value_length(lines).to_numpy()
-        words, counts = split_words(lines.flatten())
-        chosen = np.flatnonzero(counts >= min_words)
-        if not len(chosen):
+        words, per_line, per_text = split_lines(batch["text"])
+        numbers, stands_alone = ranges(np.zeros_like(per_text), per_text), (per_line >= min_words) | (per_line == 0)
+        lines = np.flatnonzero((numbers == 0) | stands_alone | np.roll(stands_alone, 1))
+        n_lines, counts = np.diff(lines, append=len(per_line)), np.add.reduceat(per_line, lines)
+        lines, n_lines, counts = (part[counts >= min_words] for part in (lines, n_lines, counts))
+        if not len(lines):
             continue
-        paragraphs = lists_of(words, counts).take(chosen)
-        plain = pc.binary_join(paragraphs, pa.scalar(" ", words.type)).cast(pa.large_binary())
-        shingles = Shingles.of(paragraphs.flatten(), counts[chosen], shingle_words)
+        firsts = offsets_of(per_line)[lines]
+        shingles = Shingles.of(words.take(ranges(firsts, counts)), counts, shingle_words)
         minima, minima_counts = shingles.local_keys(min_words - shingle_words + 1)
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"].to_numpy().repeat(per_doc)[chosen],
-                "paragraph": ranges(np.zeros_like(per_doc), per_doc)[chosen].astype(np.int32),
-                "n_words": counts[chosen].astype(np.int32),
-                "digest": pa.array(map(xxhash.xxh3_128_digest, plain.to_numpy(zero_copy_only=False)), pa.binary()),
-                "bands": lists_of(shingles.band_keys(banding).ravel() & ~1, np.full(len(chosen), banding.bands)),
+                "doc_id": batch["doc_id"].to_numpy().repeat(per_text)[lines],
+                "paragraph": numbers[lines].astype(np.int32),
+                "n_lines": n_lines.astype(np.int32),
+                "n_words": counts.astype(np.int32),
+                "digest": passage_digests(words, firsts, counts),
+                "bands": lists_of(shingles.band_keys(banding).ravel() & ~1, np.full(len(lines), banding.bands)),
                 "minima": lists_of(minima | 1, minima_counts),
             }
         )
@@ -226,15 +232,17 @@ def _without(text: str | None, passages: list[dict]) -> tuple[str | None, int]:
     """A text without the passages, and the number of words that it lost."""
     if not passages:
         return text, 0
-    per_line = defaultdict(list)
+    lines = text.encode().split(b"\n")
+    offsets = offsets_of([len(line.split()) for line in lines]).tolist()
+    stays = np.ones(offsets[-1], bool)
     for passage in passages:
-        per_line[passage["paragraph"]].append(slice(passage["first_word"], passage["first_word"] + passage["n_words"]))
-    lines, n_lost = text.split("\n"), 0
-    for number, cuts in per_line.items():
-        spaced_words = re.findall(rf"(?:^\s+)?{WORD}\s*", lines[number], re.ASCII)
-        stays = np.ones(len(spaced_words), bool)
-        for cut in cuts:
-            stays[cut] = False
-        lines[number] = "".join(compress(spaced_words, stays)) or None
-        n_lost += int((~stays).sum())
-    return "\n".join(line for line in lines if line is not None), n_lost
+        first = offsets[passage["paragraph"]] + passage["first_word"]
+        stays[first : first + passage["n_words"]] = False
+    flags, kept = stays.tolist(), []
+    for line, (start, stop) in zip(lines, pairwise(offsets)):
+        own = flags[start:stop]
+        if all(own):
+            kept.append(line)
+        elif any(own):
+            kept.append(b"".join(compress(_SPACED_WORD.findall(line), own)))
+    return b"\n".join(kept).decode() if any(flags) else "", flags.count(False)

@@ -13,12 +13,11 @@ from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensemill.llm.batches import lists_of, offsets_of, ranges, raw_bytes, split_words, text_function
+from sensemill.llm.batches import offsets_of, passages_of, ranges, split_words, text_function
 from sensemill.llm.links import verified_links, with_components
 from sensemill.llm.tables import one_row_per_id, stored, texts_of
 
@@ -117,12 +116,8 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     words, counts = split_words(texts)
     widths = np.minimum(counts, shingle_words)
     shingles = np.where(counts > 0, counts - widths + 1, 0)
-    # With all words joined by spaces, every shingle is a slice of one string.
-    joined = raw_bytes(pc.binary_join(lists_of(words, [len(words)]), pa.scalar(" ", words.type)))[0].tobytes()
-    word_starts = offsets_of(pc.binary_length(words).to_numpy() + 1)
     firsts = ranges(offsets_of(counts)[:-1], shingles)
-    starts, stops = word_starts[firsts], word_starts[firsts + np.repeat(widths, shingles)] - 1
-    pieces = map(joined.__getitem__, map(slice, memoryview(starts), memoryview(stops)))
+    pieces = passages_of(words, firsts, np.repeat(widths, shingles))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, pieces, repeat(HASH_SEED)), np.uint64, len(firsts))
 
     filled = np.flatnonzero(shingles)

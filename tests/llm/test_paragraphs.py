@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+import textwrap
+from itertools import combinations, groupby
 
 import pyarrow as pa
 import pytest
@@ -18,6 +19,15 @@ def shingles(text: str, size: int = 5) -> set[tuple]:
     return {tuple(words[start : start + size]) for start in range(len(words) - size + 1)}
 
 
+def paragraphs_of(text: str | None) -> dict[int, str]:
+    """Long lines and runs of short ones, by the number of their first line."""
+    found = {}
+    for is_short, run in groupby(enumerate((text or "").split("\n")), lambda pair: 0 < len(words_of(pair[1])) < 20):
+        lines = dict(run)
+        found |= {min(lines): "\n".join(lines.values())} if is_short else lines
+    return found
+
+
 def test_removals_are_those_of_comparing_all_pairs(spark):
     rng = random.Random(6)
     common, chain = prose(rng, 100), [prose(rng, 70)]
@@ -28,14 +38,24 @@ def test_removals_are_those_of_comparing_all_pairs(spark):
     rng.shuffle(pool)
     texts = ["\n".join(pool[start : start + 3]) for start in range(0, len(pool), 3)] + odd_texts(5000)
     texts += [edited(rng, texts[-1], 20), common.replace("k", "K").replace(" ", " \t") + "\r\n"]
+    texts += [textwrap.fill(edited(rng, common, edits), 60) for edits in range(4)] + texts[:3]
     found = rows_of(repeated_passages(documents(spark, texts), pack_words=1000))
 
-    lines = {(doc, n): line for doc, text in enumerate(texts) for n, line in enumerate((text or "").split("\n"))}
+    lines = {(doc, n): line for doc, text in enumerate(texts) for n, line in paragraphs_of(text).items()}
     sets = {place: shingles(line) for place, line in lines.items() if len(words_of(line)) >= 20}
     links = ((a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]))
     copies = {place: first for place, first in components(sets, links).items() if place != first}
     whole = [(*place, 0, len(words_of(lines[place])), *first) for place, first in copies.items()]
-    assert [row for row in found if row[:2] in copies] == whole
+
+    def from_line(doc_id: int, number: int) -> list[list[str]]:
+        return [words_of(line) for line in texts[doc_id].split("\n")[number:]]
+
+    bridges = [row for row in found if row not in whole and row[3] == 20 > len(from_line(*row[:2])[0]) - row[2] > 0]
+    for doc_id, paragraph, first, _, *earlier in bridges:
+        window = tuple(sum(from_line(doc_id, paragraph), [])[first : first + 20])
+        assert earlier < [doc_id, paragraph] and window in shingles(" ".join(sum(from_line(*earlier), [])), 20)
+    found = [row for row in found if row not in bridges]
+    assert bridges and [row for row in found if row[:2] in copies] == whole
 
     stretches = [row for row in found if row[:2] not in copies]
     for doc_id, paragraph, first, count, *earlier in stretches:
@@ -61,6 +81,24 @@ def test_a_passage_goes_wherever_it_was_pasted_and_the_text_around_it_stays(spar
     assert [tuple(removed.values()) for removed in result[1][3]] == [(0, 151, 34, 0, 0)]
 
 
+def test_repeats_go_however_short_their_lines_are(spark):
+    rng = random.Random(24)
+
+    def with_lines_of(*counts: int) -> str:
+        return "\n".join(prose(rng, count) for count in counts)
+
+    paragraph, article, listing = prose(rng, 90), with_lines_of(3, 40, 0, 7, 25, 25, 2), with_lines_of(*[2] * 60)
+    passages = [with_lines_of(first, inner, 34 - first - inner) for first in range(1, 20) for inner in (0, 5, 14)]
+    originals = [paragraph, article, listing, *(f"{prose(rng, 30)} a {text} b {prose(rng, 30)}" for text in passages)]
+    changed = {article: "", listing: "", f"title\n\n{textwrap.fill(edited(rng, paragraph, 1), 50)}": "title\n"}
+    surroundings = [(f"{prose(rng, n % 30)} c", f"d {prose(rng, n % 25)}") for n in range(len(passages))]
+    pasted = [f"{before} {text} {after}" for text, (before, after) in zip(passages, surroundings)]
+    result = rows_of(remove_repeated_passages(documents(spark, [*originals, *changed, *pasted])))
+    assert [row[1] for row in result[: -len(pasted)]] == [*originals, *changed.values()]
+    for (_, text, n_removed, _), (before, after) in zip(result[-len(pasted) :], surroundings):
+        assert 20 <= n_removed <= 34 and text.startswith(before) and text.endswith(after)
+
+
 def test_bands_are_tuned_to_the_recall_and_reach_it():
     banding = tune_bands(0.8, 0.999, 64)
     assert banding == Banding(bands=14, rows=4) and banding.recall(0.3) < 0.11
