@@ -6,32 +6,47 @@ passages pick equal ones, and neighbouring picks overlap. Only digests and place
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensemill.llm.batches import offsets_of, split_lines, text_slices
-from sensemill.llm.minhash import Shingles, passage_digests
-from sensemill.llm.tables import merge_side, stored
+from sensemill.llm.batches import offsets_of
+from sensemill.llm.tables import merge_side
 
 # The occurrences of one bridge are spread over this many join keys.
 _SALTS = 1024
 
 
-def repeated_bridges(texts: DataFrame, shingle_words: int, window_words: int) -> DataFrame:
-    """List all occurrences of each bridge but the earliest, for rows of a distinct ``doc_id`` and a ``text``.
+def pick_bridges(
+    per_line: np.ndarray, per_text: np.ndarray, windows: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first line and first word of each bridge in texts that are laid end to end, inside a task.
+
+    Each text's first and last window are tried too, so that the picks cover it to both ends. A text that has one line
+    or is shorter than a window has no bridges.
+
+    Args:
+        per_line: The words of each line.
+        per_text: The lines of each text.
+        windows: The first word of each window that local minimum hashes have picked.
+        width: The words of a window.
+    """
+    first_words, first_lines = offsets_of(per_line), offsets_of(per_text)
+    borders = first_words[first_lines]
+    starts = np.union1d(windows, [borders, borders - width])
+    starts = starts[(starts >= 0) & (starts <= borders[-1] - width)]
+    lines, last_lines = (first_words.searchsorted(starts + n, side="right") - 1 for n in (0, width - 1))
+    is_bridge = (lines < last_lines) & (last_lines < first_lines[first_lines.searchsorted(lines, side="right")])
+    return lines[is_bridge], starts[is_bridge]
+
 
-    A text that is null, has one line or is shorter than a window has no bridges.
+def repeated_bridges(bridges: DataFrame, width: int) -> DataFrame:
+    """List all occurrences of each bridge but the earliest, from its ``digest`` and its place.
 
     Returns:
         The columns of :func:`~sensemill.llm.paragraphs.repeated_passages`.
     """
-    pick = partial(_pick, shingle_words=shingle_words, window_words=window_words)
-    bridges = stored(texts.mapInArrow(pick, "doc_id long, paragraph int, first_word int, digest binary"), "bridges")
     place = F.struct("doc_id", "paragraph", "first_word")
     salted = bridges.select("digest", place.alias("place"), F.pmod(F.hash(place), F.lit(_SALTS)).alias("salt"))
     recurring = (
@@ -45,32 +60,8 @@ def repeated_bridges(texts: DataFrame, shingle_words: int, window_words: int) ->
         .where("place != earliest")
         .selectExpr(
             "place.*",
-            f"{window_words} AS n_words",
+            f"{width} AS n_words",
             "earliest.doc_id AS earlier_doc_id",
             "earliest.paragraph AS earlier_paragraph",
         )
     )
-
-
-def _pick(batches: Iterable[pa.RecordBatch], shingle_words: int, window_words: int) -> Iterator[pa.RecordBatch]:
-    """Each text's first and last window are picked too, so that the picks cover it to both ends."""
-    for batch in text_slices(batches):
-        words, per_line, per_text = split_lines(batch["text"])
-        if len(words) < window_words:
-            continue
-        first_words, first_lines = offsets_of(per_line), offsets_of(per_text)
-        shingles, borders = Shingles.of(words, np.array([len(words)]), shingle_words), first_words[first_lines]
-        starts = np.union1d(shingles.local_runs(window_words - shingle_words + 1), [borders, borders - window_words])
-        starts = starts[(starts >= 0) & (starts <= len(words) - window_words)]
-        lines, last_lines = (first_words.searchsorted(starts + n, side="right") - 1 for n in (0, window_words - 1))
-        rows = first_lines.searchsorted(lines, side="right") - 1
-        is_bridge = (lines < last_lines) & (last_lines < first_lines[rows + 1])
-        starts, lines, rows = starts[is_bridge], lines[is_bridge], rows[is_bridge]
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(rows),
-                "paragraph": (lines - first_lines[rows]).astype(np.int32),
-                "first_word": (starts - first_words[lines]).astype(np.int32),
-                "digest": passage_digests(words, starts, np.full(len(starts), window_words)),
-            }
-        )

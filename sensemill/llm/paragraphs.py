@@ -19,18 +19,28 @@ from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from sensemill.llm.batches import lists_of, offsets_of, ranges, split_lines, text_slices
-from sensemill.llm.bridges import repeated_bridges
+from sensemill.llm.bridges import pick_bridges, repeated_bridges
 from sensemill.llm.links import Comparison, verified_links, with_components
 from sensemill.llm.minhash import Banding, Shingles, are_similar, passage_digests, shared_stretches, tune_bands
 from sensemill.llm.tables import merge_side, over_lines, stored, texts_of
 from sensemill.operators.combine import join_lookup
 
 _PASSAGE = ("paragraph", "first_word", "n_words", "earlier_doc_id", "earlier_paragraph")
-_SKETCH = "doc_id long, paragraph int, n_lines int, n_words int, digest binary, bands array<long>, minima array<long>"
+# Paragraphs and bridges are sketched in one pass. Only a bridge has a first word, and only a paragraph has keys.
+_SKETCH = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        **dict.fromkeys(["paragraph", "first_word", "n_lines", "n_words"], pa.int32()),
+        "digest": pa.binary(),
+        **dict.fromkeys(["bands", "minima"], pa.list_(pa.int64())),
+    }
+)
 # The last bit of a bucket tells the two kinds of keys apart.
 _IS_LOCAL = "bucket & 1 = 1"
 # A paragraph weighs at least this many words in a pack, which bounds the number of members as well as their text.
@@ -93,7 +103,8 @@ def repeated_passages(
         raise ValueError("shingle_words must lie between 1 and min_words")
     texts, banding = texts_of(docs), tune_bands(threshold, recall, max_hashes)
     sketch = partial(_sketch, shingle_words=shingle_words, min_words=min_words, banding=banding)
-    paragraphs = stored(texts.mapInArrow(sketch, _SKETCH), "paragraphs")
+    sketches = stored(texts.mapInArrow(sketch, from_arrow_schema(_SKETCH)), "sketches")
+    paragraphs = sketches.where("first_word IS NULL")
     nodes = stored(_distinct_in_order(paragraphs), "nodes")
     members = stored(_colliding(nodes), "collisions")
     candidates = stored(_with_texts(nodes.join(members.select("node").distinct(), "node"), texts), "candidates")
@@ -106,7 +117,7 @@ def repeated_passages(
 
     staying = members.where(f"{_IS_LOCAL} AND node != leader").join(clustered.where("node = component"), "node")
     stretches = _stretches(staying.select("node", "leader").distinct(), candidates, shingle_words, min_words)
-    bridges = repeated_bridges(texts, shingle_words, min_words)
+    bridges = repeated_bridges(sketches.where("first_word IS NOT NULL"), min_words)
     return _whole_paragraphs(paragraphs, clustered).unionByName(stretches).unionByName(bridges)
 
 
@@ -200,44 +211,58 @@ def _sketch(
 ) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         words, per_line, per_text = split_lines(batch["text"])
-        numbers, stands_alone = ranges(np.zeros_like(per_text), per_text), (per_line >= min_words) | (per_line == 0)
-        lines = np.flatnonzero((numbers == 0) | stands_alone | np.roll(stands_alone, 1))
-        n_lines, counts = np.diff(lines, append=len(per_line)), np.add.reduceat(per_line, lines)
-        lines, n_lines, counts = (part[counts >= min_words] for part in (lines, n_lines, counts))
-        if not len(lines):
+        if len(words) < min_words:
             continue
-        firsts = offsets_of(per_line)[lines]
-        shingles = Shingles.of(words.take(ranges(firsts, counts)), counts, shingle_words)
-        minima, minima_counts = shingles.local_keys(min_words - shingle_words + 1)
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].to_numpy().repeat(per_text)[lines],
-                "paragraph": numbers[lines].astype(np.int32),
-                "n_lines": n_lines.astype(np.int32),
-                "n_words": counts.astype(np.int32),
-                "digest": passage_digests(words, firsts, counts),
-                "bands": lists_of(shingles.band_keys(banding).ravel() & ~1, np.full(len(lines), banding.bands)),
-                "minima": lists_of(minima | 1, minima_counts),
-            }
-        )
+        doc_ids, numbers = batch["doc_id"].to_numpy().repeat(per_text), ranges(np.zeros_like(per_text), per_text)
+        first_words, run_width = offsets_of(per_line), min_words - shingle_words + 1
+        all_shingles = Shingles.of(words, np.array([len(words)]), shingle_words)
 
+        def rows(lines: np.ndarray, firsts: np.ndarray, counts: np.ndarray, **further: object) -> pa.RecordBatch:
+            digests = passage_digests(words, firsts, counts)
+            known = {"doc_id": doc_ids[lines], "paragraph": numbers[lines], "n_words": counts, "digest": digests}
+            unknown = {field.name: pa.nulls(len(lines), field.type) for field in _SKETCH}
+            return pa.record_batch(unknown | known | further, schema=_SKETCH)
+
+        lines, firsts = pick_bridges(per_line, per_text, all_shingles.local_runs(run_width), min_words)
+        yield rows(lines, firsts, np.full(len(lines), min_words), first_word=firsts - first_words[lines])
+
+        lines, n_lines, counts = _pick_paragraphs(per_line, numbers == 0, min_words)
+        if len(lines):
+            firsts, n_shingles = first_words[lines], counts - shingle_words + 1
+            shingles = Shingles(all_shingles.hashes[ranges(firsts, n_shingles)], n_shingles)
+            bands = lists_of(shingles.band_keys(banding).ravel() & ~1, np.full(len(lines), banding.bands))
+            minima, n_minima = shingles.local_keys(run_width)
+            yield rows(lines, firsts, counts, n_lines=n_lines, bands=bands, minima=lists_of(minima | 1, n_minima))
 
-def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        texts, n_words = zip(*map(_without, batch["text"].to_pylist(), batch["removed"].to_pylist()))
-        yield pa.record_batch([batch["doc_id"], texts, n_words, batch["removed"]], schema=batch.schema)
 
+def _pick_paragraphs(per_line: np.ndarray, starts_text: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+    """The first line, the lines and the words of each paragraph, from the words of each line."""
+    stands_alone = (per_line >= min_words) | (per_line == 0)
+    lines = np.flatnonzero(starts_text | stands_alone | np.roll(stands_alone, 1))
+    n_lines, counts = np.diff(lines, append=len(per_line)), np.add.reduceat(per_line, lines)
+    return tuple(part[counts >= min_words] for part in (lines, n_lines, counts))
 
-def _without(text: str | None, passages: list[dict]) -> tuple[str | None, int]:
-    """A text without the passages, and the number of words that it lost."""
-    if not passages:
-        return text, 0
+
+def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        counts = pc.list_value_length(batch["removed"]).to_numpy()
+        passages = np.column_stack([batch["removed"].flatten().field(name) for name in _PASSAGE[:3]])
+        offsets, remaining, n_lost = offsets_of(counts), [], np.zeros(len(batch), np.int64)
+        for row in np.flatnonzero(counts):
+            text, n_lost[row] = _without(batch["text"][row].as_py(), passages[offsets[row] : offsets[row + 1]])
+            remaining.append(text)
+        texts = pc.replace_with_mask(batch["text"], counts > 0, pa.array(remaining, batch["text"].type))
+        yield pa.record_batch([batch["doc_id"], texts, n_lost, batch["removed"]], schema=batch.schema)
+
+
+def _without(text: str, passages: np.ndarray) -> tuple[str, int]:
+    """A text without the passages, each a line, a first word and a length, and the number of words that it lost."""
     lines = text.encode().split(b"\n")
     offsets = offsets_of([len(line.split()) for line in lines]).tolist()
     stays = np.ones(offsets[-1], bool)
-    for passage in passages:
-        first = offsets[passage["paragraph"]] + passage["first_word"]
-        stays[first : first + passage["n_words"]] = False
+    for number, first_word, n_words in passages.tolist():
+        first = offsets[number] + first_word
+        stays[first : first + n_words] = False
     flags, kept = stays.tolist(), []
     for line, (start, stop) in zip(lines, pairwise(offsets)):
         own = flags[start:stop]
