@@ -24,6 +24,7 @@ cloudpickle.register_pickle_by_value(task_files)
 
 _CHUNK_BYTES = 16 << 20
 _COMPRESSED = (".gz", ".bz2", ".lz4", ".zst")
+_SPAN = "path string, start long, stop long"
 _PROBE = "first_record long, ends_open boolean, first_record_if_open long, ends_open_if_open boolean"
 
 
@@ -90,13 +91,16 @@ def _map_spans(
     columns: str,
     tasks: int,
 ) -> DataFrame:
+    """Read spans in their order, with at most so many tasks.
+
+    The spans are listed in an RDD and never shuffled, so their size is unknown to Spark. It would otherwise take the
+    size of that short list for the size of the rows, and broadcast whole files through the driver to join them.
+    """
+
     def read_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         systems = FileSystems()
         for span in (span for batch in batches for span in batch.to_pylist()):
             yield from read(systems, Span(**span))
 
-    table = pa.table(list(zip(*spans)), schema=pa.schema(zip(Span._fields, [pa.string(), pa.int64(), pa.int64()])))
-    listed = spark.createDataFrame(table)
-    if tasks > spark.sparkContext.defaultParallelism:
-        listed = listed.repartitionByRange(tasks, "path", "start").sortWithinPartitions("path", "start")
-    return listed.mapInArrow(read_all, columns)
+    listed = spark.sparkContext.parallelize(list(map(tuple, spans)), min(tasks, len(spans)))
+    return spark.createDataFrame(listed, _SPAN).mapInArrow(read_all, columns)

@@ -13,7 +13,9 @@ from sensemill import open_study
 from sensemill.operators import decoding, identity, report, timelines
 from sensemill.plans import analyses, coverage, events, reports, sensors
 from sensemill.plans import identity as identity_jobs
+from sensemill.sources.csv_blocks import read_csv
 from sensemill.sources.uploads import rows_of_uploads
+from tests.builders import write_files
 from tests.support import rows_of
 
 
@@ -121,3 +123,22 @@ def test_joins_split_an_account_with_a_third_of_the_rows(unbroadcast):
     for joined in (labelled, timeline):
         assert joined.toArrow().num_rows == 90_000
         assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize("block_bytes", ["128m", "16k"])
+def test_rows_from_csv_are_broadcast_only_if_they_are_measured_to_be_few(spark, tmp_path, block_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    extracts = {
+        "roster.csv": "line_no,user_id,nickname\n1,a,early\n2,a,late\n",
+        "records.csv": "user_id,sensor,ts\n" + "".join(f"{'ab'[n % 2]},LOCATION,{n}\n" for n in range(30_000)),
+    }
+    folder = write_files(tmp_path, extracts)
+    roster, records = (read_csv(session, f"{folder}/{name}") for name in extracts)
+    timeline = timelines.event_timeline(records, roster)
+    assert "Broadcast" not in plan_of(timeline)
+    assert rows_of(timeline) == sorted(("a", "late", "LOCATION", str(n)) for n in range(0, 30_000, 2))
+    per_line = roster.join(records, "user_id", "left")
+    assert per_line.toArrow().num_rows == 30_000
+    assert "Broadcast" not in plan_of(per_line)
