@@ -51,21 +51,20 @@ def export_dataset(study: StudyData, output: str) -> DataFrame:
     def export(sensor: str) -> DataFrame:
         if sensor == SURVEY_STREAM:
             time, rows = "datestamp", within_study_windows(study.surveys(), codes, "participantcode", "date(datestamp)")
-            span = {"first_time": "min(datestamp)", "last_time": "max(datestamp)"}
+            times = ("CAST(NULL AS TIMESTAMP_LTZ) AS ts", time)
         else:
             time, zone = time_column(sensor), study.config.zone
             rows = within_study_windows(study.table(sensor.lower()), accounts, "user_id", local_day(time, zone))
-            span = {"first_time": local_time(f"min({time})", zone), "last_time": local_time(f"max({time})", zone)}
+            times = (f"{time} AS ts",)
         path = folder / f"{sensor.lower()}.csv"
         write_extract(rows, path)
         written = read_extract(study.spark, path, StructType([rows.schema[name] for name in (*_LABELS, time)]))
-        return written.groupBy(*_LABELS).agg(*named(sensor=f"'{sensor}'", n_rows="count(*)", **span))
+        return written.selectExpr(*_LABELS, f"'{sensor}' AS sensor", *times)
 
     present = set(study.table_names())
     sensors = [sensor for sensor in TIMED_SENSORS if sensor.lower() in present]
-    counted = stack(side_by_side(study.spark, export, [*sensors, SURVEY_STREAM]))
-    shown = ("part_code_harm", "part_code", "sensor", "day_index", "n_rows", "first_time", "last_time")
-    manifest = materialize(counted.select(*shown).hint("rebalance"))
+    exported = stack(side_by_side(study.spark, export, [*sensors, SURVEY_STREAM]))
+    manifest = materialize(_manifest(exported, study.config.zone))
     write_extract(manifest, folder / "manifest.csv")
     roster = enrolled.selectExpr("user_id", "part_code AS nickname").orderBy("user_id", "nickname")
     write_extract(roster, folder / "roster.csv")
@@ -82,3 +81,17 @@ def current_export(spark: SparkSession, output: str) -> str:
     if complete := root.glob(f"{_EXPORTS}/{CONFIG_FILE}"):
         return root / complete[-1].split("/")[0]
     raise ValueError(f"No complete export in {output}")
+
+
+def _manifest(exported: DataFrame, zone: str) -> DataFrame:
+    """Count the stacked rows of all tables. A sensor row has an instant, ``ts``, and a survey a local ``datestamp``.
+
+    They are grouped together, so that Spark sizes its tasks by all the counts. Of a grouping per table it sizes each
+    alone, and may then hand the counts of all tables to a single task.
+    """
+    measures = named(
+        n_rows="count(*)",
+        first_time=f"coalesce(min(datestamp), {local_time('min(ts)', zone)})",
+        last_time=f"coalesce(max(datestamp), {local_time('max(ts)', zone)})",
+    )
+    return exported.groupBy("part_code_harm", "part_code", "sensor", "day_index").agg(*measures)

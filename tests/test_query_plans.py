@@ -5,17 +5,21 @@ from __future__ import annotations
 import contextlib
 import io
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrame
 
 from sensemill import open_study
 from sensemill.operators import decoding, identity, report, timelines
-from sensemill.plans import analyses, coverage, events, reports, sensors
+from sensemill.plans import analyses, coverage, events, reports, sensors, tables
 from sensemill.plans import identity as identity_jobs
+from sensemill.schemas import TIMED_SENSORS
+from sensemill.session import materialize
+from sensemill.sources import dataset
 from sensemill.sources.csv_blocks import read_csv
 from sensemill.sources.uploads import rows_of_uploads
-from tests.builders import write_files
+from tests.builders import record, write_dump, write_files
 from tests.support import rows_of
 
 
@@ -142,3 +146,24 @@ def test_rows_from_csv_are_broadcast_only_if_they_are_measured_to_be_few(spark,
     per_line = roster.join(records, "user_id", "left")
     assert per_line.toArrow().num_rows == 30_000
     assert "Broadcast" not in plan_of(per_line)
+
+
+def test_the_manifest_of_an_export_is_counted_in_one_shuffle_for_all_tables(spark, tmp_path, monkeypatch):
+    # Summer time ends between the two instants, so the later one has the earlier wall clock.
+    records = [record("a", sensor, f"2024-10-27 {time}") for sensor in TIMED_SENSORS for time in ("00:45", "01:15")]
+    surveys = [{"participantcode": "MC_1001", "datestamp": f"2024-10-27 {hour}:00:00"} for hour in (10, 11)]
+    accounts = [{"object_id": "a", "nickname": "MC_1001"}]
+    dump = write_dump(tmp_path, sensor_records=records, ema_old=surveys, coach_accounts=accounts)
+    plans = []
+
+    def materialize_and_note(rows: DataFrame) -> DataFrame:
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(dataset, "materialize", materialize_and_note)
+    manifest = tables.export_study_dataset(spark, str(dump))
+    expected = [(sensor, 2, datetime(2024, 10, 27, 2, 45), datetime(2024, 10, 27, 2, 15)) for sensor in TIMED_SENSORS]
+    expected.append(("EMA", 2, datetime(2024, 10, 27, 10), datetime(2024, 10, 27, 11)))
+    assert rows_of(manifest, "sensor", "n_rows", "first_time", "last_time") == sorted(expected)
+    shuffles = re.findall(r"\) Exchange\n.*\nArguments: (.*)", "".join(plans))
+    assert len(shuffles) == 1 and re.match("hashpartitioning.*part_code#.*sensor#.*day_index#", shuffles[0])
